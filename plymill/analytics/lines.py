@@ -15,7 +15,7 @@ from plymill.sources.scratch import materialize
 MAX_DEPTH = 20
 MIN_GAMES = 5
 
-_LEVELS_PER_STEP = 5
+_LEVELS_PER_BAND = 4
 # The depths at which a game is tested for having left all other games behind.
 _PROBE_DEPTHS = (6, 10, 16, 24, 40, 64)
 
@@ -37,21 +37,22 @@ def minimax(tree: DataFrame) -> DataFrame:
     """Back white's score up an opening tree, each side choosing its best continuation.
 
     A line without continuations has its own score. Ties go to the more played move, then the first
-    by name. The tree is worked through level by level from the leaves.
+    by name. The tree is worked through from the leaves in bands of a few levels. One shuffle per band
+    brings together the lines below each of its top lines, of which there can only be so many.
     """
-    nodes = materialize(tree.select("line", "depth", "move", "games", results.white_score().alias("score")))
-    deepest = nodes.agg(F.max("depth")).first()[0] or 1
-    finished: list[DataFrame] = []
-    below = None
-    for bottom in range(deepest, 0, -_LEVELS_PER_STEP):
-        depths = range(bottom, max(bottom - _LEVELS_PER_STEP, 0), -1)
-        levels = []
-        for depth in depths:
-            below = _evaluate_level(nodes.where(F.col("depth") == depth), below, white_to_move=depth % 2 == 0)
-            levels.append(below)
-        finished.append(materialize(reduce(DataFrame.union, levels)))
-        below = finished[-1].where(F.col("depth") == depths[-1])
-    return reduce(DataFrame.union, finished).select("line", "depth", "value", "best_move")
+    unvalued = F.lit(None).cast("string").alias("best_move")
+    nodes = materialize(tree.select("line", "depth", "move", "games", results.white_score().alias("value"), unvalued))
+    depth = F.col("depth")
+    bottom = nodes.agg(F.max("depth")).first()[0] or 1
+    valued, finished = nodes.where(depth == bottom), []
+    while bottom > 1:
+        top = max(bottom - _LEVELS_PER_BAND, 1)
+        band = nodes.where(depth.between(top, bottom - 1)).union(valued)
+        band = band.withColumn("trunk", F.substring_index("line", " ", top)).repartition("trunk")
+        band = materialize(reduce(_back_up, range(bottom - 1, top - 1, -1), band).drop("trunk"))
+        finished.append(band.where(depth > top))
+        valued, bottom = band.where(depth == top), top
+    return reduce(DataFrame.union, finished, valued).select("line", "depth", "value", "best_move")
 
 
 def opening_novelties(raw: DataFrame) -> DataFrame:
@@ -81,17 +82,14 @@ def opening_novelties(raw: DataFrame) -> DataFrame:
     return novel.union(wholly_known.select("src_row", "depth", "line_owner", "move"))
 
 
-def _evaluate_level(nodes: DataFrame, children: DataFrame | None, white_to_move: bool) -> DataFrame:
-    own = ("line", "depth", "move", "games")
-    if children is None:
-        return nodes.select(*own, F.col("score").alias("value"), F.lit(None).cast("string").alias("best_move"))
-    parent = F.left("line", F.length("line") - F.length("move") - 1)
-    loss = -F.col("value") if white_to_move else F.col("value")
+def _back_up(band: DataFrame, depth: int) -> DataFrame:
+    """Give the lines at ``depth`` the value and the move of their best continuation."""
+    loss = -F.col("value") if depth % 2 == 0 else F.col("value")
     preference = F.struct(loss.alias("loss"), (-F.col("games")).alias("rarity"), "move", "value")
-    best = children.groupBy(parent.alias("line")).agg(F.min(preference).alias("best"))
-    return nodes.join(best, "line", "left").select(
-        *own, F.coalesce("best.value", "score").alias("value"), F.col("best.move").alias("best_move")
-    )
+    family = Window.partitionBy("trunk", F.substring_index("line", " ", depth))
+    best = F.min(F.when(F.col("depth") == depth + 1, preference)).over(family)
+    chosen = {"value": F.coalesce("best.value", "value"), "best_move": F.coalesce("best.move", "best_move")}
+    return band.withColumn("best", F.when(F.col("depth") == depth, best)).withColumns(chosen).drop("best")
 
 
 def _until_alone(games: DataFrame) -> DataFrame:

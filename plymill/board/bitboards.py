@@ -50,6 +50,18 @@ _RAYS = np.stack([_reach([step], 7) for step in _DIRECTIONS])
 _KING_STEPS = _reach(_DIRECTIONS)
 _KNIGHT_JUMPS = _reach((a, b) for a in range(-2, 3) for b in range(-2, 3) if abs(a * b) == 2)
 _DIAGONALLY_BELOW, _DIAGONALLY_ABOVE = _reach([(-1, -1), (1, -1)]), _reach([(-1, 1), (1, 1)])
+# By piece code and target, the squares from which the piece could come if nothing were in its way.
+_ON_EMPTY_BOARD = np.stack(
+    [
+        _reach([]),
+        _KING_STEPS | SQUARE[_KING_HOME],
+        _reach(_DIRECTIONS, 7),
+        _reach([step for step in _DIRECTIONS if 0 in step], 7),
+        _reach([step for step in _DIRECTIONS if 0 not in step], 7),
+        _KNIGHT_JUMPS,
+        _reach([(0, -1)], 2) | _DIAGONALLY_BELOW,
+    ]
+)
 
 
 def starting_boards(count: int) -> np.ndarray:
@@ -110,6 +122,15 @@ def play(boards: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return ways, after.byteswap(inplace=True), captured
 
 
+def might_play(boards: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """A quick sieve for one row of moves per board: is a piece in line with the target, and is it free?"""
+    target, own = moves["target"], boards[OWN, :, None]
+    movers = np.take_along_axis(boards.T, moves["piece"].astype(np.intp), axis=1) & own & moves["origins"]
+    takeable = (occupied(boards) | boards[EN_PASSANT])[:, None]
+    open_target = SQUARE[target] & ~own & np.where(moves["takes"], takeable, ~occupied(boards)[:, None])
+    return (movers & _ON_EMPTY_BOARD[moves["piece"], target] != 0) & (open_target != 0)
+
+
 def in_check(boards: np.ndarray) -> np.ndarray:
     king_square = np.bitwise_count((boards[KING] & boards[OWN]) - 1)
     return _is_attacked(boards, king_square.astype(np.intp))

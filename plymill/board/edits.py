@@ -8,15 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plymill.board.bitboards import in_check, play, read_moves, starting_boards
+from plymill.board.bitboards import in_check, might_play, play, read_moves, starting_boards
 from plymill.board.replay import Scripts, read_scripts, steps
 from plymill.functions.notation import CASTLINGS, PIECE_LETTERS
 
 DELETE, INSERT, REPLACE = "delete", "insert", "replace"
 
 _FILES, _RANKS = "abcdefgh", "12345678"
-# Each place fans out to about a thousand spellings; this keeps the arrays in the processor's cache.
-_PLACES_PER_LISTING = 32
+# Each place fans out to about a thousand spellings, so a task works on this many at a time.
 _PLACES_AT_ONCE = 1_024
 
 
@@ -71,21 +70,22 @@ def _is_legal_to_the_end(scripts: Scripts, boards: np.ndarray, played: np.ndarra
 def _legal_moves(boards: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every legal move of every board: its board's number, its shortest spelling, and the board after it."""
     plain = _plain_spellings()
-    meanings = read_moves(plain)
-    found, ambiguous = [], []
-    for first in range(0, len(side), _PLACES_PER_LISTING):
-        some = np.arange(first, min(first + _PLACES_PER_LISTING, len(side)))
-        rows, spellings = np.repeat(some, len(plain)), np.tile(plain, len(some))
-        ways, after, _ = play(boards.take(rows, axis=1), meanings[side[some]].ravel())
+    meanings = read_moves(plain)[side]
+    found = []
+
+    def attempt(rows: np.ndarray, spellings: np.ndarray, moves: np.ndarray) -> list[tuple[int, str]]:
+        """Keep the spellings that mean one legal move, and return those that mean several."""
+        ways, after, _ = play(boards.take(rows, axis=1), moves)
         found.append((rows[ways == 1], spellings[ways == 1], after[:, ways == 1]))
-        ambiguous += zip(rows[ways > 1], spellings[ways > 1], strict=True)
+        return list(zip(rows[ways > 1], spellings[ways > 1], strict=True))
+
+    rows, columns = np.nonzero(might_play(boards, meanings))
+    ambiguous = attempt(rows, plain[columns], meanings[rows, columns])
     # Where several pieces can make the move, name the file, and where that is not enough also the rank.
     for at, hints in ((1, _FILES), (2, _RANKS)):
         rows = np.array([row for row, _ in ambiguous for _ in hints], np.intp)
         spellings = np.array([text[:at] + hint + text[at:] for _, text in ambiguous for hint in hints], object)
-        ways, after, _ = play(boards.take(rows, axis=1), read_moves(spellings)[side[rows], np.arange(len(rows))])
-        found.append((rows[ways == 1], spellings[ways == 1], after[:, ways == 1]))
-        ambiguous = list(zip(rows[ways > 1], spellings[ways > 1], strict=True))
+        ambiguous = attempt(rows, spellings, read_moves(spellings)[side[rows], np.arange(len(rows))])
     rows, spellings, after = (np.concatenate(part, axis=-1) for part in zip(*found, strict=True))
     return rows, np.where(in_check(after), spellings + "+", spellings), after
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -26,6 +27,11 @@ def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def array_literal(values: Sequence[object], element_type: str) -> Column:
+    """One constant array. ``lit`` would build an expression, and make a JVM call, for every element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def evaluated_once(expression: Column) -> Column:
     """Pin a costly expression to the ``select`` that names it.
 

@@ -15,6 +15,13 @@ NUMBERS_AND_RESULTS = r"[0-9]+\. | 1-0| 0-1| 1/2-1/2| \*"
 
 COMMENT = r"\{[^}]*+\}"
 _SPACE_THEN_PLY = r" ([A-Za-z][^ ]*(?<![!?]))"
+_MAX_BYTES_PER_CHARACTER = 4
+
+
+def is_longer_than(movetext: Column, characters: int) -> Column:
+    """Counting characters reads every byte, so it is done only when the size in bytes leaves a doubt."""
+    size = F.octet_length(movetext)
+    return (size > characters) & ((size > _MAX_BYTES_PER_CHARACTER * characters) | (F.length(movetext) > characters))
 
 
 def clean(movetext: Column) -> Column:

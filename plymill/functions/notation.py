@@ -95,4 +95,4 @@ def parts(move: Column) -> dict[str, Column]:
 
 def target_square(move: Column) -> Column:
     """The last square named in the token, or null."""
-    return null_if_empty(F.regexp_extract(move, r"(?s)\A.*([a-h][1-8])", 1))
+    return F.try_element_at(F.regexp_extract_all(move, F.lit("[a-h][1-8]"), 0), F.lit(-1))

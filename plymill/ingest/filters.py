@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plymill.functions import movetext
 from plymill.functions.common import first_match
 from plymill.ingest.rules import DEFAULT_RULES, LoadRules
 from plymill.operators.joins import lookup
@@ -31,7 +32,7 @@ def is_finished() -> Column:
 
 
 def is_long_enough(rules: LoadRules = DEFAULT_RULES) -> Column:
-    return F.col("an").isNotNull() & (F.length("an") > rules.longer_than)
+    return F.col("an").isNotNull() & movetext.is_longer_than(F.col("an"), rules.longer_than)
 
 
 def is_unannotated() -> Column:
@@ -39,7 +40,7 @@ def is_unannotated() -> Column:
 
 
 def is_short_enough(rules: LoadRules = DEFAULT_RULES) -> Column:
-    return F.length("an") <= rules.max_length
+    return ~movetext.is_longer_than(F.col("an"), rules.max_length)
 
 
 def is_eligible(rules: LoadRules = DEFAULT_RULES) -> Column:

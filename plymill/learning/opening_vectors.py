@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plymill.analytics.archive import with_plies
 from plymill.functions import notation
-from plymill.functions.common import evaluated_once
+from plymill.functions.common import array_literal, evaluated_once
 from plymill.operators.neighbours import nearest_neighbours
 from plymill.schemas import PIECES
 from plymill.sources.files import Folder
@@ -38,14 +40,16 @@ def opening_vectors(raw: DataFrame) -> DataFrame:
     weights = materialize(_landing_weights(raw))
     overall = dict(weights.groupBy("dimension").sum("weight").collect())
     total = sum(overall.values()) or 1.0
-    usual = F.lit([(overall.get(dimension, 0.0) / total) ** 0.5 for dimension in range(DIMENSIONS)])
+    usual = array_literal([(overall.get(at, 0.0) / total) ** 0.5 for at in range(DIMENSIONS)], "double")
     profiles = weights.groupBy("opening").agg(
-        F.map_from_entries(F.collect_list(F.struct("dimension", "weight"))).alias("weights"),
-        F.sum("weight").alias("total"),
+        F.collect_list(F.struct("dimension", "weight")).alias("used"), F.sum("weight").alias("total")
     )
-    departure = F.transform(
-        usual, lambda root, at: F.sqrt(F.coalesce(F.col("weights")[at], F.lit(0.0)) / F.col("total")) - root
+    unused = F.transform(
+        F.array_except(F.sequence(F.lit(0), F.lit(DIMENSIONS - 1)), "used.dimension"),
+        lambda dimension: F.struct(dimension.alias("dimension"), F.lit(0.0).alias("weight")),
     )
+    dense = F.sort_array(F.concat("used", unused))["weight"]
+    departure = F.zip_with(dense, usual, lambda weight, root: F.sqrt(weight / F.col("total")) - root)
     length = F.sqrt(F.aggregate("departure", F.lit(0.0), lambda squares, value: squares + value * value))
     measured = profiles.withColumn("departure", departure).withColumn("length", evaluated_once(length))
     unit = F.transform("departure", lambda value: value / F.greatest("length", F.lit(1e-9)))
@@ -53,14 +57,23 @@ def opening_vectors(raw: DataFrame) -> DataFrame:
 
 
 def _landing_weights(raw: DataFrame) -> DataFrame:
-    plies = with_plies(raw.where(F.col("opening").isNotNull())).select("opening", F.posexplode("plies").alias("at", "move"))
-    move, side = F.col("move"), F.col("at") % 2
-    named = notation.target_square(move)
+    games = with_plies(raw.where(F.col("opening").isNotNull()))
+    by_token = (
+        games.select("opening", F.posexplode("plies").alias("at", "move"))
+        .groupBy("opening", (F.col("at") % 2).alias("side"), "move")
+        .agg(F.sum(F.exp(F.col("at") * (math.log(0.5) / HALF_LIFE_PLIES))).alias("weight"))
+    )
+    move, side, named = F.col("move"), F.col("side"), F.col("named")
     square = F.coalesce(
         F.ascii(named) - ord("a") + 8 * (F.ascii(F.substring(named, 2, 1)) - ord("1")),
         # Castling names no square, so it counts where the king lands.
         F.get(F.lit([6, 2]), notation.castling(move) - 1) + 56 * side,
     )
-    dimension = (side * len(PIECES) + notation.piece(move) - 1) * 64 + square
-    weight = F.sum(F.pow(F.lit(0.5), F.col("at") / HALF_LIFE_PLIES)).alias("weight")
-    return plies.groupBy("opening", dimension.alias("dimension")).agg(weight).where("dimension IS NOT NULL AND weight > 0")
+    dimension = evaluated_once((side * len(PIECES) + notation.piece(move) - 1) * 64 + square)
+    return (
+        by_token.withColumn("named", notation.target_square(move))
+        .withColumn("dimension", dimension)
+        .where("dimension IS NOT NULL AND weight > 0")
+        .groupBy("opening", "dimension")
+        .agg(F.sum("weight").alias("weight"))
+    )

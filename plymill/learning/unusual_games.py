@@ -25,9 +25,10 @@ _LAST_BIN = 255
 def unusual_game_scores(games: DataFrame, moves: DataFrame, folder: Folder) -> DataFrame:
     """One row per passing game: its ``rank`` from 1, its ``score``, and the trait that adds most (``reason``).
 
-    Nothing is declared to be corrupt. Every trait grows with oddness, and a game scores the negative
-    logarithm of the share of games that go at least as far, summed over the traits (Li et al., ECOD,
-    2022). Those shares are the model, and are stored in ``folder``.
+    Nothing is declared to be corrupt. Every trait grows with oddness, and its rarity is the negative
+    logarithm of the share of games that go at least as far (after Li et al., ECOD, 2022). The score is
+    the length of the vector of rarities, so one very rare trait outweighs several slightly unusual
+    ones. The rarities are the model, and are stored in ``folder``.
     """
     failing = failing_games(games, choose(["staged_games"])).union(
         failing_games(stage_moves(moves), choose(["staged_moves"]))
@@ -43,7 +44,10 @@ def unusual_game_scores(games: DataFrame, moves: DataFrame, folder: Folder) -> D
     scores = (
         binned.join(F.broadcast(model), ["trait", "bin"])
         .groupBy("game_id")
-        .agg(F.round(F.sum("rarity"), 6).alias("score"), F.max(F.struct("rarity", "trait"))["trait"].alias("reason"))
+        .agg(
+            F.round(F.sqrt(F.sum(F.col("rarity") ** 2)), 6).alias("score"),
+            F.max(F.struct("rarity", "trait"))["trait"].alias("reason"),
+        )
     )
     ranked = number_rows(materialize(scores.withColumn("descent", -F.col("score"))), ["descent", "game_id"], "place")
     return ranked.select("game_id", (F.col("place") + 1).alias("rank"), "score", "reason")

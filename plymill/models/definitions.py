@@ -101,12 +101,13 @@ WIN_WITH_FEWER_CAPTURES = Model(
 )
 
 
-def next_move_model(crowded_rows: int = ROWS_PER_LANE, max_slices: int = 4096, copy_tasks: int = 32) -> Model:
+def next_move_model(crowded_rows: int = ROWS_PER_LANE, max_slices: int = 4096) -> Model:
     """Every move with the one after it in its game, by ply and then by load order.
 
     An ordinary game is one window. A game that was sent so often that it has over ``crowded_rows``
-    rows would overload that window's task, so it is cut into slices by ply and range of move ids.
-    Its pairs then lie inside a slice, across neighbouring slices, or between copies of one row.
+    rows would overload that window's task, so it is cut into slices by ply and range of move ids, and
+    the last row of each slice is paired with the first of the next. Copies of one row cannot be told
+    apart by any key, so all but one from each input partition are set aside as followed by their like.
     """
     return Model(
         "next_move",
@@ -133,16 +134,19 @@ def next_move_model(crowded_rows: int = ROWS_PER_LANE, max_slices: int = 4096, c
                    width_bucket(move_id, low_id, high_id, least(size DIV {crowded_rows}, {max_slices})) AS slice
             FROM plies JOIN crowded USING (game_id)
         ),
-        counted AS (
-            SELECT move_id, game_id, move_num, player, move, castling, slice, count(*) - 1 AS copies
-            FROM sliced
-            GROUP BY ALL
+        marked AS (
+            SELECT *, row_number() OVER (PARTITION BY move_id, origin ORDER BY move_id) > 1 AS is_copy
+            FROM (SELECT *, spark_partition_id() AS origin FROM sliced)
         ),
         inside_slices AS (
             SELECT move_id, game_id, move_num, player, move, castling,
-                   lead(struct(move_num, player, move, castling))
-                       OVER (PARTITION BY game_id, move_num, slice ORDER BY move_id) AS successor
-            FROM counted
+                   IF(
+                       is_copy,
+                       struct(move_num, player, move, castling),
+                       lead(struct(move_num, player, move, castling))
+                           OVER (PARTITION BY game_id, move_num, slice, IF(is_copy, origin, -1) ORDER BY move_id)
+                   ) AS successor
+            FROM marked
         ),
         slice_ends AS (
             SELECT game_id, move_num, slice, max(move_id) AS move_id,
@@ -155,17 +159,6 @@ def next_move_model(crowded_rows: int = ROWS_PER_LANE, max_slices: int = 4096, c
             SELECT move_id, game_id, move_num, tail.*,
                    lead(head) OVER (PARTITION BY game_id ORDER BY move_num, slice) AS successor
             FROM slice_ends
-        ),
-        lots_of_copies AS (
-            SELECT /*+ REPARTITION({copy_tasks}, move_id, lot) */ *
-            FROM (SELECT * FROM counted WHERE copies > 0)
-            LATERAL VIEW explode(sequence(1, copies, {crowded_rows})) AS lot
-        ),
-        between_copies AS (
-            SELECT move_id, game_id, move_num, player, move, castling,
-                   struct(move_num, player, move, castling) AS successor
-            FROM lots_of_copies
-            LATERAL VIEW explode(sequence(lot, least(lot + {crowded_rows - 1}, copies))) AS copy
         )
         SELECT move_id, game_id, move_num, player, move, castling,
                successor.move_num AS next_move_num, successor.player AS next_player,
@@ -174,7 +167,6 @@ def next_move_model(crowded_rows: int = ROWS_PER_LANE, max_slices: int = 4096, c
             SELECT * FROM in_ordinary_games
             UNION ALL SELECT * FROM inside_slices WHERE successor IS NOT NULL
             UNION ALL SELECT * FROM across_slices
-            UNION ALL SELECT * FROM between_copies
         )
         """,
         published=False,

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plymill.operators.joins import lookup
 from plymill.sources.scratch import materialize
 
+# A task connects this many Arrow batches at a time: a million edges, by default.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each of the distinct ``nodes`` with the least node of its component, and the component's size.
 
-    In each pass every node merges into the neighbour with the lowest hash. That shrinks the graph by
-    a constant factor whatever its shape, so even a long chain takes only logarithmically many passes.
-    A hub is handled by partial aggregation and by salted joins.
+    In each pass every node merges into a nearby node with a low hash. Looking only at neighbours would
+    already shrink any graph by a constant factor, so even a long chain takes logarithmically many
+    passes; following all the edges that a task holds saves most of those. A hub is handled by partial
+    aggregation and by salted joins.
 
     Args:
         nodes: One column, without nulls or repeats.
@@ -48,13 +57,28 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node with an edge, whichever of itself and its neighbours has the lowest hash."""
-
-    def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-
-    offers = edges.select(F.least(drawn("a"), drawn("b")).alias("best"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    """For each node with an edge, the node with the lowest hash that some task saw it connected to."""
+
+    def draw(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column).alias(f"{column}_draw")
+
+    def connect_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in some]).dictionary_encode()
+            draws = np.empty(len(ends.dictionary), np.int64)
+            draws[ends.indices] = np.concatenate([batch[f"{end}_draw"] for end in "ab" for batch in some])
+            by_draw = np.argsort(draws)
+            a, b = np.split(np.argsort(by_draw)[ends.indices], 2)
+            root = np.arange(len(draws))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            nodes = ends.dictionary.take(by_draw)
+            yield pa.record_batch({"node": nodes, "leader": nodes.take(root)})
+
+    offers = edges.select("a", "b", draw("a"), draw("b")).mapInArrow(connect_locally, edges.toDF("node", "leader").schema)
+    return offers.groupBy("node").agg(F.min(F.struct(draw("leader"), "leader"))["leader"].alias("leader"))
 
 
 def _follow(df: DataFrame, column: str, leaders: DataFrame, leader_rows: int) -> DataFrame:

@@ -7,7 +7,6 @@ do not change with the layout of the input or when a task is run again.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from plymill.functions.common import evaluated_once
+from plymill.functions.common import array_literal, evaluated_once
 from plymill.operators.joins import broadcast_if_small
 from plymill.sources.scratch import materialize
 
@@ -103,7 +102,7 @@ def running_offsets(
 
     so_far = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offsets = {
-        name: _long_array(starts[name])[F.col(RANGE)] + F.sum(weight).over(so_far) - weight
+        name: array_literal(starts[name], "bigint")[F.col(RANGE)] + F.sum(weight).over(so_far) - weight
         for name, weight in weights.items()
     }
     numbered = ranged.repartitionById(tasks, RANGE).withColumns(offsets)
@@ -130,8 +129,3 @@ def number_as_read(df: DataFrame, split: str, serial: str, name: str, per: Seque
     shifts = materialize(sizes.select(*per, split, (rows_before - F.col("first")).alias("_shift")))
     shifted = df.join(broadcast_if_small(shifts, shifts.count()), [*per, split])
     return shifted.withColumn(name, F.col(serial) + F.col("_shift")).drop("_shift")
-
-
-def _long_array(values: Sequence[int]) -> Column:
-    """One array literal, however many values there are."""
-    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")

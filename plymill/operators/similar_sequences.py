@@ -9,12 +9,12 @@ by chance.
 
 from __future__ import annotations
 
-import json
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plymill.functions.common import array_literal
 from plymill.operators.joins import lookup
 from plymill.sources.scratch import materialize
 
@@ -56,7 +56,7 @@ def _length_classes(bar: Fraction, min_length: int) -> Column:
         high = min(int(low * _LENGTH_CLASS_GROWTH), 2**31 - 1)
         classes.append({"low": low, "high": high, "stripes": int(high * (1 - bar) / (1 + bar)) + 1})
         low = high + 1
-    return F.from_json(F.lit(json.dumps(classes)), "array<struct<low: int, high: bigint, stripes: int>>")
+    return array_literal(classes, "struct<low: int, high: bigint, stripes: int>")
 
 
 def _signatures(distinct: DataFrame, bar: Fraction, min_length: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plymill.ingest.batch import Batch
 from plymill.ingest.filters import FILTER_REASONS
 from plymill.ingest.rules import DEFAULT_RULES, LoadRules
+from plymill.operators.concurrent import map_concurrently
 from plymill.sources.csv_export import read_export, write_export
 from plymill.sources.csv_reader import SOURCE_ORDER, scan_csv_folder
 from plymill.sources.files import Folder
@@ -39,25 +40,28 @@ def load_batch(
     A rerun replaces everything. Tables are published only when all of them are complete, so a load
     that is stopped at any point can simply be started again.
     """
-    outputs = {
-        GAMES_TABLE: (batch.games, "game_id", warehouse.games),
-        MOVES_TABLE: (batch.moves, "move_id", warehouse.moves),
-    }
-    loaded = {}
-    for name in tables:
+    outputs = {}
+    if GAMES_TABLE in tables:
+        outputs[GAMES_TABLE] = batch.games(), "game_id", warehouse.games
+    if MOVES_TABLE in tables:
+        outputs[MOVES_TABLE] = batch.moves(), "move_id", warehouse.moves
+
+    def export_and_load(name: str) -> int:
         rows, key, table = outputs[name]
         export = warehouse.export_folder(name)
-        write_export(rows(), export, key)
+        write_export(rows, export, key)
         table.replace(read_export(export, table.schema))
-        loaded[name] = table
-    for name, table in loaded.items():
+        return table.read().count()
+
+    written = map_concurrently(warehouse.spark, export_and_load, outputs)
+    for name, (_, _, table) in outputs.items():
         warehouse.publish(MARTS, name, table)
 
     report = LoadReport(
         rows_read=batch.stages["read"]["rows_out"],
         removed={name: batch.stages[name]["rows_removed"] for name in FILTER_REASONS},
         games_parsed=batch.game_count,
-        written={name: table.read().count() for name, table in loaded.items()},
+        written=dict(zip(outputs, written, strict=True)),
     )
     log.info("Loaded: %s", report)
     return report

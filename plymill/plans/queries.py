@@ -31,7 +31,7 @@ def etl_games(
 ) -> DataFrame:
     """Filter, clean and number the raw games, and publish the games table."""
     warehouse = Warehouse.open(spark, output_dir)
-    load.load_batch(Batch.of(read_raw_games(spark, data_dir), rules), warehouse, [GAMES_TABLE])
+    load.load_batch(Batch.of(read_raw_games(spark, data_dir), rules, with_moves=False), warehouse, [GAMES_TABLE])
     return warehouse.read(MARTS, GAMES_TABLE)
 
 

@@ -31,6 +31,6 @@ def refresh(
 
 def check_published_models(warehouse: Warehouse, checks: Sequence[Check] = SUITE) -> Report:
     """Test the models through their published names, and store the report."""
-    report = run_checks(checks, lambda name: warehouse.read(STAGING, name))
+    report = run_checks(warehouse.spark, checks, lambda name: warehouse.read(STAGING, name))
     report.store(warehouse)
     return report

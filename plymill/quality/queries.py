@@ -29,7 +29,7 @@ def quality_report(
 ) -> DataFrame:
     """Run the suite, or the checks chosen by model and tag, and return the stored report."""
     tables = {name: read_table(spark, data_dir, name) for name in _tables_needed(models)}
-    report = run_checks(suite.choose(models, tags), lambda name: evaluate(name, **tables))
+    report = run_checks(spark, suite.choose(models, tags), lambda name: evaluate(name, **tables))
     return report.store(Warehouse.open(spark, output_dir))
 
 

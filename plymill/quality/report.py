@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plymill.operators.concurrent import map_concurrently
 from plymill.quality.rules import CrossModelRule, Models, ValueRule
 from plymill.quality.suite import ERROR, PASS, WARN, Check
 from plymill.sources.scratch import materialize
@@ -67,34 +68,34 @@ class Report:
             raise QualityError(f"{len(failed)} of {len(self.outcomes)} checks failed: {', '.join(failed)}")
 
 
-def run_checks(checks: Sequence[Check], read_model: Callable[[str], DataFrame]) -> Report:
-    """Count the failures of every check in one Spark query. Only one number per check is collected."""
-    if not checks:
-        return Report(())
-    names = {check.model for check in checks}
-    names |= {check.rule.other for check in checks if isinstance(check.rule, CrossModelRule)}
-    models = {
-        name: read_model(name) if name in _CHEAP_MODELS else materialize(read_model(name)) for name in names
-    }
-    counts = reduce(DataFrame.union, _passes(checks, models))
-    failures = dict(counts.groupBy("check_no").sum("failures").collect())
+def run_checks(spark: SparkSession, checks: Sequence[Check], read_model: Callable[[str], DataFrame]) -> Report:
+    """Count the failures of all checks, in one Spark query per model. Only the counts are collected."""
+
+    def failures_of(model: str) -> dict[int, int]:
+        own = {number: check for number, check in enumerate(checks) if check.model == model}
+        others = {check.rule.other for check in own.values() if isinstance(check.rule, CrossModelRule)}
+        rows = read_model(model) if model in _CHEAP_MODELS else materialize(read_model(model))
+        counts = reduce(DataFrame.union, _passes(rows, own, {name: read_model(name) for name in others}))
+        return dict(counts.groupBy("check_no").sum("failures").collect())
+
+    failures = ChainMap(*map_concurrently(spark, failures_of, {check.model for check in checks}))
     report = Report(tuple(Outcome(check, failures.get(number) or 0) for number, check in enumerate(checks)))
     log.info("Ran %d checks: %s", len(checks), report.status)
     return report
 
 
-def _passes(checks: Sequence[Check], models: Models) -> list[DataFrame]:
-    """Tables of ``check_no`` and ``failures``: one per model and grain, not one per check."""
+def _passes(rows: DataFrame, checks: dict[int, Check], others: Models) -> list[DataFrame]:
+    """Tables of ``check_no`` and ``failures``: one per grain, not one per check."""
     passes = []
     shared: dict[tuple, dict[int, Check]] = defaultdict(dict)
-    for number, check in enumerate(checks):
+    for number, check in checks.items():
         if isinstance(check.rule, CrossModelRule):
-            counted = check.rule.failure_count(models[check.model].where(check.where), models)
+            counted = check.rule.failure_count(rows.where(check.where), others)
             passes.append(counted.select(F.lit(number).alias("check_no"), "failures"))
         else:
             # Value rules stay apart from whole-table counts, so that their pass aggregates only bad rows.
-            shared[check.model, check.rule.grain, isinstance(check.rule, ValueRule)][number] = check
-    return passes + [_shared_pass(models[model], grain, group) for (model, grain, _), group in shared.items()]
+            shared[check.rule.grain, isinstance(check.rule, ValueRule)][number] = check
+    return passes + [_shared_pass(rows, grain, group) for (grain, _), group in shared.items()]
 
 
 def _shared_pass(rows: DataFrame, grain: tuple[str, ...], checks: dict[int, Check]) -> DataFrame:

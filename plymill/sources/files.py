@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -72,5 +74,5 @@ class Folder:
         return child
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, _HADOOP_PATH)(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
