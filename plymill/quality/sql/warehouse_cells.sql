@@ -4,5 +4,5 @@ FROM (SELECT game_id AS row_id, COLUMNS(*)::VARCHAR FROM $staged_games)
 UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id))))
 UNION ALL
 SELECT 'loaded_moves', *
-FROM (SELECT move_id AS row_id, COLUMNS(*)::VARCHAR FROM $stored_moves)
+FROM (SELECT move_id AS row_id, COLUMNS(*)::VARCHAR FROM $table_scan)
 UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id))))
