@@ -29,5 +29,5 @@ def position_explorer(spark: SparkSession, data_dir: str, min_games: int = repor
 
 
 def repair_damaged_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The games that are illegal as written, each with the likeliest edit that makes it legal."""
+    """The misspelt or illegal games, each with the likeliest edit that makes it legal."""
     return repair.repair_damaged_games(read_archive(spark, data_dir))

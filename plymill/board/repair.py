@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plymill.analytics.archive import with_plies
 from plymill.board import replay
 from plymill.board.edits import DELETE, INSERT, REPLACE, rescuing_edits
+from plymill.functions import movetext
 from plymill.functions.common import first_match
 from plymill.operators.joins import lookup
 from plymill.sources.scratch import materialize
@@ -26,9 +27,9 @@ _PRIOR_REPLIES = 1_000
 
 
 def repair_damaged_games(raw: DataFrame) -> DataFrame:
-    """One row per game that is not legal as written, with the likeliest single edit that makes it legal.
+    """One row per misspelt or illegal game, with the likeliest single edit that makes it legal.
 
-    Figurines and castling with zeros are respelt first. If the game is still illegal, every deletion,
+    Figurines and castling with zeros are respelt first. If the game is then illegal, every deletion,
     insertion and replacement is tried near its first illegal ply, and failing that at every earlier
     place. The edits that work are weighed by how usual the resulting replies are in the archive and by
     how easily the fault arises.
@@ -38,9 +39,7 @@ def repair_damaged_games(raw: DataFrame) -> DataFrame:
         ``new_move``; the number of working ``alternatives`` weighed; the chosen one's share of their
         likelihood as ``confidence``; and the ``repaired`` plies, joined by spaces.
     """
-    damaged = materialize(_judged(raw).where(~F.col("is_legal")).select("src_row", "an"))
-    respelt = materialize(_judged(damaged.withColumn("an", _respelt(F.col("an")))))
-    games = with_plies(respelt).drop("an")
+    games = materialize(_damaged(raw))
     broken = games.where(~F.col("is_legal"))
 
     nearby_from = F.greatest(F.col("legal_plies") - NEARBY_PLIES, F.lit(0))
@@ -62,13 +61,22 @@ def repair_damaged_games(raw: DataFrame) -> DataFrame:
     )
 
 
-def _judged(raw: DataFrame) -> DataFrame:
-    games = with_plies(raw).select("src_row", "an", "plies", F.size("plies").alias("written"))
-    return replay.final_positions(games).selectExpr("src_row", "an", "ply AS legal_plies", "ply = written AS is_legal")
+def _damaged(raw: DataFrame) -> DataFrame:
+    """The games that gain plies by being respelt, or that are illegal even so."""
+    an = F.col("an")
+    may_be_misspelt = an.contains(" 0-0") | (F.octet_length(an) != F.length(an))
+    respelt = raw.select(
+        "src_row",
+        F.when(may_be_misspelt, F.size(movetext.plies(an))).alias("readable"),
+        F.when(may_be_misspelt, _respelt(an)).otherwise(an).alias("an"),
+    )
+    games = with_plies(respelt).select("src_row", "readable", "plies", F.col("plies").alias("written"))
+    judged = replay.final_positions(games).where("least(ply, readable) < size(written)")
+    return judged.selectExpr("src_row", "written AS plies", "ply AS legal_plies", "ply = size(written) AS is_legal")
 
 
-def _respelt(movetext: Column) -> Column:
-    lettered = F.translate(movetext, "♔♕♖♗♘♚♛♜♝♞♙♟", "KQRBNKQRBN")
+def _respelt(an: Column) -> Column:
+    lettered = F.translate(an, "♔♕♖♗♘♚♛♜♝♞♙♟", "KQRBNKQRBN")
     return F.replace(F.replace(lettered, F.lit(" 0-0-0"), F.lit(" O-O-O")), F.lit(" 0-0"), F.lit(" O-O"))
 
 

@@ -24,7 +24,8 @@ def cluster_styles(raw: DataFrame, folder: Folder, styles: int = STYLES, seed: i
     The mean and the size of each cluster are stored in ``folder``.
     """
     games = materialize(piece_shares(raw))
-    if games.isEmpty():
+    # k-means needs two different points.
+    if not games.agg(F.min("shares") != F.max("shares")).first()[0]:
         clustered = games.withColumn("cluster", F.lit(0))
     else:
         points = games.withColumn("features", array_to_vector("shares"))

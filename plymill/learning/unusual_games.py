@@ -64,7 +64,7 @@ def _traits(games: DataFrame, moves: DataFrame) -> DataFrame:
         "resent_plies": F.col("rows") - plies,
         "doubled_plies": F.col("doubled"),
         "odd_ply": F.col("odd_ply"),
-        "odd_ending": F.col("surprise"),
+        "odd_ending": F.when(plies > 0, F.col("surprise")),
         "many_captures": 10 * F.col("captures") / plies,
         "many_checks": 10 * F.col("checks") / plies,
     }

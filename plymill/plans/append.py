@@ -14,7 +14,7 @@ from plymill.ingest.rules import DEFAULT_RULES, LoadRules
 from plymill.plans.batch_ids import content_id
 from plymill.sources.stored_table import StoredTable
 from plymill.sources.tables import small_table
-from plymill.sources.warehouse import AUDIT, Warehouse
+from plymill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ class Reservation:
 
 def ledger(warehouse: Warehouse) -> StoredTable:
     """One row per batch when its ids are reserved, and another when it is completely loaded."""
-    return StoredTable(warehouse.root / AUDIT / "load_batches", StructType.fromDDL(_LEDGER_SCHEMA))
+    return StoredTable(warehouse.journal_folder("load_batches"), StructType.fromDDL(_LEDGER_SCHEMA))
 
 
 def append_batch(

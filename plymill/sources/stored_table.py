@@ -40,6 +40,12 @@ class StoredTable:
         versions = (self.folder / name for name in reversed(self._version_names()))
         return next((version for version in versions if (version / _COMPLETE).exists()), None)
 
+    def require_current(self) -> Folder:
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"No table has been loaded into {self.folder.path}")
+        return version
+
     def exists(self) -> bool:
         return self.current() is not None
 

@@ -49,6 +49,10 @@ class Warehouse:
     def moves(self) -> StoredTable:
         return StoredTable(self.root / MARTS / MOVES_TABLE, schemas.MOVES, id_blocks("game_id"))
 
+    def journal_folder(self, name: str) -> Folder:
+        """For records about the games now stored. A full load gives out new ids, so it starts them afresh."""
+        return self.root / AUDIT / name / self.games.require_current().name
+
     def export_folder(self, name: str) -> Folder:
         return self.root / "exports" / name
 
@@ -82,10 +86,7 @@ class Warehouse:
 
     def publish(self, layer: str, name: str, table: StoredTable) -> None:
         """Point the name at the table's latest version."""
-        version = table.current()
-        if version is None:
-            raise FileNotFoundError(f"No table has been loaded into {table.folder.path}")
-        self.attach(layer, name, version, table.schema)
+        self.attach(layer, name, table.require_current(), table.schema)
 
     def publish_marts(self) -> None:
         self.publish(MARTS, GAMES_TABLE, self.games)

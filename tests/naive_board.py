@@ -134,9 +134,9 @@ class Board(NamedTuple):
         return re.sub(r"\.+", lambda run: str(len(run[0])), "/".join(rows))
 
 
-def replay(plies):
+def replay(plies, start=None):
     """The boards from the start up to the first illegal ply, and the moves between them."""
-    boards, moves = [Board.start()], []
+    boards, moves = [start or Board.start()], []
     for token in plies:
         if not (move := boards[-1].read(token)):
             break

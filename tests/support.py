@@ -141,3 +141,18 @@ def stopped_at(owner, method, call=1):
         patch.setattr(owner, method, stopping)
         with pytest.raises(Exception, match="Stopped on purpose"):
             yield
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
