@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plymill import schemas as codes
 from plymill.functions import results
-from plymill.models.plies import distinct_games, distinct_plies, game_lengths, last_plies
+from plymill.models.plies import distinct_games, game_lengths, last_plies, plies_by_game
 
 NULL_MOVE = "--"
 TOP_MATES = 20
@@ -33,7 +33,7 @@ def rebuild_movetext(games: DataFrame, moves: DataFrame) -> DataFrame:
     number = F.when(F.col("move_num") % 2 != 0, F.expr("concat((move_num + 1) div 2, '.')"))
     entry = F.concat_ws(" ", number, _token())
     written = (
-        distinct_plies(moves)
+        plies_by_game(moves)
         .groupBy("game_id")
         .agg(_joined_in_order(entry).alias("entries"), F.count("*").cast("int").alias("plies"))
     )
@@ -53,7 +53,7 @@ def capture_streaks(moves: DataFrame, min_plies: int = 2) -> DataFrame:
     # Along a run, the ply and the count of captures so far rise together.
     run = F.col("move_num") - F.row_number().over(Window.partitionBy("game_id").orderBy("move_num"))
     return (
-        distinct_plies(moves)
+        plies_by_game(moves)
         .where("capture")
         .withColumn("run", run)
         .groupBy("game_id", "run")
@@ -111,7 +111,7 @@ def _play(moves: DataFrame) -> DataFrame:
     castles = F.col("castling").isin(codes.KINGSIDE, codes.QUEENSIDE)
     castling_ply = {side: F.when(by[side] & castles, ply) for side in _SIDES}
     return (
-        distinct_plies(moves)
+        plies_by_game(moves)
         .groupBy("game_id")
         .agg(
             F.max(ply).alias("game_length"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plymill.functions import notation, results
-from plymill.models.plies import distinct_games, distinct_plies
+from plymill.models.plies import distinct_games, distinct_plies, plies_by_game
 from plymill.schemas import BLACK, PROMOTION_PIECES, WHITE
 
 
@@ -35,7 +35,7 @@ def square_heatmap(moves: DataFrame) -> DataFrame:
 
 def piece_usage_by_ply(games: DataFrame, moves: DataFrame) -> DataFrame:
     """The use of each piece at each ply, per event class, with its share of that ply's moves."""
-    plies = distinct_plies(moves).join(distinct_games(games), "game_id")
+    plies = plies_by_game(moves).join(distinct_games(games), "game_id")
     usage = plies.groupBy("event", "move_num", "piece_name").agg(*_usage())
     return usage.withColumn("share", _share_within("event", "move_num"))
 

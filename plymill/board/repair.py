@@ -15,8 +15,7 @@ from plymill.sources.scratch import materialize
 
 RESPELL = "respell"
 
-# A fault usually shows at once or within a few plies, so that many are searched before the rest.
-NEARBY_PLIES = 3
+_PLACES_PER_TASK = 100_000
 
 # How much less likely, as natural logarithms, these faults are than a lost or a doubled ply.
 _COST_PER_WRONG_CHARACTER = 3.0
@@ -30,9 +29,9 @@ def repair_damaged_games(raw: DataFrame) -> DataFrame:
     """One row per misspelt or illegal game, with the likeliest single edit that makes it legal.
 
     Figurines and castling with zeros are respelt first. If the game is then illegal, every deletion,
-    insertion and replacement is tried near its first illegal ply, and failing that at every earlier
-    place. The edits that work are weighed by how usual the resulting replies are in the archive and by
-    how easily the fault arises.
+    insertion and replacement is tried at every place up to its first illegal ply, since a fault can stay
+    hidden for long. The edits that work are weighed by how usual the resulting replies are in the
+    archive and by how easily the fault arises.
 
     Returns:
         ``src_row``; the ``edit`` (null if no single one helps), its ``move_num``, ``old_move`` and
@@ -42,10 +41,11 @@ def repair_damaged_games(raw: DataFrame) -> DataFrame:
     games = materialize(_damaged(raw))
     broken = games.where(~F.col("is_legal"))
 
-    nearby_from = F.greatest(F.col("legal_plies") - NEARBY_PLIES, F.lit(0))
-    nearby = _edits_between(broken, nearby_from, F.col("legal_plies"))
-    unsolved = broken.where(nearby_from > 0).join(nearby, "src_row", "left_anti")
-    edits = nearby.union(_edits_between(unsolved, F.lit(0), nearby_from - 1))
+    places = broken.withColumn("place", F.explode(F.sequence(F.lit(0), "legal_plies")))
+    # Places are small rows that cost much, so the tasks are sized by their number and not by their bytes.
+    place_count = broken.agg(F.sum(F.col("legal_plies") + 1)).first()[0] or 0
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, place_count // _PLACES_PER_TASK)
+    edits = rescuing_edits(places.repartition(tasks, "src_row", "place"))
 
     best = _likeliest(edits.join(broken, "src_row"), with_plies(raw))
     edit, place = F.col("edit"), F.col("place")
@@ -80,13 +80,6 @@ def _respelt(an: Column) -> Column:
     return F.replace(F.replace(lettered, F.lit(" 0-0-0"), F.lit(" O-O-O")), F.lit(" 0-0"), F.lit(" O-O"))
 
 
-def _edits_between(games: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Places are small rows that cost much, so they are dealt out to all cores."""
-    places = games.withColumn("place", F.explode(F.sequence(first, last)))
-    cores = games.sparkSession.sparkContext.defaultParallelism
-    return materialize(rescuing_edits(places.repartition(cores, "src_row", "place")))
-
-
 def _resumes_at() -> Column:
     """The place, from 0, of the first old ply after the edit."""
     return F.col("place") + (F.col("edit") != INSERT).cast("int")

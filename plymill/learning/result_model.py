@@ -95,5 +95,5 @@ def _with_features(raw: DataFrame) -> DataFrame:
 def _fit_and_reload(training: DataFrame, folder: Folder) -> PipelineModel:
     assembler = VectorAssembler(inputCols=training.drop("src_row", "result", "label").columns, outputCol="features")
     regression = LogisticRegression(family="multinomial", regParam=0.001, maxIter=30, tol=1e-4)
-    Pipeline(stages=[assembler, regression]).fit(training).write().overwrite().save(folder.path)
+    Pipeline(stages=[assembler, regression]).fit(training).write().overwrite().save(folder.claim())
     return PipelineModel.load(folder.path)

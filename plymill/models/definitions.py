@@ -6,13 +6,15 @@ as a DataFrame. ``{name}`` stands for a source table or another model.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from string import Formatter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from plymill.operators.joins import MAX_HOT_KEYS, ROWS_PER_LANE
+from plymill.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -109,6 +111,8 @@ def next_move_model(crowded_rows: int = ROWS_PER_LANE, max_slices: int = 4096) -
     the last row of each slice is paired with the first of the next. Copies of one row cannot be told
     apart by any key, so all but one from each input partition are set aside as followed by their like.
     """
+    leads = (f"lead({name}) OVER in_order AS {name}" for name in ("move_num", "player", "move", "castling"))
+    next_row = f"struct({', '.join(leads)})"
     return Model(
         "next_move",
         f"""
@@ -125,9 +129,9 @@ def next_move_model(crowded_rows: int = ROWS_PER_LANE, max_slices: int = 4096) -
         ),
         in_ordinary_games AS (
             SELECT /*+ BROADCAST(crowded) */ move_id, game_id, move_num, player, move, castling,
-                   lead(struct(move_num, player, move, castling))
-                       OVER (PARTITION BY game_id ORDER BY move_num, move_id) AS successor
+                   {next_row} AS successor
             FROM plies LEFT ANTI JOIN crowded USING (game_id)
+            WINDOW in_order AS (PARTITION BY game_id ORDER BY move_num, move_id)
         ),
         sliced AS (
             SELECT /*+ BROADCAST(crowded) */ move_id, game_id, move_num, player, move, castling,
@@ -140,13 +144,9 @@ def next_move_model(crowded_rows: int = ROWS_PER_LANE, max_slices: int = 4096) -
         ),
         inside_slices AS (
             SELECT move_id, game_id, move_num, player, move, castling,
-                   IF(
-                       is_copy,
-                       struct(move_num, player, move, castling),
-                       lead(struct(move_num, player, move, castling))
-                           OVER (PARTITION BY game_id, move_num, slice, IF(is_copy, origin, -1) ORDER BY move_id)
-                   ) AS successor
+                   IF(is_copy, struct(move_num, player, move, castling), {next_row}) AS successor
             FROM marked
+            WINDOW in_order AS (PARTITION BY game_id, move_num, slice, IF(is_copy, origin, -1) ORDER BY move_id)
         ),
         slice_ends AS (
             SELECT game_id, move_num, slice, max(move_id) AS move_id,
@@ -195,18 +195,18 @@ MODELS: Mapping[str, Model] = {
 PUBLISHED_MODELS = tuple(name for name, model in MODELS.items() if model.published)
 
 
-def evaluate(model: Model | str, **given: DataFrame) -> DataFrame:
-    """A model as a DataFrame over the ``given`` tables or models, without touching the catalog."""
-    if isinstance(model, str):
-        if model in given:
-            return given[model]
-        if model not in MODELS:
-            raise ValueError(f"{model} is neither a model nor one of the given tables")
-        model = MODELS[model]
-    inputs = {name: evaluate(name, **given) for name in model.reads}
+def evaluate(model: Model | str, source: Callable[[str], DataFrame]) -> DataFrame:
+    """A model as a DataFrame, without touching the catalog. ``source`` gives a source table by its name."""
+    model = MODELS[model] if isinstance(model, str) else model
+    inputs = {name: evaluate(name, source) if name in MODELS else source(name) for name in model.reads}
     return next(iter(inputs.values())).sparkSession.sql(model.sql, **inputs)
 
 
+def read_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A model over the warehouse tables in a folder of input tables."""
+    return evaluate(name, partial(read_table, spark, data_dir))
+
+
 def stage_moves(moves: DataFrame) -> DataFrame:
     """Apply the staging rule to a batch or a stream of moves."""
-    return evaluate(STAGED_MOVES, loaded_moves=moves)
+    return moves.sparkSession.sql(STAGED_MOVES.sql, loaded_moves=moves)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plymill.operators.joins import lookup
+from plymill.operators.joins import hot_keys, lookup
 
 
 def distinct_games(games: DataFrame) -> DataFrame:
@@ -24,6 +24,16 @@ def distinct_plies(moves: DataFrame) -> DataFrame:
     return moves.withColumn("_arrival", arrival).where(F.col("_arrival") == 1).drop("_arrival")
 
 
+def plies_by_game(moves: DataFrame) -> DataFrame:
+    """The distinct plies, partitioned by game, so that work per game needs no second shuffle.
+
+    Only the few games with very many rows are thinned out on their own beforehand.
+    """
+    crowded = hot_keys(moves.groupBy("game_id").count(), ["game_id"])
+    thinned = distinct_plies(moves.join(crowded, "game_id", "left_semi"))
+    return distinct_plies(moves.join(crowded, "game_id", "left_anti").union(thinned).repartition("game_id"))
+
+
 def last_plies(moves: DataFrame) -> DataFrame:
     """One row per game: the first loaded row of its highest ply. Also trimmed before the shuffle."""
     from_the_end = F.row_number().over(Window.partitionBy("game_id").orderBy(F.desc("move_num"), "move_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plymill.functions import notation, results
 from plymill.models import plies
-from plymill.models.definitions import evaluate, stage_moves
+from plymill.models.definitions import read_model
 from plymill.models.publish import SOURCE_TABLES, attach_sources, inventory, publish_models, publish_piece_costs
 from plymill.schemas import DRAW
 from plymill.sources.tables import read_games, read_moves, read_table
@@ -71,13 +71,12 @@ def table_scan(spark: SparkSession, data_dir: str, name: str = MOVES_TABLE) -> D
 
 def next_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged move with the move that follows it in its game."""
-    return evaluate("next_move", loaded_moves=read_moves(spark, data_dir))
+    return read_model(spark, data_dir, "next_move")
 
 
 def captures_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures of each side in every game that was not drawn."""
-    games, moves = read_games(spark, data_dir), read_moves(spark, data_dir)
-    return evaluate("captures_by_side", loaded_games=games, loaded_moves=moves)
+    return read_model(spark, data_dir, "captures_by_side")
 
 
 def game_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +97,13 @@ def filter_winner_moved_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_move_at_ply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged move and piece at the last ply of each game."""
-    moves = stage_moves(read_moves(spark, data_dir))
+    moves = read_model(spark, data_dir, "staged_moves")
     return plies.move_at_ply(plies.game_lengths(moves), moves, "game_length")
 
 
 def join_games_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged move with the columns of its game."""
-    return plies.moves_with_games(stage_moves(read_moves(spark, data_dir)), read_games(spark, data_dir))
+    return plies.moves_with_games(read_model(spark, data_dir, "staged_moves"), read_games(spark, data_dir))
 
 
 def filter_decisive_captures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose ``count`` is too much for one task, with the ``_lanes`` that they need, for broadcast."""
+    return F.broadcast(
+        key_counts.where(F.col("count") > ROWS_PER_LANE)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.ceil(F.col("count") / ROWS_PER_LANE).alias("_lanes"))
+    )
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -51,17 +61,11 @@ def lookup(
     if table_rows is not None and table_rows <= BROADCAST_ROWS:
         return join_null_safe(facts, F.broadcast(table), keys, how)
 
-    counts = facts.groupBy(*keys).count() if key_counts is None else key_counts
-    hot_keys = F.broadcast(
-        counts.where(F.col("count") > ROWS_PER_LANE)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.ceil(F.col("count") / ROWS_PER_LANE).alias("_lanes"))
-    )
+    hot = hot_keys(facts.groupBy(*keys).count() if key_counts is None else key_counts, keys)
     lanes = F.coalesce("_lanes", F.lit(1))
     # Unlike a random salt, the partition number sends a row to the same lane when its task is run again.
-    dealt = join_null_safe(facts, hot_keys, keys, "left").withColumn("_lane", F.spark_partition_id() % lanes)
-    copied = join_null_safe(table, hot_keys, keys, "left").withColumn(
+    dealt = join_null_safe(facts, hot, keys, "left").withColumn("_lane", F.spark_partition_id() % lanes)
+    copied = join_null_safe(table, hot, keys, "left").withColumn(
         "_lane", F.explode(F.sequence(F.lit(0).cast("bigint"), lanes - 1))
     )
     return join_null_safe(dealt.drop("_lanes"), copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")

@@ -33,5 +33,5 @@ def _write(warehouse: Warehouse, games: DataFrame, mode: str, overwrite_mode: st
     folder = warehouse.root / MARTS / DAILY_TABLE
     # Rebalancing gives a small day one file and divides a busy one between tasks.
     writer = games.hint("rebalance", "utcdate").write.partitionBy("utcdate")
-    writer.option("partitionOverwriteMode", overwrite_mode).parquet(folder.path, mode=mode)
+    writer.option("partitionOverwriteMode", overwrite_mode).parquet(folder.claim(), mode=mode)
     warehouse.attach_partitioned(MARTS, DAILY_TABLE, folder, schemas.GAMES, "utcdate")

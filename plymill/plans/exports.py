@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plymill import schemas
 from plymill.ingest.rules import DASHBOARD_ROW_LIMIT
 from plymill.models.definitions import stage_moves
-from plymill.models.plies import distinct_games, distinct_plies, ply_counts
+from plymill.models.plies import distinct_games, plies_by_game, ply_counts
 from plymill.operators.numbering import number_as_read
 from plymill.operators.packing import pack_in_order
 from plymill.sources.csv_export import RECORDS_PER_FILE, read_export, write_export
@@ -24,15 +24,19 @@ log = logging.getLogger(__name__)
 _MAX_ORDERED_FILES = 100_000
 
 
-def export_sorted_moves(moves: DataFrame, folder: Folder) -> None:
-    """Replace the folder with CSV files that are in game, ply and load order when taken by name."""
+def sort_moves(moves: DataFrame) -> DataFrame:
+    """The moves in game, ply and load order, in partitions the size of an export file."""
     cores = moves.sparkSession.sparkContext.defaultParallelism
     files = min(max(cores, math.ceil(moves.count() / RECORDS_PER_FILE)), _MAX_ORDERED_FILES)
     order = ["game_id", "move_num", "move_id"]
     # The last key only lets a great many copies of one row be divided between files.
     ranged = moves.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *order, "_origin")
-    in_order = ranged.sortWithinPartitions(*order).select(*schemas.MOVES.names)
-    write_export(in_order, folder, "move_id", records_per_file=0)
+    return ranged.sortWithinPartitions(*order).select(*schemas.MOVES.names)
+
+
+def export_sorted_moves(moves: DataFrame, folder: Folder) -> None:
+    """Replace the folder with CSV files that are sorted from first line to last when taken by name."""
+    write_export(sort_moves(moves), folder, "move_id", records_per_file=0)
 
 
 def read_in_file_order(folder: Folder, *columns: str) -> DataFrame:
@@ -53,7 +57,7 @@ def export_dashboard_extracts(
     games = distinct_games(games.select(*schemas.GAMES.names))
     sizes = ply_counts(moves).join(games, "game_id", "left_semi")
     placement, extracts = pack_in_order(sizes, "game_id", "plies", row_limit, "extract_no")
-    wide = stage_moves(distinct_plies(moves)).join(games.join(placement, "game_id"), "game_id")
+    wide = stage_moves(plies_by_game(moves)).join(games.join(placement, "game_id"), "game_id")
     wide = wide.select(*schemas.MOVES.names, *schemas.GAMES.names[1:], "extract_no")
     write_export(wide.hint("rebalance", "extract_no") if extracts > 1 else wide, folder, "move_id", ["extract_no"])
     written = read_export(folder, wide.schema)

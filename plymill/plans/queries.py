@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plymill import schemas
 from plymill.ingest.batch import Batch
 from plymill.ingest.rules import DASHBOARD_ROW_LIMIT, DEFAULT_RULES, LoadRules
+from plymill.models.plies import distinct_games
 from plymill.models.publish import attach_sources
 from plymill.plans import daily_table, database_load, exports, fixes, load
 from plymill.plans.append import append_batch
@@ -107,6 +108,15 @@ def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return read_export(export, schemas.MOVES)
 
 
+def jdbc_sink(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Replace the games table of ``database``, or of an embedded one, with the warehouse's distinct games."""
+    games = materialize(distinct_games(read_games(spark, data_dir)))
+    with nullcontext(database) if database else embedded_database(spark) as target:
+        target.stage_table(games, database_load.GAMES, "game_id", games.count())
+        target.swap_in(database_load.GAMES)
+        return materialize(target.read_table(database_load.GAMES, "game_id", schemas.GAMES))
+
+
 def table_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the games, load them into a table with one folder per day, and reload the latest day."""
     warehouse = Warehouse.open(spark, output_dir)
@@ -119,6 +129,11 @@ def table_load(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return daily_table.read_days(warehouse)
 
 
+def sort_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All moves in game and ply order."""
+    return exports.sort_moves(read_moves(spark, data_dir))
+
+
 def sorted_moves_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all moves in game and ply order, and number the records as they lie in the files."""
     export = Warehouse.open(spark, output_dir).export_folder("sorted_moves")

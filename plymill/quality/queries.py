@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plymill.ingest.rules import DASHBOARD_ROW_LIMIT
-from plymill.models.definitions import evaluate, stage_moves
+from plymill.models.definitions import read_model
 from plymill.quality import audits, listings, rules, suite
 from plymill.quality.report import run_checks
 from plymill.sources.tables import read_archive, read_games, read_moves, read_table, table_folder
@@ -28,8 +28,7 @@ def quality_report(
     tags: Collection[str] = (),
 ) -> DataFrame:
     """Run the suite, or the checks chosen by model and tag, and return the stored report."""
-    tables = {name: read_table(spark, data_dir, name) for name in _tables_needed(models)}
-    report = run_checks(spark, suite.choose(models, tags), lambda name: evaluate(name, **tables))
+    report = run_checks(spark, suite.choose(models, tags), partial(read_model, spark, data_dir))
     return report.store(Warehouse.open(spark, output_dir))
 
 
@@ -80,7 +79,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_conditional_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breaches of the six rules of play that link two columns of a move."""
     checks = {check.name: check for check in suite.choose(tags=[suite.MOVE_RULES])}
-    found = listings.bad_value_counts(stage_moves(read_moves(spark, data_dir)), checks)
+    found = listings.bad_value_counts(read_model(spark, data_dir, "staged_moves"), checks)
     return found.withColumnRenamed("label", "rule")
 
 
@@ -98,7 +97,7 @@ def check_row_counts(spark: SparkSession, data_dir: str, row_limit: int = DASHBO
         counted = table.agg(F.count("*").alias("actual"), F.lit(row_limit).cast("bigint").alias("target"))
         return counted.select(F.lit(name).alias("check_name"), "*", (actual <= target).alias("passed"))
 
-    last_moves = evaluate("winning_last_move", loaded_games=games, loaded_moves=moves)
+    last_moves = read_model(spark, data_dir, "winning_last_move")
     compared = rules.EqualRowCount(GAMES_TABLE).counts(last_moves, {GAMES_TABLE: games})
     return (
         against_limit("games_row_limit", games)
@@ -107,10 +106,20 @@ def check_row_counts(spark: SparkSession, data_dir: str, row_limit: int = DASHBO
     )
 
 
+def check_row_limit(spark: SparkSession, data_dir: str, row_limit: int = DASHBOARD_ROW_LIMIT) -> DataFrame:
+    """The warehouse tables that have too many rows for the dashboard, with their size."""
+    return _in_both_tables(spark, data_dir, lambda rows, *_: rules.CountLimit(row_limit).violations(rows, {}))
+
+
+def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of winning last moves and of games, if they differ, as they do once a game is drawn."""
+    return _violations(spark, data_dir, "equal_rowcount", "winning_last_move")
+
+
 def check_game_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games with more captures, castlings, promotions or mates than the rules allow."""
     checks = suite.choose(tags=[suite.GAME_LIMITS])
-    exceeded = listings.exceeded_limits(stage_moves(read_moves(spark, data_dir)), checks)
+    exceeded = listings.exceeded_limits(read_model(spark, data_dir, "staged_moves"), checks)
     return exceeded.select("rule", "game_id", "player", "n_rows")
 
 
@@ -168,10 +177,6 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
-def _tables_needed(models: Collection[str]) -> list[str]:
-    return [GAMES_TABLE] if set(models) == {"staged_games"} else [GAMES_TABLE, MOVES_TABLE]
-
-
 def _by_column(model: str, tag: str) -> dict[str, suite.Check]:
     return {check.rule.column: check for check in suite.choose([model], [tag])}
 
@@ -186,10 +191,7 @@ def _in_both_tables(
     return reduce(DataFrame.union, findings)
 
 
-def _violations(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The violations of one check on the staged moves."""
-    check = next(check for check in suite.choose(["staged_moves"]) if check.name == name)
-    models = {"staged_moves": stage_moves(read_moves(spark, data_dir))}
-    if isinstance(check.rule, rules.CrossModelRule):
-        models["staged_games"] = evaluate("staged_games", loaded_games=read_games(spark, data_dir))
-    return check.violations(models)
+def _violations(spark: SparkSession, data_dir: str, name: str, model: str = "staged_moves") -> DataFrame:
+    """The violations of one check of the suite."""
+    check = next(check for check in suite.choose([model]) if check.name == name)
+    return check.violations({each: read_model(spark, data_dir, each) for each in (model, *check.other_models)})

@@ -73,7 +73,7 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], read_model: Callabl
 
     def failures_of(model: str) -> dict[int, int]:
         own = {number: check for number, check in enumerate(checks) if check.model == model}
-        others = {check.rule.other for check in own.values() if isinstance(check.rule, CrossModelRule)}
+        others = {name for check in own.values() for name in check.other_models}
         rows = read_model(model) if model in _CHEAP_MODELS else materialize(read_model(model))
         counts = reduce(DataFrame.union, _passes(rows, own, {name: read_model(name) for name in others}))
         return dict(counts.groupBy("check_no").sum("failures").collect())

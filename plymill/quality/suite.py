@@ -32,6 +32,10 @@ class Check:
     severity: str = ERROR
     where: str = "true"
 
+    @property
+    def other_models(self) -> tuple[str, ...]:
+        return (self.rule.other,) if isinstance(self.rule, rules.CrossModelRule) else ()
+
     def counted_rows(self) -> Column:
         """For a group rule, the rows that meet the condition and can matter to the rule."""
         return F.expr(self.where) & self.rule.concerns()

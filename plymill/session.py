@@ -13,6 +13,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

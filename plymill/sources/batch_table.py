@@ -22,8 +22,8 @@ class BatchTable:
     schema: StructType
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        target = self.folder / f"{_BATCH}={batch_no:d}"
-        rows.select(*self.schema.names).write.parquet(target.path, mode="overwrite")
+        target = f"{self.folder.claim()}/{_BATCH}={batch_no:d}"
+        rows.select(*self.schema.names).write.parquet(target, mode="overwrite")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``."""

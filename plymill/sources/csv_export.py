@@ -31,7 +31,7 @@ def write_export(
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=records_per_file,
         partitionOverwriteMode="static",
-    ).partitionBy(*folder_per).csv(folder.path, mode="overwrite")
+    ).partitionBy(*folder_per).csv(folder.claim(), mode="overwrite")
 
 
 def read_export(folder: Folder, schema: StructType) -> DataFrame:

@@ -56,6 +56,18 @@ class Folder:
         system, path = (self / name)._resolve()
         system.create(path).close()
 
+    def claim(self) -> str:
+        """The path, for an output that a rerun will replace. A folder with other people's files is refused.
+
+        The claim is a marker beside the folder, so it outlasts a write that is stopped halfway.
+        """
+        parent, marker = Folder(self.spark, self.uri().rpartition("/")[0]), f".{self.name}.plymill"
+        if not (parent / marker).exists():
+            if self.names():
+                raise FileExistsError(f"{self.path} holds files that were not written by this package")
+            parent.mark(marker)
+        return self.path
+
     def session_child(self, label: str) -> Folder:
         """Create a uniquely named subfolder that is removed when the Spark process ends."""
         child = self._new_child(label)

@@ -15,6 +15,8 @@ from plymill.sources.tables import empty_table
 
 BUCKET = "bucket"
 BUCKETS = 1024
+# When rows are regrouped, a bucket is shared by this many tasks, and by more if it is very large.
+_WRITERS_PER_BUCKET = 32
 _COMPLETE = "_COMPLETE"
 
 
@@ -146,7 +148,10 @@ class StoredTable:
     def _bucketed(self, rows: DataFrame, regroup: bool) -> DataFrame:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         bucketed = typed.withColumn(BUCKET, self._bucket())
-        return bucketed.hint("rebalance", BUCKET) if regroup else bucketed
+        if not regroup:
+            return bucketed
+        writer = F.pmod(F.xxhash64(self.schema.names[0]), _WRITERS_PER_BUCKET)
+        return bucketed.withColumn("_writer", writer).hint("rebalance", BUCKET, "_writer").drop("_writer")
 
 
 def _add_files(bucketed: DataFrame, folder: Folder) -> None:

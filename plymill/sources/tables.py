@@ -57,7 +57,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 def save(df: DataFrame, folder: Folder) -> DataFrame:
     """Replace one of a job's own outputs with ``df``, and return what is then stored."""
-    df.write.parquet(folder.path, mode="overwrite")
+    df.write.parquet(folder.claim(), mode="overwrite")
     return folder.spark.read.schema(df.schema).parquet(folder.path)
 
 

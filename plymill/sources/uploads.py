@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plymill.operators.numbering import ROWS_PER_RANGE, KeyRanges
+from plymill.operators.numbering import KeyRanges
 from plymill.sources.csv_reader import CsvScan, scan_csv_folder
 from plymill.sources.files import Folder
 from plymill.sources.scratch import scratch_folder
 
+MIN_LINES_PER_FILE = 2_000
+
 
 @dataclass(frozen=True)
 class RestoredUploads:
@@ -32,7 +34,7 @@ class RestoredUploads:
         return traced.select("file_id", "line_no", *lines.drop("file", "line_no").columns)
 
 
-def restore_uploads(csv_lines: DataFrame, min_lines_per_file: int = ROWS_PER_RANGE) -> RestoredUploads:
+def restore_uploads(csv_lines: DataFrame, min_lines_per_file: int = MIN_LINES_PER_FILE) -> RestoredUploads:
     """Write the uploads to a scratch folder.
 
     A large upload becomes several files that each start with its header, so that no single task has

@@ -17,7 +17,7 @@ def batch(spark):
 
 
 def model_rows(batch, name):
-    return tuples(evaluate(name, loaded_games=batch.games(), loaded_moves=batch.moves()))
+    return tuples(evaluate(name, {"loaded_games": batch.games(), "loaded_moves": batch.moves()}.get))
 
 
 def test_winning_last_move_counts_resignations_and_erases_a_kings_mate_mark(batch):
@@ -38,7 +38,7 @@ def test_win_with_fewer_captures_measures_up_to_the_last_capture(batch):
 def test_slicing_crowded_games_changes_no_pair(spark, tmp_path, crowded_rows):
     data_dir = write_tables(tmp_path, **awkward_tables())
     moves = read_moves(spark, data_dir).repartition(5)
-    assert_same_rows(evaluate(next_move_model(crowded_rows), loaded_moves=moves), stated(data_dir, "next_move"))
+    assert_same_rows(evaluate(next_move_model(crowded_rows), lambda _: moves), stated(data_dir, "next_move"))
 
 
 def test_views_follow_their_sources_and_stored_models_do_not(spark, batch, warehouse):

@@ -34,7 +34,7 @@ def test_checks_are_chosen_by_model_and_tag():
 def test_sound_games_fail_only_the_row_count_comparison(spark):
     batch = Batch.of(frame(spark, "raw_games", worked_games.RAW))
     tables = {"loaded_games": batch.games(), "loaded_moves": batch.moves()}
-    report = run_checks(spark, SUITE, lambda name: evaluate(name, **tables))
+    report = run_checks(spark, SUITE, lambda name: evaluate(name, tables.get))
     assert [(each.check.name, each.failures) for each in report.outcomes if each.failures] == [("equal_rowcount", 2)]
     with pytest.raises(QualityError, match="1 of 68"):
         report.raise_on_errors()

@@ -33,6 +33,14 @@ def test_an_export_with_another_header_is_refused(spark, folder):
         read_export(folder / "export", StructType.fromDDL("id bigint, name string")).collect()
 
 
+def test_an_export_never_replaces_other_peoples_files(spark, folder, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_export(small_table(spark, [(1, "a")], ROW), folder / "theirs", "id")
+    assert (tmp_path / "theirs" / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize("split_bytes", [700, 10**8])
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, folder, tmp_path, split_bytes):
     for name, line_end in (("b 2%.csv", "\r\n"), ("a.csv", "\n")):
