@@ -18,6 +18,7 @@ MIN_GAMES = 5
 _LEVELS_PER_BAND = 4
 # The depths at which a game is tested for having left all other games behind.
 _PROBE_DEPTHS = (6, 10, 16, 24, 40, 64)
+_DIGEST_LENGTH = 64
 
 
 def opening_tree(raw: DataFrame, max_depth: int = MAX_DEPTH, min_games: int = MIN_GAMES) -> DataFrame:
@@ -65,7 +66,8 @@ def opening_novelties(raw: DataFrame) -> DataFrame:
     # A null step marks the end of a game, so that every whole game is a line of the tree as well.
     steps = games.select("*", F.posexplode(F.array_append("plies", F.lit(None).cast("string"))).alias("depth", "move"))
     branches = materialize(
-        steps.groupBy(_line_digest(F.col("depth")).alias("line"), "depth", "move")
+        _with_line_key(steps, F.col("depth"))
+        .groupBy("line", "depth", "move")
         .agg(F.min("src_row").alias("owner"), F.count("*").alias("count"))
         .withColumn("line_owner", F.min("owner").over(Window.partitionBy("line")))
         .where("depth = 0 OR owner > line_owner OR (move IS NULL AND count > 1)")
@@ -77,7 +79,7 @@ def opening_novelties(raw: DataFrame) -> DataFrame:
         F.col("move").alias("novelty"),
     )
     ends = branches.where(F.col("move").isNull())
-    whole_games = games.select("src_row", _line_digest(F.size("plies")).alias("line"))
+    whole_games = _with_line_key(games, F.size("plies")).select("src_row", "line")
     wholly_known = lookup(whole_games, ends, ["line"], key_counts=ends).where("src_row > line_owner")
     return novel.union(wholly_known.select("src_row", "depth", "line_owner", "move"))
 
@@ -111,5 +113,8 @@ def _until_alone(games: DataFrame) -> DataFrame:
     return games.join(alone, "src_row", "left").select("src_row", needed.alias("plies"))
 
 
-def _line_digest(depth: Column) -> Column:
-    return F.unhex(F.sha2(movetext.line(F.col("plies"), depth), 256))
+def _with_line_key(games: DataFrame, depth: Column) -> DataFrame:
+    """Add ``line``: the first plies as text, or as its digest where that is shorter."""
+    text = F.col("line")
+    key = F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+    return games.withColumn("line", movetext.line(F.col("plies"), depth)).withColumn("line", key)

@@ -142,7 +142,8 @@ def _read_move(token: str) -> tuple:
         on_file = _FILE_A << ord(from_file) - ord("a") if from_file else _ANYWHERE
         on_rank = _RANK_1 << 8 * (int(from_rank) - 1) if from_rank else _ANYWHERE
         target = ord(file) - ord("a") + 8 * (int(rank) - 1)
-        return on_file & on_rank, PIECE_LETTERS.get(letter, PAWN), target, bool(takes), PIECE_LETTERS.get(promotion, 0), 0
+        piece, becomes = PIECE_LETTERS.get(letter, PAWN), PIECE_LETTERS.get(promotion, 0)
+        return on_file & on_rank, piece, target, bool(takes), becomes, 0
     if re.fullmatch(CASTLING_PATTERN, token):
         wing = CASTLINGS[token.rstrip("+#")]
         return _ANYWHERE, KING, _CASTLING[wing][0], False, 0, wing

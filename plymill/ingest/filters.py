@@ -10,6 +10,7 @@ from plymill.functions.common import first_match
 from plymill.ingest.rules import DEFAULT_RULES, LoadRules
 from plymill.operators.joins import lookup
 from plymill.schemas import UNFINISHED
+from plymill.sources.scratch import materialize
 
 # Terminations that say nothing about the play, and the tag of an engine score.
 VOID_TERMINATIONS = ("Abandoned", "Rules infraction")
@@ -48,33 +49,38 @@ def is_eligible(rules: LoadRules = DEFAULT_RULES) -> Column:
     return is_finished() & is_long_enough(rules) & is_unannotated()
 
 
-def rejection_reason(rules: LoadRules, has_rare_opening: Column) -> Column:
-    """The reason given by the first filter that a game fails; null for a game that is kept."""
-    failures = (
-        ~is_finished(),
-        ~is_long_enough(rules),
-        ~is_unannotated(),
-        has_rare_opening,
-        ~is_short_enough(rules),
-    )
-    return first_match(zip(failures, FILTER_REASONS.values(), strict=True))
+def screen(raw: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Add the ``reason`` given by the first filter that a game fails; null for a game that is kept."""
+    return reject_rare_openings(screen_rows(raw, rules), rules)
 
 
-def screen(raw: DataFrame, rules: LoadRules = DEFAULT_RULES, input_rows: int | None = None) -> DataFrame:
-    """Add ``reason`` to every raw game.
+def screen_rows(raw: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Add the ``reason`` from the four filters that look at one game alone. Also works on a stream."""
+    conditions = {
+        "finished": is_finished(),
+        "min_length": is_long_enough(rules),
+        "unannotated": is_unannotated(),
+        "max_length": is_short_enough(rules),
+    }
+    return raw.withColumn("reason", first_match((~holds, FILTER_REASONS[name]) for name, holds in conditions.items()))
+
+
+def reject_rare_openings(screened: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Complete ``screen_rows`` with the filter that needs a count over all games.
 
     At most ``input_rows / threshold`` openings can be common (533 by default, at any scale), so they
     are broadcast and the games are not shuffled.
     """
-    input_rows = raw.count() if input_rows is None else input_rows
+    input_rows = screened.count()
     threshold = rules.min_opening_games(input_rows)
     if threshold <= 1:
-        return raw.withColumn("reason", rejection_reason(rules, F.lit(False)))
-    counts = raw.where(is_eligible(rules)).groupBy("opening").agg(F.count("*").alias("_games"))
-    common = counts.where(F.col("_games") >= threshold)
-    counted = lookup(raw, common, ["opening"], "left", table_rows=input_rows // threshold)
-    is_rare = F.col("opening").isNotNull() & F.col("_games").isNull()
-    return counted.withColumn("reason", rejection_reason(rules, is_rare)).drop("_games")
+        return screened
+    counts = screened.where(passed("unannotated")).groupBy("opening").agg(F.count("*").alias("_games"))
+    common = materialize(counts.where(F.col("_games") >= threshold))
+    counted = lookup(screened, common, ["opening"], "left", table_rows=input_rows // threshold)
+    is_rare = passed("unannotated") & F.col("opening").isNotNull() & F.col("_games").isNull()
+    reason = F.when(is_rare, FILTER_REASONS["common_openings"]).otherwise(F.col("reason"))
+    return counted.withColumn("reason", reason).drop("_games")
 
 
 def is_kept() -> Column:
@@ -85,5 +91,5 @@ def is_kept() -> Column:
 def passed(last_filter: str) -> Column:
     """Whether a screened game passed the filters up to and including ``last_filter``."""
     names = list(FILTER_REASONS)
-    later_reasons = [FILTER_REASONS[name] for name in names[names.index(last_filter) + 1 :]]
-    return is_kept() | F.col("reason").isin(later_reasons)
+    reasons_so_far = [FILTER_REASONS[name] for name in names[: names.index(last_filter) + 1]]
+    return ~F.coalesce("reason", F.lit("")).isin(reasons_so_far)

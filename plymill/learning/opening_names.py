@@ -31,8 +31,8 @@ def classify_openings(raw: DataFrame, folder: Folder) -> DataFrame:
     games = materialize(with_plies(raw, at_least=1).select("src_row", "opening", context.alias("context")))
     trains = F.col("opening").isNotNull() & ~is_held_out()
     model = save(backoff.fit(games.where(trains).withColumnRenamed("opening", "label")), folder / "model")
-    predicted = backoff.predict(games.where(~trains), model)
-    named = save(predicted.select("src_row", "opening", F.col("prediction").alias("predicted_opening")), folder / "named")
+    predicted = backoff.predict(games.where(~trains), model).withColumnRenamed("prediction", "predicted_opening")
+    named = save(predicted.drop("context"), folder / "named")
     log.info("Opening classifier: %s", save(accuracy(named), folder / "metrics").first().asDict())
     return named
 

@@ -15,6 +15,7 @@ from plymill import schemas as codes
 from plymill.analytics.archive import with_plies
 from plymill.board import positions, replay
 from plymill.functions import headers, results
+from plymill.functions.common import first_match
 from plymill.learning.holdout import is_held_out
 from plymill.sources.files import Folder
 from plymill.sources.scratch import materialize
@@ -68,7 +69,7 @@ def _features() -> dict[str, Column]:
         for piece, units in _PAWN_UNITS.items()
     )
     # Black has just moved; if that was a capture, white often takes back at once.
-    just_lost = sum(F.when(F.col("captured_piece") == piece, units).otherwise(0) for piece, units in _PAWN_UNITS.items())
+    just_lost = first_match((F.col("captured_piece") == piece, units) for piece, units in _PAWN_UNITS.items())
     rating_edge, material_edge = F.tanh((white - black) / 800), F.tanh(lead / 8)
     speed = headers.event_class(F.col("event"))
     return {

@@ -77,7 +77,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
             nodes = ends.dictionary.take(by_draw)
             yield pa.record_batch({"node": nodes, "leader": nodes.take(root)})
 
-    offers = edges.select("a", "b", draw("a"), draw("b")).mapInArrow(connect_locally, edges.toDF("node", "leader").schema)
+    drawn = edges.select("a", "b", draw("a"), draw("b"))
+    offers = drawn.mapInArrow(connect_locally, edges.toDF("node", "leader").schema)
     return offers.groupBy("node").agg(F.min(F.struct(draw("leader"), "leader"))["leader"].alias("leader"))
 
 

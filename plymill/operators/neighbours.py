@@ -6,10 +6,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 2_048
+_PAIR_COLUMNS = ["name", "neighbour", "similarity"]
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -27,18 +28,20 @@ def nearest_neighbours(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS)
     own_block, every_block = F.pmod(F.hash("name"), blocks), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     def best_in_block(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        names, others = asking["name"], (offered := offered.sort_by("name"))["name"]
+        offered = offered.sort_by("name")
+        names, others = asking["name"], offered["name"]
         if not len(names) or not len(others):
-            return pa.table({"name": names[:0], "neighbour": others[:0], "similarity": np.empty(0)})
+            return pa.table([names[:0], others[:0], np.empty(0)], _PAIR_COLUMNS)
         left, right = (np.stack(table["vector"].to_numpy()) for table in (asking, offered))
         scores = np.round(left @ right.T, 9)
         # One more than k, because a vector may meet itself.
         best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
         rows, columns = np.repeat(np.arange(len(names)), best.shape[1]), best.ravel()
-        return pa.table({"name": names.take(rows), "neighbour": others.take(columns), "similarity": scores[rows, columns]})
+        return pa.table([names.take(rows), others.take(columns), scores[rows, columns]], _PAIR_COLUMNS)
 
-    def tiled(own: str, other: str):
+    def tiled(own: str, other: str) -> GroupedData:
         tiles = vectors.select("name", "vector", own_block.alias(own), every_block.alias(other))
+        # Both sides of a cogroup come from one table, so each needs column identities of its own.
         return tiles.toDF(*tiles.columns).groupBy("row_block", "column_block")
 
     pairs = tiled("row_block", "column_block").cogroup(tiled("column_block", "row_block"))

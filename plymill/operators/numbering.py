@@ -7,7 +7,6 @@ do not change with the layout of the input or when a task is run again.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -98,7 +97,8 @@ def running_offsets(
         needed = sum(start < first for start in starts["_place"])
         ranged = ranged.where(F.col(RANGE) < needed)
     cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(needed, cores), math.ceil(needed / RANGES_PER_TASK))
+    rows = sum(total["_place"] for at, total in totals.items() if at < needed)
+    tasks = max(1, min(needed, max(cores, rows // (RANGES_PER_TASK * ROWS_PER_RANGE))))
 
     so_far = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offsets = {

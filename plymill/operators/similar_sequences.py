@@ -117,7 +117,7 @@ def _with_all_copies(matches: DataFrame, rows: DataFrame) -> DataFrame:
     for side in "ab":
         keys = [f"digest_{side}", f"tile_{side}"]
         fanned_out = pairs.withColumn(f"tile_{side}", _every_tile(F.col(f"tiles_{side}")))
-        pairs = fanned_out.repartition(tasks, *keys).join(_suffixed(tiled, side).hint("shuffle_hash"), keys)
+        pairs = fanned_out.repartition(tasks, *keys).join(_suffixed(tiled, side), keys)
     once = pairs.where((F.col("digest_a") != F.col("digest_b")) | (F.col("id_a") < F.col("id_b")))
     return once.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "similarity")
 

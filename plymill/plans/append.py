@@ -75,6 +75,8 @@ def append_batch(
 
 def _reserve(warehouse: Warehouse, batch: Batch, batch_id: str) -> Reservation:
     """Set aside the ids after all that are in use, or that are promised to an unfinished batch."""
+    warehouse.games.recover()
+    warehouse.moves.recover()
     promised = ledger(warehouse).read().where("games > 0")
     taken = (
         warehouse.moves.read()

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +15,9 @@ from plymill.operators.concurrent import map_concurrently
 from plymill.sources.csv_export import read_export, write_export
 from plymill.sources.csv_reader import SOURCE_ORDER, scan_csv_folder
 from plymill.sources.files import Folder
+from plymill.sources.stored_table import commit
 from plymill.sources.warehouse import GAMES_TABLE, MARTS, MOVES_TABLE, Warehouse
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -29,11 +27,11 @@ class LoadReport:
     removed: Mapping[str, int]
     games_parsed: int
     written: Mapping[str, int]
-    rejected_lines: int = 0
+    rejected_lines: int
 
 
 def load_batch(
-    batch: Batch, warehouse: Warehouse, tables: Collection[str] = (GAMES_TABLE, MOVES_TABLE)
+    batch: Batch, warehouse: Warehouse, tables: Collection[str] = (GAMES_TABLE, MOVES_TABLE), rejected_lines: int = 0
 ) -> LoadReport:
     """Export the batch as CSV, load the exports as typed tables, and publish them in the marts layer.
 
@@ -46,24 +44,27 @@ def load_batch(
     if MOVES_TABLE in tables:
         outputs[MOVES_TABLE] = batch.moves(), "move_id", warehouse.moves
 
-    def export_and_load(name: str) -> int:
+    def export_and_load(name: str) -> Folder:
         rows, key, table = outputs[name]
         export = warehouse.export_folder(name)
         write_export(rows, export, key)
-        table.replace(read_export(export, table.schema))
-        return table.read().count()
+        return table.draft(read_export(export, table.schema))
 
-    written = map_concurrently(warehouse.spark, export_and_load, outputs)
+    for draft in map_concurrently(warehouse.spark, export_and_load, outputs):
+        commit(draft)
+    written = {}
     for name, (_, _, table) in outputs.items():
         warehouse.publish(MARTS, name, table)
+        written[name] = table.read().count()
 
     report = LoadReport(
         rows_read=batch.stages["read"]["rows_out"],
         removed={name: batch.stages[name]["rows_removed"] for name in FILTER_REASONS},
         games_parsed=batch.game_count,
-        written=dict(zip(outputs, written, strict=True)),
+        written=written,
+        rejected_lines=rejected_lines,
     )
-    log.info("Loaded: %s", report)
+    warehouse.record("load", asdict(report))
     return report
 
 
@@ -73,9 +74,7 @@ def load_csv_folder(
     """Load a folder of CSV files, taken in name order. Lines that cannot be read are quarantined."""
     scan = scan_csv_folder(input_folder, line_sep)
     rejected_lines = warehouse.quarantine("csv_lines", scan.rejects).count()
-    log.info("Quarantined %d lines", rejected_lines)
-    report = load_batch(Batch.of(scan.records, rules, SOURCE_ORDER), warehouse)
-    return replace(report, rejected_lines=rejected_lines)
+    return load_batch(Batch.of(scan.records, rules, SOURCE_ORDER), warehouse, rejected_lines=rejected_lines)
 
 
 def start_from(warehouse: Warehouse, games: DataFrame, moves: DataFrame) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -14,8 +13,6 @@ from plymill.functions import notation
 from plymill.models.plies import distinct_plies
 from plymill.sources.warehouse import MARTS, MOVES_TABLE, Warehouse
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Repair:
@@ -35,7 +32,7 @@ def repair_moves(warehouse: Warehouse) -> Repair:
         corrections=wrong_codes(old).distinct().join(repaired.select("move_id"), "move_id"),
     )
     warehouse.publish(MARTS, MOVES_TABLE, warehouse.moves)
-    log.info("Dropped %d surplus move rows", repair.dropped_rows)
+    warehouse.record("repair", {"surplus_rows_dropped": repair.dropped_rows})
     return repair
 
 

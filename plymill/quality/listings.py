@@ -55,17 +55,14 @@ def failing_games(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
     Checks on a table as a whole, or between two tables, blame no game and are passed over.
     """
-    by_grain: dict[tuple[str, ...], list[Check]] = defaultdict(list)
+    conditions = [check.counted_rows() for check in checks if isinstance(check.rule, ValueRule)]
+    breaches = defaultdict(list, {("game_id",): [F.bool_or(reduce(or_, conditions, F.lit(False)))]})
     for check in checks:
-        if isinstance(check.rule, ValueRule) or (isinstance(check.rule, GroupRule) and check.rule.grain):
-            by_grain[tuple(dict.fromkeys(("game_id", *check.rule.grain)))].append(check)
-
-    def is_broken(check: Check) -> Column:
-        counted = check.counted_rows()
-        return F.bool_or(counted) if isinstance(check.rule, ValueRule) else check.rule.failures(counted) > 0
-
+        if isinstance(check.rule, GroupRule) and check.rule.grain:
+            grain = tuple(dict.fromkeys(("game_id", *check.rule.grain)))
+            breaches[grain].append(check.rule.is_broken(check.counted_rows()))
     verdicts = (
-        rows.groupBy(*grain).agg(reduce(or_, map(is_broken, own)).alias("broken")).where("broken").select("game_id")
-        for grain, own in by_grain.items()
+        rows.groupBy(*grain).agg(reduce(or_, broken).alias("broken")).where("broken").select("game_id")
+        for grain, broken in breaches.items()
     )
     return reduce(DataFrame.union, verdicts)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections import ChainMap, defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -13,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plymill.operators.concurrent import map_concurrently
-from plymill.quality.rules import CrossModelRule, Models, ValueRule
+from plymill.quality.listings import bad_value_counts
+from plymill.quality.rules import CrossModelRule, GroupRule, Models, ValueRule
 from plymill.quality.suite import ERROR, PASS, WARN, Check
 from plymill.sources.scratch import materialize
 from plymill.sources.tables import small_table
@@ -70,39 +70,40 @@ class Report:
 
 def run_checks(spark: SparkSession, checks: Sequence[Check], read_model: Callable[[str], DataFrame]) -> Report:
     """Count the failures of all checks, in one Spark query per model. Only the counts are collected."""
+    if len({(check.model, check.name) for check in checks}) < len(checks):
+        raise ValueError("The checks of a model need different names")
 
-    def failures_of(model: str) -> dict[int, int]:
-        own = {number: check for number, check in enumerate(checks) if check.model == model}
-        others = {name for check in own.values() for name in check.other_models}
+    def failures_of(model: str) -> dict[str, int]:
+        own = [check for check in checks if check.model == model]
+        others = {name: read_model(name) for check in own for name in check.other_models}
         rows = read_model(model) if model in _CHEAP_MODELS else materialize(read_model(model))
-        counts = reduce(DataFrame.union, _passes(rows, own, {name: read_model(name) for name in others}))
-        return dict(counts.groupBy("check_no").sum("failures").collect())
+        found = reduce(DataFrame.union, _passes(rows, own, others)).toDF("check", "failures")
+        return dict(found.groupBy("check").sum("failures").collect())
 
-    failures = ChainMap(*map_concurrently(spark, failures_of, {check.model for check in checks}))
-    report = Report(tuple(Outcome(check, failures.get(number) or 0) for number, check in enumerate(checks)))
+    models = sorted({check.model for check in checks})
+    failures = dict(zip(models, map_concurrently(spark, failures_of, models), strict=True))
+    report = Report(tuple(Outcome(check, failures[check.model].get(check.name, 0)) for check in checks))
     log.info("Ran %d checks: %s", len(checks), report.status)
     return report
 
 
-def _passes(rows: DataFrame, checks: dict[int, Check], others: Models) -> list[DataFrame]:
-    """Tables of ``check_no`` and ``failures``: one per grain, not one per check."""
-    passes = []
-    shared: dict[tuple, dict[int, Check]] = defaultdict(dict)
-    for number, check in checks.items():
+def _passes(rows: DataFrame, checks: Sequence[Check], others: Models) -> Iterator[DataFrame]:
+    """Tables of check name and failures: one for all value rules and one per grain, not one per check."""
+    if on_values := {check.name: check for check in checks if isinstance(check.rule, ValueRule)}:
+        by_row = F.col("label").isin([name for name, check in on_values.items() if check.rule.counts_rows])
+        yield bad_value_counts(rows, on_values).select("label", F.when(by_row, F.col("n_rows")).otherwise(1))
+
+    on_groups = [check for check in checks if isinstance(check.rule, GroupRule)]
+    for grain in dict.fromkeys(check.rule.grain for check in on_groups):
+        yield _broken_groups(rows, grain, [check for check in on_groups if check.rule.grain == grain])
+
+    for check in checks:
         if isinstance(check.rule, CrossModelRule):
-            counted = check.rule.failure_count(rows.where(check.where), others)
-            passes.append(counted.select(F.lit(number).alias("check_no"), "failures"))
-        else:
-            # Value rules stay apart from whole-table counts, so that their pass aggregates only bad rows.
-            shared[check.rule.grain, isinstance(check.rule, ValueRule)][number] = check
-    return passes + [_shared_pass(rows, grain, group) for (grain, _), group in shared.items()]
-
-
-def _shared_pass(rows: DataFrame, grain: tuple[str, ...], checks: dict[int, Check]) -> DataFrame:
-    counted = {number: check.counted_rows() for number, check in checks.items()}
-    failures = [
-        F.struct(F.lit(number).alias("check_no"), check.rule.failures(counted[number]).alias("failures"))
-        for number, check in checks.items()
-    ]
-    groups = rows.where(reduce(or_, counted.values())).groupBy(*grain).agg(F.array(*failures).alias("found"))
-    return groups.select(F.inline("found"))
+            yield check.rule.failure_count(rows.where(check.where), others).select(F.lit(check.name), "failures")
+
+
+def _broken_groups(rows: DataFrame, grain: tuple[str, ...], checks: Sequence[Check]) -> DataFrame:
+    counted = {check: check.counted_rows() for check in checks}
+    broken = F.array(*(F.when(check.rule.is_broken(counted[check]), check.name) for check in checks))
+    groups = rows.where(reduce(or_, counted.values())).groupBy(*grain).agg(broken.alias("broken"))
+    return groups.select(F.explode("broken").alias("check"), F.lit(1)).where(F.col("check").isNotNull())

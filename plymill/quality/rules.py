@@ -22,57 +22,59 @@ class Rule(ABC):
         """What is wrong with ``rows``. Rules that compare two models find the other in ``models``."""
 
 
-class GroupRule(Rule):
-    """A rule decided by aggregating one model. Rules with the same ``grain`` can share a pass."""
-
-    grain: tuple[str, ...] = ()
+class ValueRule(Rule):
+    """A rule that single values of ``column`` break. All of a model's value rules share one pass."""
 
-    def concerns(self) -> Column:
-        """The rows that can matter to the rule."""
-        return F.lit(True)
+    column: str
+    # Whether every bad row is a failure, or only every distinct bad value.
+    counts_rows: bool
 
     @abstractmethod
-    def failures(self, counted: Column) -> Column:
-        """An aggregate: the failures in one group, looking only at the ``counted`` rows."""
-
-
-class ValueRule(GroupRule):
-    """A rule that single values break. The rows it concerns are exactly those that break it."""
-
-    column: str
+    def concerns(self) -> Column:
+        """The rows that break the rule."""
 
 
 @dataclass(frozen=True)
 class NotNull(ValueRule):
     column: str
+    counts_rows = True
 
     def concerns(self) -> Column:
         return F.col(self.column).isNull()
 
-    def failures(self, counted: Column) -> Column:
-        return F.count_if(counted)
-
     def violations(self, rows: DataFrame, models: Models) -> DataFrame:
         return rows.where(self.concerns())
 
 
 @dataclass(frozen=True)
 class AcceptedValues(ValueRule):
-    """Each distinct value outside the list is one failure. Null passes."""
+    """Every value but null is in the list."""
 
     column: str
     values: tuple[object, ...]
+    counts_rows = False
 
     def concerns(self) -> Column:
         return ~F.col(self.column).isin(*self.values)
 
-    def failures(self, counted: Column) -> Column:
-        return F.count_distinct(F.when(counted, F.col(self.column)))
-
     def violations(self, rows: DataFrame, models: Models) -> DataFrame:
         return rows.where(self.concerns()).groupBy(self.column).agg(F.count("*").alias("n_rows"))
 
 
+class GroupRule(Rule):
+    """A rule that groups of rows break. Rules with the same ``grain`` share one pass."""
+
+    grain: tuple[str, ...]
+
+    def concerns(self) -> Column:
+        """The rows that can matter to the rule."""
+        return F.lit(True)
+
+    @abstractmethod
+    def is_broken(self, counted: Column) -> Column:
+        """An aggregate: whether the ``counted`` rows of one group break the rule."""
+
+
 @dataclass(frozen=True)
 class CountLimit(GroupRule):
     """At most ``limit`` rows that meet ``condition``, per value of ``grain`` or in the whole model."""
@@ -84,8 +86,8 @@ class CountLimit(GroupRule):
     def concerns(self) -> Column:
         return F.expr(self.condition)
 
-    def failures(self, counted: Column) -> Column:
-        return (F.count_if(counted) > self.limit).cast("bigint")
+    def is_broken(self, counted: Column) -> Column:
+        return F.count_if(counted) > self.limit
 
     def violations(self, rows: DataFrame, models: Models) -> DataFrame:
         counts = rows.where(self.concerns()).groupBy(*self.grain).agg(F.count("*").alias("n_rows"))
@@ -103,8 +105,8 @@ class CheckmateIsLast(GroupRule):
 
     grain: tuple[str, ...] = ("game_id",)
 
-    def failures(self, counted: Column) -> Column:
-        return F.when(self._goes_on(**self._plies(counted)), 1).otherwise(0).cast("bigint")
+    def is_broken(self, counted: Column) -> Column:
+        return self._goes_on(**self._plies(counted))
 
     def violations(self, rows: DataFrame, models: Models) -> DataFrame:
         plies = self._plies(F.lit(True))

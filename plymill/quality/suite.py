@@ -37,7 +37,7 @@ class Check:
         return (self.rule.other,) if isinstance(self.rule, rules.CrossModelRule) else ()
 
     def counted_rows(self) -> Column:
-        """For a group rule, the rows that meet the condition and can matter to the rule."""
+        """For a value or group rule, the rows that meet the condition and can matter to the rule."""
         return F.expr(self.where) & self.rule.concerns()
 
     def violations(self, models: Models) -> DataFrame:

@@ -14,7 +14,7 @@ from plymill.functions.common import first_match, null_if_empty
 from plymill.operators.joins import lookup
 from plymill.operators.numbering import number_as_read, number_rows
 from plymill.schemas import NEEDED_COLUMNS, NEEDED_HEADERS
-from plymill.sources.files import Folder
+from plymill.sources.files import Folder, input_file_count
 from plymill.sources.scratch import materialize
 
 SOURCE_ORDER = ("file", "line_no")
@@ -46,7 +46,7 @@ def scan_csv_folder(folder: Folder, line_sep: str | None = None) -> CsvScan:
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-    with_layout = lookup(lines, _layouts(lines), ["file"], table_rows=len(text.inputFiles()))
+    with_layout = lookup(lines, _layouts(lines), ["file"], table_rows=input_file_count(text))
     parsed = materialize(_parse(with_layout))
     body = number_as_read(parsed, "split", "serial", "line_no", per=["file"]).where(F.col("line_no") > 0)
     return CsvScan(

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
+def input_file_count(df: DataFrame) -> int:
+    """The number of files behind ``df``, without fetching every name into Python as ``inputFiles`` does."""
+    return len(df._jdf.inputFiles())
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on a Hadoop-compatible file system."""
@@ -53,8 +58,13 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
+        self.write_text(name, "")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create or replace a small file."""
         system, path = (self / name)._resolve()
-        system.create(path).close()
+        with closing(system.create(path)) as file:
+            file.write(text.encode())
 
     def claim(self) -> str:
         """The path, for an output that a rerun will replace. A folder with other people's files is refused.

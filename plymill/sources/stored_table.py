@@ -17,7 +17,8 @@ BUCKET = "bucket"
 BUCKETS = 1024
 # When rows are regrouped, a bucket is shared by this many tasks, and by more if it is very large.
 _WRITERS_PER_BUCKET = 32
-_COMPLETE = "_COMPLETE"
+# Markers and working folders. Parquet readers skip names that start with an underscore.
+_COMPLETE, _STAGED, _EMPTIED, _APPLIED = "_COMPLETE", "_staged", "_emptied", "_applied"
 
 
 def id_blocks(column: str, block_bits: int = 20) -> Callable[[], Column]:
@@ -62,14 +63,16 @@ class StoredTable:
             return self.read()
         return self._scan(version).where(F.col(BUCKET).isin(list(self._rows_per_bucket(rows)))).drop(BUCKET)
 
-    def replace(self, rows: DataFrame, *, regroup: bool = False, change_id: str | None = None) -> None:
+    def replace(self, rows: DataFrame, *, regroup: bool = False) -> None:
         """Make ``rows`` the next version. Ask to ``regroup`` if each task holds rows of every bucket."""
+        commit(self.draft(rows, regroup=regroup))
+
+    def draft(self, rows: DataFrame, *, regroup: bool = False) -> Folder:
+        """Write the next version, which nobody reads until it is given to ``commit``."""
         number = max((int(name[1:]) for name in self._version_names()), default=0) + 1
         version = self.folder / f"v{number:08d}"
         _add_files(self._bucketed(rows, regroup), version)
-        if change_id:
-            (version / "_applied").mark(change_id)
-        version.mark(_COMPLETE)
+        return version
 
     def append_missing(
         self, rows: DataFrame, keys: Sequence[str], *, among: Column | None = None, regroup: bool = False
@@ -78,7 +81,7 @@ class StoredTable:
 
         ``among`` narrows the stored rows that can clash, and is pushed into the scan.
         """
-        version = self.current()
+        version = self.recover()
         if version is None:
             self.replace(rows, regroup=regroup)
             return
@@ -98,37 +101,42 @@ class StoredTable:
             return
         version = self.current()
         if version is None:
-            self.replace(rows, regroup=True, change_id=change_id)
+            first = self.draft(rows, regroup=True)
+            (first / _APPLIED).mark(change_id)
+            commit(first)
             return
         touched = self._rows_per_bucket(changed_keys)
         changes = sum(touched.values())
         stored = self._scan(version).where(F.col(BUCKET).isin(list(touched)))
         kept = lookup(stored, changed_keys, changed_keys.columns, "left_anti", table_rows=changes)
         merged = self._bucketed(kept, regroup=changes > BROADCAST_ROWS).union(self._bucketed(rows, regroup=True))
-        with (version / "_staged").working_child(change_id) as stage:
+        with (version / _STAGED).working_child(change_id) as stage:
             _add_files(merged, stage)
             for emptied in {f"{BUCKET}={bucket}" for bucket in touched} - set(stage.names()):
-                (stage / "_emptied").mark(emptied)
-            stage.mark(_COMPLETE)
+                (stage / _EMPTIED).mark(emptied)
+            commit(stage)
             self._apply(version, stage, change_id)
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the change is in the table, after finishing any merge that was stopped halfway."""
+        version = self.recover()
+        return version is not None and (version / _APPLIED / change_id).exists()
+
+    def recover(self) -> Folder | None:
+        """Finish any merge that was stopped after its stage was complete, and return the current version."""
         version = self.current()
-        if version is None:
-            return False
-        for name in (version / "_staged").names():
-            stage, staged_id = version / "_staged" / name, name.rpartition(".")[0]
-            if (stage / _COMPLETE).exists() and not (version / "_applied" / staged_id).exists():
-                self._apply(version, stage, staged_id)
-        return (version / "_applied" / change_id).exists()
+        for name in (version / _STAGED).names() if version else []:
+            stage, change_id = version / _STAGED / name, name.rpartition(".")[0]
+            if (stage / _COMPLETE).exists() and not (version / _APPLIED / change_id).exists():
+                self._apply(version, stage, change_id)
+        return version
 
     def _apply(self, version: Folder, stage: Folder, change_id: str) -> None:
         overwrite = self._scan(stage).write.partitionBy(BUCKET).option("partitionOverwriteMode", "dynamic")
         overwrite.parquet(version.path, mode="overwrite")
-        for emptied in (stage / "_emptied").names():
+        for emptied in (stage / _EMPTIED).names():
             self._scan(None).drop(BUCKET).write.parquet((version / emptied).path, mode="overwrite")
-        (version / "_applied").mark(change_id)
+        (version / _APPLIED).mark(change_id)
 
     def _version_names(self) -> list[str]:
         return [name for name in self.folder.names() if name[0] == "v" and name[1:].isdigit()]
@@ -154,5 +162,9 @@ class StoredTable:
         return bucketed.withColumn("_writer", writer).hint("rebalance", BUCKET, "_writer").drop("_writer")
 
 
+def commit(draft: Folder) -> None:
+    draft.mark(_COMPLETE)
+
+
 def _add_files(bucketed: DataFrame, folder: Folder) -> None:
     bucketed.write.partitionBy(BUCKET).parquet(folder.path, mode="append")

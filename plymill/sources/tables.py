@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plymill.schemas import TABLES
-from plymill.sources.files import Folder
+from plymill.sources.files import Folder, input_file_count
 
 # The usual size of a Parquet row group, which is the smallest piece that a task can read.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -47,10 +47,8 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Repartition rows whose files are too few and small to occupy all cores. Others are not shuffled."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if 0 < len(files) < cores and _total_bytes(spark, files) < cores * ROW_GROUP_BYTES:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if 0 < input_file_count(df) < cores and _input_bytes(df) < cores * ROW_GROUP_BYTES:
         return df.repartition(cores, *keys)
     return df
 
@@ -74,5 +72,5 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).where(F.lit(False))
 
 
-def _total_bytes(spark: SparkSession, uris: Sequence[str]) -> int:
-    return sum(Folder(spark, unquote(uri)).size() for uri in uris)
+def _input_bytes(df: DataFrame) -> int:
+    return sum(Folder(df.sparkSession, unquote(uri)).size() for uri in df.inputFiles())

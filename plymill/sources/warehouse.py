@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import re
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,8 @@ from plymill.sources.scratch import scratch_folder
 from plymill.sources.stored_table import StoredTable, id_blocks
 from plymill.sources.tables import save
 
+log = logging.getLogger(__name__)
+
 MARTS, SEEDS, STAGING, AUDIT = "marts", "seeds", "staging", "audit"
 GAMES_TABLE, MOVES_TABLE = "loaded_games", "loaded_moves"
 
@@ -60,6 +65,11 @@ class Warehouse:
         """Replace the named quarantine folder with ``rejects``, and return what it then holds."""
         return save(rejects, self.root / "quarantine" / name)
 
+    def record(self, job: str, figures: Mapping[str, object]) -> None:
+        """Log a job's figures, and keep those of its latest run as JSON in the audit folder."""
+        log.info("%s: %s", job, figures)
+        (self.root / AUDIT).write_text(f"{job}.json", json.dumps(figures, indent=2) + "\n")
+
     def qualified(self, layer: str, name: str) -> str:
         return f"{_identifier(self.prefix + layer)}.{_identifier(name)}"
 
@@ -85,7 +95,8 @@ class Warehouse:
         self.publish(layer, name, table)
 
     def publish(self, layer: str, name: str, table: StoredTable) -> None:
-        """Point the name at the table's latest version."""
+        """Point the name at the table's latest version, with no change left half done."""
+        table.recover()
         self.attach(layer, name, table.require_current(), table.schema)
 
     def publish_marts(self) -> None:

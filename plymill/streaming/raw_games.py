@@ -26,7 +26,7 @@ def etl_moves(raw: DataFrame, folder: Folder, rules: LoadRules = DEFAULT_RULES)
 
     Openings are not filtered: whether one is rare is not known when its first game arrives.
     """
-    screened = raw.withColumn("reason", filters.rejection_reason(rules, has_rare_opening=F.lit(False)))
+    screened = filters.screen_rows(raw, rules)
     cores = folder.spark.sparkContext.defaultParallelism
 
     def moves_of(games: DataFrame) -> DataFrame:

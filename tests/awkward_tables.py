@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from tests.naive_board import random_game
 from tests.support import SHORT_MATE, fix, game, move, moves_of, movetext, raw_game
 
-TEXTS = [None, "", " ", "NA", "?", " padded ", 'a, "b": c', "é", "é", "\U0001d11e", "￮", ":", "a\nb", "\\"]
+TEXTS = [None, "", " ", "NA", "?", " padded ", 'a, "b": c', "é", "e\u0301", "\U0001d11e", "\uffee", ":", "a\nb", "\\"]
 TOKENS = [None, "", "0-0", "E4", "♘f3", "Kg2+!", "Kd2#", "K#+", "e4\n", " e4", "O-O+", "O-O-O-O", "a,b", '"', "e8=N=Q"]
 RESULTS = ["1-0", "1-0", "0-1", "0-1", "1/2-1/2", "*", None, " 1-0"]
 DATES = [None, "????.??.??", "2021.02.30", "2021-03-05", "2021.3.5", "2021.03.05 ", "2020.02.29", "0000.01.01"]
@@ -83,15 +83,15 @@ def _raw_games(rng, played):
 def _csv_lines():
     quoted = ",".join(f'"{value}"' for value in RECORD.split(","))
     files = {
-        -7: [HEADER, RECORD, "", " ", HEADER, "﻿" + HEADER, RECORD + ",", RECORD[:20], quoted, quoted[:-1]],
-        -3: ["﻿" + HEADER, HEADER, ",,,,,", '"","",NA," a, ""b"" ",é,x', 'a"b,,,,,', '"a"b,,,,,', ' "a",,,,,'],
+        -7: [HEADER, RECORD, "", " ", HEADER, "\ufeff" + HEADER, RECORD + ",", RECORD[:20], quoted, quoted[:-1]],
+        -3: ["\ufeff" + HEADER, HEADER, ",,,,,", '"","",NA," a, ""b"" ",é,x', 'a"b,,,,,', '"a"b,,,,,', ' "a",,,,,'],
         2: ['"AN",X,Termination,Opening,UTCDate,Result,"Event"', *[f"{SHORT_MATE},x,Normal,O,?,0-1, Bullet "] * 12],
         10: [HEADER, RECORD + "\r", RECORD.replace("Open", "Op\nen"), RECORD.replace("Open", "\\"), RECORD],
         11: [HEADER + ",AN", RECORD + ",x"],
         12: [HEADER.lower(), RECORD, ""],
         13: [HEADER],
         14: ["", RECORD],
-        15: ["﻿﻿" + HEADER, RECORD],
+        15: ["\ufeff\ufeff" + HEADER, RECORD],
         2**62: [HEADER + ',"', RECORD],
     }
     return [

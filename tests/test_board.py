@@ -105,8 +105,10 @@ def test_captured_pieces(raw, costs, games):
 def test_wins_with_less_material(raw, costs, games):
     expected = []
     for row, boards, moves in games:
-        pieces = boards[-1].pieces.values()
-        white, black = (sum(COSTS.get(CODES[p.upper()], 0) for p in pieces if side(p)) for side in (str.isupper, str.islower))
+        material = Counter()
+        for piece in boards[-1].pieces.values():
+            material[piece.isupper()] += COSTS.get(CODES[piece.upper()], 0)
+        white, black = material[True], material[False]
         deficit = {"1-0": black - white, "0-1": white - black}.get(row["result"], 0)
         if deficit > 0 and len(moves) == len(plies_of(row["an"])):
             expected.append((row["src_row"], row["result"], row["termination"], white, black, deficit))
@@ -142,7 +144,8 @@ def test_edit_search_finds_what_brute_force_finds(spark):
             trials += [("insert", token, [token, *plies[place:]]), ("replace", token, [token, *plies[place + 1 :]])]
         expected += [(number, edit, token) for edit, token, rest in trials if len(replay(rest, board)[1]) == len(rest)]
     found = rescuing_edits(small_table(spark, places, "src_row bigint, place int, plies array<string>")).collect()
-    assert Counter((row.src_row, row.edit, row.new_move and row.new_move.rstrip("+")) for row in found) == Counter(expected)
+    unmarked = [(row.src_row, row.edit, row.new_move and row.new_move.rstrip("+")) for row in found]
+    assert Counter(unmarked) == Counter(expected)
 
 
 def test_repair_restores_most_damaged_games(spark, games):
@@ -166,7 +169,8 @@ def test_repair_restores_most_damaged_games(spark, games):
         raw_game(-3, "1. e3 a6 2. Nf3 a5 3. Ng5 a4 4. Nxh7 a3 5. Nxf8 d5 6. exd5 Kxf8 1-0"),
     ]
 
-    repairs = {row.src_row: row for row in repair_damaged_games(frame(spark, "raw_games", damaged + sound[90:])).collect()}
+    archive = frame(spark, "raw_games", damaged + sound[90:])
+    repairs = {row.src_row: row for row in repair_damaged_games(archive).collect()}
 
     assert set(repairs) == {row["src_row"] for row in damaged}
     assert (repairs[-1].edit, repairs[-1].repaired) == ("respell", "e4 e5 Nf3 Nf6 Be2 Be7 O-O O-O")

@@ -9,7 +9,8 @@ def test_a_warehouse_is_loaded_extended_fixed_and_tested(spark, tmp_path, capsys
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "games.csv").write_text(worked_games.csv_text(worked_games.KEPT))
     (tmp_path / "seed.csv").write_text("piece_id,piece_cost\n1,0\n2,9\n")
-    data = ["--data", write_tables(tmp_path / "in", raw_games=worked_games.KEPT[:1], game_fixes=[fix(1, 0, withdrawn=True)])]
+    tables = write_tables(tmp_path / "in", raw_games=worked_games.KEPT[:1], game_fixes=[fix(1, 0, withdrawn=True)])
+    data = ["--data", tables]
     target = ["--output", str(tmp_path / "ware house"), "--prefix", "cli_"]
 
     assert main(["load", "--input", str(tmp_path / "csv"), "--max-length", "100", *target]) == 0

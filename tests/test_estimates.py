@@ -51,7 +51,8 @@ def test_length_quantiles_are_within_a_percent_of_their_rank(spark, data_dir):
 
 
 def test_distinct_lines(spark, data_dir):
-    assert_lines_are_estimated_well(tuples(queries.approx_distinct_lines(spark, data_dir)), read_rows(data_dir, "raw_games"))
+    estimates = tuples(queries.approx_distinct_lines(spark, data_dir))
+    assert_lines_are_estimated_well(estimates, read_rows(data_dir, "raw_games"))
 
 
 def test_line_sketches_are_extended_by_later_batches(spark, sample_dir, tmp_path):

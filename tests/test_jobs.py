@@ -33,7 +33,8 @@ def raw(spark):
 def stocked(spark, warehouse):
     """Games 1 (twice), 2 and 3, and moves of games 1, 2 and the unknown 9."""
     games = frame(spark, "loaded_games", [game(1), game(1), game(2), game(3)])
-    start_from(warehouse, games, frame(spark, "loaded_moves", [move(5, 1, 1), move(6, 2, 1), move(6, 2, 1), move(99, 9, 1)]))
+    moves = frame(spark, "loaded_moves", [move(5, 1, 1), move(6, 2, 1), move(6, 2, 1), move(99, 9, 1)])
+    start_from(warehouse, games, moves)
     return warehouse
 
 
@@ -49,8 +50,9 @@ def test_csv_load_survives_a_stop_and_a_rerun(spark, warehouse, tmp_path):
     load_csv_folder(Folder(spark, str(inbox)), warehouse)
     (inbox / "2.csv").write_text(worked_games.csv_text(worked_games.DROPPED + worked_games.KEPT[2:]) + "cut,off\n")
 
-    with stopped_at(StoredTable, "replace", call=2):
+    with stopped_at(StoredTable, "draft", call=2):
         load_csv_folder(Folder(spark, str(inbox)), warehouse)
+    warehouse.publish_marts()
     assert published_ids(warehouse) == ([0, 1], list(range(23)))
 
     report = load_csv_folder(Folder(spark, str(inbox)), warehouse)
@@ -130,7 +132,8 @@ def test_repair_leaves_nothing_to_repair(spark, warehouse):
     assert published_ids(warehouse)[1] == [1, 1, 2, 3]
 
     repair = repair_moves(warehouse)
-    assert (repair.dropped_rows, tuples(repair.corrections)) == (2, [(1, "capture", 1, None, 1), (3, "piece_name", 1, 2, 6)])
+    assert repair.dropped_rows == 2
+    assert tuples(repair.corrections) == [(1, "capture", 1, None, 1), (3, "piece_name", 1, 2, 6)]
     again = repair_moves(warehouse)
     assert (again.dropped_rows, tuples(again.corrections), published_ids(warehouse)[1]) == (0, [], [1, 3])
 

@@ -19,7 +19,8 @@ LONG_GAME = movetext(random_game(random.Random(0), 30))
 
 
 def test_result_model_beats_the_training_shares(spark, large_sample_dir, tmp_path):
-    rows = [r for r in read_rows(large_sample_dir, "raw_games") if r["result"] in RESULTS and len(plies_of(r["an"])) > 20]
+    rows = read_rows(large_sample_dir, "raw_games")
+    rows = [row for row in rows if row["result"] in RESULTS and len(plies_of(row["an"])) > 20]
     training = Counter(row["result"] for row in rows if row["src_row"] % 5)
     predicted = tuples(queries.predict_result(spark, large_sample_dir, str(tmp_path)))
 
@@ -57,7 +58,8 @@ def test_openings_of_held_out_games_are_mostly_right(spark, sample_dir, tmp_path
 def test_opening_backs_off_to_shorter_starts(spark, folder):
     training = [raw_game(1, "e4 e5", opening="A"), raw_game(2, "d4 d5", opening="B"), raw_game(3, "d4 f5", opening="B")]
     asked = [raw_game(5, "e4 c5"), raw_game(6, "h3", opening=None), raw_game(10, None)]
-    assert tuples(classify_openings(frame(spark, "raw_games", training + asked), folder)) == [(5, "Open", "A"), (6, None, "B")]
+    named = classify_openings(frame(spark, "raw_games", training + asked), folder)
+    assert tuples(named) == [(5, "Open", "A"), (6, None, "B")]
     assert tuples(classify_openings(frame(spark, "raw_games", asked), folder)) == [(5, "Open", None), (6, None, None)]
 
 
@@ -66,7 +68,8 @@ def test_styles_explain_much_of_the_variance(spark, sample_dir, tmp_path):
     ids, shares, labels = zip(*tuples(queries.cluster_game_styles(spark, sample_dir, str(tmp_path))), strict=True)
     assert set(ids) == {src_row for src_row, plies in games.items() if len(plies) >= 20}
     for src_row, mix in zip(ids, shares, strict=True):
-        movers = Counter("K" if ply.startswith("O-O") else ply[0] if ply[0] in "KQRBN" else "P" for ply in games[src_row])
+        initials = ["K" if ply.startswith("O-O") else ply[0] for ply in games[src_row]]
+        movers = Counter(initial if initial in "KQRBN" else "P" for initial in initials)
         assert mix == [movers[piece] / movers.total() for piece in "KQRBNP"]
 
     points, labels = np.array(shares), np.array(labels)

@@ -44,7 +44,8 @@ def test_lookup_spreads_a_key_with_half_of_all_rows(spark):
 
 def test_running_offsets_over_a_composite_key(spark, tiny_limits):
     rng = random.Random(1)
-    rows = sorted((rng.choice(["", "a", "é", "b" * 9]), rng.getrandbits(63) - 2**62, rng.randrange(9)) for _ in range(300))
+    files = ["", "a", "é", "b" * 9]
+    rows = sorted((rng.choice(files), rng.getrandbits(63) - 2**62, rng.randrange(9)) for _ in range(300))
     df = small_table(spark, rng.sample(rows, len(rows)), "file string, line bigint, size int")
     starts = accumulate((size for _, _, size in rows), initial=0)
     placed = running_offsets(df, ["file", "line"], {"start": F.col("size")})
@@ -142,7 +143,8 @@ def test_similar_pairs_are_exactly_those_of_brute_force(spark, tiny_limits, thre
 def test_nearest_neighbours_are_those_of_brute_force(spark):
     vectors = np.random.default_rng(6).normal(size=(40, 5))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    df = small_table(spark, [(str(at), list(row)) for at, row in enumerate(vectors)], "name string, vector array<double>")
+    named = [(str(at), list(row)) for at, row in enumerate(vectors)]
+    df = small_table(spark, named, "name string, vector array<double>")
     found = tuples(nearest_neighbours(df, 3, block_rows=7))
     assert len(found) == 120
     for name, rank, neighbour, similarity in found:

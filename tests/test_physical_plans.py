@@ -7,13 +7,15 @@ import pytest
 from plymill.catalogue import all_queries
 from tests.support import settings
 
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
     """The plan as it is for large tables, where Spark broadcasts nothing of its own accord."""
 
     def explain(name):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        with settings(spark, AT_SCALE):
             all_queries()[name](spark, sample_dir).explain()
         return capsys.readouterr().out
 

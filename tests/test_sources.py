@@ -19,7 +19,7 @@ ROW = "id bigint, text string"
 
 
 def test_csv_export_loads_back_unchanged(spark, folder, tmp_path):
-    rows = list(enumerate([*TEXTS, '"', '""', "a\r\nb", "\r", "\t", "\\N", "#", "\x00", "﻿"]))
+    rows = list(enumerate([*TEXTS, '"', '""', "a\r\nb", "\r", "\t", "\\N", "#", "\x00", "\ufeff"]))
     write_export(small_table(spark, rows, ROW).select("text", "id"), folder / "export", "id")
     assert tuples(read_export(folder / "export", StructType.fromDDL(ROW))) == rows
     for path in (tmp_path / "export").glob("*.csv"):
@@ -104,6 +104,14 @@ def test_a_stopped_merge_is_finished_or_redone(spark, table, marks_made):
     assert tuples(table.read()) == [(4, "one"), (5, "two")]
 
 
+def test_rows_appended_after_a_stopped_merge_are_kept(spark, table):
+    with stopped_at(StoredTable, "_apply"):
+        merge(spark, table, "one", [0, 1], [])
+    table.append_missing(small_table(spark, [(0, "back")], ROW), ["id"])
+    merge(spark, table, "one", [0, 1], [])
+    assert tuples(table.read().where("id < 3")) == [(0, "back"), (2, "old")]
+
+
 def test_an_unfinished_replacement_is_never_read(spark, table):
     with stopped_at(Folder, "mark"):
         table.replace(small_table(spark, [(1, "half")], ROW))

@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -70,7 +71,7 @@ class Inbox:
 def replay_in_shuffled_batches(spark, sample_dir, path, name):
     tables = {table: read_rows(sample_dir, table) for table in {"loaded_games", *STREAMED_TABLES[name]}}
     options = {"min_games": LoadRules().min_opening_games(len(tables["raw_games"]))} if "common" in name else {}
-    inbox = Inbox(spark, path, getattr(queries, name), **options)
+    inbox = Inbox(spark, path / name, getattr(queries, name), **options)
     for table, rows in tables.items():
         random.Random(1).shuffle(rows)
         if table not in STREAMED_TABLES[name]:
@@ -86,7 +87,7 @@ def replay_in_shuffled_batches(spark, sample_dir, path, name):
 
 def test_shuffled_batches_with_a_replay_give_the_batch_answer(spark, sample_dir, tmp_path):
     with ThreadPoolExecutor(3) as pool:
-        list(pool.map(lambda name: replay_in_shuffled_batches(spark, sample_dir, tmp_path / name, name), STREAMED_TABLES))
+        list(pool.map(partial(replay_in_shuffled_batches, spark, sample_dir, tmp_path), STREAMED_TABLES))
 
 
 def test_dropped_games_are_quarantined(spark, tmp_path):

@@ -21,5 +21,6 @@ PIECE_COSTS = [{"piece_id": piece, "piece_cost": cost} for piece, cost in enumer
 
 
 def csv_text(games):
-    lines = [",".join(row[name] for name in ("an", "event", "result", "utcdate", "opening", "termination")) for row in games]
-    return "\n".join(["AN,Event,Result,UTCDate,Opening,Termination", *lines, ""])
+    header = "AN,Event,Result,UTCDate,Opening,Termination"
+    lines = [",".join(row[name] for name in header.lower().split(",")) for row in games]
+    return "\n".join([header, *lines, ""])
