@@ -165,7 +165,7 @@ def next_move_model(crowded_rows: int = ROWS_PER_LANE, max_slices: int = 4096) -
                successor.move AS next_move, successor.castling AS next_castling
         FROM (
             SELECT * FROM in_ordinary_games
-            UNION ALL SELECT * FROM inside_slices WHERE successor IS NOT NULL
+            UNION ALL SELECT * FROM inside_slices WHERE successor.move_num IS NOT NULL
             UNION ALL SELECT * FROM across_slices
         )
         """,

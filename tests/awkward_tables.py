@@ -36,8 +36,8 @@ HEADER = "Event,Result,UTCDate,Opening,Termination,AN"
 RECORD = f" Blitz ,1-0,2021.03.01,Open,Normal,{SHORT_MATE}"
 
 
-def awkward_tables():
-    rng = random.Random(7)
+def awkward_tables(seed=7):
+    rng = random.Random(seed)
     played = [random_game(rng, length) for length in (4, 9, 22, 31, 36, 45, 60, 75, 90, 130)]
     return {
         "raw_games": _raw_games(rng, played),

@@ -22,7 +22,9 @@ def plan_of(spark, sample_dir, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["staged_moves", "moves_with_piece_cost", "invalid_notation", "check_not_null"])
+@pytest.mark.parametrize(
+    "name", ["filter_common_openings", "staged_moves", "moves_with_piece_cost", "invalid_notation", "check_not_null"]
+)
 def test_row_by_row_queries_do_not_shuffle(plan_of, name):
     assert not re.search(r"\bExchange", plan_of(name))
 
@@ -41,7 +43,3 @@ def test_filters_and_columns_reach_the_scan_through_the_views(plan_of):
     scan = next(line for line in plan_of("win_with_fewer_captures").splitlines() if "loaded_moves" in line)
     assert "EqualTo(capture,true)" in scan
     assert "ReadSchema: struct<game_id:bigint,move_num:smallint,player:tinyint,capture:boolean>" in scan
-
-
-def test_games_are_screened_without_being_shuffled(plan_of):
-    assert len(re.findall(r"\bExchange", plan_of("filter_common_openings"))) == 1
