@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 2_048
-_PAIR_COLUMNS = ["name", "neighbour", "similarity"]
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -27,17 +26,16 @@ def nearest_neighbours(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS)
     blocks = max(to_fill_cores, math.ceil(vectors.count() / block_rows))
     own_block, every_block = F.pmod(F.hash("name"), blocks), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    def best_in_block(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by("name")
-        names, others = asking["name"], offered["name"]
-        if not len(names) or not len(others):
-            return pa.table([names[:0], others[:0], np.empty(0)], _PAIR_COLUMNS)
-        left, right = (np.stack(table["vector"].to_numpy()) for table in (asking, offered))
-        scores = np.round(left @ right.T, 9)
+    def best_in_block(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        if asking.empty or offered.empty:
+            return pd.DataFrame()
+        offered = offered.sort_values("name")
+        scores = np.round(np.stack(asking["vector"]) @ np.stack(offered["vector"]).T, 9)
         # One more than k, because a vector may meet itself.
         best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-        rows, columns = np.repeat(np.arange(len(names)), best.shape[1]), best.ravel()
-        return pa.table([names.take(rows), others.take(columns), scores[rows, columns]], _PAIR_COLUMNS)
+        rows, columns = np.repeat(np.arange(len(asking)), best.shape[1]), best.ravel()
+        names, others = asking["name"].to_numpy(), offered["name"].to_numpy()
+        return pd.DataFrame({"name": names[rows], "neighbour": others[columns], "similarity": scores[rows, columns]})
 
     def tiled(own: str, other: str) -> GroupedData:
         tiles = vectors.select("name", "vector", own_block.alias(own), every_block.alias(other))
@@ -45,7 +43,7 @@ def nearest_neighbours(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS)
         return tiles.toDF(*tiles.columns).groupBy("row_block", "column_block")
 
     pairs = tiled("row_block", "column_block").cogroup(tiled("column_block", "row_block"))
-    shortlist = pairs.applyInArrow(best_in_block, "name string, neighbour string, similarity double")
+    shortlist = pairs.applyInPandas(best_in_block, "name string, neighbour string, similarity double")
     rank = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("similarity"), "neighbour"))
     ranked = shortlist.where("name != neighbour").select("name", rank.alias("rank"), "neighbour", "similarity")
     return ranked.where(F.col("rank") <= k)
