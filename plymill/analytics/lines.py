@@ -18,7 +18,7 @@ MIN_GAMES = 5
 _LEVELS_PER_BAND = 4
 # The depths at which a game is tested for having left all other games behind.
 _PROBE_DEPTHS = (6, 10, 16, 24, 40, 64)
-_DIGEST_LENGTH = 64
+_LINE = ("line_high", "line_low")
 
 
 def opening_tree(raw: DataFrame, max_depth: int = MAX_DEPTH, min_games: int = MIN_GAMES) -> DataFrame:
@@ -63,13 +63,11 @@ def opening_novelties(raw: DataFrame) -> DataFrame:
     novelty is the branch that it owns below a line that it does not own.
     """
     games = materialize(_until_alone(with_plies(raw, at_least=1).select("src_row", "plies")))
-    # A null step marks the end of a game, so that every whole game is a line of the tree as well.
-    steps = games.select("*", F.posexplode(F.array_append("plies", F.lit(None).cast("string"))).alias("depth", "move"))
     branches = materialize(
-        _with_line_key(steps, F.col("depth"))
-        .groupBy("line", "depth", "move")
+        _steps(games)
+        .groupBy(*_LINE, "depth", "move")
         .agg(F.min("src_row").alias("owner"), F.count("*").alias("count"))
-        .withColumn("line_owner", F.min("owner").over(Window.partitionBy("line")))
+        .withColumn("line_owner", F.min("owner").over(Window.partitionBy(*_LINE)))
         .where("depth = 0 OR owner > line_owner OR (move IS NULL AND count > 1)")
     )
     novel = branches.where("move IS NOT NULL AND (depth = 0 OR owner > line_owner)").select(
@@ -79,8 +77,7 @@ def opening_novelties(raw: DataFrame) -> DataFrame:
         F.col("move").alias("novelty"),
     )
     ends = branches.where(F.col("move").isNull())
-    whole_games = _with_line_key(games, F.size("plies")).select("src_row", "line")
-    wholly_known = lookup(whole_games, ends, ["line"], key_counts=ends).where("src_row > line_owner")
+    wholly_known = lookup(_whole_lines(games), ends, _LINE, key_counts=ends).where("src_row > line_owner")
     return novel.union(wholly_known.select("src_row", "depth", "line_owner", "move"))
 
 
@@ -113,8 +110,25 @@ def _until_alone(games: DataFrame) -> DataFrame:
     return games.join(alone, "src_row", "left").select("src_row", needed.alias("plies"))
 
 
-def _with_line_key(games: DataFrame, depth: Column) -> DataFrame:
-    """Add ``line``: the first plies as text, or as its digest where that is shorter."""
-    text = F.col("line")
-    key = F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
-    return games.withColumn("line", movetext.line(F.col("plies"), depth)).withColumn("line", key)
+def _steps(games: DataFrame) -> DataFrame:
+    """Each ``move`` with the line before it. A null move ends the game, so that it is a line as well.
+
+    A line is a 128-bit Zobrist hash, the exclusive or of its plies' hashes. Unlike the line's text, it
+    takes constant time and space per ply, however long the game.
+    """
+    ended = F.array_append("plies", F.lit(None).cast("string"))
+    steps = games.repartition("src_row").select("src_row", F.posexplode(ended).alias("depth", "move"))
+    before = Window.partitionBy("src_row").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    return steps.withColumns(
+        {half: F.bit_xor(F.xxhash64(F.lit(half), "depth", "move")).over(before) for half in _LINE}
+    )
+
+
+def _whole_lines(games: DataFrame) -> DataFrame:
+    """The line that ``_steps`` gives for the end of each game."""
+
+    def hashed(half: str) -> Column:
+        ply_hashes = F.transform("plies", lambda move, depth: F.xxhash64(F.lit(half), depth, move))
+        return F.aggregate(ply_hashes, F.lit(0).cast("bigint"), lambda line, ply: line.bitwiseXOR(ply)).alias(half)
+
+    return games.select("src_row", *map(hashed, _LINE))

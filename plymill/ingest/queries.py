@@ -56,5 +56,5 @@ def first_n_rows(spark: SparkSession, data_dir: str, rows: int = BOUNDED_RUN_ROW
 
 def parse_notation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every raw game, split into its piece, capture, promotion and check marks."""
-    tokens = reshape.explode_tokens(reshape.clean_movetext(read_archive(spark, data_dir)), "src_row")
-    return tokens.withColumns(notation.parts(F.col("move")))
+    tokens = reshape.explode_moves(reshape.clean_movetext(read_archive(spark, data_dir)), "src_row")
+    return tokens.drop("player").withColumns(notation.parts(F.col("move")))

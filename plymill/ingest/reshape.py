@@ -47,18 +47,16 @@ def assign_ids(cleaned: DataFrame, order: Sequence[str]) -> DataFrame:
     return running_offsets(cleaned, order, {"game_id": F.lit(1), "first_move_id": F.col("plies")})
 
 
-def explode_tokens(cleaned: DataFrame, *keep: str) -> DataFrame:
-    """One row per token: the ``keep`` columns, ``move_num`` from 1, and ``move``."""
+def explode_moves(cleaned: DataFrame, *keep: str) -> DataFrame:
+    """One row per token: the ``keep`` columns, ``move_num`` from 1, ``player`` and ``move``."""
     exploded = cleaned.select(*keep, F.posexplode(movetext.tokens(F.col("an"))).alias("at", "move"))
-    return exploded.select(*keep, (F.col("at") + 1).alias("move_num"), "move")
+    move_num = F.col("at") + 1
+    return exploded.select(*keep, move_num.alias("move_num"), notation.player(move_num).alias("player"), "move")
 
 
-def explode_moves(cleaned: DataFrame, *keep: str) -> DataFrame:
-    """One row per token with its ``player``, in the narrow types of the moves table."""
-    move_num = F.col("move_num")
-    return explode_tokens(cleaned, *keep).select(
-        *keep, move_num.cast("smallint"), notation.player(move_num).alias("player"), "move"
-    )
+def narrow_moves(moves: DataFrame) -> DataFrame:
+    """Give ``move_num`` the type of the moves table, which fits the games that the length filter keeps."""
+    return moves.withColumn("move_num", F.col("move_num").cast("smallint"))
 
 
 def classify_moves(moves: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH matched AS (
-    SELECT src_row, move_num::INT AS move_num, move,
+    SELECT src_row, move_num, move,
            regexp_extract(
                move, '\A(([KQRBN]?)[a-h]?[1-8]?([a-h]?x)?[a-h][1-8](=[QRBN])?([+#])?)\z',
                ['whole', 'piece', 'takes', 'becomes', 'mark']

@@ -35,6 +35,12 @@ def filter_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return _games_where(read_raw_games(spark, data_dir), filters.is_short_enough())
 
 
+def lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that the load needs, under lower-case names whatever their case in the source."""
+    raw = reshape.lowercase_columns(read_raw_games(spark, data_dir))
+    return reshape.require_columns(raw, ["src_row", *NEEDED_COLUMNS])
+
+
 def flag_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each game was played in a tournament."""
     return reshape.read_headers(read_raw_games(spark, data_dir)).select("src_row", "tournament")
@@ -47,8 +53,7 @@ def normalize_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header of each game under the names and types of the games table, without the movetext."""
-    raw = reshape.lowercase_columns(read_raw_games(spark, data_dir))
-    return reshape.read_headers(raw.select("src_row", *NEEDED_COLUMNS)).drop("an")
+    return reshape.read_headers(lowercase_columns(spark, data_dir)).drop("an")
 
 
 def clean_movetext(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +63,7 @@ def clean_movetext(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_game_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw row behind every game id."""
-    return Batch.of(read_raw_games(spark, data_dir)).numbered.select("src_row", "game_id")
+    return Batch.of(read_raw_games(spark, data_dir), with_moves=False).numbered.select("src_row", "game_id")
 
 
 def assign_move_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +76,17 @@ def explode_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.explode_moves(reshape.clean_movetext(read_archive(spark, data_dir)), "src_row")
 
 
+def cast_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of the kept games in the narrow types of the moves table."""
+    numbered = Batch.of(read_raw_games(spark, data_dir)).numbered
+    return reshape.narrow_moves(reshape.explode_moves(numbered, "game_id"))
+
+
+def drop_movetext(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept games without their movetext: the games table as it is before the export."""
+    return Batch.of(read_raw_games(spark, data_dir), with_moves=False).games()
+
+
 def move_castling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The castling code of every token."""
     return _token_code(spark, data_dir, "castling")

@@ -62,6 +62,7 @@ LAST_PLIES = Model(
     published=False,
 )
 
+# With the result in the join key both sides are shuffled, so Spark can split a much-repeated game row.
 WINNING_LAST_MOVE = Model(
     "winning_last_move",
     """

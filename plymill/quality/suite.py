@@ -92,12 +92,14 @@ SUITE: tuple[Check, ...] = (
     Check(
         "staged_moves", "relationships:game_id", rules.Relationship("game_id", "staged_games", "game_id"), (KEYS,)
     ),
+    # Rules of play that tie one column of a move to another.
     _move_rule("white_moves_first", "move_num = 1", "player", codes.WHITE),
     _move_rule("knight_or_pawn_first", "move_num = 1", "piece_name", codes.KNIGHT, codes.PAWN),
     _move_rule("only_king_castles", f"piece_name != {codes.KING}", "castling", 0),
     _move_rule("only_pawn_promotes", f"piece_name != {codes.PAWN}", "pawn_promotion", 0),
     _move_rule("castling_never_captures", "castling != 0", "capture", False),
     _move_rule("king_gives_no_check", f"piece_name = {codes.KING} AND castling = 0", "position", 0, severity=WARN),
+    # What the material allows: a side has 15 pieces to lose, 8 pawns and one king.
     _game_limit("captures_per_player", "capture", 15, "player"),
     _game_limit("captures_per_game", "capture", 30),
     _game_limit("castlings_per_game", "castling != 0", 2),

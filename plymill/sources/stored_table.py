@@ -14,11 +14,12 @@ from plymill.sources.files import Folder
 from plymill.sources.tables import empty_table
 
 BUCKET = "bucket"
-BUCKETS = 1024
+# A version gets buckets in proportion to the cluster that writes it, and remembers their number.
+_BUCKETS_PER_CORE, _MAX_BUCKETS = 4, 4096
 # When rows are regrouped, a bucket is shared by this many tasks, and by more if it is very large.
 _WRITERS_PER_BUCKET = 32
 # Markers and working folders. Parquet readers skip names that start with an underscore.
-_COMPLETE, _STAGED, _EMPTIED, _APPLIED = "_COMPLETE", "_staged", "_emptied", "_applied"
+_COMPLETE, _BUCKETS, _STAGED, _EMPTIED, _APPLIED = "_COMPLETE", "_buckets", "_staged", "_emptied", "_applied"
 
 
 def id_blocks(column: str, block_bits: int = 20) -> Callable[[], Column]:
@@ -61,7 +62,8 @@ class StoredTable:
         version = self.current()
         if version is None or self.bucket_by is None:
             return self.read()
-        return self._scan(version).where(F.col(BUCKET).isin(list(self._rows_per_bucket(rows)))).drop(BUCKET)
+        buckets = list(self._rows_per_bucket(version, rows))
+        return self._scan(version).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
 
     def replace(self, rows: DataFrame, *, regroup: bool = False) -> None:
         """Make ``rows`` the next version. Ask to ``regroup`` if each task holds rows of every bucket."""
@@ -71,7 +73,9 @@ class StoredTable:
         """Write the next version, which nobody reads until it is given to ``commit``."""
         number = max((int(name[1:]) for name in self._version_names()), default=0) + 1
         version = self.folder / f"v{number:08d}"
-        _add_files(self._bucketed(rows, regroup), version)
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        (version / _BUCKETS).mark(str(min(_BUCKETS_PER_CORE * cores, _MAX_BUCKETS)))
+        _add_files(self._bucketed(version, rows, regroup), version)
         return version
 
     def append_missing(
@@ -88,7 +92,7 @@ class StoredTable:
         stored = self.read_near(rows) if among is None else self.read().where(among)
         if not stored.isEmpty():
             rows = join_null_safe(rows, stored.select(*keys), keys, "left_anti")
-        _add_files(self._bucketed(rows, regroup), version)
+        _add_files(self._bucketed(version, rows, regroup), version)
 
     def merge(self, change_id: str, changed_keys: DataFrame, rows: DataFrame | None = None) -> None:
         """Delete the stored rows that match ``changed_keys`` and add ``rows``, once per ``change_id``.
@@ -105,11 +109,13 @@ class StoredTable:
             (first / _APPLIED).mark(change_id)
             commit(first)
             return
-        touched = self._rows_per_bucket(changed_keys)
+        touched = self._rows_per_bucket(version, changed_keys)
         changes = sum(touched.values())
         stored = self._scan(version).where(F.col(BUCKET).isin(list(touched)))
         kept = lookup(stored, changed_keys, changed_keys.columns, "left_anti", table_rows=changes)
-        merged = self._bucketed(kept, regroup=changes > BROADCAST_ROWS).union(self._bucketed(rows, regroup=True))
+        # A broadcast join leaves the kept rows in their buckets; only a shuffle scatters them.
+        kept = self._bucketed(version, kept, regroup=changes > BROADCAST_ROWS)
+        merged = kept.union(self._bucketed(version, rows, regroup=True))
         with (version / _STAGED).working_child(change_id) as stage:
             _add_files(merged, stage)
             for emptied in {f"{BUCKET}={bucket}" for bucket in touched} - set(stage.names()):
@@ -141,11 +147,12 @@ class StoredTable:
     def _version_names(self) -> list[str]:
         return [name for name in self.folder.names() if name[0] == "v" and name[1:].isdigit()]
 
-    def _bucket(self) -> Column:
-        return F.pmod(self.bucket_by() if self.bucket_by else F.lit(0), F.lit(BUCKETS)).cast("int")
+    def _bucket(self, version: Folder) -> Column:
+        [buckets] = (version / _BUCKETS).names()
+        return F.pmod(self.bucket_by() if self.bucket_by else F.lit(0), int(buckets)).cast("int")
 
-    def _rows_per_bucket(self, rows: DataFrame) -> dict[int, int]:
-        return dict(rows.groupBy(self._bucket()).count().collect())
+    def _rows_per_bucket(self, version: Folder, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket(version)).count().collect())
 
     def _scan(self, folder: Folder | None) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(BUCKET, IntegerType())])
@@ -153,9 +160,9 @@ class StoredTable:
             return empty_table(self.folder.spark, schema)
         return folder.spark.read.schema(schema).parquet(folder.path)
 
-    def _bucketed(self, rows: DataFrame, regroup: bool) -> DataFrame:
+    def _bucketed(self, version: Folder, rows: DataFrame, regroup: bool) -> DataFrame:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        bucketed = typed.withColumn(BUCKET, self._bucket())
+        bucketed = typed.withColumn(BUCKET, self._bucket(version))
         if not regroup:
             return bucketed
         writer = F.pmod(F.xxhash64(self.schema.names[0]), _WRITERS_PER_BUCKET)

@@ -32,7 +32,8 @@ def etl_moves(raw: DataFrame, folder: Folder, rules: LoadRules = DEFAULT_RULES)
     def moves_of(games: DataFrame) -> DataFrame:
         # A batch may be a single file, and it grows fifty-fold in rows here.
         kept = games.where(filters.is_kept()).repartition(cores, "src_row")
-        return reshape.classify_moves(reshape.explode_moves(reshape.clean_movetext(kept), "src_row"))
+        tokens = reshape.explode_moves(reshape.clean_movetext(kept), "src_row")
+        return reshape.classify_moves(reshape.narrow_moves(tokens))
 
     moves = BatchTable(folder / "moves", moves_of(screened).schema)
     quarantine = BatchTable(folder / "quarantine", screened.schema)

@@ -52,7 +52,8 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, folder, tmp_pa
     expected = [(name, at) for name in ("a.csv", "b 2%.csv") for at in range(1, 201) if at % 50]
     numbered = in_source_order(scan.records, chunk_rows=150).select("src_row", "chunk_no", "event", "line_no", "an")
     assert tuples(numbered) == [(row, row // 150, name, at, str(at)) for row, (name, at) in enumerate(expected)]
-    assert tuples(scan.rejects.select("line_no", "reason").distinct()) == [(at, "field_count") for at in (50, 100, 150, 200)]
+    rejects = scan.rejects.select("line_no", "reason").distinct()
+    assert tuples(rejects) == [(at, "field_count") for at in (50, 100, 150, 200)]
 
 
 def test_large_uploads_are_restored_in_parts(spark, tmp_path):
