@@ -86,12 +86,17 @@ class Folder:
         return child
 
     @contextmanager
-    def working_child(self, label: str) -> Iterator[Folder]:
-        """Create a uniquely named subfolder for a block, and remove it if the block succeeds."""
+    def working_child(self, label: str, *, keep_on_failure: bool = False) -> Iterator[Folder]:
+        """Create a uniquely named subfolder for a block, and remove it afterwards."""
         child = self._new_child(label)
-        yield child
         system, path = child._resolve()
-        system.delete(path, True)
+        keep = keep_on_failure
+        try:
+            yield child
+            keep = False
+        finally:
+            if not keep:
+                system.delete(path, True)
 
     def _new_child(self, label: str) -> Folder:
         child = self / f"{label}.{uuid.uuid4().hex}"

@@ -116,7 +116,7 @@ class StoredTable:
         # A broadcast join leaves the kept rows in their buckets; only a shuffle scatters them.
         kept = self._bucketed(version, kept, regroup=changes > BROADCAST_ROWS)
         merged = kept.union(self._bucketed(version, rows, regroup=True))
-        with (version / _STAGED).working_child(change_id) as stage:
+        with (version / _STAGED).working_child(change_id, keep_on_failure=True) as stage:
             _add_files(merged, stage)
             for emptied in {f"{BUCKET}={bucket}" for bucket in touched} - set(stage.names()):
                 (stage / _EMPTIED).mark(emptied)
