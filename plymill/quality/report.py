@@ -58,7 +58,7 @@ class Report:
             (each.check.model, each.check.name, each.check.severity, each.failures, each.status, self.status)
             for each in self.outcomes
         ]
-        warehouse.store(AUDIT, REPORT_TABLE, small_table(warehouse.spark, rows, _REPORT_SCHEMA).coalesce(1))
+        warehouse.store(AUDIT, REPORT_TABLE, small_table(warehouse.spark, rows, _REPORT_SCHEMA))
         return warehouse.read(AUDIT, REPORT_TABLE)
 
     def raise_on_errors(self) -> None:

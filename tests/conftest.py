@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from plymill.operators import joins, numbering, similar_sequences
 from plymill.session import build_session
 from plymill.sources.files import Folder
 from plymill.sources.warehouse import Warehouse
+from tests.support import shrink_limits
 
 
 @pytest.fixture(scope="session")
@@ -44,14 +44,6 @@ def warehouse(folder, tmp_path) -> Warehouse:
     return Warehouse(folder / "warehouse", prefix=f"{tmp_path.name}_")
 
 
-def shrink_limits(patch: pytest.MonkeyPatch) -> None:
-    """Make a few rows take the paths meant for billions: salted joins, many ranges, many tiles."""
-    patch.setattr(joins, "BROADCAST_ROWS", 0)
-    patch.setattr(joins, "ROWS_PER_LANE", 3)
-    patch.setattr(numbering, "MIN_ROWS_PER_RANGE", 2)
-    patch.setattr(similar_sequences, "TILE_ROWS", 2)
-
-
 @pytest.fixture
 def tiny_limits(monkeypatch):
     shrink_limits(monkeypatch)

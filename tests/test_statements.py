@@ -7,8 +7,7 @@ import pytest
 from plymill import crosscheck
 from plymill.catalogue import all_queries
 from tests.awkward_tables import awkward_tables
-from tests.conftest import shrink_limits
-from tests.support import assert_same_rows, stated, write_tables
+from tests.support import assert_same_rows, shrink_limits, stated, write_tables
 
 QUERIES = all_queries()
 
