@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plymill.functions import notation
-from plymill.functions.common import null_if_empty
+from plymill.functions.common import matches_whole, null_if_empty
 from plymill.functions.movetext import COMMENT
 from plymill.schemas import WHITE
 
 RATING_BAND = 200
 BLUNDER_CENTIPAWNS = 300
+PHASE_PLIES = 20
 
 # A word ends at a space or a comment; a brace that is never closed is an ordinary character.
 _WORD = r"(?:[^ {]++|\{(?![^}]*+\}))++"
@@ -21,6 +22,7 @@ _PLY_AND_WHAT_FOLLOWS = rf"\G{_BETWEEN_PLIES}({_WORD}{_BETWEEN_PLIES})"
 _SCORE = r"\[%eval (-?[0-9]+(?:\.[0-9]+)?)\]"
 _MATE = r"\[%eval #(-?[0-9]+)\]"
 _CLOCK = r"\[%clk ([0-9]+:[0-9]{2}:[0-9]{2})\]"
+_TIME_CONTROL = r"([0-9]{1,9})\+([0-9]{1,9})"
 
 
 def annotated_moves(raw: DataFrame, *keep: str) -> DataFrame:
@@ -56,7 +58,7 @@ def blunders_by_piece(raw: DataFrame) -> DataFrame:
     """How much of the engine score a move gives away, by the mover's rating band and piece."""
     is_white = notation.player(F.col("move_num")) == WHITE
     score = F.col("eval_cp").cast("bigint")
-    fall = F.lag(score).over(Window.partitionBy("src_row").orderBy("move_num")) - score
+    fall = F.lag(score).over(_in_ply_order()) - score
     rating = F.when(is_white, F.col("white_elo")).otherwise(F.col("black_elo"))
     losses = annotated_moves(raw, "white_elo", "black_elo").select(
         (F.floor(rating / RATING_BAND) * RATING_BAND).try_cast("int").alias("rating_band"),
@@ -72,3 +74,34 @@ def blunders_by_piece(raw: DataFrame) -> DataFrame:
             F.avg(F.greatest("loss", F.lit(0))).alias("mean_loss"),
         )
     )
+
+
+def clock_usage(raw: DataFrame) -> DataFrame:
+    """How long moves take and how often the mover is short of time, by time control and phase of the game.
+
+    A move's time is the fall of the mover's clock since their last move, plus the increment, so only
+    plies with both readings count, in games with a time control like ``180+2``. A phase is twenty plies
+    and is named by its ``first_ply``. Time is short below a tenth of the starting time.
+    """
+    timed = raw.where(F.col("an").contains("[%clk") & matches_whole(F.col("time_control"), _TIME_CONTROL))
+    start, increment = (F.regexp_extract("time_control", _TIME_CONTROL, part).try_cast("bigint") for part in (1, 2))
+    clock = F.col("clock_seconds").cast("bigint")
+    moves = annotated_moves(timed, "time_control").select(
+        "time_control",
+        (F.col("move_num") - (F.col("move_num") - 1) % PHASE_PLIES).alias("first_ply"),
+        (F.lag(clock, 2).over(_in_ply_order()) - clock + increment).alias("seconds"),
+        (10 * clock < start).alias("is_short"),
+    )
+    return (
+        moves.where(F.col("seconds").isNotNull())
+        .groupBy("time_control", "first_ply")
+        .agg(
+            F.count("*").alias("moves"),
+            F.avg("seconds").alias("mean_seconds"),
+            F.count_if("is_short").alias("short_of_time"),
+        )
+    )
+
+
+def _in_ply_order() -> WindowSpec:
+    return Window.partitionBy("src_row").orderBy("move_num")

@@ -130,6 +130,11 @@ def blunders_by_piece(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotations.blunders_by_piece(read_archive(spark, data_dir))
 
 
+def clock_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How players spend their time as games go on, per time control."""
+    return annotations.clock_usage(read_archive(spark, data_dir))
+
+
 def duplicate_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records that repeat an earlier record."""
     return duplicates.duplicate_games(read_raw_games(spark, data_dir))

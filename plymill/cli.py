@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 import os
 from argparse import ArgumentParser, Namespace
@@ -97,9 +98,12 @@ def _load_database(arguments: Namespace) -> None:
 def _query(arguments: Namespace) -> None:
     """Run a query on a folder of input tables, and show or save its result."""
     query = all_queries()[arguments.name]
-    options = {"output_dir": arguments.output} if arguments.output else {}
-    if options and "output_dir" not in inspect.signature(query).parameters:
+    options = dict(arguments.set) | ({"output_dir": arguments.output} if arguments.output else {})
+    _, _, *accepted = inspect.signature(query).parameters
+    if arguments.output and "output_dir" not in accepted:
         raise SystemExit(f"{arguments.name} stores nothing of its own; use --save to keep its result")
+    if unknown := options.keys() - accepted:
+        raise SystemExit(f"{arguments.name} has no option {', '.join(sorted(unknown))}; it takes {accepted}")
     result = query(_spark(), arguments.data, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -146,6 +150,15 @@ def _rules(arguments: Namespace) -> LoadRules:
     )
 
 
+def _option(text: str) -> tuple[str, object]:
+    """``name=value``, where a value that reads as JSON is a number or a list and any other is text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> ArgumentParser:
     data = ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
@@ -197,5 +210,6 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="see the list command")
     query.add_argument("--output", help="folder for the tables, models or checkpoints that the query stores")
     query.add_argument("--save", help="new folder for the result, as Parquet")
+    query.add_argument("--set", action="append", default=[], type=_option, help="an option, such as min_games=20")
     command("list", _list)
     return parser

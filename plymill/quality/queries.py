@@ -8,11 +8,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plymill.ingest.rules import DASHBOARD_ROW_LIMIT
+from plymill.ingest.batch import Batch
+from plymill.ingest.rules import DASHBOARD_ROW_LIMIT, DEFAULT_RULES, LoadRules
 from plymill.models.definitions import read_model
-from plymill.quality import audits, listings, rules, suite
+from plymill.models.plies import distinct_games
+from plymill.quality import audits, headers, listings, rules, suite
 from plymill.quality.report import run_checks
-from plymill.sources.tables import read_archive, read_games, read_moves, read_table, table_folder
+from plymill.sources.tables import read_archive, read_games, read_moves, read_raw_games, read_table, table_folder
 from plymill.sources.warehouse import GAMES_TABLE, MOVES_TABLE, Warehouse
 
 # Each warehouse table with its key, and the model whose column checks apply to it.
@@ -177,6 +179,22 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
+def unmapped_events(spark: SparkSession, data_dir: str, load_rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The raw event spellings that the load does not know, with the class that each probably means."""
+    return headers.unmapped_events(read_raw_games(spark, data_dir), load_rules)
+
+
+def opening_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw opening names that are only another spelling of a more frequent one."""
+    return headers.opening_spelling_variants(read_raw_games(spark, data_dir))
+
+
+def batch_drift(spark: SparkSession, data_dir: str, load_rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """How far the games that the load would keep depart from those in the warehouse, column by column."""
+    batch = Batch.of(read_raw_games(spark, data_dir), load_rules, with_moves=False)
+    return headers.drift(distinct_games(read_games(spark, data_dir)), batch.kept)
+
+
 def _by_column(model: str, tag: str) -> dict[str, suite.Check]:
     return {check.rule.column: check for check in suite.choose([model], [tag])}
 

@@ -31,6 +31,14 @@ def test_a_query_result_is_saved(spark, sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "funnel")).count() == 7
 
 
+def test_a_query_takes_its_options(spark, sample_dir, tmp_path):
+    command = ["query", "first_n_rows", "--data", sample_dir, "--save", str(tmp_path / "first")]
+    with pytest.raises(SystemExit, match="no option typo"):
+        main([*command, "--set", "typo=3"])
+    assert main([*command, "--set", "rows=3"]) == 0
+    assert spark.read.parquet(str(tmp_path / "first")).count() == 3
+
+
 def test_a_query_that_stores_nothing_takes_no_output_folder(sample_dir, tmp_path):
     with pytest.raises(SystemExit, match="use --save"):
         main(["query", "piece_usage", "--data", sample_dir, "--output", str(tmp_path)])
