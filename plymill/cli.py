@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from plymill.catalogue import all_queries
 from plymill.ingest.rules import DEFAULT_RULES, LoadRules
 from plymill.models.definitions import PUBLISHED_MODELS
-from plymill.models.publish import load_seed, publish_models
+from plymill.models.publish import ensure_seed, load_seed, publish_models
 from plymill.plans.append import append_batch
 from plymill.plans.database_load import load_database
 from plymill.plans.fixes import merge_fixes
@@ -74,10 +74,12 @@ def _repair(arguments: Namespace) -> None:
 
 
 def _models(arguments: Namespace) -> None:
-    """Publish the five models over the warehouse's tables, and optionally load the piece values."""
+    """Publish the piece values and the five models over the warehouse's tables."""
     warehouse = _loaded_warehouse(arguments)
     if arguments.seed:
         load_seed(warehouse, Folder(_spark(), arguments.seed))
+    else:
+        ensure_seed(warehouse)
     publish_models(warehouse, as_tables=arguments.as_table)
 
 
@@ -195,7 +197,7 @@ def _parser() -> ArgumentParser:
     command("repair", _repair, warehouse)
 
     models = command("models", _models, warehouse)
-    models.add_argument("--seed", help="CSV file of piece values")
+    models.add_argument("--seed", help="CSV file of piece values, in place of the customary ones")
     models.add_argument("--as-table", action="append", default=[], choices=PUBLISHED_MODELS, metavar="MODEL")
 
     test = command("test", _test, warehouse)

@@ -26,8 +26,6 @@ log = logging.getLogger(__name__)
 KNOWN_PLIES = 20
 CHANCES = ("p_white", "p_draw", "p_black")
 
-_PAWN_UNITS = {codes.QUEEN: 9, codes.ROOK: 5, codes.BISHOP: 3, codes.KNIGHT: 3, codes.PAWN: 1}
-
 
 def predict_results(raw: DataFrame, folder: Folder) -> DataFrame:
     """Fit a multinomial logistic regression, and give every held-out game its three chances.
@@ -66,10 +64,10 @@ def _features() -> dict[str, Column]:
     white, black = F.col("white_elo").cast("double"), F.col("black_elo").cast("double")
     lead = sum(
         units * (positions.piece_count(codes.WHITE, piece) - positions.piece_count(codes.BLACK, piece))
-        for piece, units in _PAWN_UNITS.items()
+        for piece, units in codes.PIECE_VALUES.items()
     )
     # Black has just moved; if that was a capture, white often takes back at once.
-    just_lost = first_match((F.col("captured_piece") == piece, units) for piece, units in _PAWN_UNITS.items())
+    just_lost = first_match((F.col("captured_piece") == piece, units) for piece, units in codes.PIECE_VALUES.items())
     rating_edge, material_edge = F.tanh((white - black) / 800), F.tanh(lead / 8)
     speed = headers.event_class(F.col("event"))
     return {

@@ -62,13 +62,29 @@ LAST_PLIES = Model(
     published=False,
 )
 
-# With the result in the join key both sides are shuffled, so Spark can split a much-repeated game row.
+# A repeated game row gives a repeated answer, so the rows of a much-repeated game are dealt into lanes.
 WINNING_LAST_MOVE = Model(
     "winning_last_move",
-    """
-    SELECT g.game_id, l.game_length, l.move, l.piece_name
-    FROM {staged_games} AS g
-    JOIN {last_plies} AS l ON l.game_id = g.game_id AND l.win_for_mover = g.result
+    f"""
+    WITH repeated AS (
+        SELECT game_id, ceil(count(*) / {ROWS_PER_LANE}) AS lanes
+        FROM {{staged_games}}
+        GROUP BY game_id
+        HAVING lanes > 1
+        ORDER BY lanes DESC, game_id
+        LIMIT {MAX_HOT_KEYS}
+    ),
+    games AS (
+        SELECT /*+ BROADCAST(repeated) */ game_id, result, spark_partition_id() % coalesce(lanes, 1) AS lane
+        FROM {{staged_games}} LEFT JOIN repeated USING (game_id)
+    ),
+    endings AS (
+        SELECT /*+ BROADCAST(repeated) */ *, explode(sequence(0L, coalesce(lanes, 1) - 1)) AS lane
+        FROM {{last_plies}} LEFT JOIN repeated USING (game_id)
+    )
+    SELECT game_id, game_length, move, piece_name
+    FROM games JOIN endings USING (game_id, lane)
+    WHERE result = win_for_mover
     """,
 )
 

@@ -12,7 +12,7 @@ from plymill import schemas
 from plymill.models.definitions import MODELS, PUBLISHED_MODELS
 from plymill.sources.csv_export import read_export, write_export
 from plymill.sources.files import Folder
-from plymill.sources.tables import table_folder
+from plymill.sources.tables import small_table, table_folder
 from plymill.sources.warehouse import GAMES_TABLE, MARTS, MOVES_TABLE, SEEDS, STAGING, Warehouse
 
 PIECE_COSTS_TABLE = "piece_costs"
@@ -30,6 +30,14 @@ def load_seed(warehouse: Warehouse, csv_file: Folder) -> None:
     warehouse.store(SEEDS, PIECE_COSTS_TABLE, read_export(csv_file, schemas.PIECE_COSTS))
 
 
+def ensure_seed(warehouse: Warehouse) -> None:
+    """Publish the piece values that were loaded earlier, or the customary ones if there are none."""
+    table = warehouse.table(SEEDS, PIECE_COSTS_TABLE, schemas.PIECE_COSTS)
+    if not table.exists():
+        table.replace(small_table(warehouse.spark, list(schemas.PIECE_VALUES.items()), table.schema.toDDL()))
+    warehouse.publish(SEEDS, PIECE_COSTS_TABLE, table)
+
+
 def publish_piece_costs(warehouse: Warehouse, piece_costs: DataFrame) -> None:
     """Write the piece values as a seed file, and load that."""
     seed = warehouse.export_folder(PIECE_COSTS_TABLE)

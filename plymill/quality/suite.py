@@ -60,6 +60,13 @@ MOVE_DOMAINS = {
 }
 _PAIR_DOMAINS = {"player": _PLAYERS, "castling": _WINGS, "next_player": _PLAYERS, "next_castling": _WINGS}
 
+# What one game allows: each side has 15 pieces to lose, 8 pawns and one king.
+MAX_CAPTURES_PER_SIDE = 15
+MAX_CAPTURES = 30
+MAX_CASTLINGS = 2
+MAX_PROMOTIONS = 16
+MAX_CHECKMATES = 1
+
 _REQUIRED_OF_GAMES = ("game_id", "event", "result", "opening", "tournament")
 
 
@@ -99,12 +106,11 @@ SUITE: tuple[Check, ...] = (
     _move_rule("only_pawn_promotes", f"piece_name != {codes.PAWN}", "pawn_promotion", 0),
     _move_rule("castling_never_captures", "castling != 0", "capture", False),
     _move_rule("king_gives_no_check", f"piece_name = {codes.KING} AND castling = 0", "position", 0, severity=WARN),
-    # What the material allows: a side has 15 pieces to lose, 8 pawns and one king.
-    _game_limit("captures_per_player", "capture", 15, "player"),
-    _game_limit("captures_per_game", "capture", 30),
-    _game_limit("castlings_per_game", "castling != 0", 2),
-    _game_limit("promotions_per_game", "pawn_promotion != 0", 16),
-    _game_limit("one_checkmate", f"position = {codes.CHECKMATE}", 1),
+    _game_limit("captures_per_player", "capture", MAX_CAPTURES_PER_SIDE, "player"),
+    _game_limit("captures_per_game", "capture", MAX_CAPTURES),
+    _game_limit("castlings_per_game", "castling != 0", MAX_CASTLINGS),
+    _game_limit("promotions_per_game", "pawn_promotion != 0", MAX_PROMOTIONS),
+    _game_limit("one_checkmate", f"position = {codes.CHECKMATE}", MAX_CHECKMATES),
     Check("staged_moves", "checkmate_is_last", rules.CheckmateIsLast(), (GAME_END,)),
     *_column_checks(
         "mirror_castling", "game_id", ("game_id", "move_num", "next_move_num", *_PAIR_DOMAINS), _PAIR_DOMAINS

@@ -24,6 +24,9 @@ PROMOTION_PIECES = (QUEEN, ROOK, BISHOP, KNIGHT)
 KINGSIDE, QUEENSIDE = 1, 2
 CHECK, CHECKMATE = 1, 2
 
+# The customary value of each piece, in pawns.
+PIECE_VALUES = {KING: 0, QUEEN: 9, ROOK: 5, BISHOP: 3, KNIGHT: 3, PAWN: 1}
+
 # Results as game records write them.
 WHITE_WIN, DRAW, BLACK_WIN, UNFINISHED = "1-0", "1/2-1/2", "0-1", "*"
 FINAL_RESULTS = (WHITE_WIN, DRAW, BLACK_WIN)

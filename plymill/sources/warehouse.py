@@ -54,6 +54,10 @@ class Warehouse:
     def moves(self) -> StoredTable:
         return StoredTable(self.root / MARTS / MOVES_TABLE, schemas.MOVES, id_blocks("game_id"))
 
+    def table(self, layer: str, name: str, schema: StructType) -> StoredTable:
+        """A table that is only ever replaced as a whole."""
+        return StoredTable(self.root / layer / name, schema)
+
     def journal_folder(self, name: str) -> Folder:
         """For records about the games now stored. A full load gives out new ids, so it starts them afresh."""
         return self.root / AUDIT / name / self.games.require_current().name
@@ -90,7 +94,7 @@ class Warehouse:
 
     def store(self, layer: str, name: str, rows: DataFrame) -> None:
         """Write ``rows`` as a table and publish it in place of whatever had that name."""
-        table = StoredTable(self.root / layer / name, rows.schema)
+        table = self.table(layer, name, rows.schema)
         table.replace(rows)
         self.publish(layer, name, table)
 

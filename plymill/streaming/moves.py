@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from plymill.functions import notation, results
 from plymill.models.definitions import stage_moves
+from plymill.quality import suite
 from plymill.schemas import BLACK, CHECKMATE, WHITE
 from plymill.sources.files import Folder
 from plymill.sources.scratch import staged
@@ -22,12 +23,12 @@ from plymill.streaming.totals import add_to_totals, change_id
 
 # Per rule: the plies that count, and how many of them a game may have.
 GAME_LIMITS = {
-    "white_captures": (f"capture AND player = {WHITE}", 15),
-    "black_captures": (f"capture AND player = {BLACK}", 15),
-    "captures": ("capture", 30),
-    "castlings": ("castling != 0", 2),
-    "promotions": ("pawn_promotion != 0", 16),
-    "checkmates": (f"position = {CHECKMATE}", 1),
+    "white_captures": (f"capture AND player = {WHITE}", suite.MAX_CAPTURES_PER_SIDE),
+    "black_captures": (f"capture AND player = {BLACK}", suite.MAX_CAPTURES_PER_SIDE),
+    "captures": ("capture", suite.MAX_CAPTURES),
+    "castlings": ("castling != 0", suite.MAX_CASTLINGS),
+    "promotions": ("pawn_promotion != 0", suite.MAX_PROMOTIONS),
+    "checkmates": (f"position = {CHECKMATE}", suite.MAX_CHECKMATES),
 }
 
 

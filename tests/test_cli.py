@@ -17,7 +17,10 @@ def test_a_warehouse_is_loaded_extended_fixed_and_tested(spark, tmp_path, capsys
     assert main(["append", *data, *target]) == 0
     assert main(["merge-fixes", *data, *target]) == 0
     assert main(["repair", *target]) == 0
+    assert main(["models", *target]) == 0
+    assert spark.table("cli_seeds.piece_costs").count() == 6
     assert main(["models", "--seed", str(tmp_path / "seed.csv"), *target]) == 0
+    assert main(["models", *target]) == 0
 
     assert sorted(row.game_id for row in spark.table("cli_staging.staged_games").collect()) == [1, 2, 3, 4, 5]
     assert spark.table("cli_seeds.piece_costs").count() == 2

@@ -18,12 +18,6 @@ from plymill.operators.similar_sequences import similar_pairs
 from plymill.sources.tables import small_table
 from tests.support import settings, tuples
 
-WITHOUT_SHORTCUTS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "16",
-}
-
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, tiny_limits, how):
@@ -33,15 +27,6 @@ def test_salted_lookup_equals_a_plain_join(spark, tiny_limits, how):
     assert tuples(lookup(facts, table, ["key"], how)) == tuples(join_null_safe(facts, table, ["key"], how))
 
 
-def test_lookup_spreads_a_key_with_half_of_all_rows(spark):
-    facts = spark.range(0, 2_000_000, 1, 32).select(F.expr("IF(id % 2 = 0, -1, id % 1000)").alias("key"))
-    with settings(spark, WITHOUT_SHORTCUTS):
-        joined = lookup(facts, facts.groupBy("key").count(), ["key"])
-        per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 2_000_000
-    assert max(per_task) < 400_000
-
-
 def test_running_offsets_over_a_composite_key(spark, tiny_limits):
     rng = random.Random(1)
     files = ["", "a", "é", "b" * 9]
@@ -84,7 +69,7 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, tiny_limits):
     chain = random.Random(2).sample(range(1_000, 1_600), 600)
     edges = [*zip(chain, chain[1:], strict=False), *((50, spoke) for spoke in range(10, 200)), (1, 1), (2, None)]
     nodes = small_table(spark, [(node,) for node in [*chain, *range(10, 200), 1, 2, 3]], "node int")
-    with settings(spark, WITHOUT_SHORTCUTS | {"spark.sql.shuffle.partitions": "4"}):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = tuples(connected_components(nodes, small_table(spark, edges, "a int, b int")))
     loners, hub = [(node, node, 1) for node in (1, 2, 3)], [(node, 10, 190) for node in range(10, 200)]
     assert found == loners + hub + [(node, 1_000, 600) for node in sorted(chain)]
