@@ -29,19 +29,24 @@ from plymill.sources.files import Folder
 from plymill.sources.tables import read_raw_games, read_table
 from plymill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 PASSWORD_VARIABLE = "PLYMILL_DATABASE_PASSWORD"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a data test of severity ``error`` failed."""
+    """Run one command. Exits with 1 if a data test of severity ``error`` failed, and with 2 for bad input."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("plymill").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
     except QualityError as failure:
-        logging.getLogger(__name__).error("%s", failure)
+        log.error("%s", failure)
         return 1
+    except (FileNotFoundError, FileExistsError, ValueError) as mistake:
+        log.error("%s", mistake)
+        return 2
     return 0
 
 

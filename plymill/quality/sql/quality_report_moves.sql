@@ -13,9 +13,14 @@ WITH declared AS (
         ]
     ) AS check_name
 ),
+staged AS MATERIALIZED $staged_moves,
 found (failed) AS (
-    SELECT 'not_null:' || column_name FROM $check_not_null WHERE table_name = 'loaded_moves'
-    UNION ALL SELECT 'accepted_values:' || column_name FROM $check_accepted_values
+    SELECT * FROM (
+        -- The two listings read the stored moves, but the report tests the staged ones.
+        WITH loaded_moves AS (SELECT * FROM staged)
+        SELECT 'not_null:' || column_name FROM $check_not_null WHERE table_name = 'loaded_moves'
+        UNION ALL SELECT 'accepted_values:' || column_name FROM $check_accepted_values
+    )
     UNION ALL SELECT 'unique:move_id' FROM $check_unique WHERE table_name = 'loaded_moves'
     UNION ALL SELECT 'row_limit:move_id' FROM loaded_moves HAVING count(*) > 15000000
     UNION ALL SELECT 'relationships:game_id' FROM $check_relationships

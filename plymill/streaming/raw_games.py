@@ -30,16 +30,16 @@ def etl_moves(raw: DataFrame, folder: Folder, rules: LoadRules = DEFAULT_RULES)
     cores = folder.spark.sparkContext.defaultParallelism
 
     def moves_of(games: DataFrame) -> DataFrame:
-        # A batch may be a single file, and it grows fifty-fold in rows here.
-        kept = games.where(filters.is_kept()).repartition(cores, "src_row")
-        tokens = reshape.explode_moves(reshape.clean_movetext(kept), "src_row")
+        tokens = reshape.explode_moves(reshape.clean_movetext(games.where(filters.is_kept())), "src_row")
         return reshape.classify_moves(reshape.narrow_moves(tokens))
 
     moves = BatchTable(folder / "moves", moves_of(screened).schema)
     quarantine = BatchTable(folder / "quarantine", screened.schema)
 
     def store(games: DataFrame, batch_no: int) -> None:
-        moves.write(moves_of(games), batch_no)
+        # A small batch may be a single row group, and it grows fifty-fold in rows. A large one is not shuffled.
+        is_small = games.rdd.getNumPartitions() <= cores
+        moves.write(moves_of(games.repartition(cores, "src_row") if is_small else games), batch_no)
         quarantine.write(games.where(~filters.is_kept()), batch_no)
 
     return StreamJob(screened, "append", store, moves.read, folder, reads_batch_once=True)

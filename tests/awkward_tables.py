@@ -135,6 +135,7 @@ def _moves(rng, played):
             row[code] = rng.choice([None, -128, 0, 1, 2, 7])
     for row in rng.sample(rows, 60):
         row["capture"] = rng.choice([None, True])
+    rows += [move(2**61 + at, _game_id(8), 200 + at, "Kd2+", position=code) for at, code in enumerate((None, 99))]
     rows += rng.sample(rows, 40) + [next(row for row in rows if row["castling"] == 1)] * 300
     rng.shuffle(rows)
     return rows

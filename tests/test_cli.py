@@ -29,6 +29,11 @@ def test_a_warehouse_is_loaded_extended_fixed_and_tested(spark, tmp_path, capsys
     assert "error winning_last_move equal_rowcount: 2" in capsys.readouterr().out
 
 
+def test_a_missing_warehouse_is_reported_plainly(spark, tmp_path, caplog):
+    assert main(["test", "--output", str(tmp_path)]) == 2
+    assert "No table has been loaded" in caplog.text
+
+
 def test_a_query_result_is_saved(spark, sample_dir, tmp_path):
     assert main(["query", "filter_funnel", "--data", sample_dir, "--save", str(tmp_path / "funnel")]) == 0
     assert spark.read.parquet(str(tmp_path / "funnel")).count() == 7
