@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plymill.models.definitions import stage_moves
-from plymill.models.plies import distinct_games, distinct_plies
+from plymill.models.plies import distinct_games, plies_by_game
 from plymill.operators.joins import lookup
 from plymill.operators.numbering import number_rows
 from plymill.quality.listings import failing_games
@@ -78,7 +78,7 @@ def _play(moves: DataFrame) -> DataFrame:
     form = F.translate("move", "bcdefgh2345678", "aaaaaaa1111111")
     described = moves.withColumns({"form": form, "side": F.col("move_num") % 2})
     pattern = ["form", "side", "player", "castling", "piece_name", "capture", "pawn_promotion", "position"]
-    plies = _with_surprise(distinct_plies(described), pattern)
+    plies = _with_surprise(plies_by_game(described), pattern)
     repeats_last = F.col("move") == F.lag("move").over(Window.partitionBy("game_id").orderBy("move_num"))
     return (
         plies.withColumn("doubled", repeats_last & ~F.col("capture") & (F.col("castling") == 0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import numpy as np
@@ -34,19 +34,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_simple(edges.toDF("a", "b")))
     merges: list[tuple[DataFrame, int]] = []
-    while edge_count := edges.count():
-        merge = materialize(_leaders(edges, seed=len(merges))), 2 * edge_count
-        edges = materialize(_simple(_follow(_follow(edges, "a", *merge), "b", *merge)))
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, seed=len(merges)))
+        merge = leaders, leaders.count()
+        edges = materialize(_simple(_follow(edges, ["a", "b"], *merge)))
         merges.append(merge)
 
     # Resolving from the last and smallest pass backwards touches each merged node once.
     roots = None
     for leaders, bound in reversed(merges):
         if roots is not None:
-            leaders = materialize(_follow(leaders, "leader", *roots))
+            leaders = materialize(_follow(leaders, ["leader"], *roots))
         roots = leaders, bound
     labelled = nodes.toDF("node").withColumn("root", F.col("node"))
-    labelled = materialize(_follow(labelled, "root", *roots) if roots else labelled)
+    labelled = materialize(_follow(labelled, ["root"], *roots) if roots else labelled)
     components = labelled.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labelled, components, ["root"], table_rows=labelled.count()).drop("root")
 
@@ -82,7 +83,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min(F.struct(draw("leader"), "leader"))["leader"].alias("leader"))
 
 
-def _follow(df: DataFrame, column: str, leaders: DataFrame, leader_rows: int) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    joined = lookup(df, leaders.toDF(column, "_leader"), [column], "left", table_rows=leader_rows)
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+def _follow(df: DataFrame, columns: Sequence[str], leaders: DataFrame, leader_rows: int) -> DataFrame:
+    """Replace the nodes in ``columns`` by their leaders, where they have one."""
+    followed = df
+    for column in columns:
+        table, degrees = leaders.toDF(column, "_leader"), df.groupBy(column).count()
+        joined = lookup(followed, table, [column], "left", table_rows=leader_rows, key_counts=degrees)
+        followed = joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    return followed

@@ -14,7 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plymill.functions.common import array_literal
+from plymill.functions.common import array_literal, evaluated_once
+from plymill.functions.movetext import token_count
 from plymill.operators.joins import lookup
 from plymill.sources.scratch import materialize
 
@@ -40,10 +41,12 @@ def similar_pairs(sequences: DataFrame, threshold: float, min_length: int) -> Da
     rows = materialize(rows.withColumn("digest", F.unhex(F.sha2("text", 256))))
     distinct = materialize(rows.groupBy("digest", "text").agg(F.min("id").alias("id"), F.count("*").alias("count")))
 
-    candidates = materialize(_sharing_a_signature(_signatures(distinct, bar, min_length)))
+    pairs = materialize(_sharing_a_signature(_signatures(distinct, bar, min_length), bar))
     described = distinct.select("id", "digest", "text", _tiles().alias("tiles"))
+    candidates = pairs
     for side in "ab":
-        candidates = lookup(candidates, _suffixed(described, side), [f"id_{side}"])
+        key = f"id_{side}"
+        candidates = lookup(candidates, _suffixed(described, side), [key], key_counts=pairs.groupBy(key).count())
     copies = distinct.where(F.col("count") > 1).select("digest", _tiles(), "digest", _tiles(), F.lit(1.0))
     matches = materialize(_verified(candidates, bar).union(copies))
     return _with_all_copies(matches, rows.select("digest", "id"))
@@ -80,7 +83,7 @@ def _signatures(distinct: DataFrame, bar: Fraction, min_length: int) -> DataFram
     )
 
 
-def _sharing_a_signature(signatures: DataFrame) -> DataFrame:
+def _sharing_a_signature(signatures: DataFrame, bar: Fraction) -> DataFrame:
     """Pairs of a sequence ``id_a`` and a longer ``id_b`` that agree on one of the first one's stripes."""
     signatures = materialize(signatures)
     shared = materialize(signatures.groupBy("signature").count().where(F.col("count") > 1))
@@ -89,20 +92,18 @@ def _sharing_a_signature(signatures: DataFrame) -> DataFrame:
         "signature", _every_tile(_tiles()).alias("tile"), F.struct("length", "id").alias("a")
     )
     longer = meeting.select("signature", _own_tile(_tiles()).alias("tile"), F.struct("length", "id").alias("b"))
-    pairs = shorter.join(longer, ["signature", "tile"]).where("a < b")
+    lengths_allow = F.col("a.length") * bar.denominator >= F.col("b.length") * bar.numerator
+    pairs = shorter.join(longer, ["signature", "tile"]).where((F.col("a") < F.col("b")) & lengths_allow)
     return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
 
 
 def _verified(candidates: DataFrame, bar: Fraction) -> DataFrame:
     agreements = F.zip_with(F.split("text_a", " "), F.split("text_b", " "), lambda a, b: a == b)
-    counted = candidates.withColumn("agreements", agreements).withColumns(
-        {
-            "shared": F.size(F.filter("agreements", lambda agrees: agrees)).cast("bigint"),
-            "all": (F.size("agreements") + F.size(F.filter("agreements", lambda agrees: ~agrees))).cast("bigint"),
-        }
-    )
-    return counted.where(F.col("shared") * bar.denominator >= F.col("all") * bar.numerator).select(
-        "digest_a", "tiles_a", "digest_b", "tiles_b", (F.col("shared") / F.col("all")).alias("similarity")
+    shared = F.array_size(F.filter(agreements, lambda agrees: agrees)).cast("bigint")
+    in_either = token_count(F.col("text_a")) + token_count(F.col("text_b")) - F.col("shared")
+    counted = candidates.withColumn("shared", evaluated_once(shared)).withColumn("in_either", in_either)
+    return counted.where(F.col("shared") * bar.denominator >= F.col("in_either") * bar.numerator).select(
+        "digest_a", "tiles_a", "digest_b", "tiles_b", (F.col("shared") / F.col("in_either")).alias("similarity")
     )
 
 
