@@ -15,8 +15,8 @@ from plymill.functions.notation import CASTLINGS, PIECE_LETTERS
 DELETE, INSERT, REPLACE = "delete", "insert", "replace"
 
 _FILES, _RANKS = "abcdefgh", "12345678"
-# Each place fans out to about a thousand spellings, so a task works on this many at a time.
-_PLACES_AT_ONCE = 1_024
+# Each board fans out to about a thousand spellings, so a task works on this many at a time.
+BOARDS_AT_ONCE = 1_024
 
 
 def rescuing_edits(places: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def rescuing_edits(places: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for offset in range(0, batch.num_rows, _PLACES_AT_ONCE):
-                yield from _search(batch.slice(offset, _PLACES_AT_ONCE))
+            for offset in range(0, batch.num_rows, BOARDS_AT_ONCE):
+                yield from _search(batch.slice(offset, BOARDS_AT_ONCE))
 
     rows = places.select("src_row", "place", "plies")
     return rows.mapInArrow(search, "src_row bigint, place int, edit string, new_move string")
@@ -43,7 +43,7 @@ def _search(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     boards = starting_boards(batch.num_rows)
     for step in steps(scripts._replace(ends=scripts.starts + place), boards.copy(), np.zeros_like(place)):
         boards[:, step.games] = step.boards
-    movers, spellings, moved = _legal_moves(boards, place % 2)
+    movers, spellings, moved = legal_moves(boards, place % 2)
 
     # Per edit: its places, boards and new moves, the plies that it writes and the plies that it skips.
     trials = {
@@ -67,7 +67,7 @@ def _is_legal_to_the_end(scripts: Scripts, boards: np.ndarray, played: np.ndarra
     return left == 0
 
 
-def _legal_moves(boards: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def legal_moves(boards: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every legal move of every board: its board's number, its shortest spelling, and the board after it."""
     plain = _plain_spellings()
     meanings = read_moves(plain)[side]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plymill.board import repair, reports
+from plymill.board import marks, repair, reports
 from plymill.sources.tables import read_archive, read_table
 
 
@@ -13,6 +13,11 @@ def replay_legality(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.replay_legality(read_archive(spark, data_dir))
 
 
+def check_marks_on_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plies whose check or mate mark is wrong, or right but erased by the staging model."""
+    return marks.check_mark_findings(read_archive(spark, data_dir))
+
+
 def captured_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which piece each capture takes, which the notation does not say, and the material won."""
     return reports.captured_pieces(read_archive(spark, data_dir), read_table(spark, data_dir, "piece_costs"))

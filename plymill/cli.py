@@ -102,6 +102,13 @@ def _load_database(arguments: Namespace) -> None:
     load_database(read_raw_games(_spark(), arguments.data), database, _warehouse(arguments), _rules(arguments))
 
 
+def _superseded(arguments: Namespace) -> None:
+    """List the old versions of the games and moves tables, for a retention policy to expire."""
+    warehouse = _warehouse(arguments)
+    for version in warehouse.games.superseded() + warehouse.moves.superseded():
+        print(version.uri())
+
+
 def _query(arguments: Namespace) -> None:
     """Run a query on a folder of input tables, and show or save its result."""
     query = all_queries()[arguments.name]
@@ -200,6 +207,7 @@ def _parser() -> ArgumentParser:
     append.add_argument("--batch-id", help="name of the batch; by default a digest of its rows")
     command("merge-fixes", _merge_fixes, data, warehouse)
     command("repair", _repair, warehouse)
+    command("superseded", _superseded, warehouse)
 
     models = command("models", _models, warehouse)
     models.add_argument("--seed", help="CSV file of piece values, in place of the customary ones")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from plymill.operators.concurrent import map_concurrently
 from plymill.sources.csv_export import read_export, write_export
 from plymill.sources.csv_reader import SOURCE_ORDER, scan_csv_folder
 from plymill.sources.files import Folder
-from plymill.sources.stored_table import commit
+from plymill.sources.stored_table import StoredTable, commit
 from plymill.sources.warehouse import GAMES_TABLE, MARTS, MOVES_TABLE, Warehouse
 
 
@@ -30,6 +31,14 @@ class LoadReport:
     rejected_lines: int
 
 
+@dataclass(frozen=True)
+class _Output:
+    name: str
+    table: StoredTable
+    rows: DataFrame
+    row_count: int
+
+
 def load_batch(
     batch: Batch, warehouse: Warehouse, tables: Collection[str] = (GAMES_TABLE, MOVES_TABLE), rejected_lines: int = 0
 ) -> LoadReport:
@@ -38,30 +47,22 @@ def load_batch(
     A rerun replaces everything. Tables are published only when all of them are complete, so a load
     that is stopped at any point can simply be started again.
     """
-    outputs = {}
+    outputs = []
     if GAMES_TABLE in tables:
-        outputs[GAMES_TABLE] = batch.games(), "game_id", warehouse.games
+        outputs.append(_Output(GAMES_TABLE, warehouse.games, batch.games(), batch.game_count))
     if MOVES_TABLE in tables:
-        outputs[MOVES_TABLE] = batch.moves(), "move_id", warehouse.moves
+        outputs.append(_Output(MOVES_TABLE, warehouse.moves, batch.moves(), batch.move_count))
 
-    def export_and_load(name: str) -> Folder:
-        rows, key, table = outputs[name]
-        export = warehouse.export_folder(name)
-        write_export(rows, export, key)
-        return table.draft(read_export(export, table.schema))
-
-    for draft in map_concurrently(warehouse.spark, export_and_load, outputs):
+    for draft in map_concurrently(warehouse.spark, partial(_export_and_draft, warehouse), outputs):
         commit(draft)
-    written = {}
-    for name, (_, _, table) in outputs.items():
-        warehouse.publish(MARTS, name, table)
-        written[name] = table.read().count()
+    for output in outputs:
+        warehouse.publish(MARTS, output.name, output.table)
 
     report = LoadReport(
         rows_read=batch.stages["read"]["rows_out"],
         removed={name: batch.stages[name]["rows_removed"] for name in FILTER_REASONS},
         games_parsed=batch.game_count,
-        written=written,
+        written={output.name: output.row_count for output in outputs},
         rejected_lines=rejected_lines,
     )
     warehouse.record("load", asdict(report))
@@ -96,3 +97,13 @@ def games_with_move_totals(warehouse: Warehouse) -> DataFrame:
         )
     )
     return warehouse.read(MARTS, GAMES_TABLE).join(totals, "game_id", "left")
+
+
+def _export_and_draft(warehouse: Warehouse, output: _Output) -> Folder:
+    export, table = warehouse.export_folder(output.name), output.table
+    write_export(output.rows, export, key=table.schema.names[0])
+    draft = table.draft(read_export(export, table.schema))
+    arrived = table.read(draft).count()
+    if arrived != output.row_count:
+        raise RuntimeError(f"{output.name} received {arrived} of {output.row_count} rows and was left unchanged")
+    return draft

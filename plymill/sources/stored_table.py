@@ -53,9 +53,14 @@ class StoredTable:
     def exists(self) -> bool:
         return self.current() is not None
 
-    def read(self) -> DataFrame:
-        """All rows; none if the table has not been written yet."""
-        return self._scan(self.current()).drop(BUCKET)
+    def superseded(self) -> list[Folder]:
+        """The versions and abandoned drafts from before the current version, which no job reads any more."""
+        current = self.current()
+        return [self.folder / name for name in self._version_names() if current and name < current.name]
+
+    def read(self, version: Folder | None = None) -> DataFrame:
+        """All rows of the current or the given version; none if the table has not been written yet."""
+        return self._scan(version or self.current()).drop(BUCKET)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those buckets into which ``rows`` fall."""

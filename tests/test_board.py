@@ -5,10 +5,12 @@ import pytest
 
 from plymill.board import reports
 from plymill.board.edits import rescuing_edits
+from plymill.board.marks import check_mark_findings
 from plymill.board.repair import repair_damaged_games
 from plymill.sources.tables import small_table
 from tests.naive_board import Board, random_game, replay
 from tests.support import frame, movetext, plies_of, raw_game, read_rows, settings, tuples
+from tests.worked_games import MOVETEXTS
 
 CODES = {letter: code for code, letter in enumerate("KQRBNP", start=1)}
 COSTS = {2: 900, 3: 500, 5: 300, 6: 100}
@@ -131,6 +133,29 @@ def test_position_explorer(raw, games, min_games):
     assert tuples(reports.position_explorer(raw, min_games)) == sorted(expected)
 
 
+def test_check_marks(raw, games):
+    expected = []
+    for row, boards, _ in games:
+        for ply, (token, board) in enumerate(zip(plies_of(row["an"]), boards[1:], strict=False), start=1):
+            king = next(at for at, piece in board.pieces.items() if piece == "kK"[board.white])
+            true = int(board.is_attacked(king, not board.white)) and (1 if board.legal_moves() else 2)
+            written = {"+": 1, "#": 2}.get(token[-1], 0)
+            if written != true or (true and token[0] == "K"):
+                expected.append((row["src_row"], ply, token, written, true))
+    assert tuples(check_mark_findings(raw).drop("finding")) == sorted(expected)
+
+
+def test_kinds_of_mark_findings(spark):
+    # The marks of the first game are made up for the test.
+    rows = [raw_game(0, "e4+ f6 Qh5 g6 Qxg6# hxg6 zz Qh5+"), raw_game(1, MOVETEXTS[4])]
+    assert tuples(check_mark_findings(frame(spark, "raw_games", rows)).select("move_num", "move", "finding")) == [
+        (1, "e4+", "false_mark"),
+        (3, "Qh5", "missing_mark"),
+        (5, "Qxg6#", "wrong_mark"),
+        (35, "Kd2#", "erased_in_staging"),
+    ]
+
+
 def test_edit_search_finds_what_brute_force_finds(spark):
     rng = random.Random(12)
     places, expected = [], []

@@ -1,5 +1,8 @@
+from pathlib import Path
+
 import pytest
 
+from plymill.catalogue import all_queries
 from plymill.cli import main
 from tests import worked_games
 from tests.support import fix, write_tables
@@ -17,6 +20,8 @@ def test_a_warehouse_is_loaded_extended_fixed_and_tested(spark, tmp_path, capsys
     assert main(["append", *data, *target]) == 0
     assert main(["merge-fixes", *data, *target]) == 0
     assert main(["repair", *target]) == 0
+    assert main(["superseded", *target]) == 0
+    assert [line.split("/marts/")[1] for line in capsys.readouterr().out.splitlines()] == ["loaded_moves/v00000001"]
     assert main(["models", *target]) == 0
     assert spark.table("cli_seeds.piece_costs").count() == 6
     assert main(["models", "--seed", str(tmp_path / "seed.csv"), *target]) == 0
@@ -55,3 +60,8 @@ def test_a_query_that_stores_nothing_takes_no_output_folder(sample_dir, tmp_path
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert all(len(line.split()) > 4 for line in capsys.readouterr().out.splitlines())
+
+
+def test_every_query_is_in_the_readme():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in readme] == []

@@ -7,13 +7,13 @@ import pytest
 from pyspark import TaskContext
 
 from plymill.ingest.batch import Batch
-from plymill.plans import daily_table, database_load, exports, queries
+from plymill.plans import daily_table, database_load, exports, load, queries
 from plymill.plans.append import append_batch, ledger
 from plymill.plans.fixes import games_after_fixes, merge_fixes
 from plymill.plans.load import LoadReport, load_batch, load_csv_folder, start_from
 from plymill.plans.refresh import refresh
 from plymill.plans.repair import repair_moves
-from plymill.sources.csv_export import write_export
+from plymill.sources.csv_export import read_export, write_export
 from plymill.sources.database import Database, embedded_database
 from plymill.sources.files import Folder
 from plymill.sources.stored_table import StoredTable
@@ -63,6 +63,13 @@ def test_csv_load_survives_a_stop_and_a_rerun(spark, warehouse, tmp_path):
     assert tuples(quarantine.drop("file")) == [(8, "field_count", "cut,off")]
 
 
+def test_a_load_that_loses_rows_on_the_way_changes_nothing(raw, stocked, monkeypatch):
+    monkeypatch.setattr(load, "read_export", lambda folder, schema: read_export(folder, schema).limit(50))
+    with pytest.raises(RuntimeError, match="50 of 92 rows"):
+        load_batch(Batch.of(raw), stocked)
+    assert (stocked.games.read().count(), stocked.moves.read().count()) == (4, 4)
+
+
 def test_load_survives_tasks_that_fail_once(raw, warehouse, tiny_limits):
     def fail_first_attempt(batches):
         yield from batches
