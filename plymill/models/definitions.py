@@ -120,79 +120,80 @@ WIN_WITH_FEWER_CAPTURES = Model(
 )
 
 
-def next_move_model(crowded_rows: int = ROWS_PER_LANE, max_slices: int = 4096) -> Model:
-    """Every move with the one after it in its game, by ply and then by load order.
+def successors_sql(wanted: str = "true", crowded_rows: int = ROWS_PER_LANE, max_slices: int = 4096) -> str:
+    """SQL for the ``wanted`` moves, each with the one after it in its game, by ply and then by load order.
 
     An ordinary game is one window. A game that was sent so often that it has over ``crowded_rows``
     rows would overload that window's task, so it is cut into slices by ply and range of move ids, and
     the last row of each slice is paired with the first of the next. Copies of one row cannot be told
     apart by any key, so all but one from each input partition are set aside as followed by their like.
+    A bit mask keeps the plies that hold no wanted move out of those shuffles.
     """
     leads = (f"lead({name}) OVER in_order AS {name}" for name in ("move_num", "player", "move", "castling"))
     next_row = f"struct({', '.join(leads)})"
-    return Model(
-        "next_move",
-        f"""
-        WITH plies AS (
-            SELECT move_id, game_id, move_num, player, move, castling FROM {{staged_moves}}
-        ),
-        crowded AS (
-            SELECT game_id, min(move_id) AS low_id, max(move_id) AS high_id, count(*) AS size
-            FROM plies
-            GROUP BY game_id
-            HAVING size > {crowded_rows}
-            ORDER BY size DESC, game_id
-            LIMIT {MAX_HOT_KEYS}
-        ),
-        in_ordinary_games AS (
-            SELECT /*+ BROADCAST(crowded) */ move_id, game_id, move_num, player, move, castling,
-                   {next_row} AS successor
-            FROM plies LEFT ANTI JOIN crowded USING (game_id)
-            WINDOW in_order AS (PARTITION BY game_id ORDER BY move_num, move_id)
-        ),
-        sliced AS (
-            SELECT /*+ BROADCAST(crowded) */ move_id, game_id, move_num, player, move, castling,
-                   width_bucket(move_id, low_id, high_id, least(size DIV {crowded_rows}, {max_slices})) AS slice
-            FROM plies JOIN crowded USING (game_id)
-        ),
-        marked AS (
-            SELECT *, row_number() OVER (PARTITION BY move_id, origin ORDER BY move_id) > 1 AS is_copy
-            FROM (SELECT *, spark_partition_id() AS origin FROM sliced)
-        ),
-        inside_slices AS (
-            SELECT move_id, game_id, move_num, player, move, castling,
-                   IF(is_copy, struct(move_num, player, move, castling), {next_row}) AS successor
-            FROM marked
-            WINDOW in_order AS (PARTITION BY game_id, move_num, slice, IF(is_copy, origin, -1) ORDER BY move_id)
-        ),
-        slice_ends AS (
-            SELECT game_id, move_num, slice, max(move_id) AS move_id,
-                   min_by(struct(move_num, player, move, castling), move_id) AS head,
-                   max_by(struct(player, move, castling), move_id) AS tail
-            FROM sliced
-            GROUP BY game_id, move_num, slice
-        ),
-        across_slices AS (
-            SELECT move_id, game_id, move_num, tail.*,
-                   lead(head) OVER (PARTITION BY game_id ORDER BY move_num, slice) AS successor
-            FROM slice_ends
-        )
+    return f"""
+    WITH plies AS (
+        SELECT move_id, game_id, move_num, player, move, castling FROM {{staged_moves}}
+    ),
+    crowded AS (
+        SELECT game_id, min(move_id) AS low_id, max(move_id) AS high_id, count(*) AS size,
+               bit_or(shiftleft(1L, move_num & 63)) FILTER (WHERE {wanted}) AS wanted_plies
+        FROM plies
+        GROUP BY game_id
+        HAVING size > {crowded_rows}
+        ORDER BY size DESC, game_id
+        LIMIT {MAX_HOT_KEYS}
+    ),
+    in_ordinary_games AS (
+        SELECT /*+ BROADCAST(crowded) */ move_id, game_id, move_num, player, move, castling,
+               {next_row} AS successor
+        FROM plies LEFT ANTI JOIN crowded USING (game_id)
+        WINDOW in_order AS (PARTITION BY game_id ORDER BY move_num, move_id)
+    ),
+    sliced AS (
+        SELECT /*+ BROADCAST(crowded) */ move_id, game_id, move_num, player, move, castling, wanted_plies,
+               width_bucket(move_id, low_id, high_id, least(size DIV {crowded_rows}, {max_slices})) AS slice
+        FROM plies JOIN crowded USING (game_id)
+    ),
+    marked AS (
+        SELECT *, row_number() OVER (PARTITION BY game_id, move_num, move_id, origin ORDER BY move_id) > 1 AS is_copy
+        FROM (SELECT *, spark_partition_id() AS origin FROM sliced WHERE getbit(wanted_plies, move_num & 63) = 1)
+    ),
+    inside_slices AS (
         SELECT move_id, game_id, move_num, player, move, castling,
-               successor.move_num AS next_move_num, successor.player AS next_player,
-               successor.move AS next_move, successor.castling AS next_castling
-        FROM (
-            SELECT * FROM in_ordinary_games
-            UNION ALL SELECT * FROM inside_slices WHERE successor.move_num IS NOT NULL
-            UNION ALL SELECT * FROM across_slices
-        )
-        """,
-        published=False,
+               IF(is_copy, struct(move_num, player, move, castling), {next_row}) AS successor
+        FROM marked
+        WINDOW in_order AS (PARTITION BY game_id, move_num, slice, IF(is_copy, origin, -1) ORDER BY move_id)
+    ),
+    slice_ends AS (
+        SELECT game_id, move_num, slice, max(move_id) AS move_id,
+               min_by(struct(move_num, player, move, castling), move_id) AS head,
+               max_by(struct(player, move, castling), move_id) AS tail
+        FROM sliced
+        GROUP BY game_id, move_num, slice
+    ),
+    across_slices AS (
+        SELECT move_id, game_id, move_num, tail.*,
+               lead(head) OVER (PARTITION BY game_id ORDER BY move_num, slice) AS successor
+        FROM slice_ends
+    )
+    SELECT move_id, game_id, move_num, player, move, castling,
+           successor.move_num AS next_move_num, successor.player AS next_player,
+           successor.move AS next_move, successor.castling AS next_castling
+    FROM (
+        SELECT * FROM in_ordinary_games
+        UNION ALL SELECT * FROM inside_slices WHERE successor.move_num IS NOT NULL
+        UNION ALL SELECT * FROM across_slices
     )
+    WHERE {wanted}
+    """
+
 
+NEXT_MOVE = Model("next_move", successors_sql(), published=False)
 
 MIRROR_CASTLING = Model(
     "mirror_castling",
-    "SELECT * EXCEPT (move_id) FROM {next_move} WHERE castling != 0 AND next_castling != 0",
+    f"SELECT * EXCEPT (move_id) FROM ({successors_sql('castling != 0')}) WHERE next_castling != 0",
 )
 
 # Every model comes after those that it reads.
@@ -203,7 +204,7 @@ MODELS: Mapping[str, Model] = {
         STAGED_MOVES,
         LAST_PLIES,
         WINNING_LAST_MOVE,
-        next_move_model(),
+        NEXT_MOVE,
         MIRROR_CASTLING,
         CAPTURES_BY_SIDE,
         WIN_WITH_FEWER_CAPTURES,

@@ -1,7 +1,7 @@
 import pytest
 
 from plymill.ingest.batch import Batch
-from plymill.models.definitions import evaluate, next_move_model
+from plymill.models.definitions import evaluate, stage_moves, successors_sql
 from plymill.models.publish import inventory, publish_models, publish_piece_costs
 from plymill.plans.load import load_batch
 from plymill.sources.tables import read_moves
@@ -37,8 +37,12 @@ def test_win_with_fewer_captures_measures_up_to_the_last_capture(batch):
 @pytest.mark.parametrize("crowded_rows", [1, 7, 100])
 def test_slicing_crowded_games_changes_no_pair(spark, tmp_path, crowded_rows):
     data_dir = write_tables(tmp_path, **awkward_tables())
-    moves = read_moves(spark, data_dir).repartition(5)
-    assert_same_rows(evaluate(next_move_model(crowded_rows), lambda _: moves), stated(data_dir, "next_move"))
+    moves = stage_moves(read_moves(spark, data_dir).repartition(5))
+    every_pair = spark.sql(successors_sql(crowded_rows=crowded_rows), staged_moves=moves)
+    assert_same_rows(every_pair, stated(data_dir, "next_move"))
+    after_castling = spark.sql(successors_sql("castling != 0", crowded_rows), staged_moves=moves)
+    assert tuples(after_castling) == tuples(every_pair.where("castling != 0"))
+    assert_same_rows(after_castling.where("next_castling != 0").drop("move_id"), stated(data_dir, "mirror_castling"))
 
 
 def test_views_follow_their_sources_and_stored_models_do_not(spark, batch, warehouse):
