@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import batched
 
@@ -11,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plymill.operators.joins import lookup
-from plymill.sources.scratch import materialize
+from plymill.sources.scratch import materialize, scratch_tables
 
-# A task connects this many Arrow batches at a time: a million edges, by default.
+# A task connects a million edges at a time, which are a hundred Arrow batches of the default size.
+EDGES_PER_TASK = 1_000_000
 _BATCHES_AT_ONCE = 100
 
 
@@ -32,22 +34,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Returns:
         The columns ``node``, ``component`` and ``size``.
     """
-    edges = materialize(_simple(edges.toDF("a", "b")))
-    merges: list[tuple[DataFrame, int]] = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)))
-        merge = leaders, leaders.count()
-        edges = materialize(_simple(_follow(edges, ["a", "b"], *merge)))
-        merges.append(merge)
-
-    # Resolving from the last and smallest pass backwards touches each merged node once.
-    roots = None
-    for leaders, bound in reversed(merges):
-        if roots is not None:
-            leaders = materialize(_follow(leaders, ["leader"], *roots))
-        roots = leaders, bound
-    labelled = nodes.toDF("node").withColumn("root", F.col("node"))
-    labelled = materialize(_follow(labelled, ["root"], *roots) if roots else labelled)
+    with scratch_tables(nodes.sparkSession) as keep:
+        edges = keep(_simple(edges.toDF("a", "b")))
+        merges: list[tuple[DataFrame, int]] = []
+        while edge_count := edges.count():
+            full_tasks = edges.coalesce(math.ceil(edge_count / EDGES_PER_TASK))
+            leaders = keep(_leaders(full_tasks, seed=len(merges)))
+            merge = leaders, 2 * edge_count
+            edges = keep(_simple(_follow(edges, ["a", "b"], *merge)))
+            merges.append(merge)
+
+        # Resolving from the last and smallest pass backwards touches each merged node once.
+        roots = None
+        for leaders, bound in reversed(merges):
+            if roots is not None:
+                leaders = keep(_follow(leaders, ["leader"], *roots))
+            roots = leaders, bound
+        labelled = nodes.toDF("node").withColumn("root", F.col("node"))
+        labelled = materialize(_follow(labelled, ["root"], *roots) if roots else labelled)
     components = labelled.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labelled, components, ["root"], table_rows=labelled.count()).drop("root")
 

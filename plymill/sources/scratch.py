@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plymill.session import settings_for_block
 from plymill.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+type Keep = Callable[[DataFrame], DataFrame]
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -59,6 +63,22 @@ def staged(df: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFra
         yield _written(df, folder)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a job of many steps a ``materialize`` whose tables are all removed when the block ends.
+
+    The shuffle files behind a table are dropped as soon as it is written, so the job needs room for
+    its tables and for one step, not for all its steps together.
+    """
+    with ExitStack() as tables:
+
+        def keep(df: DataFrame) -> DataFrame:
+            with settings_for_block(spark, _DROP_SPENT_SHUFFLES):
+                return tables.enter_context(staged(df))
+
+        yield keep
+
+
 def _written(df: DataFrame, folder: Folder) -> DataFrame:
     df.write.parquet(folder.path, mode="append")
     return folder.spark.read.schema(df.schema).parquet(folder.path)

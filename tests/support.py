@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from plymill import crosscheck
-from plymill.operators import joins, numbering, similar_sequences
+from plymill.operators import components, joins, numbering, similar_sequences
 from plymill.schemas import TABLES
 
 SHORT_MATE = "1. e4 e5 2. Nf3 d6 3. Bc4 Bg4 4. Nc3 g6 5. Nxe5 Bxd1 6. Bxf7+ Ke7 7. Nd5# 1-0"
@@ -125,6 +125,7 @@ def _is_close(value, wanted):
 
 def shrink_limits(patch: pytest.MonkeyPatch) -> None:
     """Make a few rows take the paths meant for billions: salted joins, many ranges, many tiles."""
+    patch.setattr(components, "EDGES_PER_TASK", 3)
     patch.setattr(joins, "BROADCAST_ROWS", 0)
     patch.setattr(joins, "ROWS_PER_LANE", 3)
     patch.setattr(numbering, "MIN_ROWS_PER_RANGE", 2)
@@ -150,18 +151,3 @@ def stopped_at(owner, method, call=1):
         patch.setattr(owner, method, stopping)
         with pytest.raises(Exception, match="Stopped on purpose"):
             yield
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name)
-            if value is not None:
-                spark.conf.set(name, value)

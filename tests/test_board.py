@@ -7,9 +7,10 @@ from plymill.board import reports
 from plymill.board.edits import rescuing_edits
 from plymill.board.marks import check_mark_findings
 from plymill.board.repair import repair_damaged_games
+from plymill.session import settings_for_block
 from plymill.sources.tables import small_table
 from tests.naive_board import Board, random_game, replay
-from tests.support import frame, movetext, plies_of, raw_game, read_rows, settings, tuples
+from tests.support import frame, movetext, plies_of, raw_game, read_rows, tuples
 from tests.worked_games import MOVETEXTS
 
 CODES = {letter: code for code, letter in enumerate("KQRBNP", start=1)}
@@ -62,7 +63,7 @@ def games(sample_dir):
 
 @pytest.fixture
 def raw(spark, games):
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+    with settings_for_block(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         yield frame(spark, "raw_games", [row for row, _, _ in games])
 
 

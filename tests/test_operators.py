@@ -15,8 +15,9 @@ from plymill.operators.numbering import KeyRanges, number_rows, running_offsets
 from plymill.operators.packing import pack_in_order
 from plymill.operators.sampling import stratified_sample
 from plymill.operators.similar_sequences import similar_pairs
+from plymill.session import settings_for_block
 from plymill.sources.tables import small_table
-from tests.support import settings, tuples
+from tests.support import tuples
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -69,7 +70,7 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, tiny_limits):
     chain = random.Random(2).sample(range(1_000, 1_600), 600)
     edges = [*zip(chain, chain[1:], strict=False), *((50, spoke) for spoke in range(10, 200)), (1, 1), (2, None)]
     nodes = small_table(spark, [(node,) for node in [*chain, *range(10, 200), 1, 2, 3]], "node int")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings_for_block(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = tuples(connected_components(nodes, small_table(spark, edges, "a int, b int")))
     loners, hub = [(node, node, 1) for node in (1, 2, 3)], [(node, 10, 190) for node in range(10, 200)]
     assert found == loners + hub + [(node, 1_000, 600) for node in sorted(chain)]

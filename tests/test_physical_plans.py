@@ -5,7 +5,7 @@ import re
 import pytest
 
 from plymill.catalogue import all_queries
-from tests.support import settings
+from plymill.session import settings_for_block
 
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
 
@@ -15,7 +15,7 @@ def plan_of(spark, sample_dir, capsys):
     """The plan as it is for large tables, where Spark broadcasts nothing of its own accord."""
 
     def explain(name):
-        with settings(spark, AT_SCALE):
+        with settings_for_block(spark, AT_SCALE):
             all_queries()[name](spark, sample_dir).explain()
         return capsys.readouterr().out
 

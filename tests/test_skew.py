@@ -9,7 +9,7 @@ from plymill.models.plies import plies_by_game
 from plymill.operators.joins import lookup
 from plymill.plans.exports import sort_moves
 from plymill.schemas import GAMES, MOVES
-from tests.support import settings
+from plymill.session import settings_for_block
 
 ROWS = 1_600_000
 AS_AT_SCALE = {
@@ -23,7 +23,7 @@ AS_AT_SCALE = {
 
 @pytest.fixture(autouse=True)
 def as_at_scale(spark):
-    with settings(spark, AS_AT_SCALE):
+    with settings_for_block(spark, AS_AT_SCALE):
         yield
 
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from plymill.session import settings_for_block
 from plymill.sources.csv_export import read_export, write_export
 from plymill.sources.csv_reader import in_source_order, scan_csv_folder
 from plymill.sources.files import Folder
@@ -13,7 +14,7 @@ from plymill.sources.stored_table import StoredTable, id_blocks
 from plymill.sources.tables import read_table, small_table
 from plymill.sources.uploads import restore_uploads
 from tests.awkward_tables import HEADER, TEXTS, awkward_tables
-from tests.support import assert_same_rows, settings, stated, stopped_at, tuples, write_tables
+from tests.support import assert_same_rows, stated, stopped_at, tuples, write_tables
 
 ROW = "id bigint, text string"
 
@@ -47,7 +48,7 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, folder, tmp_pa
         lines = [HEADER, *(f"{name},,,,,{at}" if at % 50 else "broken" for at in range(1, 201))]
         (tmp_path / name).write_bytes(line_end.join(lines).encode())
     (tmp_path / "empty.csv").touch()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+    with settings_for_block(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         scan = scan_csv_folder(folder)
     expected = [(name, at) for name in ("a.csv", "b 2%.csv") for at in range(1, 201) if at % 50]
     numbered = in_source_order(scan.records, chunk_rows=150).select("src_row", "chunk_no", "event", "line_no", "an")
