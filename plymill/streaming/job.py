@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from plymill.session import settings_for_block
 from plymill.sources.files import Folder
 from plymill.sources.scratch import staged
 from plymill.sources.tables import ROW_GROUP_BYTES
@@ -17,12 +17,14 @@ from plymill.sources.tables import ROW_GROUP_BYTES
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # A backlog is worked off in batches of about this many row groups for each core.
 _ROW_GROUPS_PER_CORE = 8
+# By default Spark silently skips a file that is a week older than the newest, such as any backfill.
+_ANY_FILE_AGE = "365000d"
 
 
 def read_arrivals(source: Folder, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files in ``source``, and those that arrive later, as a stream with a declared schema."""
     spark = source.spark
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -61,7 +63,8 @@ class StreamJob:
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         }
-        with _where_unset(spark, defaults):
+        left_open = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        with settings_for_block(spark, left_open):
             return writer.option("checkpointLocation", (self.folder / "checkpoint").path).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -75,16 +78,3 @@ class StreamJob:
             return
         with staged(batch, self.folder.spark) as rows:
             self.store(rows, batch_no)
-
-
-@contextmanager
-def _where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just while a stream takes its copy of them."""
-    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)

@@ -27,9 +27,12 @@ def stream_common_openings(
 ) -> DataFrame:
     """The games released so far because their opening has become common.
 
-    By default ``min_games`` is the load's threshold for the rows present; give it when more will come.
+    A single run takes the load's threshold for the rows present. A job that is to be continued in
+    ``output_dir`` cannot know how many will come, so it needs ``min_games``, the same at every call.
     """
     if min_games is None:
+        if output_dir:
+            raise ValueError("A job with an output_dir needs min_games")
         min_games = DEFAULT_RULES.min_opening_games(read_table(spark, data_dir, "raw_games").count())
     folder = output_folder(spark, output_dir) / "common_openings"
     return raw_games.common_openings(_arrivals(spark, data_dir, "raw_games"), folder, min_games).catch_up()

@@ -79,7 +79,13 @@ def common_openings(raw: DataFrame, folder: Folder, min_games: int, rules: LoadR
 
     Waiting games lie in a table rather than in the state of their opening, so no task ever has to
     hold an opening's backlog, and the table is read only when some opening turns common.
+
+    Released games cannot be called back, so a restart with another ``min_games`` is refused.
     """
+    threshold = folder / "min_games"
+    if earlier := set(threshold.names()) - {str(min_games)}:
+        raise ValueError(f"The job in {folder.path} was started with min_games={min(earlier)}, not {min_games}")
+    threshold.mark(str(min_games))
     eligible = raw.where(filters.is_eligible(rules)).select(
         "src_row", "opening", "result", filters.is_short_enough(rules).alias("fits")
     )

@@ -1,6 +1,8 @@
 """Streams give the batch answer, whatever the order of arrival and wherever they are stopped."""
 
+import os
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -50,9 +52,11 @@ class Inbox:
             (self.data / f"{table}.parquet").mkdir(parents=True)
             self.deliver(table, [])
 
-    def deliver(self, table, rows):
+    def deliver(self, table, rows, days_old=0):
         folder = self.data / f"{table}.parquet"
-        pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        file = folder / f"{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(arrow_table(table, rows), file)
+        os.utime(file, (time.time() - days_old * 86_400,) * 2)
         return self
 
     def catch_up(self):
@@ -78,14 +82,14 @@ def replay_in_shuffled_batches(spark, sample_dir, path, name):
             inbox.deliver(table, rows)
     for part in range(3):
         for table in STREAMED_TABLES[name]:
-            inbox.deliver(table, tables[table][part::3])
+            inbox.deliver(table, tables[table][part::3], days_old=21 * part)
         result = inbox.catch_up()
         if part == 1:
             inbox.forget_last_commit()
     assert_same_rows(result, stated(sample_dir, name))
 
 
-def test_shuffled_batches_with_a_replay_give_the_batch_answer(spark, sample_dir, tmp_path):
+def test_shuffled_and_backdated_batches_with_a_replay_give_the_batch_answer(spark, sample_dir, tmp_path):
     with ThreadPoolExecutor(3) as pool:
         list(pool.map(partial(replay_in_shuffled_batches, spark, sample_dir, tmp_path), STREAMED_TABLES))
 
@@ -107,6 +111,17 @@ def test_games_wait_until_their_opening_is_common(spark, tmp_path):
     assert [row[0] for row in inbox.after("raw_games", raw_game(5))] == [1, 2, 5]
 
 
+def test_a_restart_cannot_change_the_threshold_of_common_openings(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, queries.stream_common_openings)
+    with pytest.raises(ValueError, match="needs min_games"):
+        inbox.catch_up()
+    inbox.options["min_games"] = 2
+    assert inbox.after("raw_games", raw_game(1)) == []
+    inbox.options["min_games"] = 1
+    with pytest.raises(ValueError, match="started with min_games=2"):
+        inbox.catch_up()
+
+
 def test_an_alert_comes_once_as_soon_as_the_limit_is_exceeded(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, queries.stream_limit_alerts)
     assert inbox.after("loaded_moves", move(1, 7, 9, "Qh7#"), move(2, 7, 9, "Qh7#"), move(3, 7, 4, "Kd2#")) == []
