@@ -71,6 +71,7 @@ def index_records(spark: SparkSession, path: str) -> DataFrame:
     header = F.substring_index("value", _RECORD_END, 1)
     hashed = pieces.select(
         F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "").alias("file"),
+        F.when(~F.col("_metadata.file_name").endswith(".gz"), F.col("_metadata.file_size")).alias("plain_size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         (F.octet_length("value") + len(between)).alias("stride"),
@@ -99,4 +100,6 @@ def _with_offsets(pieces: DataFrame) -> DataFrame:
     so_far = F.col("before") + F.sum("stride").over(Window.partitionBy("file", "split").orderBy("serial"))
     start = F.greatest(so_far - F.col("stride") - len(_RECORD_START), F.lit(0))
     end = F.least(so_far, F.col("total") - len(_RECORD_END)) - len(_RECORD_START)
-    return pieces.join(splits, ["file", "split"]).withColumns({"offset": start, "length": end - start})
+    # The reader drops a byte order mark without a word, but the size of a plain file gives it away.
+    dropped = F.coalesce(F.pmod(F.col("plain_size") - F.col("total"), len(_RECORD_END + _RECORD_START)), F.lit(0))
+    return pieces.join(splits, ["file", "split"]).withColumns({"offset": dropped + start, "length": end - start})
