@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from plymill.analytics.archive import with_plies
 from plymill.functions import movetext, results
+from plymill.functions.common import evaluated_once
 from plymill.operators.joins import lookup
+from plymill.operators.numbering import KeyRanges
 from plymill.sources.scratch import materialize
 
 MAX_DEPTH = 20
 MIN_GAMES = 5
 
+_MIN_GAMES_PER_RANGE = 1_000
 _LEVELS_PER_BAND = 4
 # The depths at which a game is tested for having left all other games behind.
 _PROBE_DEPTHS = (6, 10, 16, 24, 40, 64)
@@ -23,8 +26,10 @@ _LINE = ("line_high", "line_low")
 
 def opening_tree(raw: DataFrame, max_depth: int = MAX_DEPTH, min_games: int = MIN_GAMES) -> DataFrame:
     """Every line of up to ``max_depth`` plies that enough decided games start with, and their results."""
-    games = with_plies(raw.where(results.is_decided())).select("result", F.slice("plies", 1, max_depth).alias("start"))
-    steps = games.select("result", "start", F.posexplode("start").alias("at", "move"))
+    # The final space makes the games of one line neighbours in the order of their text.
+    text = F.concat(movetext.line(F.col("plies"), max_depth), F.lit(" ")).alias("text")
+    games = materialize(with_plies(raw.where(results.is_decided()), at_least=1).select(text, "src_row", "result"))
+    steps = _until_rare(games, min_games).select("result", "start", F.posexplode("start").alias("at", "move"))
     tallies = steps.groupBy(movetext.line(F.col("start"), F.col("at") + 1).alias("line")).agg(*results.tally())
     return tallies.where(F.col("games") >= min_games).select(
         "line",
@@ -81,6 +86,28 @@ def opening_novelties(raw: DataFrame) -> DataFrame:
     return novel.union(wholly_known.select("src_row", "depth", "line_owner", "move"))
 
 
+def _until_rare(games: DataFrame, min_games: int) -> DataFrame:
+    """Each game's ``start``: its plies as far as their line can still have ``min_games`` games. Nothing is lost.
+
+    In sorted order, a game of such a line shares it with the game half that many places before or after
+    it. A game too near the edge of its range to tell stays whole.
+    """
+    ranges = KeyRanges.of(games, ["text", "src_row"], min_rows=_MIN_GAMES_PER_RANGE)
+    ranged = games.withColumn("range", evaluated_once(ranges.index())).repartitionById(ranges.count, "range")
+    in_order = Window.partitionBy("range").orderBy("text")
+    neighbours = {"earlier": F.lag("plies", min_games // 2), "later": F.lead("plies", min_games // 2)}
+    compared = ranged.withColumn("plies", F.split(F.rtrim("text"), " ")).withColumns(
+        {name: neighbour.over(in_order) for name, neighbour in neighbours.items()}
+    )
+
+    def shared_with(neighbour: str) -> Column:
+        first_difference = F.array_position(F.zip_with("plies", neighbour, lambda a, b: a.eqNullSafe(b)), False)
+        return F.coalesce(F.nullif(first_difference, F.lit(0)) - 1, F.size("plies"))
+
+    start = F.slice("plies", 1, F.greatest(*map(shared_with, neighbours)).cast("int"))
+    return compared.select("result", evaluated_once(start).alias("start"))
+
+
 def _back_up(band: DataFrame, depth: int) -> DataFrame:
     """Give the lines at ``depth`` the value and the move of their best continuation."""
     loss = -F.col("value") if depth % 2 == 0 else F.col("value")

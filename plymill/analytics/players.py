@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from plymill.functions import results
 from plymill.functions.common import first_match
+from plymill.operators import joins
 from plymill.operators.components import connected_components
-from plymill.operators.joins import lookup
+from plymill.operators.joins import broadcast_if_small, lookup
 from plymill.schemas import DRAW, WHITE_WIN
-from plymill.sources.scratch import materialize
+from plymill.sources.scratch import materialize, scratch_tables
 
 STRENGTH_ITERATIONS = 20
-# Each iteration reads the one before twice, so the plan doubles until it is cut.
-_ITERATIONS_PER_CUT = 2
+_SIDES = ("white", "black")
 
 
 def player_pools(raw: DataFrame) -> DataFrame:
@@ -28,42 +28,53 @@ def player_strength(raw: DataFrame, iterations: int = STRENGTH_ITERATIONS) -> Da
 
     Every player also has one win and one loss against an imagined player of strength 1, which keeps
     the strength finite and positive for those who won or lost everything.
+
+    The meetings get integer ids, are salted for busy players and are partitioned by white once. An
+    iteration then shuffles them only to black, and not at all while the strengths can be broadcast.
     """
     white_points = first_match([(F.col("result") == WHITE_WIN, 1.0), (F.col("result") == DRAW, 0.5)], 0.0)
-    meetings = materialize(
-        raw.where(results.is_decided() & (F.col("white") != F.col("black")))
-        .groupBy("white", "black")
-        .agg(F.count("*").alias("met"), F.sum(white_points).alias("scored"))
-    )
-    players = materialize(
-        meetings.selectExpr("stack(2, white, scored, black, met - scored) AS (player_name, points)", "met")
-        .groupBy("player_name")
-        .agg(F.sum("met").alias("games"), F.sum("points").alias("points"), F.count("*").alias("count"))
-    )
-    player_count = players.count()
-    strengths = players.select("player_name", "points", F.lit(1.0).alias("strength"))
-    for iteration in range(1, iterations + 1):
-        strengths = _improve(strengths, meetings, players.select("player_name", "count"), player_count)
-        if iteration % _ITERATIONS_PER_CUT == 0 and iteration < iterations:
-            strengths = materialize(strengths)
-    return players.select("player_name", "games").join(strengths, "player_name")
+    with scratch_tables(raw.sparkSession) as keep:
+        meetings = keep(
+            raw.where(results.is_decided() & (F.col("white") != F.col("black")))
+            .groupBy(*_SIDES)
+            .agg(F.count("*").alias("met"), F.sum(white_points).alias("scored"))
+        )
+        players = keep(
+            meetings.selectExpr("stack(2, white, scored, black, met - scored) AS (player_name, points)", "met")
+            .groupBy("player_name")
+            .agg(F.sum("met").alias("games"), F.sum("points").alias("points"), F.count("*").alias("count"))
+            .withColumns({"id": F.monotonically_increasing_id(), "lanes": F.ceil(F.col("count") / joins.ROWS_PER_LANE)})
+        )
+        lane_count = players.agg(F.sum("lanes")).first()[0] or 0
+        edges = _by_id(meetings, players, lane_count).persist()
+        try:
+            edges.count()
+            strengths = players.select("id", "lanes", "points", F.lit(1.0).alias("strength"))
+            for _ in range(iterations):
+                strengths = keep(_improve(strengths, edges, lane_count))
+        finally:
+            edges.unpersist()
+        rated = players.join(strengths.select("id", "strength"), "id")
+        return materialize(rated.select("player_name", "games", "points", "strength"))
 
 
-def _improve(strengths: DataFrame, meetings: DataFrame, degrees: DataFrame, player_count: int) -> DataFrame:
-    for side in ("white", "black"):
-        meetings = lookup(
-            meetings,
-            strengths.toDF(side, f"{side}_points", f"{side}_strength"),
-            [side],
-            table_rows=player_count,
-            key_counts=degrees.toDF(side, "count"),
-        )
-    terms = meetings.selectExpr(
-        "met / (white_strength + black_strength) AS term",
-        "stack(2, white, white_points, white_strength, black, black_points, black_strength)"
-        " AS (player_name, points, strength)",
-    )
+def _by_id(meetings: DataFrame, players: DataFrame, player_bound: int) -> DataFrame:
+    """The meetings with each side's id and lane in place of its name."""
+    edges = meetings.withColumn("salt", F.xxhash64(*_SIDES))
+    for side in _SIDES:
+        ids = players.select(F.col("player_name").alias(side), F.col("id").alias(f"{side}_id"), "lanes", "count")
+        edges = lookup(edges, ids.drop("count"), [side], table_rows=player_bound, key_counts=ids)
+        edges = edges.withColumn(f"{side}_lane", F.pmod("salt", "lanes")).drop(side, "lanes")
+    return edges.drop("salt", "scored").repartition("white_id", "white_lane")
+
+
+def _improve(strengths: DataFrame, edges: DataFrame, lane_count: int) -> DataFrame:
+    in_lanes = strengths.select("id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("lanes") - 1)), "strength")
+    for side in _SIDES:
+        keys = [f"{side}_id", f"{side}_lane"]
+        edges = edges.join(broadcast_if_small(in_lanes.toDF(*keys, f"{side}_strength"), lane_count), keys)
+    terms = edges.selectExpr("met / (white_strength + black_strength) AS term", "stack(2, white_id, black_id) AS id")
     points, imagined_games = F.max("points"), 2 / (F.max("strength") + 1)
-    return terms.groupBy("player_name").agg(
-        points.alias("points"), ((points + 1) / (imagined_games + F.sum("term"))).alias("strength")
-    )
+    improved = ((points + 1) / (imagined_games + F.sum("term"))).alias("strength")
+    with_players = terms.unionByName(strengths, allowMissingColumns=True)
+    return with_players.groupBy("id").agg(F.max("lanes").alias("lanes"), points.alias("points"), improved)

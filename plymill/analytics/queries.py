@@ -153,12 +153,17 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_no: int = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_no: int | None = None
 ) -> DataFrame:
-    """Store this batch's line sketches, and estimate the different lines of all batches stored so far."""
+    """Store this batch's line sketches, and estimate the different lines of all batches stored so far.
+
+    A batch replaces an earlier one of the same number, so ``output_dir`` needs a ``batch_no``.
+    """
+    if output_dir and batch_no is None:
+        raise ValueError("Sketches that are kept in an output_dir need a batch_no")
     sketches = estimates.line_sketches(read_archive(spark, data_dir))
     stored = BatchTable(output_folder(spark, output_dir) / "line_sketches", sketches.schema)
-    stored.write(sketches, batch_no)
+    stored.write(sketches, batch_no or 0)
     return estimates.distinct_lines(stored.read())
 
 

@@ -1,4 +1,4 @@
-"""Try every single edit at a given place of a game, and keep those that make the rest of it legal."""
+"""Try every single edit at given places of a game, and keep those that make the rest of it legal."""
 
 from __future__ import annotations
 
@@ -17,13 +17,15 @@ DELETE, INSERT, REPLACE = "delete", "insert", "replace"
 _FILES, _RANKS = "abcdefgh", "12345678"
 # Each board fans out to about a thousand spellings, so a task works on this many at a time.
 BOARDS_AT_ONCE = 1_024
+PLACES_PER_BLOCK = 32
 
 
-def rescuing_edits(places: DataFrame) -> DataFrame:
+def rescuing_edits(blocks: DataFrame) -> DataFrame:
     """The edits that leave a game wholly legal.
 
     Args:
-        places: ``src_row``, ``plies``, and ``place``: the number of legal plies before the edit.
+        blocks: ``src_row``, ``plies``, and up to ``PLACES_PER_BLOCK`` places from ``first_place`` to ``last_place``.
+            A place is the number of legal plies before the edit.
 
     Returns:
         ``src_row``, ``place``, the ``edit``, and the ``new_move`` that it writes (null for a deletion).
@@ -31,33 +33,58 @@ def rescuing_edits(places: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for offset in range(0, batch.num_rows, BOARDS_AT_ONCE):
-                yield from _search(batch.slice(offset, BOARDS_AT_ONCE))
+            for offset in range(0, batch.num_rows, BOARDS_AT_ONCE // PLACES_PER_BLOCK):
+                yield from _search(batch.slice(offset, BOARDS_AT_ONCE // PLACES_PER_BLOCK))
 
-    rows = places.select("src_row", "place", "plies")
+    rows = blocks.select("src_row", "first_place", "last_place", "plies")
     return rows.mapInArrow(search, "src_row bigint, place int, edit string, new_move string")
 
 
 def _search(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    scripts, place = read_scripts(batch["plies"]), batch["place"].to_numpy().astype(np.intp)
-    boards = starting_boards(batch.num_rows)
-    for step in steps(scripts._replace(ends=scripts.starts + place), boards.copy(), np.zeros_like(place)):
-        boards[:, step.games] = step.boards
+    scripts = read_scripts(batch["plies"])
+    games, place, boards = _boards_at(scripts, batch["first_place"].to_numpy(), batch["last_place"].to_numpy())
     movers, spellings, moved = legal_moves(boards, place % 2)
 
     # Per edit: its places, boards and new moves, the plies that it writes and the plies that it skips.
     trials = {
-        DELETE: (np.arange(batch.num_rows), boards, np.full(batch.num_rows, None), 0, 1),
+        DELETE: (np.arange(len(games)), boards, np.full(len(games), None), 0, 1),
         INSERT: (movers, moved, spellings, 1, 0),
         REPLACE: (movers, moved, spellings, 1, 1),
     }
     text = batch["plies"].type.value_type
     for edit, (rows, edited, new_moves, written, skipped) in trials.items():
-        rest = scripts._replace(starts=(scripts.starts + place)[rows] + skipped, ends=scripts.ends[rows])
+        rest = scripts._replace(starts=(scripts.starts[games] + place)[rows] + skipped, ends=scripts.ends[games[rows]])
         works = _is_legal_to_the_end(rest, edited, place[rows] + written)
-        found = batch.select(["src_row", "place"]).take(rows[works])
-        found = found.append_column("edit", pa.array([edit] * found.num_rows, text))
-        yield found.append_column("new_move", pa.array(new_moves[works], text))
+        rows = rows[works]
+        yield pa.record_batch(
+            {
+                "src_row": batch["src_row"].take(games[rows]),
+                "place": place[rows].astype(np.int32),
+                "edit": pa.array([edit] * len(rows), text),
+                "new_move": pa.array(_with_mate_marks(new_moves[works], edited[:, works], place[rows] + 1), text),
+            }
+        )
+
+
+def _boards_at(scripts: Scripts, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The game, the place and the board of every place from ``first`` to ``last``, in one replay of each game."""
+    games, start = np.arange(len(first)), starting_boards(len(first))
+    played = steps(scripts._replace(ends=scripts.starts + last), start, np.zeros_like(games))
+    found = []
+    for place, (reached, boards) in enumerate([(games, start), *((step.games, step.boards) for step in played)]):
+        wanted = first[reached] <= place
+        found.append((reached[wanted], np.full(wanted.sum(), place), boards[:, wanted]))
+    return tuple(np.concatenate(part, axis=-1) for part in zip(*found, strict=True))
+
+
+def _with_mate_marks(moves: np.ndarray, boards_after: np.ndarray, played: np.ndarray) -> np.ndarray:
+    """The moves, with ``#`` for ``+`` where the check has no answer."""
+    checks = np.flatnonzero([bool(move) and move.endswith("+") for move in moves])
+    if len(checks):
+        can_answer, _, _ = legal_moves(boards_after[:, checks], played[checks] % 2)
+        for mate in np.delete(checks, can_answer):
+            moves[mate] = moves[mate].replace("+", "#")
+    return moves
 
 
 def _is_legal_to_the_end(scripts: Scripts, boards: np.ndarray, played: np.ndarray) -> np.ndarray:

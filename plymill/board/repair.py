@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plymill.analytics.archive import with_plies
 from plymill.board import replay
-from plymill.board.edits import DELETE, INSERT, REPLACE, rescuing_edits
+from plymill.board.edits import DELETE, INSERT, PLACES_PER_BLOCK, REPLACE, rescuing_edits
 from plymill.functions import movetext
 from plymill.functions.common import first_match
 from plymill.operators.joins import lookup
@@ -41,11 +41,12 @@ def repair_damaged_games(raw: DataFrame) -> DataFrame:
     games = materialize(_damaged(raw))
     broken = games.where(~F.col("is_legal"))
 
-    places = broken.withColumn("place", F.explode(F.sequence(F.lit(0), "legal_plies")))
-    # Places are small rows that cost much, so the tasks are sized by their number and not by their bytes.
+    blocks = broken.withColumn("first_place", F.explode(F.sequence(F.lit(0), "legal_plies", F.lit(PLACES_PER_BLOCK))))
+    blocks = blocks.withColumn("last_place", F.least(F.col("first_place") + PLACES_PER_BLOCK - 1, "legal_plies"))
+    # Blocks are small rows that cost much, so the tasks are sized by their places and not by their bytes.
     place_count = broken.agg(F.sum(F.col("legal_plies") + 1)).first()[0] or 0
     tasks = max(raw.sparkSession.sparkContext.defaultParallelism, place_count // _PLACES_PER_TASK)
-    edits = rescuing_edits(places.repartition(tasks, "src_row", "place"))
+    edits = rescuing_edits(blocks.repartition(tasks, "src_row", "first_place"))
 
     best = _likeliest(edits.join(broken, "src_row"), with_plies(raw))
     edit, place = F.col("edit"), F.col("place")
@@ -92,12 +93,12 @@ def _edited_plies() -> Column:
 
 def _likeliest(edits: DataFrame, archive: DataFrame) -> DataFrame:
     """Per game, the edit with the highest posterior under a model of which ply follows which."""
-    place, edit, new = F.col("place"), F.col("edit"), F.col("new_move")
-    old = F.when(edit != INSERT, F.get("plies", place))
-    previous, following = F.coalesce(F.get("plies", place - 1), F.lit("")), F.get("plies", _resumes_at())
+    place, edit, new = F.col("place"), F.col("edit"), _bare(F.col("new_move"))
+    old = F.when(edit != INSERT, _bare(F.get("plies", place)))
+    previous, following = F.coalesce(_bare(F.get("plies", place - 1)), F.lit("")), _bare(F.get("plies", _resumes_at()))
     fault_cost = first_match(
         [
-            (edit == REPLACE, _COST_PER_WRONG_CHARACTER * F.levenshtein(_bare(old), _bare(new))),
+            (edit == REPLACE, _COST_PER_WRONG_CHARACTER * F.levenshtein(old, new)),
             ((edit == DELETE) & (old != previous), F.lit(_COST_OF_STRAY_PLY)),
         ],
         0.0,
@@ -110,10 +111,13 @@ def _likeliest(edits: DataFrame, archive: DataFrame) -> DataFrame:
         .select(*identity, F.explode(passages).alias("sign", "passage"))
         .select(*identity, "sign", F.inline(_links(F.array_compact("passage"))))
     )
-    odds = F.exp(F.sum(F.col("sign") * F.col("log_chance")) - F.least("fault_cost", F.lit(100.0)))
-    weighed = _with_log_chance(materialize(links), archive).groupBy(*identity).agg(odds.cast("float").alias("odds"))
+    # Rounding makes ties independent of the order of summation.
+    log_odds = F.round(F.sum(F.col("sign") * F.col("log_chance")) - F.col("fault_cost"), 6).alias("log_odds")
+    weighed = _with_log_chance(materialize(links), archive).groupBy(*identity).agg(log_odds)
+    against_the_best = F.exp(F.col("log_odds") - F.max("log_odds").over(Window.partitionBy("src_row")))
     return (
-        weighed.groupBy("src_row")
+        weighed.withColumn("odds", against_the_best)
+        .groupBy("src_row")
         .agg(
             F.max(F.struct("odds", "place", "edit", "new_move")).alias("best"),
             F.count("*").alias("alternatives"),
@@ -124,8 +128,9 @@ def _likeliest(edits: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def _with_log_chance(links: DataFrame, archive: DataFrame) -> DataFrame:
-    """Add the smoothed log chance that ``reply`` follows ``move`` in the archive."""
-    seen = archive.select(F.inline(_links(F.array_prepend("plies", "")))).groupBy("move", "reply").count()
+    """Add the smoothed log chance that ``reply`` follows ``move`` in the archive, whatever their check marks."""
+    played = archive.select(F.inline(_links(F.array_prepend("plies", ""))))
+    seen = played.groupBy(*(_bare(F.col(name)).alias(name) for name in ("move", "reply"))).count()
     replies = materialize(seen.withColumnRenamed("count", "together"))
     moves, bound = replies.groupBy("move").agg(F.sum("together").alias("alone")), replies.count()
     counted = lookup(links, replies, ["move", "reply"], "left", table_rows=bound)

@@ -16,17 +16,19 @@ from plymill.ingest.rules import DEFAULT_RULES, LoadRules
 from plymill.models.definitions import PUBLISHED_MODELS
 from plymill.models.publish import ensure_seed, load_seed, publish_models
 from plymill.plans.append import append_batch
+from plymill.plans.archive_import import import_csv_folder
 from plymill.plans.database_load import load_database
 from plymill.plans.fixes import merge_fixes
 from plymill.plans.load import load_csv_folder
 from plymill.plans.refresh import check_published_models, refresh
+from plymill.plans.release import publish_tested
 from plymill.plans.repair import repair_moves
 from plymill.quality.report import QualityError, Report
 from plymill.quality.suite import PASS, choose
 from plymill.session import build_session
 from plymill.sources.database import Database
 from plymill.sources.files import Folder
-from plymill.sources.tables import read_raw_games, read_table
+from plymill.sources.tables import read_raw_games, read_table, table_folder
 from plymill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,15 +52,21 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _import(arguments: Namespace) -> None:
+    """Build the raw_games table from a folder of CSV files, in a folder that then serves as --data."""
+    import_csv_folder(Folder(_spark(), arguments.input), Warehouse.open(_spark(), arguments.output))
+
+
 def _load(arguments: Namespace) -> None:
     """Replace the warehouse's games and moves with those in a folder of CSV files."""
     load_csv_folder(Folder(_spark(), arguments.input), _warehouse(arguments), _rules(arguments))
 
 
 def _refresh(arguments: Namespace) -> None:
-    """Rebuild tables, models and test report from the raw_games and piece_costs tables."""
-    raw, costs = read_raw_games(_spark(), arguments.data), read_table(_spark(), arguments.data, "piece_costs")
-    _, report = refresh(raw, costs, _warehouse(arguments), _rules(arguments))
+    """Rebuild tables, models and test report from the raw_games table and, if it is there, piece_costs."""
+    has_costs = table_folder(_spark(), arguments.data, "piece_costs").exists()
+    costs = read_table(_spark(), arguments.data, "piece_costs") if has_costs else None
+    _, report = refresh(read_raw_games(_spark(), arguments.data), costs, _warehouse(arguments), _rules(arguments))
     _conclude(report)
 
 
@@ -92,7 +100,14 @@ def _test(arguments: Namespace) -> None:
     """Run the data tests on the warehouse's models, and store the report."""
     warehouse = _loaded_warehouse(arguments)
     publish_models(warehouse, keep_existing=True)
-    _conclude(check_published_models(warehouse, choose(arguments.model, arguments.tag)))
+    checks = choose(arguments.model, arguments.tag)
+    _conclude(check_published_models(warehouse, checks, with_offenders=arguments.failures))
+
+
+def _publish(arguments: Namespace) -> None:
+    """Publish the warehouse's games that pass the tests, quarantine the others, and print the release's folder."""
+    warehouse = _loaded_warehouse(arguments)
+    print(publish_tested(warehouse.games.read(), warehouse.moves.read(), warehouse).folder.uri())
 
 
 def _load_database(arguments: Namespace) -> None:
@@ -201,12 +216,17 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         return own
 
+    archive = command("import", _import)
+    archive.add_argument("--input", required=True, help="folder of CSV files")
+    archive.add_argument("--output", required=True, help="folder for the table and its quarantine")
+
     command("load", _load, warehouse, rules).add_argument("--input", required=True, help="folder of CSV files")
     command("refresh", _refresh, data, warehouse, rules)
     append = command("append", _append, data, warehouse, rules)
     append.add_argument("--batch-id", help="name of the batch; by default a digest of its rows")
     command("merge-fixes", _merge_fixes, data, warehouse)
     command("repair", _repair, warehouse)
+    command("publish", _publish, warehouse)
     command("superseded", _superseded, warehouse)
 
     models = command("models", _models, warehouse)
@@ -216,6 +236,7 @@ def _parser() -> ArgumentParser:
     test = command("test", _test, warehouse)
     test.add_argument("--model", action="append", default=[], choices=PUBLISHED_MODELS, metavar="MODEL")
     test.add_argument("--tag", action="append", default=[])
+    test.add_argument("--failures", action="store_true", help="also store the games and moves behind each failure")
 
     database = command("load-database", _load_database, data, warehouse, rules)
     database.add_argument("--url", required=True, help="JDBC URL")

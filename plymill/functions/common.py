@@ -41,6 +41,11 @@ def evaluated_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def row_hash(*values: Column) -> Column:
+    """A 64-bit hash of the values. Spark's own skips nulls, so it is told where they are."""
+    return F.xxhash64(*values, *(value.isNull() for value in values))
+
+
 def fingerprint(columns: Sequence[str]) -> Column:
     """A SHA-256 digest of the columns that tells null from empty text, as 32 bytes."""
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

@@ -17,9 +17,8 @@ from plymill.sources.files import Folder
 from plymill.sources.scratch import materialize
 from plymill.sources.tables import save
 
-# Traits are counted in steps of a quarter up to a last, open-ended bin, which bounds the model's size.
-_BINS_PER_UNIT = 4
-_LAST_BIN = 255
+# Traits are counted in logarithmic bins. There is no last one, yet even a 64-bit count needs only some 2,000.
+_BINS_PER_DOUBLING = 32
 
 
 def unusual_game_scores(games: DataFrame, moves: DataFrame, folder: Folder) -> DataFrame:
@@ -36,7 +35,7 @@ def unusual_game_scores(games: DataFrame, moves: DataFrame, folder: Folder) -> D
     passing = distinct_games(games).join(failing.distinct(), "game_id", "left_anti")
     traits = materialize(_traits(passing, moves))
     binned = traits.unpivot("game_id", None, "trait", "value").withColumn(
-        "bin", F.least(F.floor(F.col("value") * _BINS_PER_UNIT), F.lit(_LAST_BIN))
+        "bin", F.floor(F.log2(1 + F.col("value")) * _BINS_PER_DOUBLING)
     )
     of_trait = Window.partitionBy("trait")
     rarity = F.log(F.sum("count").over(of_trait) / F.sum("count").over(of_trait.orderBy(F.desc("bin"))))

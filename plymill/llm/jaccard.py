@@ -6,8 +6,8 @@
 3. Every candidate is verified on the full sets, in which a shingle is its 64-bit hash.
 
 No list is capped and no link is lost. To find groups, each set is first verified against the centres of
-its lists, and only sets that are still in different groups after that are compared. So a large group of
-near copies takes work in proportion to its size, not to its pairs.
+its lists. After that a set looks only for partners in larger groups than its own. So the pairs within a
+large group of near copies are never formed, and its members do no further search.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from plymill.functions.common import evaluated_once
 from plymill.llm import segment_index
 from plymill.llm.documents import drop_ids, keep_ids, unique_documents, unique_texts
-from plymill.llm.shingles import shingle_sets
+from plymill.llm.shingles import least_difference, shingle_sets
 from plymill.operators.components import connected_components
 from plymill.operators.joins import broadcast_if_small, lookup
 from plymill.sources.scratch import Keep, materialize, scratch_tables
@@ -29,7 +29,7 @@ WORDS = 5
 THRESHOLD = 0.75
 
 # The centres that a set tries before the exhaustive comparison. This changes the work, never the result.
-_HUBS_TRIED = 2
+_HUBS_TRIED = 3
 # The whole corpus is screened on this many times the share of shingles that must be a document's own.
 _SCREEN_MARGIN = Fraction(8, 5)
 _LIST = ["key", "whole"]
@@ -52,7 +52,7 @@ def similar_groups(docs: DataFrame, threshold: float = THRESHOLD, words: int = W
 
         links = _verified(keep(_hub_pairs(postings)), sets, ratio)
         groups = keep(connected_components(nodes, links.select("id", "other")))
-        bridges = keep(_verified(keep(_pairs_across(postings, groups, set_count, ratio, keep)), sets, ratio))
+        bridges = keep(_verified(keep(_pairs_across(postings, groups, sets, ratio, keep)), sets, ratio))
         if bridges.count():
             edges = groups.select("node", "component").union(bridges.select("id", "other"))
             groups = connected_components(nodes, edges)
@@ -75,8 +75,8 @@ def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, words: int = WO
     ratio = _as_fraction(threshold)
     with scratch_tables(docs.sparkSession) as keep:
         members, sets = _distinct_sets(docs, ratio, words, keep)
-        singletons = sets.select(F.col("id").alias("node"), F.col("id").alias("component"))
-        candidates = _pairs_across(segment_index.postings(sets, ratio, keep), singletons, sets.count(), ratio, keep)
+        singletons = sets.selectExpr("id AS node", "id AS component", "1 AS size")
+        candidates = _pairs_across(segment_index.postings(sets, ratio, keep), singletons, sets, ratio, keep)
         return materialize(_verified(keep(candidates), sets, ratio)), materialize(members)
 
 
@@ -130,37 +130,39 @@ def _shareable(sets: DataFrame, part: Fraction) -> DataFrame:
 
 
 def _hub_pairs(postings: DataFrame) -> DataFrame:
-    """Each set with the most typical hubs among the lists that it probes."""
-    hubs = postings.where("probing and hub != id").select("id", F.col("hub").alias("other"), "hub_rank").distinct()
-    place = F.row_number().over(Window.partitionBy("id").orderBy("hub_rank", "other"))
-    return hubs.withColumn("place", place).where(F.col("place") <= _HUBS_TRIED).select("id", "other")
+    """Each set with the hubs that stand for most of its candidates."""
+    hubs = postings.where("probing and hub != id").groupBy("id", "hub").agg(F.sum("cost").alias("candidates"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("candidates"), "hub"))
+    return hubs.withColumn("place", place).where(F.col("place") <= _HUBS_TRIED).selectExpr("id", "hub AS other")
 
 
-def _pairs_across(postings: DataFrame, groups: DataFrame, set_count: int, ratio: Fraction, keep: Keep) -> DataFrame:
-    """Every candidate pair whose sets are in different ``groups``, without forming the pairs within a group."""
-
-    def with_group(df: DataFrame, column: str, name: str) -> DataFrame:
-        return lookup(df, groups.select("node", "component").toDF(column, name), [column], table_rows=set_count)
-
-    labelled = with_group(postings.drop("hub_rank"), "id", "group")
-    mixed = (F.min("group") != F.max("group")) & F.bool_or("probing")
-    lists = labelled.groupBy(*_LIST).agg(mixed.alias("mixed"), F.min("hub").alias("hub"), F.count("*").alias("count"))
-    lists = keep(with_group(lists.where("mixed"), "hub", "hub_group").select(*_LIST, "hub_group", "count"))
-    members = keep(lookup(labelled.drop("hub"), lists.drop("count"), _LIST, table_rows=lists.count(), key_counts=lists))
-
-    # Of two sets in different groups, at least one is outside the group of the list's hub.
-    outsiders = members.where("group != hub_group").select(
-        *_LIST,
-        (~F.col("probing")).alias("probing"),
-        *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "shareable", "group")),
+def _pairs_across(postings: DataFrame, groups: DataFrame, sets: DataFrame, ratio: Fraction, keep: Keep) -> DataFrame:
+    """Every candidate pair whose sets are in different ``groups``, as found by the set in the smaller group."""
+    set_count = sets.count()
+    # A group's rank is the order of magnitude of its size, and then a hash of its id.
+    rank = F.shiftleft(F.floor(F.log2("size")), 57) + F.shiftrightunsigned(F.xxhash64("component"), 7)
+    ranks = groups.select(F.col("node").alias("id"), rank.alias("rank"))
+    ranked = lookup(postings.select(*_LIST, "id", "probing"), ranks, ["id"], table_rows=set_count)
+    lists = ranked.groupBy(*_LIST).agg(
+        F.min(F.when(F.col("probing"), F.col("rank"))).alias("lowest_probe"),
+        F.max(F.when(~F.col("probing"), F.col("rank"))).alias("top"),
+        F.count("*").alias("count"),
     )
-    size, other_size, most_shared = F.col("size"), F.col("other_size"), F.least("shareable", "other_shareable")
+    lists = keep(lists.where("lowest_probe < top"))
+    in_lists = lookup(ranked, lists.select(*_LIST, "top"), _LIST, table_rows=lists.count(), key_counts=lists)
+    in_lists = keep(in_lists.where("rank < top or not probing"))
+
+    described = lookup(in_lists, sets.drop("tokens"), ["id"], table_rows=set_count)
+    profile = F.struct("id", "rank", "size", "shareable", "parity")
+    probes = described.where("probing").select(*_LIST, profile.alias("a"))
+    entries = described.where("not probing").select(*_LIST, profile.alias("b"))
+    sizes = F.col("a.size") + F.col("b.size")
+    by_parity = F.shiftright(sizes - least_difference(F.col("a.parity"), F.col("b.parity")), 1)
+    most_shared = F.least("a.shareable", "b.shareable", by_parity)
     return (
-        lookup(members, outsiders, [*_LIST, "probing"], table_rows=outsiders.count())
-        .where("group != other_group")
-        .where(F.when(F.col("probing"), size >= other_size).otherwise(size <= other_size))
-        .where(_reaches(most_shared, size + other_size - most_shared, ratio))
-        .select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other"))
+        lookup(entries, probes, _LIST, table_rows=in_lists.where("probing").count(), key_counts=lists)
+        .where((F.col("a.rank") < F.col("b.rank")) & _reaches(most_shared, sizes, ratio / (1 + ratio)))
+        .select(F.least("a.id", "b.id").alias("id"), F.greatest("a.id", "b.id").alias("other"))
         .distinct()
     )
 

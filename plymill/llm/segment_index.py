@@ -4,10 +4,10 @@ Two similar sets differ in at most H tokens, where H follows from their sizes. S
 bands, and each band hashes the universe into its own number of segments. The index holds every set's subset
 in each segment, and that subset less any one token.
 
-A set finds its partners of at most its own size in steps. The first step in a segment finds the sets that
-agree with it there, and the second those that differ by one token. A set that escapes H + 1 steps differs
-in more than H tokens, so any H + 1 steps find every partner. The cheapest are taken, which keeps the
-search away from empty segments and from passages that many documents share.
+A set finds its partners in steps. The first step in a segment finds the sets that agree with it there,
+and the second those that differ by one token. A set that escapes H + 1 steps differs in more than H
+tokens, so any H + 1 steps find every partner. The cheapest are taken, which keeps the search away from
+empty segments and from passages that many documents share.
 
 A table of sets has the columns ``id``, ``size``, ``tokens`` (distinct 64-bit hashes) and ``shareable``, an
 upper bound on the tokens that any other set has too.
@@ -41,38 +41,38 @@ def segment_count(band: int, threshold: Fraction) -> int:
 
 
 def postings(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
-    """The index entries and the chosen probes. Every similar pair meets as a probe and an entry of one list.
+    """The index entries and the chosen probes. Of two similar sets, each probes a list that holds the other.
 
     Returns:
-        The list, named by ``key`` and ``whole``; whether the set is ``probing`` it or listed in it; the set's
-        ``id``, ``size`` and ``shareable``; and the most typical set under the key, as ``hub`` and ``hub_rank``.
+        The list, named by ``key`` and ``whole``; the ``id`` of a set, and whether it is ``probing`` the list or
+        listed in it; the most typical set under the key as ``hub``; and for a probe its ``cost`` in candidates.
     """
     keys = _segment_keys(sets, threshold)
     lists = keep(_shared_lists(keys))
-    hits = keep(lookup(keys, lists.drop("count"), ["key"], table_rows=lists.count(), key_counts=lists))
-    columns = ["key", "whole", "id", "size", "shareable", "hub", "hub_rank"]
-    probes = keep(_cheapest_steps(hits).select(*columns))
-    entries = hits.where("indexed").select(*columns)
-    return probes.withColumn("probing", F.lit(True)).union(entries.withColumn("probing", F.lit(False)))
+    hits = keep(lookup(keys, lists.drop("count"), ["key"], key_counts=lists))
+    columns = ["key", "whole", "id", "hub"]
+    probes = keep(_cheapest_steps(hits).select(*columns, "cost")).withColumn("probing", F.lit(True))
+    entries = hits.where("indexed").select(*columns).withColumn("probing", F.lit(False))
+    return probes.unionByName(entries, allowMissingColumns=True)
 
 
 def _segment_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The key of each ``whole`` subset and of each one-deletion neighbour, in every band that may hold a partner.
 
     A set is ``indexed`` only in its own band. ``spare`` counts the steps that it need not take in the band.
+    Its ``oddness`` is the share of tokens that no other set has, in thousandths.
     """
 
-    def keys_in_band(set_id: int, tokens: list[int], shareable: int, band: int) -> tuple:
+    def keys_in_band(set_id: int, tokens: list[int], oddness: int, largest_partner: int, band: int) -> tuple:
         size, count = len(tokens), segment_count(band, threshold)
         hashes = np.array(tokens, np.int64).view(np.uint64)
         segments = (hashes % count).astype(np.int32)
         # A subset's key is the sum of its tokens and a mark of the segment, so deleting is subtracting.
         subsets = mix(np.arange(count, dtype=np.uint64) + (band << 32))
         np.add.at(subsets, segments, hashes)
-        largest_partner = min(size, 2**band - 1, math.floor(shareable * (1 + 1 / threshold)) - size)
-        spare = 2 * count - max_difference(size, largest_partner, threshold) - 1
+        spare = 2 * count - max_difference(size, min(largest_partner, 2**band - 1), threshold) - 1
         return (
-            *(set_id, size, shareable, band, band == size.bit_length(), spare),
+            *(set_id, oddness, band, band == size.bit_length(), spare),
             np.concatenate([np.arange(count, dtype=np.int32), segments]),
             np.concatenate([subsets, subsets[segments] - hashes]).view(np.int64),
             np.arange(count + size) < count,
@@ -81,20 +81,27 @@ def _segment_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
     def band_of(size: Column) -> Column:
         return F.length(F.bin(size))
 
-    smallest_partner = F.ceil(F.col("size").cast("bigint") * threshold.numerator / threshold.denominator)
-    bands = F.explode(F.sequence(band_of(smallest_partner), band_of(F.col("size"))))
-    per_set = "id bigint, size int, shareable int, band int, indexed boolean, spare int"
+    size, shareable = F.col("size").cast("bigint"), F.col("shareable").cast("bigint")
+    part, whole = threshold.as_integer_ratio()
+    smallest_partner, largest_partner = F.ceil(size * part / whole), F.floor(shareable * (part + whole) / part) - size
+    in_bands = sets.select(
+        "id",
+        "tokens",
+        F.floor(1000 * (1 - shareable / size)).alias("oddness"),
+        largest_partner.alias("largest_partner"),
+        F.explode(F.sequence(band_of(smallest_partner), band_of(largest_partner))),
+    )
+    per_set = "id bigint, oddness bigint, band int, indexed boolean, spare int"
     per_key = "segment array<int>, key array<bigint>, whole array<boolean>"
-    keyed = map_rows(sets.select("id", "tokens", "shareable", bands), keys_in_band, f"{per_set}, {per_key}")
+    keyed = map_rows(in_bands, keys_in_band, f"{per_set}, {per_key}")
     return keyed.select(*keyed.columns[:-3], F.inline(F.arrays_zip("segment", "key", "whole")))
 
 
 def _shared_lists(keys: DataFrame) -> DataFrame:
     """The lengths of a key's two lists, for the keys under which one set can find another."""
     indexed, whole = F.col("indexed"), F.col("whole")
-    # The set with the least share of tokens of its own lies nearest the centre of a group. A hash breaks ties.
-    own_share = F.floor(1000 * (1 - F.col("shareable") / F.col("size")))
-    rank = F.when(indexed, F.shiftleft(own_share, 52) + F.shiftrightunsigned(F.xxhash64("id"), 12))
+    # The least odd set lies nearest the centre of a group. A hash breaks ties.
+    rank = F.when(indexed, F.shiftleft("oddness", 52) + F.shiftrightunsigned(F.xxhash64("id"), 12))
     return (
         keys.groupBy("key")
         .agg(
@@ -103,7 +110,6 @@ def _shared_lists(keys: DataFrame) -> DataFrame:
             F.count_if(indexed & whole).alias("subsets"),
             F.count_if(indexed & ~whole).alias("neighbours"),
             F.min_by("id", rank).alias("hub"),
-            F.min(rank).alias("hub_rank"),
         )
         .where("count > 1 and has_whole and subsets + neighbours > 0")
         .drop("has_whole")

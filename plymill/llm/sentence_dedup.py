@@ -77,7 +77,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
             .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
             .where("count > 1")
         )
-        matched = lookup(firsts_in_document, shared, ["high", "low"], table_rows=shared.count(), key_counts=shared)
+        matched = lookup(firsts_in_document, shared, ["high", "low"], key_counts=shared)
         later = matched.where("doc_id != first_id").unionByName(spans.where("again"), allowMissingColumns=True)
         listed = later.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("ranges"))
         return materialize(map_rows(listed, _merged, "doc_id bigint, spans array<struct<start: int, end: int>>"))
@@ -96,7 +96,8 @@ def remove_repeated_spans(
         drop_emptied: Leave out the documents that lose all their words.
     """
     key, spans = free_name(docs, "cut_id"), free_name(docs, "cut_spans")
-    cuts = repeated_spans(docs, rule).toDF(key, spans)
+    # The cuts grow with the corpus and a row of them has no bound, so they are never broadcast.
+    cuts = repeated_spans(docs, rule).toDF(key, spans).hint("merge")
     joined = unique_documents(docs).join(cuts, F.col("doc_id") == F.col(key), "left")
     if drop_emptied:
         first = F.get(spans, 0)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from plymill.llm.rows import map_rows
 
+_PARITY_BITS = 1024
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
@@ -32,10 +35,19 @@ def shingle_hashes(text: str, width: int) -> np.ndarray:
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """For each ``doc_id`` and ``text``: ``id``, ``size``, the ``tokens`` of its set, and a ``digest`` of them all."""
+    """For each ``doc_id`` and ``text``: ``id``, ``size``, the ``tokens`` of its set, its ``digest`` and ``parity``.
+
+    The parity is a bitmap in which each token has flipped one bit (Sandes, Teodoro and Melo, 2020).
+    """
 
     def describe(doc_id: int, text: str) -> tuple:
         shingles = shingle_hashes(text, width)
-        return doc_id, len(shingles), shingles, xxhash.xxh3_128_digest(shingles.tobytes())
+        parity = np.packbits(np.bincount(shingles & (_PARITY_BITS - 1), minlength=_PARITY_BITS) & 1).view(np.int64)
+        return doc_id, len(shingles), shingles, xxhash.xxh3_128_digest(shingles.tobytes()), parity
+
+    return map_rows(texts, describe, "id bigint, size int, tokens array<bigint>, digest binary, parity array<bigint>")
+
 
-    return map_rows(texts, describe, "id bigint, size int, tokens array<bigint>, digest binary")
+def least_difference(parity: Column, other: Column) -> Column:
+    """A lower bound on the tokens that only one of two sets has: each differing bit of their parities takes one."""
+    return sum(F.bit_count(parity[at].bitwiseXOR(other[at])) for at in range(_PARITY_BITS // 64))

@@ -61,7 +61,7 @@ def window_hashes(text: Column, width: int) -> Column:
 
 
 def windows(text: Column, width: int) -> Column:
-    """Each run of ``width`` tokens: its ``hash``, ``position`` and ``symbols``, and hashes of the tokens' ``values``."""
+    """Each run of ``width`` tokens: its ``hash``, ``position`` and ``symbols``, and its hashed ``values``."""
 
     def describe(symbols: list[Column], values: list[Column], at: Column) -> Column:
         return F.struct(

@@ -62,29 +62,22 @@ LAST_PLIES = Model(
     published=False,
 )
 
-# A repeated game row gives a repeated answer, so the rows of a much-repeated game are dealt into lanes.
+# Repeated rows are counted, joined once, and multiplied out in runs of this length on different tasks.
+_RUN = 4096
+_EACH_RUN = f"explode(sequence(1L, copies, {_RUN}L)) AS first_copy"
+_EACH_COPY = f"explode(sequence(first_copy, least(first_copy + {_RUN - 1}, copies))) AS copy"
+
 WINNING_LAST_MOVE = Model(
     "winning_last_move",
     f"""
-    WITH repeated AS (
-        SELECT game_id, ceil(count(*) / {ROWS_PER_LANE}) AS lanes
-        FROM {{staged_games}}
-        GROUP BY game_id
-        HAVING lanes > 1
-        ORDER BY lanes DESC, game_id
-        LIMIT {MAX_HOT_KEYS}
+    WITH games AS (
+        SELECT game_id, max(result) AS result, count(*) AS copies FROM {{staged_games}} GROUP BY game_id
     ),
-    games AS (
-        SELECT /*+ BROADCAST(repeated) */ game_id, result, spark_partition_id() % coalesce(lanes, 1) AS lane
-        FROM {{staged_games}} LEFT JOIN repeated USING (game_id)
-    ),
-    endings AS (
-        SELECT /*+ BROADCAST(repeated) */ *, explode(sequence(0L, coalesce(lanes, 1) - 1)) AS lane
-        FROM {{last_plies}} LEFT JOIN repeated USING (game_id)
+    runs AS (
+        SELECT /*+ REPARTITION(game_id, first_copy) */ *
+        FROM (SELECT *, {_EACH_RUN} FROM games JOIN {{last_plies}} USING (game_id) WHERE result = win_for_mover)
     )
-    SELECT game_id, game_length, move, piece_name
-    FROM games JOIN endings USING (game_id, lane)
-    WHERE result = win_for_mover
+    SELECT game_id, game_length, move, piece_name FROM (SELECT *, {_EACH_COPY} FROM runs)
     """,
 )
 
@@ -125,66 +118,70 @@ def successors_sql(wanted: str = "true", crowded_rows: int = ROWS_PER_LANE, max_
 
     An ordinary game is one window. A game that was sent so often that it has over ``crowded_rows``
     rows would overload that window's task, so it is cut into slices by ply and range of move ids, and
-    the last row of each slice is paired with the first of the next. Copies of one row cannot be told
-    apart by any key, so all but one from each input partition are set aside as followed by their like.
-    A bit mask keeps the plies that hold no wanted move out of those shuffles.
+    the last row of each slice is paired with the first of the next. Its rows are aggregated first:
+    copies of one row become a count, and of a ply without a wanted move only each slice's first row stays.
+
+    Both kinds of game come from the same outer join, so that Spark finds the crowded ones only once.
     """
     leads = (f"lead({name}) OVER in_order AS {name}" for name in ("move_num", "player", "move", "castling"))
-    next_row = f"struct({', '.join(leads)})"
     return f"""
     WITH plies AS (
         SELECT move_id, game_id, move_num, player, move, castling FROM {{staged_moves}}
     ),
     crowded AS (
-        SELECT game_id, min(move_id) AS low_id, max(move_id) AS high_id, count(*) AS size,
-               bit_or(shiftleft(1L, move_num & 63)) FILTER (WHERE {wanted}) AS wanted_plies
+        -- One array, which both kinds of game read whole: lowest id, highest id, slices, mask of wanted plies.
+        SELECT game_id, count(*) AS size,
+               array(
+                   min(move_id), max(move_id), least(count(*) DIV {crowded_rows}, {max_slices}),
+                   bit_or(shiftleft(1L, move_num & 63)) FILTER (WHERE {wanted})
+               ) AS cut
         FROM plies
         GROUP BY game_id
         HAVING size > {crowded_rows}
         ORDER BY size DESC, game_id
         LIMIT {MAX_HOT_KEYS}
     ),
-    in_ordinary_games AS (
+    sliced AS (
         SELECT /*+ BROADCAST(crowded) */ move_id, game_id, move_num, player, move, castling,
-               {next_row} AS successor
-        FROM plies LEFT ANTI JOIN crowded USING (game_id)
-        WINDOW in_order AS (PARTITION BY game_id ORDER BY move_num, move_id)
+               IF(cut IS NULL, -1, coalesce(width_bucket(move_id, cut[0], cut[1], cut[2]), 0)) AS slice,
+               IF(getbit(cut[3], move_num & 63) = 1, move_id, NULL) AS wanted_id
+        FROM plies LEFT JOIN crowded USING (game_id)
     ),
-    sliced AS (
-        SELECT /*+ BROADCAST(crowded) */ move_id, game_id, move_num, player, move, castling, wanted_plies,
-               width_bucket(move_id, low_id, high_id, least(size DIV {crowded_rows}, {max_slices})) AS slice
-        FROM plies JOIN crowded USING (game_id)
+    in_ordinary_games AS (
+        SELECT move_id, game_id, move_num, player, move, castling, struct({", ".join(leads)}) AS successor
+        FROM sliced
+        WHERE slice < 0
+        WINDOW in_order AS (PARTITION BY game_id ORDER BY move_num, move_id)
     ),
-    marked AS (
-        SELECT *, row_number() OVER (PARTITION BY game_id, move_num, move_id, origin ORDER BY move_id) > 1 AS is_copy
-        FROM (SELECT *, spark_partition_id() AS origin FROM sliced WHERE getbit(wanted_plies, move_num & 63) = 1)
+    counted AS (
+        SELECT game_id, move_num, slice, min(move_id) AS move_id, greatest(count(wanted_id), 1) AS copies,
+               min_by(struct(move_num, player, move, castling), move_id) AS ply
+        FROM sliced
+        WHERE slice >= 0
+        GROUP BY game_id, move_num, slice, wanted_id
     ),
     inside_slices AS (
-        SELECT move_id, game_id, move_num, player, move, castling,
-               IF(is_copy, struct(move_num, player, move, castling), {next_row}) AS successor
-        FROM marked
-        WINDOW in_order AS (PARTITION BY game_id, move_num, slice, IF(is_copy, origin, -1) ORDER BY move_id)
+        SELECT *, lead(ply) OVER in_order AS next_in_slice, first(ply) OVER in_order AS head
+        FROM counted
+        WINDOW in_order AS (PARTITION BY game_id, move_num, slice ORDER BY move_id)
     ),
-    slice_ends AS (
-        SELECT game_id, move_num, slice, max(move_id) AS move_id,
-               min_by(struct(move_num, player, move, castling), move_id) AS head,
-               max_by(struct(player, move, castling), move_id) AS tail
-        FROM sliced
-        GROUP BY game_id, move_num, slice
+    runs AS (
+        -- The runs that end a slice meet in one window. All others are spread out.
+        SELECT *,
+               IF(next_in_slice IS NULL AND first_copy + {_RUN} > copies, NULL, xxhash64(move_id, first_copy)) AS lane
+        FROM (SELECT *, {_EACH_RUN} FROM inside_slices)
     ),
     across_slices AS (
-        SELECT move_id, game_id, move_num, tail.*,
-               lead(head) OVER (PARTITION BY game_id ORDER BY move_num, slice) AS successor
-        FROM slice_ends
+        SELECT *, lead(head) OVER (PARTITION BY game_id, lane ORDER BY move_num, slice) AS next_head FROM runs
+    ),
+    in_crowded_games AS (
+        SELECT move_id, game_id, ply.*, IF(copy < copies, ply, coalesce(next_in_slice, next_head)) AS successor
+        FROM (SELECT *, {_EACH_COPY} FROM across_slices)
     )
     SELECT move_id, game_id, move_num, player, move, castling,
            successor.move_num AS next_move_num, successor.player AS next_player,
            successor.move AS next_move, successor.castling AS next_castling
-    FROM (
-        SELECT * FROM in_ordinary_games
-        UNION ALL SELECT * FROM inside_slices WHERE successor.move_num IS NOT NULL
-        UNION ALL SELECT * FROM across_slices
-    )
+    FROM (SELECT * FROM in_ordinary_games UNION ALL SELECT * FROM in_crowded_games)
     WHERE {wanted}
     """
 

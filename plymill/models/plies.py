@@ -57,7 +57,12 @@ def moves_with_games(moves: DataFrame, games: DataFrame) -> DataFrame:
     return lookup(moves, distinct_games(games), ["game_id"], table_rows=games.count())
 
 
-def move_at_ply(wanted: DataFrame, moves: DataFrame, ply_column: str) -> DataFrame:
-    """Add the ``move`` and ``piece_name`` played at ``ply_column`` of each row's game; null if absent."""
-    plies = distinct_plies(moves).select("game_id", F.col("move_num").alias(ply_column), "move", "piece_name")
-    return wanted.join(plies, ["game_id", ply_column], "left")
+def move_at_ply(moves: DataFrame, ply: int | None = None) -> DataFrame:
+    """Each game's length, with the ``move`` and ``piece_name`` at ``ply`` (null if absent) or else at its last.
+
+    A task sends on only about one row per game.
+    """
+    if ply is None:
+        return last_plies(moves).select("game_id", F.col("move_num").alias("game_length"), "move", "piece_name")
+    played = distinct_plies(moves.where(F.col("move_num") == ply)).select("game_id", "move", "piece_name")
+    return game_lengths(moves).join(played, "game_id", "left")

@@ -34,7 +34,8 @@ def ensure_seed(warehouse: Warehouse) -> None:
     """Publish the piece values that were loaded earlier, or the customary ones if there are none."""
     table = warehouse.table(SEEDS, PIECE_COSTS_TABLE, schemas.PIECE_COSTS)
     if not table.exists():
-        table.replace(small_table(warehouse.spark, list(schemas.PIECE_VALUES.items()), table.schema.toDDL()))
+        costs = [(piece, pawns * schemas.COST_PER_PAWN) for piece, pawns in schemas.PIECE_VALUES.items()]
+        table.replace(small_table(warehouse.spark, costs, table.schema.toDDL()))
     warehouse.publish(SEEDS, PIECE_COSTS_TABLE, table)
 
 

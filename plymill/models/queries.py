@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from plymill.functions import notation, results
 from plymill.models import plies
 from plymill.models.definitions import read_model
-from plymill.models.publish import SOURCE_TABLES, attach_sources, inventory, publish_models, publish_piece_costs
+from plymill.models.publish import (
+    PIECE_COSTS_TABLE,
+    SOURCE_TABLES,
+    attach_sources,
+    inventory,
+    publish_models,
+    publish_piece_costs,
+)
 from plymill.schemas import DRAW
 from plymill.sources.tables import read_games, read_moves, read_table
-from plymill.sources.warehouse import GAMES_TABLE, MARTS, MOVES_TABLE, STAGING, Warehouse
+from plymill.sources.warehouse import GAMES_TABLE, MARTS, MOVES_TABLE, SEEDS, STAGING, Warehouse
 
 
 def build_models(
@@ -27,6 +34,13 @@ def build_models(
     return inventory(warehouse)
 
 
+def seed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the piece values, in hundredths of a pawn, from a CSV file into a typed table of the seeds layer."""
+    warehouse = Warehouse.open(spark, output_dir)
+    publish_piece_costs(warehouse, read_table(spark, data_dir, PIECE_COSTS_TABLE))
+    return warehouse.read(SEEDS, PIECE_COSTS_TABLE)
+
+
 def staged_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The games with a fixed list of columns, otherwise untouched so that the tests see every fault."""
     return _through_view(spark, data_dir, output_dir, "staged_games", [GAMES_TABLE])
@@ -95,10 +109,9 @@ def filter_winner_moved_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_game_length(spark, data_dir).where(F.col("result") == results.win_for(last_mover))
 
 
-def lookup_move_at_ply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged move and piece at the last ply of each game."""
-    moves = read_model(spark, data_dir, "staged_moves")
-    return plies.move_at_ply(plies.game_lengths(moves), moves, "game_length")
+def lookup_move_at_ply(spark: SparkSession, data_dir: str, ply: int | None = None) -> DataFrame:
+    """The staged move and piece at the last ply of each game, or at a given one."""
+    return plies.move_at_ply(read_model(spark, data_dir, "staged_moves"), ply)
 
 
 def join_games_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +121,8 @@ def join_games_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_decisive_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capturing moves of games that have a result other than a draw."""
-    return join_games_moves(spark, data_dir).where((F.col("result") != DRAW) & F.col("capture"))
+    captures = read_model(spark, data_dir, "staged_moves").where("capture")
+    return plies.moves_with_games(captures, read_games(spark, data_dir).where(F.col("result") != DRAW))
 
 
 def _through_view(

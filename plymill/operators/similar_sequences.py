@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from plymill.functions.common import array_literal, evaluated_once
 from plymill.functions.movetext import token_count
 from plymill.operators.joins import lookup
-from plymill.sources.scratch import materialize
+from plymill.sources.scratch import Keep, materialize, scratch_tables
 
 # Sequences whose lengths are within this factor share a cut into stripes.
 _LENGTH_CLASS_GROWTH = 1.2
@@ -39,16 +39,16 @@ def similar_pairs(sequences: DataFrame, threshold: float, min_length: int) -> Da
     text = F.array_join("tokens", " ")
     rows = sequences.toDF("id", "tokens").select("id", text.alias("text"))
     rows = materialize(rows.withColumn("digest", F.unhex(F.sha2("text", 256))))
-    distinct = materialize(rows.groupBy("digest", "text").agg(F.min("id").alias("id"), F.count("*").alias("count")))
-
-    pairs = materialize(_sharing_a_signature(_signatures(distinct, bar, min_length), bar))
-    described = distinct.select("id", "digest", "text", _tiles().alias("tiles"))
-    candidates = pairs
-    for side in "ab":
-        key = f"id_{side}"
-        candidates = lookup(candidates, _suffixed(described, side), [key], key_counts=pairs.groupBy(key).count())
-    copies = distinct.where(F.col("count") > 1).select("digest", _tiles(), "digest", _tiles(), F.lit(1.0))
-    matches = materialize(_verified(candidates, bar).union(copies))
+    with scratch_tables(sequences.sparkSession) as keep:
+        distinct = keep(rows.groupBy("digest", "text").agg(F.min("id").alias("id"), F.count("*").alias("count")))
+        pairs = keep(_sharing_a_signature(keep(_signatures(distinct, bar, min_length)), bar, keep))
+        described = distinct.select("id", "digest", "text", _tiles().alias("tiles"))
+        candidates = pairs
+        for side in "ab":
+            key = f"id_{side}"
+            candidates = lookup(candidates, _suffixed(described, side), [key], key_counts=pairs.groupBy(key).count())
+        copies = distinct.where(F.col("count") > 1).select("digest", _tiles(), "digest", _tiles(), F.lit(1.0))
+        matches = materialize(_verified(candidates, bar).union(copies))
     return _with_all_copies(matches, rows.select("digest", "id"))
 
 
@@ -83,10 +83,9 @@ def _signatures(distinct: DataFrame, bar: Fraction, min_length: int) -> DataFram
     )
 
 
-def _sharing_a_signature(signatures: DataFrame, bar: Fraction) -> DataFrame:
+def _sharing_a_signature(signatures: DataFrame, bar: Fraction, keep: Keep) -> DataFrame:
     """Pairs of a sequence ``id_a`` and a longer ``id_b`` that agree on one of the first one's stripes."""
-    signatures = materialize(signatures)
-    shared = materialize(signatures.groupBy("signature").count().where(F.col("count") > 1))
+    shared = keep(signatures.groupBy("signature").count().where(F.col("count") > 1))
     meeting = lookup(signatures, shared, ["signature"], table_rows=shared.count(), key_counts=shared)
     shorter = meeting.where("own_class").select(
         "signature", _every_tile(_tiles()).alias("tile"), F.struct("length", "id").alias("a")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plymill.functions.common import row_hash
+
 
 def content_id(rows: DataFrame) -> str:
     """A name that depends on the rows alone, not on their order or on how they are split into files."""
-    # The hash skips nulls, so it is told where they are.
-    row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
-    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    count, total = rows.agg(F.count("*"), F.sum(row_hash(*map(F.col, rows.columns)).cast("decimal(38,0)"))).first()
     return f"{count}-{int(total or 0) % 2**128:x}"

@@ -69,11 +69,10 @@ def verify_extracts(extracts: DataFrame, row_limit: int) -> None:
     """Fail if an extract is over the limit, unless it is one game that no extract could hold."""
     oversized = (
         extracts.groupBy("extract_no")
-        .agg(F.count("*").alias("rows"), (F.min("game_id") == F.max("game_id")).alias("one_game"))
+        .agg(F.count("*").alias("rows"), F.min("game_id").alias("first_game"), F.max("game_id").alias("last_game"))
         .where(F.col("rows") > row_limit)
     )
-    unavoidable, overfilled = oversized.agg(F.count_if("one_game"), F.count_if(~F.col("one_game"))).first()
-    if overfilled:
-        raise RuntimeError(f"{overfilled} extracts hold several games and over {row_limit} rows")
-    if unavoidable:
-        log.warning("%d games have over %d plies and fill an extract each", unavoidable, row_limit)
+    for extract in oversized.toLocalIterator():
+        if extract.first_game != extract.last_game:
+            raise RuntimeError(f"Extract {extract.extract_no} holds several games and over {row_limit} rows")
+        log.warning("Game %d alone has %d plies, over the limit of %d", extract.first_game, extract.rows, row_limit)

@@ -10,7 +10,7 @@ from plymill import schemas
 from plymill.models.plies import distinct_games
 from plymill.plans.batch_ids import content_id
 from plymill.sources.scratch import materialize
-from plymill.sources.stored_table import StoredTable, id_blocks
+from plymill.sources.stored_table import StoredTable
 from plymill.sources.warehouse import Warehouse
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -26,7 +26,7 @@ def latest_fixes(fixes: DataFrame) -> DataFrame:
 def holding_fixes(warehouse: Warehouse) -> StoredTable:
     """The fix that holds for each game ever fixed, and whether the first one inserted or updated it."""
     schema = StructType([*schemas.GAME_FIXES.fields, StructField("action", StringType())])
-    return StoredTable(warehouse.journal_folder("holding_fixes"), schema, id_blocks("game_id"))
+    return StoredTable(warehouse.journal_folder("holding_fixes"), schema, "game_id")
 
 
 def merge_fixes(fixes: DataFrame, warehouse: Warehouse) -> None:

@@ -16,7 +16,8 @@ from plymill.operators.concurrent import map_concurrently
 from plymill.sources.csv_export import read_export, write_export
 from plymill.sources.csv_reader import SOURCE_ORDER, scan_csv_folder
 from plymill.sources.files import Folder
-from plymill.sources.stored_table import StoredTable, commit
+from plymill.sources.stored_table import Layout, StoredTable
+from plymill.sources.versions import commit_together
 from plymill.sources.warehouse import GAMES_TABLE, MARTS, MOVES_TABLE, Warehouse
 
 
@@ -44,8 +45,8 @@ def load_batch(
 ) -> LoadReport:
     """Export the batch as CSV, load the exports as typed tables, and publish them in the marts layer.
 
-    A rerun replaces everything. Tables are published only when all of them are complete, so a load
-    that is stopped at any point can simply be started again.
+    A rerun replaces everything. One marker commits all tables when they are complete, so a load that
+    is stopped at any point leaves games and moves that match, and can simply be started again.
     """
     outputs = []
     if GAMES_TABLE in tables:
@@ -53,8 +54,7 @@ def load_batch(
     if MOVES_TABLE in tables:
         outputs.append(_Output(MOVES_TABLE, warehouse.moves, batch.moves(), batch.move_count))
 
-    for draft in map_concurrently(warehouse.spark, partial(_export_and_draft, warehouse), outputs):
-        commit(draft)
+    commit_together(map_concurrently(warehouse.spark, partial(_export_and_draft, warehouse, batch.game_count), outputs))
     for output in outputs:
         warehouse.publish(MARTS, output.name, output.table)
 
@@ -82,7 +82,7 @@ def start_from(warehouse: Warehouse, games: DataFrame, moves: DataFrame) -> None
     """Fill the tables that the warehouse does not have yet with copies of existing ones."""
     for table, rows in ((warehouse.games, games), (warehouse.moves, moves)):
         if not table.exists():
-            table.replace(rows)
+            table.replace(rows, regroup=True)
 
 
 def games_with_move_totals(warehouse: Warehouse) -> DataFrame:
@@ -99,10 +99,10 @@ def games_with_move_totals(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(MARTS, GAMES_TABLE).join(totals, "game_id", "left")
 
 
-def _export_and_draft(warehouse: Warehouse, output: _Output) -> Folder:
+def _export_and_draft(warehouse: Warehouse, game_count: int, output: _Output) -> Folder:
     export, table = warehouse.export_folder(output.name), output.table
     write_export(output.rows, export, key=table.schema.names[0])
-    draft = table.draft(read_export(export, table.schema))
+    draft = table.draft(read_export(export, table.schema), layout=Layout.for_size(output.row_count, game_count))
     arrived = table.read(draft).count()
     if arrived != output.row_count:
         raise RuntimeError(f"{output.name} received {arrived} of {output.row_count} rows and was left unchanged")

@@ -6,6 +6,7 @@ Without ``output_dir`` a job writes to a throwaway warehouse under the session's
 from __future__ import annotations
 
 from contextlib import nullcontext
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ from plymill.ingest.batch import Batch
 from plymill.ingest.rules import DASHBOARD_ROW_LIMIT, DEFAULT_RULES, LoadRules
 from plymill.models.plies import distinct_games
 from plymill.models.publish import attach_sources
-from plymill.plans import daily_table, database_load, exports, fixes, load
+from plymill.plans import daily_table, database_load, exports, fixes, history, load
 from plymill.plans.append import append_batch
+from plymill.plans.archive_import import import_csv_folder
 from plymill.plans.refresh import refresh
+from plymill.plans.release import publish_tested
 from plymill.plans.repair import repair_moves
 from plymill.sources.csv_export import read_export, write_export
 from plymill.sources.database import Database, embedded_database
@@ -27,6 +30,14 @@ from plymill.sources.uploads import restore_uploads
 from plymill.sources.warehouse import GAMES_TABLE, MARTS, MOVES_TABLE, STAGING, Warehouse
 
 
+def import_raw_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the raw games archive, with all its columns, from the uploaded CSV files."""
+    output = Warehouse.open(spark, output_dir)
+    uploads = restore_uploads(read_table(spark, data_dir, "csv_lines"))
+    import_csv_folder(uploads.folder, output, uploads.line_sep)
+    return read_raw_games(spark, output.root.path)
+
+
 def etl_games(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: LoadRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -94,6 +105,22 @@ def merge_game_fixes(spark: SparkSession, data_dir: str, output_dir: str | None
     return fixes.games_after_fixes(warehouse)
 
 
+def game_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str | None = None
+) -> DataFrame:
+    """Add the fixes to the dated history of every game, and return it or the games ``as_of`` a time."""
+    warehouse = Warehouse.open(spark, output_dir)
+    history.start_history(warehouse, read_games(spark, data_dir))
+    periods = history.record_fixes(warehouse, read_table(spark, data_dir, "game_fixes"))
+    return history.games_as_of(periods, datetime.fromisoformat(as_of)) if as_of else periods
+
+
+def publish_tested_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the whole games that pass the data tests, quarantine the others, and give each game's verdict."""
+    games, moves = read_games(spark, data_dir), read_moves(spark, data_dir)
+    return publish_tested(games, moves, Warehouse.open(spark, output_dir)).verdicts()
+
+
 def repair_loaded_moves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a repaired moves table, and list the codes that were corrected."""
     warehouse = Warehouse.open(spark, output_dir)

@@ -3,34 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from plymill.ingest.batch import Batch
 from plymill.ingest.rules import DEFAULT_RULES, LoadRules
-from plymill.models.publish import publish_models, publish_piece_costs
+from plymill.models.publish import ensure_seed, publish_models, publish_piece_costs
 from plymill.plans.load import LoadReport, load_batch
+from plymill.quality.offenders import store_offenders
 from plymill.quality.report import Report, run_checks
 from plymill.quality.suite import SUITE, Check
 from plymill.sources.warehouse import STAGING, Warehouse
 
 
 def refresh(
-    raw: DataFrame, piece_costs: DataFrame, warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES
+    raw: DataFrame, piece_costs: DataFrame | None, warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES
 ) -> tuple[LoadReport, Report]:
     """Rebuild the tables, the models and the test report from raw games.
 
     Every step replaces its own output, so a restart gives the same result. Failed checks are reported
-    and remove no rows.
+    and remove no rows. Without ``piece_costs``, the earlier or else the customary values are published.
     """
     load_report = load_batch(Batch.of(raw, rules), warehouse)
-    publish_piece_costs(warehouse, piece_costs)
+    if piece_costs is None:
+        ensure_seed(warehouse)
+    else:
+        publish_piece_costs(warehouse, piece_costs)
     publish_models(warehouse)
     return load_report, check_published_models(warehouse)
 
 
-def check_published_models(warehouse: Warehouse, checks: Sequence[Check] = SUITE) -> Report:
-    """Test the models through their published names, and store the report."""
-    report = run_checks(warehouse.spark, checks, lambda name: warehouse.read(STAGING, name))
+def check_published_models(
+    warehouse: Warehouse, checks: Sequence[Check] = SUITE, *, with_offenders: bool = False
+) -> Report:
+    """Test the models through their published names, and store the report and, if asked, the offenders."""
+    read_model = partial(warehouse.read, STAGING)
+    report = run_checks(warehouse.spark, checks, read_model)
     report.store(warehouse)
+    if with_offenders:
+        store_offenders(warehouse, [each.check for each in report.outcomes if each.failures], read_model)
     return report

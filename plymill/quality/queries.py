@@ -13,6 +13,8 @@ from plymill.ingest.rules import DASHBOARD_ROW_LIMIT, DEFAULT_RULES, LoadRules
 from plymill.models.definitions import read_model
 from plymill.models.plies import distinct_games
 from plymill.quality import audits, headers, listings, rules, suite
+from plymill.quality.offenders import store_offenders
+from plymill.quality.reconciliation import reconcile
 from plymill.quality.report import run_checks
 from plymill.sources.tables import read_archive, read_games, read_moves, read_raw_games, read_table, table_folder
 from plymill.sources.warehouse import GAMES_TABLE, MOVES_TABLE, Warehouse
@@ -34,6 +36,18 @@ def quality_report(
     return report.store(Warehouse.open(spark, output_dir))
 
 
+def quality_failures(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models: Collection[str] = (),
+    tags: Collection[str] = (),
+) -> DataFrame:
+    """The games and moves behind every failed check of the suite, or of those chosen by model and tag."""
+    warehouse = Warehouse.open(spark, output_dir)
+    return store_offenders(warehouse, suite.choose(models, tags), partial(read_model, spark, data_dir))
+
+
 def quality_report_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the checks on the staged games."""
     return quality_report(spark, data_dir, models=["staged_games"]).drop("model", "run_status")
@@ -165,6 +179,14 @@ def check_result_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.result_faults(read_archive(spark, data_dir))
 
 
+def reconcile_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_rules: LoadRules = DEFAULT_RULES
+) -> DataFrame:
+    """The games that the warehouse lost, changed or has beyond the raw records that it was loaded from."""
+    tables = (read_table(spark, data_dir, name) for name in ("source_games", GAMES_TABLE, MOVES_TABLE))
+    return reconcile(*tables, Warehouse.open(spark, output_dir), load_rules)
+
+
 def invalid_notation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored moves that are not well-formed algebraic notation."""
     return audits.invalid_notation(read_moves(spark, data_dir))

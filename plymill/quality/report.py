@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from plymill.operators.concurrent import map_concurrently
 from plymill.quality.listings import bad_value_counts
-from plymill.quality.rules import CrossModelRule, GroupRule, Models, ValueRule
+from plymill.quality.rules import EqualRowCount, GroupRule, Models, Relationship, ValueRule
 from plymill.quality.suite import ERROR, PASS, WARN, Check
-from plymill.sources.scratch import materialize
+from plymill.sources.scratch import Keep, staged
 from plymill.sources.tables import small_table
 from plymill.sources.warehouse import AUDIT, Warehouse
 
@@ -25,7 +26,7 @@ REPORT_TABLE = "quality_report"
 _REPORT_SCHEMA = "model string, check_name string, severity string, failures bigint, status string, run_status string"
 
 # These only project their source, so scanning them again is cheaper than storing them.
-_CHEAP_MODELS = ("staged_games", "staged_moves")
+CHEAP_MODELS = ("staged_games", "staged_moves")
 
 
 class QualityError(Exception):
@@ -76,9 +77,9 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], read_model: Callabl
     def failures_of(model: str) -> dict[str, int]:
         own = [check for check in checks if check.model == model]
         others = {name: read_model(name) for check in own for name in check.other_models}
-        rows = read_model(model) if model in _CHEAP_MODELS else materialize(read_model(model))
-        found = reduce(DataFrame.union, _passes(rows, own, others)).toDF("check", "failures")
-        return dict(found.groupBy("check").sum("failures").collect())
+        with ExitStack() as tables:
+            found = _passes(model, read_model(model), own, others, lambda df: tables.enter_context(staged(df)))
+            return dict(reduce(DataFrame.union, found).toDF("check", "n").dropna().groupBy("check").sum("n").collect())
 
     models = sorted({check.model for check in checks})
     failures = dict(zip(models, map_concurrently(spark, failures_of, models), strict=True))
@@ -87,23 +88,48 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], read_model: Callabl
     return report
 
 
-def _passes(rows: DataFrame, checks: Sequence[Check], others: Models) -> Iterator[DataFrame]:
-    """Tables of check name and failures: one for all value rules and one per grain, not one per check."""
+def _passes(model: str, rows: DataFrame, checks: Sequence[Check], others: Models, keep: Keep) -> Iterator[DataFrame]:
+    """Tables of check name and failures, from one scan for all value rules and one per finest grain."""
+    rows = rows if model in CHEAP_MODELS else keep(rows)
     if on_values := {check.name: check for check in checks if isinstance(check.rule, ValueRule)}:
         by_row = F.col("label").isin([name for name, check in on_values.items() if check.rule.counts_rows])
         yield bad_value_counts(rows, on_values).select("label", F.when(by_row, F.col("n_rows")).otherwise(1))
 
-    on_groups = [check for check in checks if isinstance(check.rule, GroupRule)]
-    for grain in dict.fromkeys(check.rule.grain for check in on_groups):
-        yield _broken_groups(rows, grain, [check for check in on_groups if check.rule.grain == grain])
+    on_groups = [check for check in checks if isinstance(check.rule, GroupRule | Relationship)]
+    while on_groups:
+        finest = max((check.rule.grain for check in on_groups), key=len)
+        served = [check for check in on_groups if set(check.rule.grain) <= set(finest)]
+        yield from _group_failures(rows, finest, served, others, keep)
+        on_groups = [check for check in on_groups if check not in served]
 
     for check in checks:
-        if isinstance(check.rule, CrossModelRule):
+        if isinstance(check.rule, EqualRowCount):
             yield check.rule.failure_count(rows.where(check.where), others).select(F.lit(check.name), "failures")
 
 
-def _broken_groups(rows: DataFrame, grain: tuple[str, ...], checks: Sequence[Check]) -> DataFrame:
-    counted = {check: check.counted_rows() for check in checks}
-    broken = F.array(*(F.when(check.rule.is_broken(counted[check]), check.name) for check in checks))
-    groups = rows.where(reduce(or_, counted.values())).groupBy(*grain).agg(broken.alias("broken"))
-    return groups.select(F.explode("broken").alias("check"), F.lit(1)).where(F.col("check").isNotNull())
+def _group_failures(
+    rows: DataFrame, finest: tuple[str, ...], checks: Sequence[Check], others: Models, keep: Keep
+) -> Iterator[DataFrame]:
+    """Total the measures of all checks at the finest grain, and roll that up to the grain of each."""
+    measures = {
+        check: {f"{name}_{at}": measure for name, measure in check.rule.measures(check.counted_rows()).items()}
+        for at, check in enumerate(checks)
+    }
+    totals = [fold(value).alias(name) for own in measures.values() for name, (fold, value) in own.items()]
+    summary = rows.where(reduce(or_, (check.counted_rows() for check in checks))).groupBy(*finest).agg(*totals)
+    grains = dict.fromkeys(check.rule.grain for check in checks)
+    # A table's row count alone is not worth storing the summary for.
+    summary = keep(summary) if sum(map(bool, grains)) > 1 else summary
+
+    for grain in grains:
+        own = [check for check in checks if check.rule.grain == grain]
+        rolled_up = [fold(F.col(name)).alias(name) for check in own for name, (fold, _) in measures[check].items()]
+        groups = summary if grain == finest else summary.groupBy(*grain).agg(*rolled_up)
+        broken = []
+        for check in own:
+            if isinstance(check.rule, Relationship):
+                yield check.rule.orphans(groups, others).select(F.lit(check.name), *measures[check])
+            else:
+                broken.append(F.when(check.rule.is_broken_by(*map(F.col, measures[check])), check.name))
+        if broken:
+            yield groups.select(F.explode(F.array(*broken)), F.lit(1))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,8 @@ from plymill.schemas import CHECKMATE
 from plymill.sources.scratch import materialize
 
 Models = Mapping[str, DataFrame]
+# A value per row, and the aggregate (a sum, minimum or maximum) that folds such values in any number of stages.
+Measure = tuple[Callable[[Column], Column], Column]
 
 
 class Rule(ABC):
@@ -62,7 +64,7 @@ class AcceptedValues(ValueRule):
 
 
 class GroupRule(Rule):
-    """A rule that groups of rows break. Rules with the same ``grain`` share one pass."""
+    """A rule that groups of rows break. Rules share a pass if the ``grain`` of one includes the others."""
 
     grain: tuple[str, ...]
 
@@ -71,8 +73,26 @@ class GroupRule(Rule):
         return F.lit(True)
 
     @abstractmethod
+    def measures(self, counted: Column) -> dict[str, Measure]:
+        """What has to be known about the ``counted`` rows of a group."""
+
+    @abstractmethod
+    def is_broken_by(self, *totals: Column) -> Column:
+        """Whether a group with these totals of the measures breaks the rule."""
+
     def is_broken(self, counted: Column) -> Column:
         """An aggregate: whether the ``counted`` rows of one group break the rule."""
+        return self.is_broken_by(*(fold(value) for fold, value in self.measures(counted).values()))
+
+    def violations(self, rows: DataFrame, models: Models) -> DataFrame:
+        measures = self.measures(F.lit(True))
+        totals = [fold(value).alias(name) for name, (fold, value) in measures.items()]
+        groups = rows.where(self.concerns()).groupBy(*self.grain).agg(*totals)
+        return groups.where(self.is_broken_by(*map(F.col, measures)))
+
+
+def row_count(counted: Column) -> dict[str, Measure]:
+    return {"n_rows": (F.sum, counted.cast("bigint"))}
 
 
 @dataclass(frozen=True)
@@ -86,17 +106,28 @@ class CountLimit(GroupRule):
     def concerns(self) -> Column:
         return F.expr(self.condition)
 
-    def is_broken(self, counted: Column) -> Column:
-        return F.count_if(counted) > self.limit
+    def measures(self, counted: Column) -> dict[str, Measure]:
+        return row_count(counted)
 
-    def violations(self, rows: DataFrame, models: Models) -> DataFrame:
-        counts = rows.where(self.concerns()).groupBy(*self.grain).agg(F.count("*").alias("n_rows"))
-        return counts.where(F.col("n_rows") > self.limit)
+    def is_broken_by(self, n_rows: Column) -> Column:
+        return n_rows > self.limit
+
+
+class Unique(CountLimit):
+    """No value of ``column`` but null occurs twice."""
+
+    @property
+    def column(self) -> str:
+        return self.grain[0]
+
+    def holders(self, rows: DataFrame) -> DataFrame:
+        """All rows that hold a repeated value."""
+        repeated = materialize(self.violations(rows, {}).withColumnRenamed("n_rows", "count"))
+        return lookup(rows, repeated, self.grain, "left_semi", table_rows=repeated.count(), key_counts=repeated)
 
 
-def unique(column: str) -> CountLimit:
-    """No value but null occurs twice."""
-    return CountLimit(1, (column,), f"{column} IS NOT NULL")
+def unique(column: str) -> Unique:
+    return Unique(1, (column,), f"{column} IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -105,25 +136,15 @@ class CheckmateIsLast(GroupRule):
 
     grain: tuple[str, ...] = ("game_id",)
 
-    def is_broken(self, counted: Column) -> Column:
-        return self._goes_on(**self._plies(counted))
-
-    def violations(self, rows: DataFrame, models: Models) -> DataFrame:
-        plies = self._plies(F.lit(True))
-        games = rows.groupBy(*self.grain).agg(*(ply.alias(name) for name, ply in plies.items()))
-        return games.where(self._goes_on(*map(F.col, plies)))
-
-    @staticmethod
-    def _plies(counted: Column) -> dict[str, Column]:
+    def measures(self, counted: Column) -> dict[str, Measure]:
         ply = F.when(counted, F.col("move_num"))
         return {
-            "last_move": F.max(ply),
-            "last_position_move": F.min(F.when(F.col("position") == CHECKMATE, ply)),
-            "last_hashtag_move": F.min(F.when(F.col("move").endswith("#"), ply)),
+            "last_move": (F.max, ply),
+            "last_position_move": (F.min, F.when(F.col("position") == CHECKMATE, ply)),
+            "last_hashtag_move": (F.min, F.when(F.col("move").endswith("#"), ply)),
         }
 
-    @staticmethod
-    def _goes_on(last_move: Column, last_position_move: Column, last_hashtag_move: Column) -> Column:
+    def is_broken_by(self, last_move: Column, last_position_move: Column, last_hashtag_move: Column) -> Column:
         return F.least(last_position_move, last_hashtag_move) < last_move
 
 
@@ -132,10 +153,6 @@ class CrossModelRule(Rule):
 
     other: str
 
-    @abstractmethod
-    def failure_count(self, rows: DataFrame, models: Models) -> DataFrame:
-        """Rows whose column ``failures`` adds up to the number of failures."""
-
 
 @dataclass(frozen=True)
 class Relationship(CrossModelRule):
@@ -145,14 +162,24 @@ class Relationship(CrossModelRule):
     other: str
     other_column: str
 
-    def failure_count(self, rows: DataFrame, models: Models) -> DataFrame:
-        keys = rows.where(F.col(self.column).isNotNull()).groupBy(self.column)
+    @property
+    def grain(self) -> tuple[str, ...]:
+        return (self.column,)
+
+    def concerns(self) -> Column:
+        return F.col(self.column).isNotNull()
+
+    def measures(self, counted: Column) -> dict[str, Measure]:
+        return row_count(counted)
+
+    def orphans(self, keys: DataFrame, models: Models) -> DataFrame:
+        """Of ``keys``, which has one row per value of the column, the rows without a parent."""
         parents = models[self.other].select(F.col(self.other_column).alias(self.column)).distinct()
-        return keys.agg(F.count("*").alias("failures")).join(parents, self.column, "left_anti")
+        return keys.where(self.concerns()).join(parents, self.column, "left_anti")
 
     def violations(self, rows: DataFrame, models: Models) -> DataFrame:
         """Orphan keys are found first. They are usually few, and then the rows need no shuffle."""
-        orphans = materialize(self.failure_count(rows, models).select(self.column))
+        orphans = materialize(self.orphans(rows.select(self.column).distinct(), models))
         return lookup(rows, orphans, [self.column], "left_semi", table_rows=orphans.count())
 
 

@@ -26,6 +26,8 @@ CHECK, CHECKMATE = 1, 2
 
 # The customary value of each piece, in pawns.
 PIECE_VALUES = {KING: 0, QUEEN: 9, ROOK: 5, BISHOP: 3, KNIGHT: 3, PAWN: 1}
+# The piece_costs table counts in hundredths of a pawn.
+COST_PER_PAWN = 100
 
 # Results as game records write them.
 WHITE_WIN, DRAW, BLACK_WIN, UNFINISHED = "1-0", "1/2-1/2", "0-1", "*"
@@ -57,6 +59,16 @@ RAW_GAMES = schema_of(
 # The headers of the six columns that the load needs, as CSV files spell them.
 NEEDED_HEADERS = ("Event", "Result", "UTCDate", "Opening", "Termination", "AN")
 NEEDED_COLUMNS = tuple(header.lower() for header in NEEDED_HEADERS)
+# The other columns of the archive, with the headers that a file may have for them.
+OPTIONAL_HEADERS = {
+    "white": "White",
+    "black": "Black",
+    "utctime": "UTCTime",
+    "white_elo": "WhiteElo",
+    "black_elo": "BlackElo",
+    "eco": "ECO",
+    "time_control": "TimeControl",
+}
 
 CSV_LINES = schema_of(file_id=LongType(), line_no=LongType(), line=StringType())
 
@@ -89,6 +101,8 @@ GAME_FIXES = StructType(
 
 PIECE_COSTS = schema_of(piece_id=LongType(), piece_cost=IntegerType())
 
+SOURCE_GAMES = schema_of(game_id=LongType(), **dict.fromkeys(NEEDED_COLUMNS, StringType()))
+
 TABLES = {
     "raw_games": RAW_GAMES,
     "csv_lines": CSV_LINES,
@@ -96,4 +110,5 @@ TABLES = {
     "loaded_moves": MOVES,
     "game_fixes": GAME_FIXES,
     "piece_costs": PIECE_COSTS,
+    "source_games": SOURCE_GAMES,
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from plymill.sources.files import Folder
 from plymill.sources.tables import empty_table
 
-_BATCH = "batch"
+BATCH = "batch"
 
 
 @dataclass(frozen=True)
@@ -22,13 +23,23 @@ class BatchTable:
     schema: StructType
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        target = f"{self.folder.claim()}/{_BATCH}={batch_no:d}"
+        target = f"{self.folder.claim()}/{BATCH}={batch_no:d}"
         rows.select(*self.schema.names).write.parquet(target, mode="overwrite")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``."""
-        spark = self.folder.spark
+        return self.read_numbered(before=before).drop(BATCH)
+
+    def read_numbered(self, since: int | None = None, before: int | None = None) -> DataFrame:
+        """The rows of a range of batches, with the number of their batch."""
+        spark, schema = self.folder.spark, StructType([*self.schema, StructField(BATCH, LongType())])
         if not self.folder.exists():
-            return empty_table(spark, self.schema)
-        rows = spark.read.schema(StructType([*self.schema, StructField(_BATCH, LongType())])).parquet(self.folder.path)
-        return (rows if before is None else rows.where(F.col(_BATCH) < before)).drop(_BATCH)
+            return empty_table(spark, schema)
+        rows = spark.read.schema(schema).parquet(self.folder.path)
+        rows = rows if since is None else rows.where(F.col(BATCH) >= since)
+        return rows if before is None else rows.where(F.col(BATCH) < before)
+
+    def size(self, batch_numbers: Iterable[int]) -> int:
+        """The bytes that these batches take."""
+        batches = (self.folder / f"{BATCH}={batch_no:d}" for batch_no in batch_numbers)
+        return sum(batch.size() for batch in batches if batch.exists())

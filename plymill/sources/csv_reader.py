@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,7 +26,7 @@ class CsvScan:
     """The lines after the headers, located by ``file`` and ``line_no`` (the header is line 0).
 
     Attributes:
-        records: The lines that read as games, with the six needed values.
+        records: The lines that read as games, with the six needed values and any optional ones.
         rejects: All other lines, with their ``reason`` and text.
     """
 
@@ -34,11 +34,15 @@ class CsvScan:
     rejects: DataFrame
 
 
-def scan_csv_folder(folder: Folder, line_sep: str | None = None) -> CsvScan:
+def scan_csv_folder(folder: Folder, line_sep: str | None = None, optional: Mapping[str, str] | None = None) -> CsvScan:
     """Read every file in or below ``folder``. A bad line or a bad file never stops the read.
 
     Records never span lines, so Spark splits large files and any number of tasks share one of them.
+
+    Args:
+        optional: Further columns to read, with their headers. Each is null for a file that lacks it.
     """
+    headers = {**dict(zip(NEEDED_COLUMNS, NEEDED_HEADERS, strict=True)), **(optional or {})}
     text = folder.spark.read.text(folder.path, lineSep=line_sep, recursiveFileLookup=True)
     lines = text.select(
         F.col("_metadata.file_path").alias("file"),
@@ -46,11 +50,11 @@ def scan_csv_folder(folder: Folder, line_sep: str | None = None) -> CsvScan:
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-    with_layout = lookup(lines, _layouts(lines), ["file"], table_rows=input_file_count(text))
-    parsed = materialize(_parse(with_layout))
+    with_layout = lookup(lines, _layouts(lines, list(headers.values())), ["file"], table_rows=input_file_count(text))
+    parsed = materialize(_parse(with_layout, list(headers)))
     body = number_as_read(parsed, "split", "serial", "line_no", per=["file"]).where(F.col("line_no") > 0)
     return CsvScan(
-        records=body.where(F.col("reason").isNull()).select(*SOURCE_ORDER, *NEEDED_COLUMNS),
+        records=body.where(F.col("reason").isNull()).select(*SOURCE_ORDER, *headers),
         rejects=body.where(F.col("reason").isNotNull()).select(*SOURCE_ORDER, "reason", "line"),
     )
 
@@ -66,8 +70,8 @@ def append_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), batches)
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its header, the number of fields, and where the needed ones are (null if unusable).
+def _layouts(lines: DataFrame, wanted: list[str]) -> DataFrame:
+    """Per file: its header, the number of fields, and where the wanted ones are (null if unusable).
 
     The text source has already dropped a byte order mark at the start of the file.
     """
@@ -75,13 +79,13 @@ def _layouts(lines: DataFrame) -> DataFrame:
     named = headers.withColumn("names", F.transform(csv_line.fields(F.col("header")), csv_line.unquote))
     needed = F.lit(list(NEEDED_HEADERS))
     names_each_once = F.forall(needed, lambda one: F.size(F.filter("names", lambda name: name == one)) == 1)
-    places = F.transform(needed, lambda one: F.array_position("names", one).cast("int"))
+    places = F.transform(F.lit(wanted), lambda one: F.array_position("names", one).cast("int") - 1)
     return named.select(
         "file", "header", F.array_size("names").alias("width"), F.when(names_each_once, places).alias("places")
     )
 
 
-def _parse(lines: DataFrame) -> DataFrame:
+def _parse(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     line, fields = F.col("line"), F.col("fields")
     reason = first_match(
         [
@@ -95,10 +99,7 @@ def _parse(lines: DataFrame) -> DataFrame:
     judged = lines.withColumn("fields", csv_line.fields(line)).withColumn("reason", reason)
     accepted = F.col("reason").isNull()
     picked = judged.withColumns(
-        {
-            name: F.when(accepted, F.try_element_at(fields, F.col("places")[at]))
-            for at, name in enumerate(NEEDED_COLUMNS)
-        }
+        {name: F.when(accepted, F.get(fields, F.col("places")[at])) for at, name in enumerate(columns)}
     )
-    values = [null_if_empty(csv_line.unquote(F.col(name))).alias(name) for name in NEEDED_COLUMNS]
+    values = [null_if_empty(csv_line.unquote(F.col(name))).alias(name) for name in columns]
     return picked.select("file", "split", "serial", "reason", F.when(~accepted, line).alias("line"), *values)

@@ -31,6 +31,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.uri().rpartition("/")[0])
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -71,7 +75,7 @@ class Folder:
 
         The claim is a marker beside the folder, so it outlasts a write that is stopped halfway.
         """
-        parent, marker = Folder(self.spark, self.uri().rpartition("/")[0]), f".{self.name}.plymill"
+        parent, marker = self.parent, f".{self.name}.plymill"
         if not (parent / marker).exists():
             if self.names():
                 raise FileExistsError(f"{self.path} holds files that were not written by this package")

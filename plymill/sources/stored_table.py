@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,51 +13,51 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from plymill.operators.joins import BROADCAST_ROWS, join_null_safe, lookup
 from plymill.sources.files import Folder
 from plymill.sources.tables import empty_table
+from plymill.sources.versions import Versions, commit, is_committed
 
 BUCKET = "bucket"
-# A version gets buckets in proportion to the cluster that writes it, and remembers their number.
-_BUCKETS_PER_CORE, _MAX_BUCKETS = 4, 4096
-# When rows are regrouped, a bucket is shared by this many tasks, and by more if it is very large.
-_WRITERS_PER_BUCKET = 32
+ROWS_PER_BUCKET = 4_000_000
+# Even a small table is cut into this many buckets, as long as each gets some rows and some ids.
+_FEW_BUCKETS, MIN_ROWS_PER_BUCKET, MIN_IDS_PER_BUCKET = 24, 200, 16
+_MAX_BUCKETS = 65_536
+# Appended ids get buckets of their own until the table has grown by this factor, and then share the old ones.
+_GROWTH = 4
 # Markers and working folders. Parquet readers skip names that start with an underscore.
-_COMPLETE, _BUCKETS, _STAGED, _EMPTIED, _APPLIED = "_COMPLETE", "_buckets", "_staged", "_emptied", "_applied"
-
-
-def id_blocks(column: str, block_bits: int = 20) -> Callable[[], Column]:
-    """Bucket rows by blocks of consecutive ids, so that a batch of neighbouring ids touches few buckets."""
-    return lambda: F.shiftright(column, block_bits)
+_LAYOUT, _STAGED, _EMPTIED, _APPLIED = "_layout", "_staged", "_emptied", "_applied"
 
 
 @dataclass(frozen=True)
-class StoredTable:
-    """A table in ``folder``, partitioned into buckets so that a change rewrites only what it touches.
+class Layout:
+    """Blocks of consecutive ids are dealt to the buckets in turn, so that neighbouring ids touch few of them."""
 
-    Each replacement is a new numbered subfolder that counts once it is marked complete. Earlier
-    versions stay readable and are left to the owner's retention policy.
-    """
+    ids_per_block: int = 2**20
+    buckets: int = _GROWTH * _FEW_BUCKETS
 
-    folder: Folder
-    schema: StructType
-    bucket_by: Callable[[], Column] | None = None
+    @classmethod
+    def for_size(cls, rows: int, id_span: int) -> Layout:
+        """The layout for so many rows, spread over so many consecutive ids."""
+        if not rows:
+            return cls()
+        at_least = min(rows // MIN_ROWS_PER_BUCKET, _FEW_BUCKETS)
+        wanted = min(max(math.ceil(rows / ROWS_PER_BUCKET), at_least), _MAX_BUCKETS)
+        return cls(max(math.ceil(id_span / wanted), MIN_IDS_PER_BUCKET), _GROWTH * max(wanted, _FEW_BUCKETS))
 
-    def current(self) -> Folder | None:
-        """The folder of the latest complete version."""
-        versions = (self.folder / name for name in reversed(self._version_names()))
-        return next((version for version in versions if (version / _COMPLETE).exists()), None)
+    @classmethod
+    def of(cls, rows: DataFrame, id_column: str) -> Layout:
+        """The layout for ``rows``. A few stray ids do not stretch it."""
+        count, ends = rows.agg(F.count("*"), F.percentile_approx(id_column, [0.01, 0.99], 1_000)).first()
+        return cls.for_size(count, min(ends[1] - ends[0] + 1, 2**62)) if ends else cls()
 
-    def require_current(self) -> Folder:
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"No table has been loaded into {self.folder.path}")
-        return version
 
-    def exists(self) -> bool:
-        return self.current() is not None
+@dataclass(frozen=True)
+class StoredTable(Versions):
+    """A table that is partitioned by its column ``bucket_by``, so that a change rewrites only what it touches.
+
+    Each version gets a layout that suits its size.
+    """
 
-    def superseded(self) -> list[Folder]:
-        """The versions and abandoned drafts from before the current version, which no job reads any more."""
-        current = self.current()
-        return [self.folder / name for name in self._version_names() if current and name < current.name]
+    schema: StructType
+    bucket_by: str | None = None
 
     def read(self, version: Folder | None = None) -> DataFrame:
         """All rows of the current or the given version; none if the table has not been written yet."""
@@ -74,12 +75,11 @@ class StoredTable:
         """Make ``rows`` the next version. Ask to ``regroup`` if each task holds rows of every bucket."""
         commit(self.draft(rows, regroup=regroup))
 
-    def draft(self, rows: DataFrame, *, regroup: bool = False) -> Folder:
-        """Write the next version, which nobody reads until it is given to ``commit``."""
-        number = max((int(name[1:]) for name in self._version_names()), default=0) + 1
-        version = self.folder / f"v{number:08d}"
-        cores = self.folder.spark.sparkContext.defaultParallelism
-        (version / _BUCKETS).mark(str(min(_BUCKETS_PER_CORE * cores, _MAX_BUCKETS)))
+    def draft(self, rows: DataFrame, *, regroup: bool = False, layout: Layout | None = None) -> Folder:
+        """Write the next version, which nobody reads until it is committed. A ``layout`` saves a pass over the rows."""
+        layout = layout or (Layout.of(rows, self.bucket_by) if self.bucket_by else Layout())
+        version = self.next_draft()
+        (version / _LAYOUT).mark(f"{layout.ids_per_block}x{layout.buckets}")
         _add_files(self._bucketed(version, rows, regroup), version)
         return version
 
@@ -138,7 +138,7 @@ class StoredTable:
         version = self.current()
         for name in (version / _STAGED).names() if version else []:
             stage, change_id = version / _STAGED / name, name.rpartition(".")[0]
-            if (stage / _COMPLETE).exists() and not (version / _APPLIED / change_id).exists():
+            if is_committed(stage) and not (version / _APPLIED / change_id).exists():
                 self._apply(version, stage, change_id)
         return version
 
@@ -149,12 +149,10 @@ class StoredTable:
             self._scan(None).drop(BUCKET).write.parquet((version / emptied).path, mode="overwrite")
         (version / _APPLIED).mark(change_id)
 
-    def _version_names(self) -> list[str]:
-        return [name for name in self.folder.names() if name[0] == "v" and name[1:].isdigit()]
-
     def _bucket(self, version: Folder) -> Column:
-        [buckets] = (version / _BUCKETS).names()
-        return F.pmod(self.bucket_by() if self.bucket_by else F.lit(0), int(buckets)).cast("int")
+        [marker] = (version / _LAYOUT).names()
+        layout = Layout(*map(int, marker.split("x")))
+        return F.expr(f"int(pmod({self.bucket_by or 0} div {layout.ids_per_block}, {layout.buckets}))")
 
     def _rows_per_bucket(self, version: Folder, rows: DataFrame) -> dict[int, int]:
         return dict(rows.groupBy(self._bucket(version)).count().collect())
@@ -168,14 +166,7 @@ class StoredTable:
     def _bucketed(self, version: Folder, rows: DataFrame, regroup: bool) -> DataFrame:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         bucketed = typed.withColumn(BUCKET, self._bucket(version))
-        if not regroup:
-            return bucketed
-        writer = F.pmod(F.xxhash64(self.schema.names[0]), _WRITERS_PER_BUCKET)
-        return bucketed.withColumn("_writer", writer).hint("rebalance", BUCKET, "_writer").drop("_writer")
-
-
-def commit(draft: Folder) -> None:
-    draft.mark(_COMPLETE)
+        return bucketed.hint("rebalance", BUCKET) if regroup else bucketed
 
 
 def _add_files(bucketed: DataFrame, folder: Folder) -> None:

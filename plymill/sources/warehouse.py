@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from plymill import schemas
 from plymill.sources.files import Folder
 from plymill.sources.scratch import scratch_folder
-from plymill.sources.stored_table import StoredTable, id_blocks
+from plymill.sources.stored_table import StoredTable
 from plymill.sources.tables import save
 
 log = logging.getLogger(__name__)
@@ -48,11 +48,11 @@ class Warehouse:
 
     @property
     def games(self) -> StoredTable:
-        return StoredTable(self.root / MARTS / GAMES_TABLE, schemas.GAMES, id_blocks("game_id"))
+        return StoredTable(self.root / MARTS / GAMES_TABLE, schemas.GAMES, "game_id")
 
     @property
     def moves(self) -> StoredTable:
-        return StoredTable(self.root / MARTS / MOVES_TABLE, schemas.MOVES, id_blocks("game_id"))
+        return StoredTable(self.root / MARTS / MOVES_TABLE, schemas.MOVES, "game_id")
 
     def table(self, layer: str, name: str, schema: StructType) -> StoredTable:
         """A table that is only ever replaced as a whole."""
@@ -123,7 +123,9 @@ class Warehouse:
     def attach_partitioned(self, layer: str, name: str, files: Folder, schema: StructType, column: str) -> None:
         """Publish Parquet files that lie in one folder per value of ``column``, or update the list of those."""
         self.create_layer(layer)
-        qualified = self.qualified(layer, name)
+        qualified, kind = self.qualified(layer, name), self.kind(layer, name)
+        if kind != "table" or self._location_of(qualified).uri() != files.uri():
+            self._unpublish(qualified, kind)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({_identifier(column)}) LOCATION {_location(files)}"
@@ -137,6 +139,10 @@ class Warehouse:
             self._unpublish(qualified, "table")
         self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
 
+    def _location_of(self, qualified: str) -> Folder:
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}")
+        return Folder(self.spark, description.where("col_name = 'Location'").first()["data_type"])
+
     def _unpublish(self, qualified: str, kind: str | None) -> None:
         """Free a name. Only the catalog entry goes, so a table that owns its files is refused."""
         if kind == "table" and self.spark.catalog.getTable(qualified).tableType == "MANAGED":

@@ -9,10 +9,11 @@ from plymill import schemas
 from plymill.functions import results
 from plymill.models.plies import distinct_games
 from plymill.plans.fixes import latest_fixes
+from plymill.sources.change_log import ChangeLog
 from plymill.sources.files import Folder
-from plymill.sources.stored_table import StoredTable, id_blocks
+from plymill.sources.stored_table import StoredTable
 from plymill.streaming.job import StreamJob
-from plymill.streaming.totals import add_to_totals, change_id
+from plymill.streaming.totals import add_to_totals
 
 
 def fixed_opening_results(fixes: DataFrame, initial_games: DataFrame, folder: Folder) -> StreamJob:
@@ -21,22 +22,18 @@ def fixed_opening_results(fixes: DataFrame, initial_games: DataFrame, folder: Fo
     The state remembers the holding fix of each game, withdrawals included, so an older fix cannot
     bring a game back. Totals change by the difference between a game's old and new row.
     """
-    games = StoredTable(folder / "games", schemas.GAMES, id_blocks("game_id"))
-    if not games.exists():
-        games.replace(distinct_games(initial_games), regroup=True)
+    games = ChangeLog(folder / "games", schemas.GAMES, "game_id")
+    games.start_from(distinct_games(initial_games))
     totals = StoredTable(folder / "totals", _per_opening(initial_games).schema)
     if not totals.exists():
         totals.replace(_per_opening(games.read()))
 
     def store(holding: DataFrame, batch_no: int) -> None:
-        if games.has_applied(change_id(batch_no)):
-            return
-        fixed_ids = holding.select("game_id")
-        old_rows = games.read_near(fixed_ids).join(fixed_ids, "game_id", "left_semi")
+        old_rows = games.read(before=batch_no, ids=holding)
         new_rows = holding.where(~F.col("withdrawn"))
         removed = _per_opening(old_rows).withColumns({name: -F.col(name) for name in results.TALLY_COLUMNS})
         add_to_totals(totals, batch_no, _per_opening(new_rows).unionByName(removed), ["opening"])
-        games.merge(change_id(batch_no), fixed_ids, new_rows)
+        games.record(batch_no, holding, deleted=F.col("withdrawn"))
 
     return StreamJob(latest_fixes(fixes), "update", store, totals.read, folder)
 

@@ -13,13 +13,15 @@ from pyspark.sql.types import StructType
 
 from plymill.functions import notation, results
 from plymill.models.definitions import stage_moves
+from plymill.operators.joins import broadcast_if_small
 from plymill.quality import suite
 from plymill.schemas import BLACK, CHECKMATE, WHITE
+from plymill.sources.change_log import ChangeLog
 from plymill.sources.files import Folder
 from plymill.sources.scratch import staged
-from plymill.sources.stored_table import StoredTable, id_blocks
+from plymill.sources.stored_table import StoredTable
 from plymill.streaming.job import StreamJob
-from plymill.streaming.totals import add_to_totals, change_id
+from plymill.streaming.totals import add_to_totals
 
 # Per rule: the plies that count, and how many of them a game may have.
 GAME_LIMITS = {
@@ -75,12 +77,12 @@ def winning_last_move(games: DataFrame, moves: DataFrame, folder: Folder) -> Str
         .agg(F.max("result").alias("result"), F.max("ply").alias("last"))
         .select("game_id", F.col("last.move_num").alias("game_length"), "last.move", "last.piece_name", "result")
     )
-    answers = StoredTable(folder / "last_moves", so_far.drop("result").schema, id_blocks("game_id"))
+    answers = ChangeLog(folder / "last_moves", so_far.drop("result").schema, "game_id")
 
     def store(changed: DataFrame, batch_no: int) -> None:
         length = F.col("game_length")
         winner_moved_last = length.isNotNull() & (F.col("result") == results.win_for(notation.player(length)))
-        answers.merge(change_id(batch_no), changed.select("game_id"), changed.where(winner_moved_last))
+        answers.record(batch_no, changed, deleted=~winner_moved_last.eqNullSafe(True))
 
     return StreamJob(so_far, "update", store, answers.read, folder)
 
@@ -93,38 +95,37 @@ def piece_usage(moves: DataFrame, games: DataFrame, folder: Folder) -> StreamJob
     group = ["event", "piece_name", "player"]
     usage_schema = "event string, piece_name tinyint, player tinyint, moves bigint, captures bigint"
     usage = StoredTable(folder / "usage", StructType.fromDDL(usage_schema))
-    seen = StoredTable(folder / "seen_ids", StructType.fromDDL("word bigint, seen bigint"), id_blocks("word"))
+    seen = ChangeLog(folder / "seen_ids", StructType.fromDDL("word bigint, seen bigint"), "word")
 
-    def new_usage(arrived: DataFrame) -> DataFrame:
+    def new_usage(arrived: DataFrame, known: DataFrame) -> DataFrame:
         unseen = F.bitwise_not(F.coalesce("seen", F.lit(0)))
         per_game = (
-            arrived.join(seen.read_near(arrived), "word", "left")
+            arrived.join(known, "word", "left")
             .groupBy("game_id", "piece_name", "player")
             .agg(*(F.sum(F.bit_count(unseen.bitwiseAND(F.col(ids)))).alias(ids) for ids in ("moves", "captures")))
         )
-        low, high = arrived.agg(F.min("game_id"), F.max("game_id")).first()
-        events = games.where(F.col("game_id").between(low, high)).select("game_id", "event").distinct()
-        return per_game.join(events, "game_id", "left")
+        low, high, bound = arrived.agg(F.min("game_id"), F.max("game_id"), F.count("*")).first()
+        named = broadcast_if_small(arrived.select("game_id").distinct(), bound)
+        events = games.where(F.col("game_id").between(low, high)).join(named, "game_id", "left_semi")
+        return per_game.join(events.select("game_id", "event").distinct(), "game_id", "left")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        if seen.has_applied(change_id(batch_no)):
-            return
         bit = F.expr("shiftleft(1L, int(move_id & 63))")
         id_sets = batch.groupBy(F.shiftright("move_id", 6).alias("word"), "game_id", "piece_name", "player").agg(
             F.bit_or(bit).alias("moves"), F.bit_or(F.when(F.col("capture"), bit).otherwise(0)).alias("captures")
         )
         with staged(id_sets, folder.spark) as arrived:
-            add_to_totals(usage, batch_no, new_usage(arrived), group)
-            words = arrived.select("word").distinct()
-            both = seen.read_near(words).join(words, "word", "left_semi").union(arrived.select("word", "moves"))
-            seen.merge(change_id(batch_no), words, both.groupBy("word").agg(F.bit_or("seen").alias("seen")))
+            known = seen.read(before=batch_no, ids=arrived.select("word").distinct())
+            add_to_totals(usage, batch_no, new_usage(arrived, known), group)
+            both = known.union(arrived.select("word", "moves"))
+            seen.record(batch_no, both.groupBy("word").agg(F.bit_or("seen").alias("seen")))
 
     return StreamJob(moves, "append", store, usage.read, folder, reads_batch_once=True)
 
 
 def _append_once(findings: DataFrame, folder: Folder, name: str) -> StreamJob:
     """A finding comes up again whenever its game changes, and is stored only the first time."""
-    table = StoredTable(folder / name, findings.schema, id_blocks("game_id"))
+    table = StoredTable(folder / name, findings.schema, "game_id")
 
     def store(found: DataFrame, batch_no: int) -> None:
         if not found.isEmpty():

@@ -46,6 +46,7 @@ def awkward_tables(seed=7):
         "loaded_moves": _moves(rng, played),
         "game_fixes": _fixes(rng),
         "piece_costs": [{"piece_id": piece, "piece_cost": 7 * piece} for piece in (1, 2, 3, 5, 6, 258)],
+        "source_games": _source_games(rng, played),
     }
 
 
@@ -80,6 +81,13 @@ def _raw_games(rng, played):
     return [{**row, "src_row": src_row} for row, src_row in zip(rows, rng.sample(range(-(2**61), 2**61), len(rows)))]
 
 
+def _source_games(rng, played):
+    texts = [*MOVETEXTS[:8], *map(movetext, played * 4)]
+    header = {"utcdate": "2021.02.01", "result": "0-1"}
+    rows = [raw_game(0, an, opening=rng.choice(TEXTS), **header) for an in texts]
+    return [{**row, "game_id": _game_id(number)} for number, row in enumerate(rows, start=1)]
+
+
 def _csv_lines():
     quoted = ",".join(f'"{value}"' for value in RECORD.split(","))
     files = {
@@ -92,6 +100,10 @@ def _csv_lines():
         13: [HEADER],
         14: ["", RECORD],
         15: ["\ufeff\ufeff" + HEADER, RECORD],
+        16: [
+            f"WhiteElo,white,White,White,{HEADER}",
+            *(f"{elo},a,b,c,{RECORD}" for elo in ("1500", '"-07"', "+1", " 1", "1.0", "2147483648", "?", "")),
+        ],
         2**62: [HEADER + ',"', RECORD],
     }
     return [

@@ -74,7 +74,7 @@ def frame(spark, name, rows):
 
 
 def write_tables(path: Path, **rows_by_table) -> str:
-    """Write all six tables; those not given are empty."""
+    """Write all input tables; those not given are empty."""
     path.mkdir(parents=True, exist_ok=True)
     for name in TABLES:
         pq.write_table(arrow_table(name, rows_by_table.get(name, [])), path / f"{name}.parquet")
@@ -85,6 +85,10 @@ def read_rows(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
+def rows_by_file(folder):
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet")}
+
+
 def stated(data_dir, name, substitutions=()) -> pa.Table:
     """The result of a DuckDB statement over the tables, optionally with other constants."""
     sql = crosscheck.statement(name)

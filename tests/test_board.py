@@ -10,7 +10,7 @@ from plymill.board.repair import repair_damaged_games
 from plymill.session import settings_for_block
 from plymill.sources.tables import small_table
 from tests.naive_board import Board, random_game, replay
-from tests.support import frame, movetext, plies_of, raw_game, read_rows, tuples
+from tests.support import SHORT_MATE, frame, movetext, plies_of, raw_game, read_rows, tuples
 from tests.worked_games import MOVETEXTS
 
 CODES = {letter: code for code, letter in enumerate("KQRBNP", start=1)}
@@ -164,13 +164,14 @@ def test_edit_search_finds_what_brute_force_finds(spark):
         plies = random_game(rng, rng.randrange(4, 120))
         place = len(plies) - 3
         board = replay(plies[:place])[0][-1]
-        places.append((number, place, plies))
+        places.append((number, place, place, plies))
         trials = [("delete", None, plies[place + 1 :])]
         for token in map(board.spell, board.legal_moves()):
             trials += [("insert", token, [token, *plies[place:]]), ("replace", token, [token, *plies[place + 1 :]])]
         expected += [(number, edit, token) for edit, token, rest in trials if len(replay(rest, board)[1]) == len(rest)]
-    found = rescuing_edits(small_table(spark, places, "src_row bigint, place int, plies array<string>")).collect()
-    unmarked = [(row.src_row, row.edit, row.new_move and row.new_move.rstrip("+")) for row in found]
+    blocks = small_table(spark, places, "src_row bigint, first_place int, last_place int, plies array<string>")
+    found = rescuing_edits(blocks).collect()
+    unmarked = [(row.src_row, row.edit, row.new_move and row.new_move.rstrip("+#")) for row in found]
     assert Counter(unmarked) == Counter(expected)
 
 
@@ -209,3 +210,19 @@ def test_repair_restores_most_damaged_games(spark, games):
         assert 0 < repairs[src_row].confidence <= 1
         restored[fault] += [ply.rstrip("+#") for ply in plies] == original
     assert restored["doubled"] >= 29 and restored["garbled"] >= 27 and restored["lost"] >= 18, restored
+
+
+def test_repair_restores_late_plies_with_their_marks_and_survives_long_junk(spark):
+    long_mate = MOVETEXTS[4]
+    # Damage made up for the test.
+    damaged = {
+        SHORT_MATE.replace("Nd5#", "Nd9#"): SHORT_MATE,
+        SHORT_MATE.replace("Bc4", "q" * 40): SHORT_MATE,
+        SHORT_MATE.replace("Bc4", "q" * 4_000): SHORT_MATE,
+        long_mate.replace("Rh2+", "Rh9+"): long_mate,
+        long_mate.replace("Kd2#", "Kd9"): long_mate,
+    }
+    archive = [raw_game(at, an) for at, an in enumerate([*damaged, *[SHORT_MATE, long_mate] * 60])]
+    repairs = repair_damaged_games(frame(spark, "raw_games", archive)).orderBy("src_row").collect()
+    assert [row.repaired.split() for row in repairs] == [plies_of(an) for an in damaged.values()]
+    assert all(0.5 < row.confidence <= 1 for row in repairs)

@@ -1,11 +1,13 @@
+import json
 from pathlib import Path
 
 import pytest
 
 from plymill.catalogue import all_queries
 from plymill.cli import main
+from plymill.sources.tables import read_moves, read_raw_games
 from tests import worked_games
-from tests.support import fix, write_tables
+from tests.support import fix, tuples, write_tables
 
 
 def test_a_warehouse_is_loaded_extended_fixed_and_tested(spark, tmp_path, capsys):
@@ -23,15 +25,31 @@ def test_a_warehouse_is_loaded_extended_fixed_and_tested(spark, tmp_path, capsys
     assert main(["superseded", *target]) == 0
     assert [line.split("/marts/")[1] for line in capsys.readouterr().out.splitlines()] == ["loaded_moves/v00000001"]
     assert main(["models", *target]) == 0
-    assert spark.table("cli_seeds.piece_costs").count() == 6
+    assert dict(spark.table("cli_seeds.piece_costs").collect()) == {1: 0, 2: 900, 3: 500, 4: 300, 5: 300, 6: 100}
     assert main(["models", "--seed", str(tmp_path / "seed.csv"), *target]) == 0
     assert main(["models", *target]) == 0
 
     assert sorted(row.game_id for row in spark.table("cli_staging.staged_games").collect()) == [1, 2, 3, 4, 5]
     assert spark.table("cli_seeds.piece_costs").count() == 2
     assert main(["test", "--model", "staged_games", "--model", "staged_moves", *target]) == 0
-    assert main(["test", "--tag", "size", *target]) == 1
+    assert main(["test", "--tag", "size", "--failures", *target]) == 1
     assert "error winning_last_move equal_rowcount: 2" in capsys.readouterr().out
+    assert [row.check_name for row in spark.table("cli_audit.quality_failures").collect()] == ["equal_rowcount"]
+
+
+def test_csv_files_are_imported_refreshed_and_published(spark, tmp_path, capsys):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "games.csv").write_text(worked_games.csv_text(worked_games.KEPT) + "cut,off\n")
+    archive, target = str(tmp_path / "archive"), ["--output", str(tmp_path / "out"), "--prefix", "imported_"]
+    for _ in range(2):
+        assert main(["import", "--input", str(tmp_path / "csv"), "--output", archive]) == 0
+    imported = read_raw_games(spark, archive).select("src_row", "white", "an")
+    assert tuples(imported) == [(at, None, an) for at, an in enumerate(worked_games.MOVETEXTS)]
+    assert json.loads(Path(archive, "audit", "import.json").read_text()) == {"records_imported": 6, "lines_rejected": 1}
+
+    assert main(["refresh", "--data", archive, *target]) == 1
+    assert main(["publish", *target]) == 0
+    assert read_moves(spark, capsys.readouterr().out.splitlines()[-1]).count() == sum(worked_games.PLIES)
 
 
 def test_a_missing_warehouse_is_reported_plainly(spark, tmp_path, caplog):

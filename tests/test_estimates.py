@@ -63,6 +63,11 @@ def test_line_sketches_are_extended_by_later_batches(spark, sample_dir, tmp_path
     assert_lines_are_estimated_well(tuples(estimates), rows[:1_200] + rows[800:])
 
 
+def test_kept_line_sketches_need_a_batch_number(spark, sample_dir, tmp_path):
+    with pytest.raises(ValueError, match="need a batch_no"):
+        queries.approx_distinct_lines(spark, sample_dir, str(tmp_path))
+
+
 def test_frequent_sequences(spark, data_dir):
     games = [plies_of(row["an"]) for row in read_rows(data_dir, "raw_games")]
     truth = Counter(" ".join(plies[at : at + 3]) for plies in games for at in range(len(plies) - 2))

@@ -1,13 +1,13 @@
 """The writing jobs: what they store, and that a rerun or a restart after a stop stores the same."""
 
 import csv
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark import TaskContext
 
 from plymill.ingest.batch import Batch
-from plymill.plans import daily_table, database_load, exports, load, queries
+from plymill.plans import daily_table, database_load, exports, history, load, queries, release
 from plymill.plans.append import append_batch, ledger
 from plymill.plans.fixes import games_after_fixes, merge_fixes
 from plymill.plans.load import LoadReport, load_batch, load_csv_folder, start_from
@@ -17,11 +17,26 @@ from plymill.sources.csv_export import read_export, write_export
 from plymill.sources.database import Database, embedded_database
 from plymill.sources.files import Folder
 from plymill.sources.stored_table import StoredTable
-from plymill.sources.tables import small_table
+from plymill.sources.tables import read_games, read_moves, small_table
 from plymill.sources.warehouse import AUDIT, GAMES_TABLE, MARTS, MOVES_TABLE, SEEDS, Warehouse
 from tests import worked_games
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, fix, frame, game, move, stated, stopped_at, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    fix,
+    frame,
+    game,
+    move,
+    moves_of,
+    rows_by_file,
+    stated,
+    stopped_at,
+    tuples,
+    write_tables,
+)
+
+# A load claims its two export folders, and marks each draft's layout, before it starts to commit.
+MARKS_OF_EXPORTS = 2
 
 
 @pytest.fixture
@@ -63,6 +78,21 @@ def test_csv_load_survives_a_stop_and_a_rerun(spark, warehouse, tmp_path):
     assert tuples(quarantine.drop("file")) == [(8, "field_count", "cut,off")]
 
 
+@pytest.mark.parametrize("marks_made", [2, 3, 4])
+def test_a_load_stopped_while_it_commits_leaves_a_matching_pair(raw, stocked, marks_made):
+    with stopped_at(Folder, "mark", call=MARKS_OF_EXPORTS + marks_made + 1):
+        load_batch(Batch.of(raw), stocked)
+    stocked.publish_marts()
+    assert published_ids(stocked) == ([1, 1, 2, 3], [5, 6, 6, 99])
+
+
+def test_a_load_stopped_while_it_publishes_leaves_a_matching_pair(raw, stocked):
+    with stopped_at(Warehouse, "publish", call=2):
+        load_batch(Batch.of(raw), stocked)
+    stocked.publish_marts()
+    assert published_ids(stocked) == (list(range(6)), list(range(92)))
+
+
 def test_a_load_that_loses_rows_on_the_way_changes_nothing(raw, stocked, monkeypatch):
     monkeypatch.setattr(load, "read_export", lambda folder, schema: read_export(folder, schema).limit(50))
     with pytest.raises(RuntimeError, match="50 of 92 rows"):
@@ -130,6 +160,18 @@ def test_fixes_are_merged_once_wherever_the_job_stops(spark, stocked, merges_don
     assert published_ids(stocked)[1] == [5, 99]
 
 
+def test_withdrawing_one_game_rewrites_a_small_part_of_each_table(spark, large_sample_dir, warehouse):
+    games = read_games(spark, large_sample_dir)
+    start_from(warehouse, games, read_moves(spark, large_sample_dir))
+    folders = [table.folder.path for table in (warehouse.games, warehouse.moves)]
+    before = list(map(rows_by_file, folders))
+    withdrawal = fix(1, games.selectExpr("max(game_id)").first()[0], withdrawn=True)
+    merge_fixes(frame(spark, "game_fixes", [withdrawal]), warehouse)
+    for old, new in zip(before, map(rows_by_file, folders), strict=True):
+        assert old != new
+        assert sum(rows for file, rows in new.items() if file not in old) < sum(old.values()) / 10
+
+
 def test_repair_leaves_nothing_to_repair(spark, warehouse):
     rows = [move(1, 1, 1, "Nxf3", capture=None), move(2, 1, 1, "e4", player=2), move(3, 1, 3, None, piece_name=2)]
     start_from(warehouse, frame(spark, "loaded_games", []), frame(spark, "loaded_moves", rows + rows[:1]))
@@ -166,6 +208,12 @@ def test_days_are_replaced_appended_and_reloaded(spark, warehouse):
     assert stored() == [4, 5]
 
 
+def test_the_table_of_days_follows_a_load_into_another_folder(spark, tmp_path):
+    for name, ids in (("first", [1]), ("second", [2, 3])):
+        data_dir = write_tables(tmp_path / name, loaded_games=map(game, ids))
+        assert [row[0] for row in tuples(queries.table_load(spark, data_dir, f"{data_dir}/out"))] == ids
+
+
 def test_database_load_replaces_both_tables_or_neither(spark, raw, warehouse):
     with embedded_database(spark) as database:
         two_games = frame(spark, "raw_games", worked_games.KEPT[:2])
@@ -207,3 +255,49 @@ def test_extracts_respect_the_limit_and_are_replaced(spark, tmp_path):
         assert len(list(output.glob("exports/dashboard/extract_no=*"))) == len(expected["extract_no"].unique()) > 1
     with pytest.raises(RuntimeError, match="over 500 rows"):
         exports.verify_extracts(extracts, 500)
+
+
+def test_each_game_that_is_too_long_for_an_extract_is_named(spark, tmp_path, caplog):
+    moves = [*moves_of(1, ["e4"] * 3, 0), *moves_of(2, ["e4"], 10), *moves_of(3, ["e4"] * 4, 20)]
+    data_dir = write_tables(tmp_path, loaded_games=map(game, (1, 2, 3)), loaded_moves=moves)
+    queries.dashboard_extract(spark, data_dir, row_limit=2)
+    assert sorted(message.split(",")[0] for message in caplog.messages) == [
+        "Game 1 alone has 3 plies",
+        "Game 3 alone has 4 plies",
+    ]
+
+
+def test_only_whole_passing_games_are_released(spark, warehouse):
+    games = frame(spark, "loaded_games", [game(1, event="Rapid"), game(1, event="Rapid"), game(2), game(3, event=None)])
+    rows = [move(1, 1, 1), move(2, 1, 1, player=9), move(3, 2, 1), move(4, 2, 3), move(5, 3, 1), move(6, 4, 1)]
+    moves = frame(spark, "loaded_moves", rows)
+    first = release.publish_tested(games, moves, warehouse)
+    assert tuples(first.verdicts()) == [
+        (1, True, None, 1),
+        (2, False, "ply_sequence", 2),
+        (3, False, "staged_games.not_null:event", 1),
+        (4, False, "staged_moves.relationships:game_id", 1),
+    ]
+    published = read_games(spark, first.folder.path), read_moves(spark, first.folder.path)
+    with stopped_at(release, "commit"):
+        release.publish_tested(*published, warehouse)
+    assert release.current_release(warehouse) == first
+    assert tuples(release.publish_tested(*published, warehouse).verdicts()) == [(1, True, None, 1)]
+
+
+def test_a_late_fix_splits_a_period_of_the_history(spark, warehouse):
+    history.start_history(warehouse, frame(spark, "loaded_games", [game(1), game(1), game(2)]))
+    history.record_fixes(warehouse, frame(spark, "game_fixes", [fix(1, 1, 5), fix(2, 2, 3, withdrawn=True)]))
+    late = frame(spark, "game_fixes", [fix(3, 1, 2, opening="Lost"), fix(4, 1, 2, opening="New"), fix(5, 2, 9)])
+    with stopped_at(StoredTable, "merge"):
+        history.record_fixes(warehouse, late)
+    periods = history.record_fixes(warehouse, late)
+    days = periods.selectExpr("game_id", "version", "opening", "day(valid_from)", "day(valid_to)")
+    assert tuples(days) == [
+        (1, 1, "Open", None, 2),
+        (1, 2, "New", 2, 5),
+        (1, 3, "Open", 5, None),
+        (2, 1, "Open", None, 3),
+        (2, 2, "Open", 9, None),
+    ]
+    assert tuples(history.games_as_of(periods, datetime(2021, 3, 3)).select("game_id", "opening")) == [(1, "New")]

@@ -119,3 +119,11 @@ def test_corrupt_games_that_pass_the_tests_rank_first(spark, sample_dir, folder)
     assert len(ranked) > 550 and 5 not in {row.game_id for row in ranked}
     reasons = {row.game_id: row.reason for row in ranked[:30]}
     assert [reasons.get(at) for at in range(5)] == ["odd_ply", "missing_plies", "resent_plies", "odd_ply", "no_moves"]
+
+
+def test_a_worse_fault_outranks_a_milder_one_however_large_both_are(spark, folder):
+    resent = {0: 64, 1: 20_000, 2: 300, 3: 0}
+    games = frame(spark, "loaded_games", [game(at) for at in resent])
+    rows = [move(100_000 * at + copy, at, 1) for at, copies in resent.items() for copy in range(copies + 1)]
+    ranked = unusual_game_scores(games, frame(spark, "loaded_moves", rows), folder).orderBy("rank").collect()
+    assert [row.game_id for row in ranked] == [1, 2, 0, 3]

@@ -5,7 +5,11 @@ import re
 import pytest
 
 from plymill.catalogue import all_queries
+from plymill.models.definitions import evaluate
+from plymill.quality.report import run_checks
+from plymill.quality.suite import SUITE
 from plymill.session import settings_for_block
+from plymill.sources.tables import read_games, read_moves
 
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
 
@@ -34,7 +38,7 @@ def test_ordered_work_stays_parallel_and_in_the_jvm(plan_of, name):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python|Arrow", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["game_summary", "checkmate_patterns", "top_move_sequences"])
+@pytest.mark.parametrize("name", ["game_summary", "checkmate_patterns", "top_move_sequences", "lookup_move_at_ply"])
 def test_hot_groups_are_trimmed_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
 
@@ -43,3 +47,35 @@ def test_filters_and_columns_reach_the_scan_through_the_views(plan_of):
     scan = next(line for line in plan_of("win_with_fewer_captures").splitlines() if "loaded_moves" in line)
     assert "EqualTo(capture,true)" in scan
     assert "ReadSchema: struct<game_id:bigint,move_num:smallint,player:tinyint,capture:boolean>" in scan
+
+
+def test_filters_reach_the_scan_when_the_games_are_too_many_to_broadcast(plan_of, tiny_limits):
+    scans = [line for line in plan_of("filter_decisive_captures").splitlines() if "loaded_moves" in line]
+    assert scans and all("EqualTo(capture,true)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize(("name", "most_scans"), [("next_move", 3), ("mirror_castling", 3), ("quality_report", 8)])
+def test_the_moves_are_scanned_few_times(spark, sample_dir, name, most_scans):
+    moves, rows_read = read_moves(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    tables = {"loaded_games": read_games(spark, sample_dir), "loaded_moves": moves.mapInArrow(counting, moves.schema)}
+    with settings_for_block(spark, AT_SCALE):
+        if name == "quality_report":
+            run_checks(spark, SUITE, lambda model: evaluate(model, tables.get))
+        else:
+            evaluate(name, tables.get).toArrow()
+    assert 1 <= rows_read.value / moves.count() <= most_scans
+
+
+@pytest.mark.parametrize(("name", "unfiltered_scans"), [("winning_last_move", 0), ("mirror_castling", 1)])
+def test_a_filter_on_one_game_reaches_the_scans_through_the_views(spark, sample_dir, capsys, name, unfiltered_scans):
+    with settings_for_block(spark, AT_SCALE | {"spark.sql.adaptive.enabled": "false"}):
+        all_queries()[name](spark, sample_dir).where("game_id = 5").explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert len(scans) == 2 + unfiltered_scans
+    assert sum("EqualTo(game_id,5)" in scan for scan in scans) == 2

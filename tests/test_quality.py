@@ -1,15 +1,18 @@
+import json
 from collections import Counter
 
 import pytest
 
 from plymill.ingest.batch import Batch
+from plymill.ingest.queries import row_budget_by_length
 from plymill.models.definitions import evaluate
-from plymill.quality import rules, suite
+from plymill.quality import queries, rules, suite
+from plymill.quality.offenders import list_offenders
 from plymill.quality.report import QualityError, run_checks
 from plymill.quality.suite import SUITE, Check
 from tests import worked_games
 from tests.awkward_tables import awkward_tables
-from tests.support import frame, game
+from tests.support import frame, game, move, moves_of, raw_game, tuples, write_tables
 
 
 def test_suite_is_declared_in_full():
@@ -69,3 +72,49 @@ def test_a_count_equal_to_the_limit_passes(spark):
     games = frame(spark, "loaded_games", [game(1), game(2)])
     assert [rules.CountLimit(limit).violations(games, {}).count() for limit in (1, 2)] == [1, 0]
     assert rules.EqualRowCount("other").violations(games, {"other": games}).isEmpty()
+
+
+@pytest.mark.parametrize(("row_limit", "fits"), [(13, True), (12, False)])
+def test_row_limits_pass_at_the_limit_and_fail_one_row_above(spark, tmp_path, row_limit, fits):
+    data_dir = write_tables(
+        tmp_path, raw_games=[raw_game(0)], loaded_games=[game(1)], loaded_moves=moves_of(1, ["e4"] * 13, 0)
+    )
+    assert tuples(queries.check_row_limit(spark, data_dir, row_limit)) == ([] if fits else [("loaded_moves", 13)])
+    assert ("moves_row_limit", 13, row_limit, fits) in tuples(queries.check_row_counts(spark, data_dir, row_limit))
+    assert tuples(row_budget_by_length(spark, data_dir, row_limit).select("fits")) == [(fits,)]
+
+
+def test_failures_name_their_games_and_moves(spark, tmp_path):
+    moves = [move(1, 1, 1, "e4#"), move(2, 1, 2, player=7), move(3, 1, 3, "Qh5#"), move(4, 9, 1), move(4, 9, 1)]
+    data_dir = write_tables(tmp_path, loaded_games=[game(1, event="Rapid"), game(2, opening=None)], loaded_moves=moves)
+    assert tuples(queries.quality_failures(spark, data_dir)) == [
+        ("staged_games", "accepted_values:event", "warn", 1, None, "Rapid", 1),
+        ("staged_games", "not_null:opening", "error", 2, None, None, 1),
+        ("staged_moves", "accepted_values:player", "error", 1, 2, "7", 1),
+        ("staged_moves", "checkmate_is_last", "error", 1, None, None, 1),
+        ("staged_moves", "one_checkmate", "error", 1, None, None, 2),
+        ("staged_moves", "relationships:game_id", "error", 9, 4, "9", 2),
+        ("staged_moves", "unique:move_id", "error", 9, 4, "4", 2),
+        ("winning_last_move", "equal_rowcount", "error", None, None, None, 1),
+    ]
+
+
+def test_a_failed_row_limit_is_listed_with_the_row_count(spark):
+    games = frame(spark, "loaded_games", [game(1), game(2)])
+    checks = [Check("staged_games", f"at_most_{limit}", rules.CountLimit(limit)) for limit in (1, 2)]
+    offenders = list_offenders(spark, checks, lambda _: games)
+    assert tuples(offenders) == [("staged_games", "at_most_1", "error", None, None, None, 2)]
+
+
+def test_reconciliation_tells_lost_extra_and_changed_games(spark, tmp_path):
+    source = [raw_game(0, "1. e4 e5 2. Nf3 1-0", game_id=at, utcdate="2021.02.01") for at in (1, 2, 3)]
+    moves = [*moves_of(1, ["e4", "e5", "Nf3"], 0), *moves_of(3, ["e4", "e5"], 10), move(20, 3, 2, "e6"), move(30, 4, 1)]
+    games = [game(1), game(3, result=None, event="Bullet")]
+    data_dir = write_tables(tmp_path / "in", source_games=source, loaded_games=games, loaded_moves=moves)
+    assert tuples(queries.reconcile_load(spark, data_dir, str(tmp_path / "out"))) == [
+        (2, "lost", 0, None, 3, 0, 0),
+        (3, "changed", 1, "event,result", 1, 1, 1),
+        (4, "extra", 0, None, 0, 0, 1),
+    ]
+    figures = json.loads((tmp_path / "out" / "audit" / "reconcile.json").read_text())
+    assert figures == {"matching": 1, "lost": 1, "extra": 1, "changed": 1}

@@ -3,16 +3,19 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plymill.session import settings_for_block
+from plymill.sources import change_log
 from plymill.sources.csv_export import read_export, write_export
 from plymill.sources.csv_reader import in_source_order, scan_csv_folder
 from plymill.sources.files import Folder
 from plymill.sources.scratch import materialize, shared_folder
-from plymill.sources.stored_table import StoredTable, id_blocks
+from plymill.sources.stored_table import Layout, StoredTable
 from plymill.sources.tables import read_table, small_table
 from plymill.sources.uploads import restore_uploads
+from plymill.sources.versions import commit
 from tests.awkward_tables import HEADER, TEXTS, awkward_tables
 from tests.support import assert_same_rows, stated, stopped_at, tuples, write_tables
 
@@ -80,8 +83,8 @@ def test_a_cluster_must_name_its_checkpoint_folder():
 @pytest.fixture
 def table(spark, folder):
     """Ids 0 to 11 in three buckets of four."""
-    stored = StoredTable(folder / "table", StructType.fromDDL(ROW), id_blocks("id", block_bits=2))
-    stored.replace(small_table(spark, [(at, "old") for at in range(12)], ROW))
+    stored = StoredTable(folder / "table", StructType.fromDDL(ROW), "id")
+    commit(stored.draft(small_table(spark, [(at, "old") for at in range(12)], ROW), layout=Layout(4, 16)))
     return stored
 
 
@@ -128,6 +131,23 @@ def test_append_adds_only_missing_rows(spark, table):
     assert tuples(table.read().where("id > 10")) == [(11, "old"), (12, "new")]
 
 
+def test_buckets_grow_in_number_with_the_table():
+    small, large = Layout.for_size(400_000, 8_000), Layout.for_size(10**11, 2 * 10**9)
+    assert (8_000 // small.ids_per_block, 2 * 10**9 // large.ids_per_block) == (23, 25_000)
+    assert large.buckets > 25_000
+
+
+def test_a_change_log_gives_the_latest_rows_across_compactions_and_replays(spark, folder, monkeypatch):
+    monkeypatch.setattr(change_log, "BATCHES_PER_COMPACTION", 2)
+    log = change_log.ChangeLog(folder / "log", StructType.fromDDL(ROW), "id")
+    batches = [[(1, "a"), (2, "a")], [(2, None), (3, "b")], [(1, None), (2, "c")], [(3, "d")]]
+    for batch_no in (0, 1, 2, 2, 3):
+        log.record(batch_no, small_table(spark, batches[batch_no], ROW), deleted=F.isnull(log.schema.names[1]))
+    assert tuples(log.read()) == [(2, "c"), (3, "d")]
+    assert tuples(log.read(before=3, ids=spark.range(3, 5))) == [(3, "b")]
+    assert (folder / "log" / "snapshot").names() == ["v00000001"]
+
+
 def test_a_managed_table_is_never_dropped_to_free_its_name(spark, warehouse):
     warehouse.create_layer("staging")
     spark.range(3).write.saveAsTable(warehouse.qualified("staging", "mine"))

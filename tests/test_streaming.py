@@ -11,7 +11,9 @@ import pytest
 
 from plymill.ingest.rules import LoadRules
 from plymill.schemas import TABLES
+from plymill.sources import change_log
 from plymill.sources.batch_table import BatchTable
+from plymill.sources.change_log import ChangeLog
 from plymill.sources.stored_table import StoredTable
 from plymill.streaming import moves as move_jobs
 from plymill.streaming import queries
@@ -24,6 +26,7 @@ from tests.support import (
     move,
     raw_game,
     read_rows,
+    rows_by_file,
     stated,
     stopped_at,
     tuples,
@@ -89,7 +92,8 @@ def replay_in_shuffled_batches(spark, sample_dir, path, name):
     assert_same_rows(result, stated(sample_dir, name))
 
 
-def test_shuffled_and_backdated_batches_with_a_replay_give_the_batch_answer(spark, sample_dir, tmp_path):
+def test_shuffled_and_backdated_batches_with_a_replay_give_the_batch_answer(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "BATCHES_PER_COMPACTION", 1)
     with ThreadPoolExecutor(3) as pool:
         list(pool.map(partial(replay_in_shuffled_batches, spark, sample_dir, tmp_path), STREAMED_TABLES))
 
@@ -137,11 +141,11 @@ def test_a_late_ply_removes_and_changes_the_winning_move(spark, tmp_path):
     assert inbox.after("loaded_moves", move(4, 7, 3, "Qh5"), move(3, 7, 3, "Ke2+")) == [(7, 3, "Ke2", 1)]
 
 
-@pytest.mark.parametrize(("method", "call"), [("_apply", 1), ("merge", 2), ("_apply", 2)])
-def test_totals_change_once_wherever_a_batch_of_fixes_stops(spark, tmp_path, method, call):
+@pytest.mark.parametrize(("owner", "method"), [(StoredTable, "merge"), (StoredTable, "_apply"), (ChangeLog, "record")])
+def test_totals_change_once_wherever_a_batch_of_fixes_stops(spark, tmp_path, owner, method):
     inbox = Inbox(spark, tmp_path, queries.stream_fixed_opening_results)
     inbox.deliver("loaded_games", [game(1, opening="A"), game(2, opening=None), game(3, opening=None)])
-    with stopped_at(StoredTable, method, call):
+    with stopped_at(owner, method):
         inbox.after("game_fixes", fix(1, 1, 5, withdrawn=True), fix(2, 2, 5, opening="B", result="0-1"))
     assert inbox.after("game_fixes", fix(3, 1, 4, opening="A")) == [(None, 1, 1, 0, 0), ("B", 1, 0, 0, 1)]
 
@@ -149,11 +153,22 @@ def test_totals_change_once_wherever_a_batch_of_fixes_stops(spark, tmp_path, met
 def test_piece_usage_counts_a_move_id_once_across_a_stop(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, queries.stream_piece_usage).deliver("loaded_games", [game(1)])
     inbox.after("loaded_moves", move(-1, 1, 1, "exd5"))
-    with stopped_at(StoredTable, "merge", call=2):
+    with stopped_at(ChangeLog, "record"):
         inbox.after("loaded_moves", move(-1, 1, 1, "exd5"), move(-2, 1, 1), move(63, 2, 1))
     assert inbox.after("loaded_moves", move(-2, 1, 1)) == [(None, 6, 1, 1, 0), ("Blitz", 6, 1, 2, 1)]
 
 
+def test_a_batch_of_scattered_fixes_writes_only_its_own_games(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, queries.stream_fixed_opening_results)
+    inbox.deliver("loaded_games", [game(at) for at in range(5_000)]).catch_up()
+    games = inbox.output / "fixed_opening_results" / "games"
+    before = rows_by_file(games)
+    assert inbox.after("game_fixes", *(fix(at, 100 * at, result="0-1") for at in range(50))) == [
+        ("Open", 5_000, 4_950, 0, 50)
+    ]
+    assert sum(rows for file, rows in rows_by_file(games).items() if file not in before) == 50
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path, folder):
     inbox = Inbox(spark, tmp_path, None).deliver("loaded_moves", [move(2, 1, 10, "O-O-O")])
     arrivals = read_arrivals(folder / "in" / "loaded_moves.parquet", TABLES["loaded_moves"], files_per_batch=1)
