@@ -1,8 +1,8 @@
 """Remove passages that a corpus repeats, by sliding spans of sentences.
 
 Every short run of consecutive sentences is hashed, and the hashes of all documents are joined. A span's
-first occurrence, by ``doc_id`` and then by position, stays. A sentence goes if any later occurrence of a
-span covers it. Spans compare without regard to case or to the white space between words.
+first occurrence, by ``doc_id`` and then by position, stays. What any later occurrence of a span covers
+goes, and nothing else. Spans compare without regard to case or white space.
 
 Only 128-bit hashes and offsets take part in the join. They are counted with partial aggregation, and a
 span that very many documents share is salted.
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,10 @@ from plymill.sources.scratch import materialize, scratch_tables
 
 # A sentence ends at a line break, at a full-width stop, or at a stop and closing marks before white space.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*\s+)""")
+# By code point. None beyond U+3000 is white space.
+_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
+# Kana and Han characters are written without spaces, so each begins a word.
+_FIRST_UNSPACED, _LAST_UNSPACED = 0x3040, 0x9FFF
 
 
 @dataclass(frozen=True)
@@ -34,39 +37,43 @@ class SpanRule:
     """Which runs of sentences are long enough for a repeat to be no accident.
 
     A run qualifies with ``sentences`` sentences that hold ``min_words`` words together, or with
-    ``enough_words`` words in however few sentences.
+    ``enough_words`` words in however few sentences. A pasted passage may share a sentence with its host,
+    so where the shortest run from or up to a sentence is longer, its ``enough_words`` nearest words are a span too.
     """
 
     sentences: int = 3
     min_words: int = 30
-    enough_words: int = 50
+    enough_words: int = 40
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_words, self.enough_words) < 1:
             raise ValueError("A span needs at least one sentence and one word")
 
-    def spans(self, word_counts: np.ndarray) -> list[tuple[int, int]]:
-        """The shortest qualifying run from each sentence on and up to each, as sorted (first, past last).
+    def spans(self, bounds: np.ndarray) -> list[tuple[int, int]]:
+        """The shortest spans from each sentence on and up to each, as sorted (first word, past the last).
 
         Together these cover every qualifying run, so a repeated passage goes from its start to its end.
+
+        Args:
+            bounds: The number of words before each sentence, and then that of all words.
         """
-        count = len(word_counts)
-        backwards = ((count - stop, count - first) for first, stop in self._shortest_runs(word_counts[::-1]))
-        return sorted({*self._shortest_runs(word_counts), *backwards})
+        total = int(bounds[-1])
+        backwards = ((total - stop, total - first) for first, stop in self._forwards(total - bounds[::-1]))
+        return sorted({*self._forwards(bounds), *backwards})
 
-    def _shortest_runs(self, word_counts: np.ndarray) -> list[tuple[int, int]]:
-        totals = np.concatenate([[0], word_counts.cumsum()])
-        with_sentences = np.arange(len(word_counts)) + self.sentences
-        with_min_words = totals.searchsorted(totals[:-1] + self.min_words)
-        with_enough_words = totals.searchsorted(totals[:-1] + self.enough_words)
-        stops = np.minimum(np.maximum(with_sentences, with_min_words), with_enough_words)
-        return list(enumerate(stops[stops <= len(word_counts)].tolist()))
+    def _forwards(self, bounds: np.ndarray) -> list[tuple[int, int]]:
+        with_sentences = np.arange(len(bounds) - 1) + self.sentences
+        with_min_words = bounds.searchsorted(bounds[:-1] + self.min_words)
+        with_enough_words = bounds.searchsorted(bounds[:-1] + self.enough_words)
+        ends = np.minimum(np.maximum(with_sentences, with_min_words), with_enough_words)
+        runs = list(zip(bounds.tolist(), bounds[ends[ends < len(bounds)]].tolist(), strict=False))
+        return runs + [(first, first + self.enough_words) for first, stop in runs if stop - first > self.enough_words]
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """``doc_id`` and the ``spans`` to remove, for the documents that have any.
 
-    Spans are sorted, apart from each other, and reach from code point ``start`` up to ``end``. A sentence
+    Spans are sorted, apart from each other, and reach from code point ``start`` up to ``end``. A word
     includes the white space after it. Documents are taken as by ``unique_documents``.
     """
     with scratch_tables(docs.sparkSession) as keep:
@@ -114,22 +121,30 @@ def _hashed_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """One row per span: its hash in two halves, its offsets, and whether the document had it before."""
 
     def hash_spans(doc_id: int, text: str) -> tuple:
-        bounds = [0, *(match.end() for match in _SENTENCE_END.finditer(text)), len(text)]
-        sentences = [(start, end, words) for start, end in pairwise(bounds) if (words := text[start:end].split())]
-        digests = b"".join(xxhash.xxh3_128_digest(" ".join(words).lower().encode()) for _, _, words in sentences)
-        spans = rule.spans(np.array([len(words) for _, _, words in sentences], np.int64))
-        keys = [xxhash.xxh3_128_digest(digests[16 * first : 16 * stop]) for first, stop in spans]
+        offsets, squeezed, places = _words(text)
+        sentence_ends = [0, *(match.end() for match in _SENTENCE_END.finditer(text)), len(text)]
+        spans = np.array(rule.spans(np.unique(offsets.searchsorted(sentence_ends))), np.int64).reshape(-1, 2)
+        keys = [xxhash.xxh3_128_digest(squeezed[start:end]) for start, end in places[spans].tolist()]
         first_at: dict[bytes, int] = {}
         again = [first_at.setdefault(key, at) != at for at, key in enumerate(keys)]
-        halves = np.frombuffer(b"".join(keys), "<i8")
-        starts, ends = [sentences[first][0] for first, _ in spans], [sentences[stop - 1][1] for _, stop in spans]
-        return doc_id, halves[0::2].copy(), halves[1::2].copy(), starts, ends, again
+        halves = np.frombuffer(b"".join(keys), "<i8").reshape(-1, 2)
+        return doc_id, *halves.T.copy(), *offsets[spans].T.tolist(), again
 
     lists = "high array<bigint>, low array<bigint>, start array<int>, end array<int>, again array<boolean>"
     hashed = map_rows(docs, hash_spans, f"doc_id bigint, {lists}")
     return hashed.select("doc_id", F.inline(F.arrays_zip("high", "low", "start", "end", "again")))
 
 
+def _words(text: str) -> tuple[np.ndarray, bytes, np.ndarray]:
+    """The offsets of the words and of the end; the text in lower case without white space; and the offsets in that."""
+    # The dotted capital I is the only character whose lower case is longer than itself.
+    codes = np.frombuffer(text.replace("İ", "i").lower().encode("utf-32-le"), "<u4")
+    is_space = _IS_SPACE.take(codes, mode="clip")
+    begins = ~is_space & (np.append(True, is_space[:-1]) | (codes >= _FIRST_UNSPACED) & (codes <= _LAST_UNSPACED))
+    offsets, places = (np.flatnonzero(np.append(marks, True)) for marks in (begins, begins[~is_space]))
+    return offsets, codes[~is_space].tobytes(), places * codes.itemsize
+
+
 def _merged(doc_id: int, ranges: list[list[int]]) -> tuple:
     merged: list[dict[str, int]] = []
     for start, end in ranges:
