@@ -1,9 +1,11 @@
 import random
+import re
+from itertools import accumulate, combinations
 
 import pytest
 
 from plymill.llm.sentence_dedup import SpanRule, remove_repeated_spans
-from tests.llm.support import CLASHING_COLUMNS, LONG_TEXT, UNIQUE_ODD_ROWS, by_id, documents, prose
+from tests.llm.support import CLASHING_COLUMNS, LONG_TEXT, UNIQUE_ODD_ROWS, by_id, documents, prose, words
 from tests.support import shrink_limits
 
 
@@ -12,18 +14,26 @@ def deduplicated(spark, docs, *arguments, **options):
 
 
 def brute_force(sentences_by_id, rule):
-    """Try every run of sentences, however long, against all earlier ones."""
+    """Try every run of sentences, however long, and the clipped long ones, against all earlier ones."""
     seen, texts = set(), {}
     for doc_id, sentences in sorted(sentences_by_id.items()):
+        spaced = re.findall(r"\S+\s*", "".join(sentences))
+        bounds = [0, *accumulate(len(sentence.split()) for sentence in sentences)]
+        spans = {
+            (first, stop)
+            for (at, first), (until, stop) in combinations(enumerate(bounds), 2)
+            if stop - first >= (rule.min_words if until - at >= rule.sentences else rule.enough_words)
+        }
+        short = [span for span in spans if span[1] - span[0] < rule.enough_words]
+        spans |= {(bound, bound + rule.enough_words) for bound in set(bounds) - {first for first, _ in short}}
+        spans |= {(bound - rule.enough_words, bound) for bound in set(bounds) - {stop for _, stop in short}}
         removed = set()
-        for first in range(len(sentences)):
-            for stop in range(first + 1, len(sentences) + 1):
-                run = tuple(sentences[first:stop])
-                size = len("".join(run).split())
-                if run in seen and (size >= rule.enough_words or len(run) >= rule.sentences and size >= rule.min_words):
-                    removed.update(range(first, stop))
-                seen.add(run)
-        texts[doc_id] = "".join(sentence for at, sentence in enumerate(sentences) if at not in removed)
+        for first, stop in sorted(span for span in spans if span[0] >= 0 and span[1] <= len(spaced)):
+            run = tuple(map(str.strip, spaced[first:stop]))
+            if run in seen:
+                removed.update(range(first, stop))
+            seen.add(run)
+        texts[doc_id] = "".join(word for at, word in enumerate(spaced) if at not in removed)
     return texts
 
 
@@ -46,6 +56,23 @@ def test_a_passage_of_over_fifty_words_goes_whole_however_it_is_punctuated(spark
     assert deduplicated(spark, docs) == {1: docs[1], 2: docs[2].replace(f"{passage}\n", ""), 3: ""}
 
 
+def test_a_passage_pasted_into_a_sentence_is_cut_and_its_host_is_spared(spark):
+    def pasted(doc_id, passage):
+        return " ".join([*words(7, doc_id), *passage, *words(9, f"after {doc_id}")])
+
+    docs, expected = {}, {}
+    for per_sentence, left_over in {3: 3, 12: 12, 30: 11, 48: 8, 99: 11}.items():
+        passage, later = prose(51, f"shared {per_sentence}", per_sentence).split(), 100 + per_sentence
+        docs |= {doc_id: pasted(doc_id, passage) for doc_id in (per_sentence, later)}
+        expected |= {per_sentence: docs[per_sentence], later: pasted(later, passage[:left_over])}
+    assert deduplicated(spark, docs) == expected
+
+
+def test_unspaced_characters_count_as_words(spark):
+    passage = "".join(chr(0x4E00 + at) + "。" * (at % 12 == 11) for at in range(36))
+    assert deduplicated(spark, {1: passage, 2: f"İİ。{passage}終"}) == {1: passage, 2: "İİ。終"}
+
+
 def test_emptied_documents_can_be_dropped_and_empty_ones_stay(spark):
     docs = {1: LONG_TEXT, 2: f"\n {LONG_TEXT}", 3: f"\U0001d11e new. {LONG_TEXT}", 4: ""}
     assert deduplicated(spark, docs, drop_emptied=True) == {1: LONG_TEXT, 3: "\U0001d11e new. ", 4: ""}
