@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from plymill.llm.documents import texts
 from plymill.llm.rows import map_rows
 
-# The pieces that a task remembers the ids of.
-CACHED_PIECES = 400_000
+# The pieces that a task remembers the ids of, at some 200 bytes each. This changes the work, never the result.
+CACHED_PIECES = 170_000
 
 # The split pattern of byte-level vocabularies, with L for a letter and N for a number.
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,9 +18,22 @@ cloudpickle.register_pickle_by_value(plymill)
 # Only so many rows of a batch exist as Python objects at a time.
 _ROWS_AT_ONCE = 256
 
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "1m"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send small Arrow batches to Python, unless a size has been chosen for it.
+
+    Texts fill the default 64 MB. Each task then holds several copies of that outside the heap, in the JVM
+    and in Python. The setting stays, as Spark reads it only when the caller runs the plan.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
 
 def map_rows(df: DataFrame, function: Callable[..., tuple], schema: str) -> DataFrame:
     """One row per input row: the tuple that ``function`` makes of its values. Arrays may be NumPy arrays."""
+    prefer_small_batches(df.sparkSession)
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plymill.llm.documents import texts, unique_documents
 from plymill.llm.lexicon import Lexicon, folded_words
-from plymill.llm.rows import map_rows
+from plymill.llm.rows import map_rows, prefer_small_batches
 from plymill.operators.joins import broadcast_if_small
 from plymill.sources.scratch import scratch_tables
 
@@ -104,6 +104,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD)
     def score(batch: pa.Array) -> pa.Array:
         return pa.array([lexicon.score(lexicon.evidence(text.as_py() or "")) for text in batch], pa.float64())
 
+    prefer_small_batches(docs.sparkSession)
     return docs.where(F.arrow_udf(score, "double")("text") < threshold)
 
 
