@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plymill.functions.common import evaluated_once
 from plymill.llm.documents import texts, unique_texts
-from plymill.llm.expressions import WORD, find_all, ngram_hashes
+from plymill.llm.expressions import WORD, find_all, let, ngram_hashes
 from plymill.llm.license_templates import TEMPLATES
 from plymill.sources.tables import small_table
 
@@ -23,6 +23,7 @@ THRESHOLD = 0.8
 # The templates are broadcast, so their size is bounded.
 MAX_TEMPLATE_CHARACTERS = 10_000_000
 
+_PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
 # What differs between copies of one licence: web addresses, and the sentence that names year and holder.
 _VARIABLE_PARTS = r"https?://\S+|(?:copyright|©)[ (c)©]{0,8}[0-9]{4}[^.\n]*"
 
@@ -44,7 +45,8 @@ def license_matches(
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError("Too many templates for one scan; scan for them in parts")
     known = _banded_templates(small_table(docs.sparkSession, templates, "license string, text string"), threshold)
-    candidates = _passages(unique_texts(docs)).join(F.broadcast(known), "band")
+    largest = known.agg(F.max("largest")).first()[0] or 0
+    candidates = _passages(unique_texts(docs), largest).join(F.broadcast(known), "band")
 
     sizes = F.size("bigrams") + F.size("template")
     within_bounds = 2 * F.least(F.size("bigrams"), F.size("template")) / sizes >= threshold
@@ -86,16 +88,30 @@ def _band(size: Column) -> Column:
     return F.floor(4 * F.log2(size + 1))
 
 
-def _passages(docs: DataFrame) -> DataFrame:
-    whole_and_parts = F.concat(F.array("text"), F.split("text", r"\n[ \t\r]*\n"), F.split("text", "\n"))
-    passages = docs.select("doc_id", F.posexplode(F.array_distinct(whole_and_parts)).alias("passage", "text"))
-    described = passages.select("doc_id", "passage", evaluated_once(_bigrams(F.col("text"))).alias("bigrams"))
+def _passages(docs: DataFrame, largest: int) -> DataFrame:
+    """The bigrams of each line, and of each paragraph and whole text that can have ``largest`` or fewer."""
+
+    def sets_in(text: Column, *separators: str) -> Column:
+        if not separators:
+            return F.array(_bigrams(text))
+
+        def with_whole(of_parts: Column) -> Column:
+            # A text has all the bigrams of its parts, so most texts are known to be too large without a second reading.
+            may_fit = text.rlike(separators[0]) & (F.size(F.array_distinct(F.flatten(of_parts))) <= largest)
+            return F.when(may_fit, F.concat(of_parts, sets_in(text))).otherwise(of_parts)
+
+        parts = F.split(text, separators[0])
+        return let(F.flatten(F.transform(parts, lambda part: sets_in(part, *separators[1:]))), with_whole)
+
+    sets = sets_in(F.col("text"), _PARAGRAPH_BREAK, "\n")
+    described = docs.select("doc_id", F.posexplode(sets).alias("passage", "bigrams"))
     return described.withColumn("band", _band(F.size("bigrams")))
 
 
 def _banded_templates(templates: DataFrame, threshold: float) -> DataFrame:
-    """Each template once for every band in which a passage can be close enough to it."""
+    """Each template once for every band in which a passage can match it, with the ``largest`` size of one."""
     described = templates.select("license", _bigrams(F.col("text")).alias("template")).where(F.size("template") > 0)
     size, stretch = F.size("template"), (2 - threshold) / threshold
-    bands = F.sequence(_band(F.floor(size / stretch)), _band(F.ceil(size * stretch)))
-    return described.withColumn("band", F.explode(bands))
+    smallest, largest = F.floor(size / stretch), F.ceil(size * stretch)
+    bands = F.sequence(_band(smallest), _band(largest))
+    return described.select("*", largest.alias("largest"), F.explode(bands).alias("band"))

@@ -37,6 +37,8 @@ def test_licences_are_found_as_files_paragraphs_and_lines(spark):
         3: f"{LONG_TEXT}\nLICENCED under CC BY-NC 4.0 https://example.org/by-nc",
         4: "© 2021 Example Holder. All rights reserved.\nThis file is released under the Apache License, Version 2.0",
         5: "They were released under the bridge, and the licence was never seen again.",
+        6: "Released under\n\nthe ISC\nLicense",
+        7: "All\nrights\nreserved\n" * 500,
     }
     found = by_id(scan_licenses(documents(spark, docs)))
     assert {doc_id: row.licenses for doc_id, row in found.items()} == {
@@ -45,6 +47,8 @@ def test_licences_are_found_as_files_paragraphs_and_lines(spark):
         3: ["CC-BY-NC-4.0"],
         4: ["Apache-2.0", "LicenseRef-All-Rights-Reserved"],
         5: [],
+        6: ["ISC"],
+        7: ["LicenseRef-All-Rights-Reserved"],
     }
     assert (found[4].license, found[4].dice, found[5].license) == ("LicenseRef-All-Rights-Reserved", 1, None)
 
