@@ -84,7 +84,9 @@ def index_records(spark: SparkSession, path: str) -> DataFrame:
 def _without_frame(piece: Column) -> Column:
     """A file's first and last piece keep the marks that the reader takes from the others. They hash alike without."""
     head = F.startswith(piece, F.lit(_RECORD_START.encode())).cast("int") * len(_RECORD_START)
-    tail = F.endswith(piece, F.lit(_RECORD_END.encode())).cast("int") * len(_RECORD_END)
+    # A record may itself end like the mark, so all repeats of that go. Its length still accounts for them.
+    end_marks = F.regexp_extract(piece.cast("string"), rf"(?:{_RECORD_END})++\z", 0)
+    tail = F.when(F.endswith(piece, F.lit(_RECORD_END.encode())), F.length(end_marks)).otherwise(0)
     return F.substring(piece, head + 1, F.length(piece) - head - tail)
 
 
