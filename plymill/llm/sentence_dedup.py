@@ -4,25 +4,30 @@ Every short run of consecutive sentences is hashed, and the hashes of all docume
 first occurrence, by ``doc_id`` and then by position, stays. What any later occurrence of a span covers
 goes, and nothing else. Spans compare without regard to case or white space.
 
-Only 128-bit hashes and offsets take part in the join. They are counted with partial aggregation, and a
+A passage may also start and end within sentences, or hold no sentence end. So every window of
+``passage_words`` words that occurred before goes too, wherever it lies.
+
+Only hashes and offsets take part in the joins. They are counted with partial aggregation, and a
 span that very many documents share is salted.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plymill.llm.documents import free_name, unique_documents, unique_texts
+from plymill.llm.documents import free_name, keep_ids, unique_documents, unique_texts
 from plymill.llm.rows import map_rows
 from plymill.operators.joins import lookup
-from plymill.sources.scratch import materialize, scratch_tables
+from plymill.sources.scratch import Keep, materialize, scratch_tables
 
 # A sentence ends at a line break, at a full-width stop, or at a stop and closing marks before white space.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*\s+)""")
@@ -30,6 +35,9 @@ _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 # Kana and Han characters are written without spaces, so each begins a word.
 _FIRST_UNSPACED, _LAST_UNSPACED = 0x3040, 0x9FFF
+# Odd multipliers that spread every bit of a character and of its place over a word's hash.
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_PACKING = 2**32
 
 
 @dataclass(frozen=True)
@@ -39,14 +47,16 @@ class SpanRule:
     A run qualifies with ``sentences`` sentences that hold ``min_words`` words together, or with
     ``enough_words`` words in however few sentences. A pasted passage may share a sentence with its host,
     so where the shortest run from or up to a sentence is longer, its ``enough_words`` nearest words are a span too.
+    A repeat of ``passage_words`` words or more goes whole, whatever its sentences.
     """
 
     sentences: int = 3
     min_words: int = 30
     enough_words: int = 40
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.enough_words) < 1:
+        if min(self.sentences, self.min_words, self.enough_words, self.passage_words) < 1:
             raise ValueError("A span needs at least one sentence and one word")
 
     def spans(self, bounds: np.ndarray) -> list[tuple[int, int]]:
@@ -76,17 +86,10 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     Spans are sorted, apart from each other, and reach from code point ``start`` up to ``end``. A word
     includes the white space after it. Documents are taken as by ``unique_documents``.
     """
+    docs = unique_texts(docs)
     with scratch_tables(docs.sparkSession) as keep:
-        spans = keep(_hashed_spans(unique_texts(docs), rule))
-        firsts_in_document = spans.where("not again")
-        shared = keep(
-            firsts_in_document.groupBy("high", "low")
-            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
-            .where("count > 1")
-        )
-        matched = lookup(firsts_in_document, shared, ["high", "low"], key_counts=shared)
-        later = matched.where("doc_id != first_id").unionByName(spans.where("again"), allowMissingColumns=True)
-        listed = later.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("ranges"))
+        later = _later(_hashed_spans(docs, rule), keep).union(_repeated_passages(docs, rule.passage_words, keep))
+        listed = _listed(later)
         return materialize(map_rows(listed, _merged, "doc_id bigint, spans array<struct<start: int, end: int>>"))
 
 
@@ -117,22 +120,118 @@ def remove_repeated_spans(
     return result.drop(*{key, spans} - {spans_column})
 
 
-def _hashed_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """One row per span: its hash in two halves, its offsets, and whether the document had it before."""
+def _later(hashed: DataFrame, keep_result: Keep) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of each of the ``hashed`` runs of words that occurred before."""
+    with scratch_tables(hashed.sparkSession) as keep:
+        spans = keep(hashed)
+        firsts_in_document = spans.where("not again")
+        shared = keep(
+            firsts_in_document.groupBy("high", "low")
+            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
+            .where("count > 1")
+        )
+        matched = lookup(firsts_in_document, shared, ["high", "low"], key_counts=shared)
+        later = matched.where("doc_id != first_id").unionByName(spans.where("again"), allowMissingColumns=True)
+        return keep_result(later.select("doc_id", "start", "end"))
+
+
+def _repeated_passages(docs: DataFrame, width: int, keep_result: Keep) -> DataFrame:
+    """Ranges as from ``_later`` that cover exactly the windows of ``width`` words that occurred before.
+
+    Equal windows have the same anchor, so a stretch whose anchor is unique repeats nothing. Where all stretches
+    of an anchor are equal, the later ones go whole. Only the rest is compared window by window.
+    """
+    with scratch_tables(docs.sparkSession) as keep:
+        stretches = keep(_hashed_stretches(docs, width))
+        firsts_in_document = stretches.where("not again")
+        varied = (F.min("high") != F.max("high")) | (F.min("low") != F.max("low"))
+        shared = keep(
+            firsts_in_document.groupBy("anchor")
+            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"), varied.alias("varied"))
+            .where("count > 1")
+        )
+        matched = lookup(firsts_in_document, shared, ["anchor"], key_counts=shared)
+        suspects = keep(matched.where("varied or doc_id != first_id").select("doc_id", "start", "end", "varied"))
+        copies = suspects.where("not varied").unionByName(stretches.where("again"), allowMissingColumns=True)
+        copies = keep_result(copies.select("doc_id", "start", "end"))
+        unsure = keep_result(_listed(suspects.where("varied")))
+    windows = _hashed_windows(keep_ids(docs, unsure).join(unsure.hint("merge"), "doc_id"), width)
+    return copies.union(_later(windows, keep_result))
+
+
+def _listed(spans: DataFrame) -> DataFrame:
+    """The sorted ``ranges`` of each document. Each is packed into one number, which Python reads faster than a pair."""
+    packed = F.col("start").cast("bigint") * _PACKING + F.col("end")
+    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(packed)).alias("ranges"))
 
+
+def _hashed_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     def hash_spans(doc_id: int, text: str) -> tuple:
         offsets, squeezed, places = _words(text)
         sentence_ends = [0, *(match.end() for match in _SENTENCE_END.finditer(text)), len(text)]
         spans = np.array(rule.spans(np.unique(offsets.searchsorted(sentence_ends))), np.int64).reshape(-1, 2)
-        keys = [xxhash.xxh3_128_digest(squeezed[start:end]) for start, end in places[spans].tolist()]
-        first_at: dict[bytes, int] = {}
-        again = [first_at.setdefault(key, at) != at for at, key in enumerate(keys)]
-        halves = np.frombuffer(b"".join(keys), "<i8").reshape(-1, 2)
-        return doc_id, *halves.T.copy(), *offsets[spans].T.tolist(), again
+        return doc_id, *_digests(squeezed, places[spans], offsets[spans])
+
+    return _hashed(docs, hash_spans)
+
+
+def _hashed_stretches(docs: DataFrame, width: int) -> DataFrame:
+    """The ``anchor`` of a window is its short run of words with the least hash. Windows that share it are a stretch."""
+    anchor_words = max(width // 3, 1)
+
+    def hash_stretches(doc_id: int, text: str) -> tuple:
+        offsets, hashes = _word_hashes(text)
+        if len(hashes) < width:
+            return doc_id, [], [], [], [], [], []
+        runs = sliding_window_view(hashes, anchor_words).sum(axis=1)
+        least = sliding_window_view(runs, width - anchor_words + 1).argmin(axis=1)
+        anchors, firsts, counts = np.unique(least + np.arange(len(least)), return_index=True, return_counts=True)
+        spans = np.column_stack([firsts, firsts + counts - 1 + width])
+        return doc_id, *_digests(hashes.tobytes(), spans * hashes.itemsize, offsets[spans]), runs[anchors]
+
+    return _hashed(docs, hash_stretches, anchor="bigint")
+
+
+def _hashed_windows(docs: DataFrame, width: int) -> DataFrame:
+    """Every window of ``width`` words within one of the ``ranges`` of its document."""
+
+    def hash_windows(doc_id: int, text: str, ranges: list[int]) -> tuple:
+        offsets, hashes = _word_hashes(text)
+        stretches = offsets.searchsorted(np.divmod(ranges, _PACKING)).T.tolist()
+        firsts = np.concatenate([np.arange(first, stop - width + 1) for first, stop in stretches])
+        spans = np.column_stack([firsts, firsts + width])
+        return doc_id, *_digests(hashes.tobytes(), spans * hashes.itemsize, offsets[spans])
+
+    return _hashed(docs, hash_windows)
+
+
+def _hashed(docs: DataFrame, function: Callable[..., tuple], **more_types: str) -> DataFrame:
+    """One row per run of words, from a ``function`` that gives a document's id, ``_digests`` and any more lists."""
+    types = {"high": "bigint", "low": "bigint", "start": "int", "end": "int", "again": "boolean", **more_types}
+    lists = ", ".join(f"{name} array<{element}>" for name, element in types.items())
+    return map_rows(docs, function, f"doc_id bigint, {lists}").select("doc_id", F.inline(F.arrays_zip(*types)))
+
+
+def _digests(content: bytes, places: np.ndarray, offsets: np.ndarray) -> tuple:
+    """For each slice of ``content``: its hash in two halves, its offsets, and whether the document had it before."""
+    keys = [xxhash.xxh3_128_digest(content[start:end]) for start, end in places.tolist()]
+    first_at: dict[bytes, int] = {}
+    again = [first_at.setdefault(key, at) != at for at, key in enumerate(keys)]
+    halves = np.frombuffer(b"".join(keys), "<i8").reshape(-1, 2)
+    return *halves.T.copy(), *offsets.T.tolist(), again
+
 
-    lists = "high array<bigint>, low array<bigint>, start array<int>, end array<int>, again array<boolean>"
-    hashed = map_rows(docs, hash_spans, f"doc_id bigint, {lists}")
-    return hashed.select("doc_id", F.inline(F.arrays_zip("high", "low", "start", "end", "again")))
+def _word_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of the words and of the end, and a 64-bit hash of each word."""
+    offsets, squeezed, places = _words(text)
+    codes = np.frombuffer(squeezed, "<u4")
+    bounds = places // codes.itemsize
+    to_end_of_word = bounds[1:].repeat(np.diff(bounds)) - np.arange(len(codes))
+    mixed = (to_end_of_word * _PACKING + codes).view(np.uint64)
+    for mixer in _MIXERS:
+        mixed *= mixer
+        mixed ^= mixed >> 32
+    return offsets, np.add.reduceat(mixed, bounds[:-1]).view(np.int64)
 
 
 def _words(text: str) -> tuple[np.ndarray, bytes, np.ndarray]:
@@ -145,9 +244,10 @@ def _words(text: str) -> tuple[np.ndarray, bytes, np.ndarray]:
     return offsets, codes[~is_space].tobytes(), places * codes.itemsize
 
 
-def _merged(doc_id: int, ranges: list[list[int]]) -> tuple:
+def _merged(doc_id: int, ranges: list[int]) -> tuple:
     merged: list[dict[str, int]] = []
-    for start, end in ranges:
+    for packed in ranges:
+        start, end = divmod(packed, _PACKING)
         if merged and start <= merged[-1]["end"]:
             merged[-1]["end"] = max(merged[-1]["end"], end)
         else:

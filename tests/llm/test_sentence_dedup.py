@@ -61,13 +61,43 @@ def test_a_passage_pasted_into_a_sentence_is_cut_and_its_host_is_spared(spark):
         return " ".join([*words(7, doc_id), *passage, *words(9, f"after {doc_id}")])
 
     docs, expected = {}, {}
-    for per_sentence, left_over in {3: 3, 12: 12, 30: 11, 48: 8, 99: 11}.items():
+    for per_sentence in (3, 12, 30, 48, 99):
         passage, later = prose(51, f"shared {per_sentence}", per_sentence).split(), 100 + per_sentence
         docs |= {doc_id: pasted(doc_id, passage) for doc_id in (per_sentence, later)}
-        expected |= {per_sentence: docs[per_sentence], later: pasted(later, passage[:left_over])}
+        expected |= {per_sentence: docs[per_sentence], later: pasted(later, [])}
     assert deduplicated(spark, docs) == expected
 
 
+def test_a_passage_that_starts_and_ends_within_sentences_goes_from_51_words_on(spark):
+    docs, expected = {}, {}
+    for at, (size, stops) in enumerate([(51, [24]), (51, []), (68, [30, 38]), (200, []), (50, [24]), (50, [])]):
+        passage = [word + "." * (place in stops) for place, word in enumerate(words(size, f"shared {at}"), 1)]
+        for doc_id in (at, 100 + at):
+            before, after = words(45, doc_id), words(45, f"after {doc_id}")
+            docs[doc_id] = " ".join(before + passage + after)
+            expected[doc_id] = " ".join(before + after) if doc_id != at and size > 50 else docs[doc_id]
+    assert deduplicated(spark, docs) == expected
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_unpunctuated_text_agrees_with_a_search_of_all_windows(spark, monkeypatch, salted):
+    if salted:
+        shrink_limits(monkeypatch)
+    rng, width = random.Random(salted), 9
+    corpus = {at: rng.choices(words(1 + at % 4, "stock"), k=rng.randrange(39)) for at in range(200)}
+    corpus |= {200 + at: corpus[at] for at in range(20)}
+    seen, expected = set(), {}
+    for doc_id, text in corpus.items():
+        removed = set()
+        for at in range(len(text) - width + 1):
+            if (window := tuple(text[at : at + width])) in seen:
+                removed.update(range(at, at + width))
+            seen.add(window)
+        expected[doc_id] = "".join(f"{word} " for at, word in enumerate(text) if at not in removed)
+    texts = {doc_id: "".join(f"{word} " for word in text) for doc_id, text in corpus.items()}
+    assert deduplicated(spark, texts, SpanRule(passage_words=width)) == expected != texts
+
+
 def test_unspaced_characters_count_as_words(spark):
     passage = "".join(chr(0x4E00 + at) + "。" * (at % 12 == 11) for at in range(36))
     assert deduplicated(spark, {1: passage, 2: f"İİ。{passage}終"}) == {1: passage, 2: "İİ。終"}
