@@ -3,7 +3,8 @@
 Items and documents are reduced to templates, whose windows are joined on their hash. The matches at one
 offset align a stretch of the document with the item. An alignment counts only if it fills the placeholders
 consistently: a value that the item repeats is replaced by one value throughout, and different names stay
-different. That tells a re-parameterised question from text that merely has the same shape.
+different. That tells a re-parameterised question from text that merely has the same shape. A long enough run
+of unchanged tokens is a leak by itself.
 
 Only built-in Spark functions are used. The corpus is scanned with bare hashes; the values of the
 placeholders are worked out for just the documents that this first pass suspects.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from plymill.llm import templates
 from plymill.llm.documents import drop_ids, keep_ids, texts, unique_documents, unique_texts
+from plymill.llm.expressions import let
 from plymill.operators.joins import lookup
 from plymill.sources.scratch import materialize, scratch_tables
 
@@ -32,6 +34,7 @@ class LeakRule:
         min_tokens: The least number of covered tokens, unless the whole item is shorter.
         enough_tokens: So many covered tokens are a leak, however long the item is.
         min_consistency: The share of an alignment's placeholders that must be free of conflict.
+        verbatim_tokens: So many unchanged tokens in a row are a leak, whatever the rest of the item.
     """
 
     window: int = 6
@@ -39,6 +42,7 @@ class LeakRule:
     min_tokens: int = 12
     enough_tokens: int = 50
     min_consistency: float = 0.9
+    verbatim_tokens: int = 13
 
     def needed(self, item_tokens: Column) -> Column:
         by_share = F.greatest(F.ceil(item_tokens * self.min_coverage), F.lit(self.min_tokens))
@@ -64,7 +68,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         window_count = items.count()
         suspects = keep(_suspects(docs, items, window_count, rule))
         alignments = _alignments(keep_ids(docs, suspects), items, window_count, rule)
-        return materialize(_leaks(alignments.where(_consistency(F.col("tokens")) >= rule.min_consistency), rule))
+        return materialize(_leaks(alignments, rule))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -117,7 +121,8 @@ def _suspects(docs: DataFrame, items: DataFrame, window_count: int, rule: LeakRu
     matches = lookup(hashes, places, ["hash"], table_rows=window_count)
     covered = matches.withColumn("token", F.explode(F.sequence("position", F.col("position") + rule.window - 1)))
     totals = covered.groupBy("doc_id", "item_id", "item_tokens").agg(F.size(F.collect_set("token")).alias("covered"))
-    return totals.where(F.col("covered") >= rule.needed(F.col("item_tokens"))).select("doc_id")
+    needed = F.least(rule.needed(F.col("item_tokens")), F.lit(rule.verbatim_tokens))
+    return totals.where(F.col("covered") >= needed).select("doc_id")
 
 
 def _alignments(docs: DataFrame, items: DataFrame, window_count: int, rule: LeakRule) -> DataFrame:
@@ -151,13 +156,25 @@ def _consistency(tokens: Column) -> Column:
     return 1 - (surplus(slots, "value") + surplus(names, "found")) / F.greatest(F.size(slots), F.lit(1))
 
 
+def _has_unchanged_run(tokens: Column, length: int) -> Column:
+    def run_starts(positions: Column) -> Column:
+        return F.filter(positions, lambda position, at: F.get(positions, at + length - 1) == position + length - 1)
+
+    unchanged = F.filter(tokens, lambda token: token["value"] == token["found"])
+    return F.size(let(F.sort_array(unchanged["position"]), run_starts)) > 0
+
+
 def _leaks(alignments: DataFrame, rule: LeakRule) -> DataFrame:
     """Add up an item's alignments, as inserted or deleted words spread one quotation over several offsets."""
-    tokens = alignments.select("doc_id", "item_id", "item_tokens", F.inline("tokens"))
+    judged = alignments.withColumn("verbatim", _has_unchanged_run(F.col("tokens"), rule.verbatim_tokens))
+    counted = judged.where(F.col("verbatim") | (_consistency(F.col("tokens")) >= rule.min_consistency))
+    tokens = counted.select("doc_id", "item_id", "item_tokens", "verbatim", F.inline("tokens"))
     changed = F.when(F.col("value") != F.col("found"), F.col("position"))
     totals = tokens.groupBy("doc_id", "item_id", "item_tokens").agg(
-        F.size(F.collect_set("position")).alias("covered"), F.size(F.collect_set(changed)).alias("changed_slots")
+        F.size(F.collect_set("position")).alias("covered"),
+        F.size(F.collect_set(changed)).alias("changed_slots"),
+        F.bool_or("verbatim").alias("verbatim"),
     )
-    return totals.where(F.col("covered") >= rule.needed(F.col("item_tokens"))).select(
+    return totals.where(F.col("verbatim") | (F.col("covered") >= rule.needed(F.col("item_tokens")))).select(
         "doc_id", "item_id", (F.col("covered") / F.col("item_tokens")).alias("coverage"), "changed_slots"
     )

@@ -5,7 +5,7 @@ import pytest
 from plymill.llm.decontamination import contamination, drop_contaminated, find_leaks
 from plymill.llm.queries import benchmark_contamination
 from plymill.sources.tables import small_table
-from tests.llm.support import LONG_TEXT, UNIQUE_ODD_ROWS, by_id, documents, prose, with_clashing_columns
+from tests.llm.support import LONG_TEXT, UNIQUE_ODD_ROWS, by_id, documents, prose, with_clashing_columns, words
 from tests.support import read_rows, shrink_limits, tuples
 
 SHAPE = "{} walks {} {} to the Straße with {} and then {} walks {} {} more. How far ahead of {} is {} by now?"
@@ -50,6 +50,20 @@ def test_reparameterised_questions_are_told_from_text_of_the_same_shape(spark, m
     }
 
 
+def test_thirteen_unchanged_tokens_in_a_row_are_a_leak_however_long_the_item_is(spark):
+    item = [*words(20, "start"), "7", *words(20, "middle"), "Ann", "met", "Ann", *words(15, "end")]
+    quotes = {
+        1: item[:29],
+        2: item[14:27],
+        3: [*item[28:41], "Eve", "met", "Ida"],
+        4: item[14:26],
+        5: [*item[10:20], "8", *item[21:31]],
+        6: [*item[:10], "other", *item[11:21]],
+    }
+    docs = documents(spark, {doc_id: quoted(" ".join(quote)) for doc_id, quote in quotes.items()})
+    assert by_id(find_leaks(docs, benchmark(spark, (1, " ".join(item))))).keys() == {1, 2, 3}
+
+
 def test_sample_agrees_with_a_plain_search(spark, sample_dir):
     items = {row["item_id"]: row["text"].casefold() for row in read_rows(sample_dir, "benchmark")}
     texts = {row["doc_id"]: row["text"].casefold() for row in read_rows(sample_dir, "documents")}
