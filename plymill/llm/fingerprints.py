@@ -3,6 +3,7 @@
 A k-mer is a run of k tokens. It is a closed syncmer if the least of its inner runs of s tokens, in hash
 order, is its first or its last. Unlike a minimizer, that is decided by the k-mer alone, so a passage has
 the same anchors in any context. Two texts that share ``2k - s - 1`` tokens in a row share an anchor.
+Short texts rarely share so many, so their fingerprints also hold closed syncmers over characters.
 """
 
 from __future__ import annotations
@@ -38,20 +39,38 @@ class Syncmers:
 
     def anchors(self, text: Column) -> Column:
         """The token ``position`` and the ``hash`` of every closed syncmer, in order. Null is an empty text."""
+        return self._anchors(find_all(_folded(text), self.token))
 
+    def fingerprint(self, text: Column) -> Column:
+        """The distinct anchor hashes, sorted. A text too short to have an anchor gets the hash of all of it.
+
+        A text of up to ``2k - s - 1`` tokens also gets the anchors of its characters. Up to twice that length it
+        gets a falling share of them, chosen by hash, so that texts of nearly the same length stay comparable.
+        """
+        short = 2 * self.k - self.s - 1
+
+        def hashes(tokens: Column) -> Column:
+            coarse = let(
+                self._anchors(tokens)["hash"],
+                lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(_folded(text)))),
+            )
+            surplus = F.size(tokens) - short
+            fine = F.filter(_FOR_SHORT_TEXTS.anchors(text)["hash"], lambda value: F.pmod(value, short) >= surplus)
+            return F.when(surplus < short, F.concat(coarse, fine)).otherwise(coarse)
+
+        return F.sort_array(F.array_distinct(let(find_all(_folded(text), self.token), hashes)))
+
+    def _anchors(self, tokens: Column) -> Column:
         def anchor(inner: list[Column], at: Column) -> Column:
             is_closed = F.least(inner[0], inner[-1]) == F.least(*inner)
             return F.when(is_closed, F.struct(at.alias("position"), F.xxhash64(*inner).alias("hash")))
 
-        smers = ngram_hashes(find_all(_folded(text), self.token), self.s)
+        smers = ngram_hashes(tokens, self.s)
         return F.array_compact(let(smers, lambda bound: sliding(bound, self.k - self.s + 1, anchor)))
 
-    def fingerprint(self, text: Column) -> Column:
-        """The distinct anchor hashes, sorted. A text too short to have an anchor gets the hash of all of it."""
-        return let(
-            F.sort_array(F.array_distinct(self.anchors(text)["hash"])),
-            lambda hashes: F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.xxhash64(_folded(text)))),
-        )
+
+# Seven characters in a row are enough to share an anchor.
+_FOR_SHORT_TEXTS = Syncmers(k=5, s=2, token=CHARACTER)
 
 
 def as_text(fingerprint: Column) -> Column:

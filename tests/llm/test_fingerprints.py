@@ -6,6 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from plymill.llm.fingerprints import CHARACTER, Syncmers, copied_passages, fingerprint_documents, likeness
+from plymill.sources.tables import small_table
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, words
 from tests.support import tuples
 
@@ -54,6 +55,17 @@ def test_likeness_follows_the_share_of_common_text(spark):
     }
 
 
+def test_short_texts_resemble_their_edits_and_not_other_texts(spark):
+    rows = []
+    for size in range(2, 32):
+        text, other, kept = words(size, size), words(size + 1, f"other {size}"), size - size // 3
+        rows.append((size, *map(" ".join, (text, text[:kept] + other[kept:], other))))
+    own, edited, other = (Syncmers().fingerprint(F.col(name)) for name in ("text", "edited", "other"))
+    table = small_table(spark, rows, "size int, text string, edited string, other string")
+    found = table.select("size", likeness(own, edited), likeness(own, other)).collect()
+    assert [size for size, near, far in found if not far < 0.1 < near] == []
+
+
 def test_a_copied_passage_is_located_in_its_first_source(spark, tiny_limits):
     docs = {at: f"{prose(10 * at, at)} {prose(80, 'shared')} {prose(20, -at - 50)}" for at in range(1, 7)}
     found = copied_passages(documents(spark, docs | {9: prose(90, 9)})).collect()
