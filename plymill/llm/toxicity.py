@@ -48,7 +48,7 @@ def learn_lexicon(
     *,
     exceptions: Sequence[str] = HARMLESS_PHRASES,
     max_rows: int = 50_000,
-    max_terms: int = 10_000,
+    max_terms: int | None = None,
     penalty: float = 2.0,
 ) -> Lexicon:
     """Learn terms and weights from labelled documents.
@@ -62,7 +62,7 @@ def learn_lexicon(
     Args:
         labels: ``doc_id`` and ``toxic``, 0 or 1.
         max_rows: The most labelled documents to learn from. They are chosen by a hash of their id.
-        max_terms: The most candidates to weigh.
+        max_terms: Weigh only so many candidates, ranked with equal texts counted once. By default all are weighed.
         penalty: The L1 penalty on the weights, in clean documents that each term is assumed to occur in.
     """
     with scratch_tables(docs.sparkSession) as keep:
@@ -70,8 +70,7 @@ def learn_lexicon(
         sample = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
         labelled = keep(texts(docs).join(broadcast_if_small(sample, max_rows), "doc_id"))
         examples = unique_documents(labelled).select("toxic", "text")
-        class_sizes = dict(examples.groupBy("toxic").count().collect())
-        toxic, clean = class_sizes.get(True, 0), class_sizes.get(False, 0)
+        toxic, clean = _class_sizes(examples)
         if not toxic:
             return Lexicon({}, exceptions)
         terms = _candidates(examples, toxic, clean, max_terms)
@@ -108,8 +107,28 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD)
     return docs.where(F.arrow_udf(score, "double")("text") < threshold)
 
 
-def _candidates(examples: DataFrame, toxic: int, clean: int, max_terms: int) -> list[str]:
-    """The words and stems that speak most strongly for a toxic label."""
+def _class_sizes(examples: DataFrame) -> tuple[int, int]:
+    """The numbers of toxic and of clean examples."""
+    sizes = dict(examples.groupBy("toxic").count().collect())
+    return sizes.get(True, 0), sizes.get(False, 0)
+
+
+def _candidates(examples: DataFrame, toxic: int, clean: int, max_terms: int | None) -> list[str]:
+    """The words and stems that speak for a toxic label."""
+    telling = (
+        _term_odds(examples, toxic, clean)
+        .where((F.col("bad") >= _MIN_TOXIC_DOCUMENTS) & (F.col("bad") > F.col("good")) & (F.col("odds") > 2))
+        .select("term")
+    )
+    if max_terms is not None:
+        distinct = examples.distinct()
+        counted_once = _term_odds(distinct, *_class_sizes(distinct)).join(telling, "term", "left_semi")
+        telling = counted_once.orderBy(F.desc(F.col("bad") * F.log("odds")), "term").limit(max_terms)
+    return sorted(row.term for row in telling.collect())
+
+
+def _term_odds(examples: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """Each word and stem, its counts in toxic (``bad``) and clean (``good``) examples, and the ratio of their rates."""
     schema = "toxic boolean, words array<string>"
     listed = map_rows(examples, lambda label, text: (label, list(set(folded_words(text)))), schema)
     words = (
@@ -126,8 +145,7 @@ def _candidates(examples: DataFrame, toxic: int, clean: int, max_terms: int) ->
         .where(~F.col("term").endswith("*") | (F.col("forms") >= _MIN_FORMS_OF_STEM))
     )
     odds = ((F.col("bad") + 0.5) / (toxic + 1)) / ((F.col("good") + 0.5) / (clean + 1))
-    telling = terms.where((F.col("bad") >= _MIN_TOXIC_DOCUMENTS) & (F.col("bad") > F.col("good")) & (odds > 2))
-    return [row.term for row in telling.orderBy(F.desc(F.col("bad") * F.log(odds)), "term").limit(max_terms).collect()]
+    return terms.withColumn("odds", odds)
 
 
 def _evidence(examples: DataFrame, lexicon: Lexicon) -> DataFrame:

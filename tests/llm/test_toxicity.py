@@ -52,6 +52,16 @@ def test_words_that_only_keep_bad_company_get_no_weight(spark):
     assert sorted(lexicon.weights) == ["grobble", "snerk"]
 
 
+@pytest.mark.parametrize(("options", "near_copies"), [({}, True), ({"max_terms": 20}, False)])
+def test_a_much_copied_text_does_not_crowd_out_a_rare_insult(spark, options, near_copies):
+    copied = prose(11_000, "copied")
+    texts = {at: prose(50, at) for at in range(200)}
+    texts |= {at: f"{prose(50, at)} snerk" for at in range(200, 206)}
+    texts |= {at: f"{copied} {at if near_copies else ''}" for at in range(206, 216)}
+    known = labels(spark, [(at, int(at >= 200)) for at in texts])
+    assert "snerk" in learn_lexicon(documents(spark, texts), known, **options).weights
+
+
 def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
     scored = by_id(toxicity_scores(spark, large_sample_dir))
     held_out = [row for row in read_rows(large_sample_dir, "labels") if scored[row["doc_id"]].held_out]
