@@ -7,9 +7,24 @@ from pyspark.sql import functions as F
 
 from plymill.functions import movetext
 from plymill.functions.common import evaluated_once
+from plymill.operators.sizing import task_count
+
+# With its space and its part of the move number. This only sizes tasks, and is at most three times too high.
+_BYTES_PER_PLY = 6
 
 
 def with_plies(raw: DataFrame, at_least: int = 0) -> DataFrame:
     """The games that have enough plies, with those as the array ``plies``."""
     games = raw.withColumn("plies", evaluated_once(movetext.plies(F.col("an"))))
     return games.where(F.size("plies") >= at_least) if at_least else games
+
+
+def in_shares(raw: DataFrame) -> tuple[DataFrame, int]:
+    """Deal the games to as many tasks as it takes for each to hold one row per ply in memory.
+
+    Returns:
+        The games, partitioned by their new column ``share``, and the number of shares.
+    """
+    text_bytes = raw.agg(F.sum(F.octet_length("an"))).first()[0] or 0
+    shares = task_count(raw.sparkSession, text_bytes // _BYTES_PER_PLY)
+    return raw.withColumn("share", F.pmod(F.hash("src_row"), F.lit(shares))).repartitionById(shares, "share"), shares

@@ -24,6 +24,7 @@ from plymill.schemas import PIECES
 cloudpickle.register_pickle_by_value(plymill)
 
 _TRACE_SCHEMA = "ply int, piece_name tinyint, captured_piece tinyint, " + ", ".join(f"{p} bigint" for p in PLANES)
+_VISIT_SCHEMA = ", ".join(f"{p} bigint" for p in PLANES) + ", ply int, games bigint"
 
 
 class Scripts(NamedTuple):
@@ -55,8 +56,22 @@ def captures(games: DataFrame) -> DataFrame:
 
 
 def first_visits(games: DataFrame) -> DataFrame:
-    """One row per game and position that it reaches, with the ``ply`` at which it first does."""
-    return _replay(games, _first_at_position)
+    """The positions reached, each with its number of ``games`` and the earliest ``ply`` of any of them.
+
+    A game counts once per position. Games that are replayed together and agree in all columns other than
+    ``plies`` share a row, so that a popular position has few rows to add up, and not one for each game.
+    """
+    carried = games.drop("plies").schema
+    keys = [*carried.names, *PLANES]
+
+    def count_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _chosen_rows(batches, _first_at_position):
+            visits = pa.table(batch).append_column("side", pa.array(batch["ply"].to_numpy() % 2))
+            counts = visits.group_by([*keys, "side"], use_threads=False).aggregate([("ply", "min"), ([], "count_all")])
+            counts = counts.select([*keys, "ply_min", "count_all"]).rename_columns([*keys, "ply", "games"])
+            yield from counts.to_batches()
+
+    return games.mapInArrow(count_visits, StructType([*carried, *StructType.fromDDL(_VISIT_SCHEMA)]))
 
 
 def read_scripts(plies: pa.Array) -> Scripts:
@@ -80,17 +95,19 @@ def steps(scripts: Scripts, boards: np.ndarray, played: np.ndarray) -> Iterator[
 
 def _replay(games: DataFrame, choose: Callable[[dict[str, np.ndarray]], np.ndarray]) -> DataFrame:
     """The chosen rows of every game's trace, beside the game's columns other than ``plies``."""
-    carried = games.drop("plies").schema
-
-    def replay_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            trace = _trace(batch["plies"])
-            chosen = choose(trace)
-            owners = trace.pop("game")[chosen]
-            columns = {name: batch[name].take(owners) for name in carried.names}
-            yield pa.record_batch(columns | {name: values[chosen] for name, values in trace.items()})
-
-    return games.mapInArrow(replay_batches, StructType([*carried, *StructType.fromDDL(_TRACE_SCHEMA)]))
+    schema = StructType([*games.drop("plies").schema, *StructType.fromDDL(_TRACE_SCHEMA)])
+    return games.mapInArrow(lambda batches: _chosen_rows(batches, choose), schema)
+
+
+def _chosen_rows(
+    batches: Iterator[pa.RecordBatch], choose: Callable[[dict[str, np.ndarray]], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        trace = _trace(batch["plies"])
+        chosen = choose(trace)
+        owners = trace.pop("game")[chosen]
+        columns = {name: batch[name].take(owners) for name in batch.schema.names if name != "plies"}
+        yield pa.record_batch(columns | {name: values[chosen] for name, values in trace.items()})
 
 
 def _trace(plies: pa.Array) -> dict[str, np.ndarray]:

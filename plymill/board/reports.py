@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plymill.analytics.archive import with_plies
+from plymill.analytics.archive import in_shares, with_plies
 from plymill.analytics.pieces import with_piece_cost
 from plymill.board import positions, replay
 from plymill.functions import notation, results
@@ -68,10 +68,20 @@ def win_with_less_material(raw: DataFrame, piece_costs: DataFrame) -> DataFrame:
 
 def position_explorer(raw: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     """The results of the decided games that reach each common position, by whatever order of moves."""
-    visits = replay.first_visits(with_plies(raw.where(results.is_decided())).select("result", "plies"))
+    games, tasks = in_shares(raw.where(results.is_decided()))
+    position = [*positions.PLANES, "to_move"]
+    outcomes = {
+        name: F.when(F.col("result") == result, F.col("games")).otherwise(0)
+        for name, result in results.OUTCOMES.items()
+    }
+    # Nearly every ply gives a new position, so adding them up takes as many tasks as finding them.
     return (
-        visits.groupBy(*positions.PLANES, notation.player(F.col("ply") + 1).alias("to_move"))
-        .agg(*results.tally(), F.min("ply").alias("earliest_ply"))
+        replay.first_visits(with_plies(games).select("result", "plies"))
+        .withColumn("to_move", notation.player(F.col("ply") + 1))
+        .repartition(tasks, *position)
+        .withColumns(outcomes)
+        .groupBy(*position)
+        .agg(*results.summed_tally(), F.min("ply").alias("earliest_ply"))
         .where(F.col("games") >= min_games)
         .select(positions.placement().alias("placement"), "to_move", *results.TALLY_COLUMNS, "earliest_ply")
     )

@@ -10,10 +10,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from plymill import crosscheck
-from plymill.operators import components, joins, numbering, similar_sequences
+from plymill.operators import components, joins, numbering, similar_sequences, sizing
 from plymill.schemas import TABLES
 
 SHORT_MATE = "1. e4 e5 2. Nf3 d6 3. Bc4 Bg4 4. Nc3 g6 5. Nxe5 Bxd1 6. Bxf7+ Ke7 7. Nd5# 1-0"
@@ -89,6 +90,10 @@ def rows_by_file(folder):
     return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet")}
 
 
+def rows_by_task(df):
+    return [count for _, count in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def stated(data_dir, name, substitutions=()) -> pa.Table:
     """The result of a DuckDB statement over the tables, optionally with other constants."""
     sql = crosscheck.statement(name)
@@ -134,6 +139,7 @@ def shrink_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(joins, "ROWS_PER_LANE", 3)
     patch.setattr(numbering, "MIN_ROWS_PER_RANGE", 2)
     patch.setattr(similar_sequences, "TILE_ROWS", 2)
+    patch.setattr(sizing, "ROWS_PER_TASK", 300)
 
 
 class Stopped(Exception):

@@ -7,10 +7,12 @@ from plymill.board import reports
 from plymill.board.edits import rescuing_edits
 from plymill.board.marks import check_mark_findings
 from plymill.board.repair import repair_damaged_games
+from plymill.board.replay import first_visits
+from plymill.operators import sizing
 from plymill.session import settings_for_block
 from plymill.sources.tables import small_table
 from tests.naive_board import Board, random_game, replay
-from tests.support import SHORT_MATE, frame, movetext, plies_of, raw_game, read_rows, tuples
+from tests.support import SHORT_MATE, frame, movetext, plies_of, raw_game, read_rows, rows_by_task, tuples
 from tests.worked_games import MOVETEXTS
 
 CODES = {letter: code for code, letter in enumerate("KQRBNP", start=1)}
@@ -134,6 +136,23 @@ def test_position_explorer(raw, games, min_games):
     assert tuples(reports.position_explorer(raw, min_games)) == sorted(expected)
 
 
+def test_more_positions_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    rng = random.Random(14)
+    archive = frame(spark, "raw_games", [raw_game(at, movetext(random_game(rng, 20))) for at in range(200)])
+    in_few_tasks = tuples(reports.position_explorer(archive, 1))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 250)
+    explorer = reports.position_explorer(archive, 1)
+    assert tuples(explorer) == in_few_tasks
+    assert max(rows_by_task(explorer)) < 500 < len(in_few_tasks) / 4
+
+
+def test_a_popular_position_is_not_shuffled_once_per_game(spark):
+    line = "array('Nf3', 'Nf6', 'Ng1', 'Ng8', 'Nf3') AS plies"
+    visits = first_visits(spark.range(0, 1_000, 1, 1).selectExpr("id < 300 AS won", line))
+    expected = [(won, ply, 300 if won else 700) for won in (False, True) for ply in (1, 2, 3, 4)]
+    assert tuples(visits.select("won", "ply", "games")) == expected
+
+
 def test_check_marks(raw, games):
     expected = []
     for row, boards, _ in games:
