@@ -13,6 +13,7 @@ from plymill.ingest.batch import Batch
 from plymill.ingest.filters import FILTER_REASONS
 from plymill.ingest.rules import DEFAULT_RULES, LoadRules
 from plymill.operators.concurrent import map_concurrently
+from plymill.session import settings_for_block
 from plymill.sources.csv_export import read_export, write_export
 from plymill.sources.csv_reader import SOURCE_ORDER, scan_csv_folder
 from plymill.sources.files import Folder
@@ -20,6 +21,10 @@ from plymill.sources.stored_table import Layout, StoredTable
 from plymill.sources.versions import commit_together
 from plymill.sources.warehouse import GAMES_TABLE, MARTS, MOVES_TABLE, Warehouse
 
+# An export file holds a few runs of consecutive ids, and so touches few buckets. With a file open for each,
+# a task writes its rows as it reads them. By default it would first hold them all, to sort them by bucket.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -54,7 +59,9 @@ def load_batch(
     if MOVES_TABLE in tables:
         outputs.append(_Output(MOVES_TABLE, warehouse.moves, batch.moves(), batch.move_count))
 
-    commit_together(map_concurrently(warehouse.spark, partial(_export_and_draft, warehouse, batch.game_count), outputs))
+    with settings_for_block(warehouse.spark, _WRITE_WITHOUT_SORTING):
+        drafts = map_concurrently(warehouse.spark, partial(_export_and_draft, warehouse, batch.game_count), outputs)
+    commit_together(drafts)
     for output in outputs:
         warehouse.publish(MARTS, output.name, output.table)
 

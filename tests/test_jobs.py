@@ -13,6 +13,7 @@ from plymill.plans.fixes import games_after_fixes, merge_fixes
 from plymill.plans.load import LoadReport, load_batch, load_csv_folder, start_from
 from plymill.plans.refresh import refresh
 from plymill.plans.repair import repair_moves
+from plymill.sources import stored_table
 from plymill.sources.csv_export import read_export, write_export
 from plymill.sources.database import Database, embedded_database
 from plymill.sources.files import Folder
@@ -28,6 +29,7 @@ from tests.support import (
     game,
     move,
     moves_of,
+    raw_game,
     rows_by_file,
     stated,
     stopped_at,
@@ -246,6 +248,27 @@ def test_sorted_export_is_in_order_across_files(spark, sample_dir, tmp_path):
     assert len(keys) == exported.count()
 
 
+def test_the_export_is_loaded_without_sorting_it(spark, warehouse, monkeypatch):
+    add_files, plans = stored_table._add_files, []
+
+    def write_plan(bucketed):
+        warehouse.attach_partitioned(AUDIT, "probe", warehouse.root / "probe", bucketed.schema, stored_table.BUCKET)
+        target = warehouse.qualified(AUDIT, "probe")
+        return spark.sql(f"EXPLAIN INSERT INTO {target} SELECT * FROM {{rows}}", rows=bucketed).first()[0]
+
+    def explaining(bucketed, folder):
+        plans.append((bucketed, write_plan(bucketed)))
+        add_files(bucketed, folder)
+
+    (warehouse.root / "probe").mark("_empty")
+    monkeypatch.setattr(stored_table, "_add_files", explaining)
+    load_batch(Batch.of(frame(spark, "raw_games", map(raw_game, range(100)))), warehouse, [MOVES_TABLE])
+    [(bucketed, during_the_load)] = plans
+    assert "WriteFiles" in during_the_load and "Sort [" not in during_the_load
+    assert "Sort [" in write_plan(bucketed)
+    assert tuples(warehouse.read(MARTS, MOVES_TABLE).select("move_id")) == [(at,) for at in range(1_300)]
+
+
 def test_extracts_respect_the_limit_and_are_replaced(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "in", **awkward_tables()), tmp_path / "out"
     for limit in (100, 1_000):
