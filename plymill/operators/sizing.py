@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
 
@@ -16,3 +17,20 @@ def task_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks for so many rows, and equally many for each core."""
     cores = spark.sparkContext.defaultParallelism
     return cores * max(math.ceil(rows / (cores * ROWS_PER_TASK)), 1)
+
+
+def partition_by(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Partition ``df``, which has at most ``rows`` rows, by ``keys``. Few rows are left to adaptive execution."""
+    spark = df.sparkSession
+    tasks = task_count(spark, rows)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return df.repartition(*keys)
+    # With fewer partitions than the session's, a later join would shuffle these rows again.
+    return df.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
+def partition_groups(df: DataFrame, group: str, groups: int, rows_per_group: int, split_by: str) -> DataFrame:
+    """Give each task the rows of few of the ``groups``, numbered from 0, dividing large ones by ``split_by``."""
+    lanes = math.ceil(rows_per_group / ROWS_PER_TASK)
+    lane = F.col(group) * lanes + F.pmod(F.hash(split_by), F.lit(lanes))
+    return df.repartitionById(task_count(df.sparkSession, groups * rows_per_group), lane)

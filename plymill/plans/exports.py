@@ -14,6 +14,7 @@ from plymill.models.definitions import stage_moves
 from plymill.models.plies import distinct_games, plies_by_game, ply_counts
 from plymill.operators.numbering import number_as_read
 from plymill.operators.packing import pack_in_order
+from plymill.operators.sizing import partition_groups
 from plymill.sources.csv_export import RECORDS_PER_FILE, read_export, write_export
 from plymill.sources.files import Folder
 from plymill.sources.scratch import materialize
@@ -55,11 +56,14 @@ def export_dashboard_extracts(
     Games fill the extracts in id order and are never split or left out.
     """
     games = distinct_games(games.select(*schemas.GAMES.names))
-    sizes = ply_counts(moves).join(games, "game_id", "left_semi")
+    # Catalyst may push a semi join below the counting, where it would shuffle and sort every move.
+    sizes = ply_counts(moves).join(games.select("game_id"), "game_id")
     placement, extracts = pack_in_order(sizes, "game_id", "plies", row_limit, "extract_no")
     wide = stage_moves(plies_by_game(moves)).join(games.join(placement, "game_id"), "game_id")
     wide = wide.select(*schemas.MOVES.names, *schemas.GAMES.names[1:], "extract_no")
-    write_export(wide.hint("rebalance", "extract_no") if extracts > 1 else wide, folder, "move_id", ["extract_no"])
+    if extracts > 1:
+        wide = partition_groups(wide, "extract_no", extracts, row_limit, split_by="game_id")
+    write_export(wide, folder, "move_id", ["extract_no"])
     written = read_export(folder, wide.schema)
     verify_extracts(written, row_limit)
     return written

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from plymill.analytics.duplicates import duplicate_games
 from plymill.models.definitions import evaluate
 from plymill.models.plies import plies_by_game
+from plymill.operators import sizing
 from plymill.operators.joins import lookup
+from plymill.plans import exports
 from plymill.plans.exports import sort_moves
 from plymill.schemas import GAMES, MOVES
 from plymill.session import settings_for_block
+from tests.support import frame, game, move, moves_of, rows_by_task, tuples
 
 ROWS = 1_600_000
 AS_AT_SCALE = {
@@ -65,6 +68,51 @@ def test_plies_by_game(moves):
     assert_spread(plies_by_game(moves), ROWS // 2 + hot_plies)
 
 
+def test_a_much_sent_game_is_thinned_before_any_sort(moves, capsys):
+    plies_by_game(moves).explain()
+    above_its_rows = capsys.readouterr().out.partition("LeftSemi")[0]
+    assert above_its_rows.rfind("HashAggregate") > above_its_rows.rfind("Sort [")
+
+
+def test_thinning_keeps_the_first_row_of_each_ply(spark, tiny_limits):
+    rows = [(7, 1, "e4"), (5, 1, "d4"), (6, 1, "e4"), (9, 1, "d4"), (2, 2, "e5"), (None, 2, None), (8, 2, None)]
+    sent = spark.createDataFrame(rows * 2, "move_id bigint, move_num smallint, move string")
+    plies = plies_by_game(sent.withColumn("game_id", F.lit(1)))
+    assert tuples(plies.select(*sent.columns)) == [(None, 2, None), (5, 1, "d4")]
+
+
+def test_more_plies_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 40_000)
+    plies = plies_by_game(table(spark, MOVES, move_id="id", game_id="id DIV 50", move_num="id % 50 + 1"))
+    per_task = rows_by_task(plies)
+    assert sum(per_task) == ROWS and max(per_task) < 50_000
+
+
+def test_a_large_extract_is_written_by_several_tasks(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    games = frame(spark, "loaded_games", map(game, range(4_000)))
+    moves = frame(spark, "loaded_moves", [move(at, at, 1) for at in range(4_000)])
+    with settings_for_block(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}):
+        exports.export_dashboard_extracts(games, moves, folder / "extracts", row_limit=2_000)
+    per_file = [len(file.read_text().splitlines()) - 1 for file in tmp_path.glob("extracts/*/*.csv")]
+    assert sum(per_file) == 4_000 and max(per_file) < 700
+
+
+def test_extracts_are_sized_without_joining_single_moves(spark, folder, monkeypatch, capsys):
+    pack_in_order = exports.pack_in_order
+
+    def explaining(sizes, *arguments):
+        sizes.explain()
+        return pack_in_order(sizes, *arguments)
+
+    monkeypatch.setattr(exports, "pack_in_order", explaining)
+    games, moves = frame(spark, "loaded_games", [game(1)]), frame(spark, "loaded_moves", moves_of(1, ["e4", "e5"], 0))
+    with settings_for_block(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        exports.export_dashboard_extracts(games, moves, folder / "extracts")
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("bit_or")
+
+
 def test_sorting_into_four_files(moves):
     assert_spread(sort_moves(moves), ROWS, largest_share=0.35)
 
