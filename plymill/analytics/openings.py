@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plymill.analytics.archive import with_plies
+from plymill.analytics.archive import in_shares, with_plies
 from plymill.functions import movetext, results
 from plymill.functions.common import first_match
 from plymill.operators.components import connected_components
@@ -61,12 +61,15 @@ def top_move_sequences(raw: DataFrame, top: int = TOP_SEQUENCES) -> DataFrame:
     """Per opening, the three-ply sequences that occur in the most games."""
     sequences = F.array_distinct(movetext.sequences(F.col("plies"), SEQUENCE_PLIES))
     rank = F.row_number().over(Window.partitionBy("opening").orderBy(F.desc("games"), "sequence"))
+    games, tasks = in_shares(raw.where(F.col("opening").isNotNull()))
+    # Each share is counted where it lies, so a popular sequence is shuffled once per share and not once per game.
+    played = with_plies(games).select("share", "opening", F.explode(sequences).alias("sequence"))
+    counts = played.groupBy("share", "opening", "sequence").count()
     # Spark cuts each task's rows to the top ones before it shuffles them to their opening.
     return (
-        with_plies(raw.where(F.col("opening").isNotNull()))
-        .select("opening", F.explode(sequences).alias("sequence"))
+        counts.repartition(tasks, "opening", "sequence")
         .groupBy("opening", "sequence")
-        .agg(F.count("*").alias("games"))
+        .agg(F.sum("count").alias("games"))
         .select("opening", rank.alias("rank"), "sequence", "games")
         .where(F.col("rank") <= top)
     )

@@ -1,10 +1,12 @@
 """Small cases worked out by hand, which catch a mistake shared by a job and its SQL statement."""
 
+import re
 from datetime import date
 
 import pytest
 
 from plymill.analytics import annotations, duplicates, games, lines, openings, players
+from plymill.operators import sizing
 from plymill.quality import audits, headers
 from tests.support import frame, game, move, moves_of, movetext, raw_game, tuples
 
@@ -114,3 +116,14 @@ def test_drift_is_the_share_that_would_have_to_change(spark):
     stored = frame(spark, "loaded_games", [game(1), game(2, event="Bullet")])
     batch = frame(spark, "loaded_games", [game(3), game(4), game(5), game(6, event=None)])
     assert tuples(headers.drift(stored, batch, ["event", "result"])) == [("event", 0.5, 1, 1), ("result", 0.0, 0, 0)]
+
+
+def test_sequences_are_counted_in_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 25)
+    # The last ply is made up for the test, so that each game has a sequence of its own.
+    raw = archive(spark, *({"an": movetext(["e4", "e5", "Nf3", "Nc6", f"z{at:03}"])} for at in range(100)))
+    top = openings.top_move_sequences(raw, 3)
+    top.explain()
+    *_, adding_up, counting = re.findall(r"Exchange .*, (\d+)\), ", capsys.readouterr().out)
+    assert min(int(adding_up), int(counting)) >= 300 / 25
+    assert tuples(top.drop("opening")) == [(1, "e4 e5 Nf3", 100), (2, "e5 Nf3 Nc6", 100), (3, "Nf3 Nc6 z000", 1)]
