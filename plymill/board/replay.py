@@ -1,4 +1,4 @@
-"""Replay games inside Spark tasks, all games of an Arrow batch advancing one ply at a time.
+"""Replay games inside Spark tasks, some thousand games at once advancing one ply at a time.
 
 This is the one step that built-in expressions cannot do at a useful speed. It needs no shuffle, and
 everything before and after it (tokenising, rendering, valuing, grouping) is ordinary Spark.
@@ -7,6 +7,7 @@ everything before and after it (tokenising, rendering, valuing, grouping) is ord
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,9 @@ from plymill.schemas import PIECES
 # Task code travels with the job, so executors need NumPy and Arrow but no copy of this package.
 cloudpickle.register_pickle_by_value(plymill)
 
+# A trace has a row for every ply, so games are replayed in groups of about this many plies.
+PLIES_AT_ONCE = 250_000
+
 _TRACE_SCHEMA = "ply int, piece_name tinyint, captured_piece tinyint, " + ", ".join(f"{p} bigint" for p in PLANES)
 _VISIT_SCHEMA = ", ".join(f"{p} bigint" for p in PLANES) + ", ply int, games bigint"
 
@@ -102,20 +106,32 @@ def _replay(games: DataFrame, choose: Callable[[dict[str, np.ndarray]], np.ndarr
 def _chosen_rows(
     batches: Iterator[pa.RecordBatch], choose: Callable[[dict[str, np.ndarray]], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _in_groups(batches):
         trace = _trace(batch["plies"])
         chosen = choose(trace)
         owners = trace.pop("game")[chosen]
         columns = {name: batch[name].take(owners) for name in batch.schema.names if name != "plies"}
-        yield pa.record_batch(columns | {name: values[chosen] for name, values in trace.items()})
+        yield pa.record_batch(columns | {name: trace.pop(name)[chosen] for name in list(trace)})
+
+
+def _in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the batches between games. A group exceeds ``PLIES_AT_ONCE`` by at most its last game."""
+    for batch in batches:
+        # A game's starting position takes a row as well.
+        rows_before = batch["plies"].offsets.to_numpy()[:-1] + np.arange(batch.num_rows)
+        _, firsts = np.unique(rows_before // PLIES_AT_ONCE, return_index=True)
+        for first, end in pairwise([*firsts, batch.num_rows]):
+            yield batch.slice(first, end - first)
 
 
 def _trace(plies: pa.Array) -> dict[str, np.ndarray]:
     """Columns with one row per game and legal ply, from ply 0, in ply order."""
     nothing = np.zeros(len(plies), np.int8)
     start = Step(np.arange(len(plies)), starting_boards(len(plies)), nothing, nothing)
-    history = [start, *steps(read_scripts(plies), start.boards, nothing.astype(np.intp))]
-    planes = np.hstack([_planes(step.boards, black_to_move=ply % 2 == 1) for ply, step in enumerate(history)])
+    played = chain([start], steps(read_scripts(plies), start.boards, nothing.astype(np.intp)))
+    # Of each step's boards only the planes are kept, which take less than half the room.
+    history = [step._replace(boards=_planes(step.boards, ply % 2 == 1)) for ply, step in enumerate(played)]
+    planes = np.hstack([step.boards for step in history])
     return {
         "game": np.concatenate([step.games for step in history]),
         "ply": np.repeat(np.arange(len(history), dtype=np.int32), [len(step.games) for step in history]),

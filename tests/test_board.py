@@ -1,13 +1,15 @@
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from plymill.board import reports
 from plymill.board.edits import rescuing_edits
 from plymill.board.marks import check_mark_findings
 from plymill.board.repair import repair_damaged_games
-from plymill.board.replay import first_visits
+from plymill.board.replay import captures, first_visits
 from plymill.operators import sizing
 from plymill.session import settings_for_block
 from plymill.sources.tables import small_table
@@ -153,6 +155,36 @@ def test_a_popular_position_is_not_shuffled_once_per_game(spark):
     assert tuples(visits.select("won", "ply", "games")) == expected
 
 
+def test_replay_needs_no_more_memory_for_a_larger_batch(spark, monkeypatch):
+    line = ["e4", "d5", "exd5", *["Nf6", "Nf3", "Ng8", "Ng1"] * 25]
+    games = small_table(spark, [], "plies array<string>")
+    monkeypatch.setattr(games, "mapInArrow", lambda task, _: task)
+
+    def peak_bytes(count):
+        batch, task = pa.record_batch({"plies": [line] * count}), captures(games)
+        tracemalloc.start()
+        try:
+            assert sum(rows.num_rows for rows in task(iter([batch]))) == count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(10_000) < 1.5 * peak_bytes(2_500)
+
+
+def test_games_stay_whole_however_few_plies_are_replayed_at_once(spark, costs, monkeypatch):
+    texts = [None, SHORT_MATE, "", MOVETEXTS[4], "e4 d5 exd5 zz", SHORT_MATE] * 4
+    archive = frame(spark, "raw_games", [raw_game(at, an) for at, an in enumerate(texts)])
+
+    def outcomes():
+        found = reports.replay_legality(archive), reports.captured_pieces(archive, costs)
+        return [*map(tuples, found), tuples(reports.position_explorer(archive))]
+
+    all_at_once = outcomes()
+    monkeypatch.setattr("plymill.board.replay.PLIES_AT_ONCE", 10)
+    assert outcomes() == all_at_once
+
+
 def test_check_marks(raw, games):
     expected = []
     for row, boards, _ in games:
